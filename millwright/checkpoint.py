@@ -10,7 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+from millwright.session import fits_broadcast
+
 _BYTES_PER_FIELD = 16
 
 
@@ -44,9 +45,7 @@ class Pinned:
     @property
     def is_small(self) -> bool:
         """Whether the measured size is within the session's broadcast threshold."""
-        setting = self.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-        return self.size_in_bytes <= int(amount) * _SIZE_UNITS[unit]
+        return fits_broadcast(self.frame.sparkSession, self.size_in_bytes)
 
     def lookup(self, *columns: str | Column) -> DataFrame:
         """The rows as one side of a join: broadcast if measured small, otherwise shuffled.
@@ -61,10 +60,10 @@ class Pinned:
 def pin(frame: DataFrame, **facts: Column) -> Pinned:
     """Checkpoint a frame of scalar columns, measuring its size and the aggregates in `facts` in the same pass."""
     shared_folder(frame.sparkSession)
-    text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_FIELD * len(frame.columns)).cast("bigint"))
-    measures = {"_rows": F.count("*"), "_bytes": F.sum(row_bytes), **facts}
+    text_bytes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *text_bytes])
+    size = [F.expr("count(*) AS _rows"), F.expr(f"sum({row_bytes}) AS _bytes")]
     observation = Observation()
-    saved = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())).checkpoint()
+    saved = frame.observe(observation, *size, *(fact.alias(name) for name, fact in facts.items())).checkpoint()
     seen = observation.get
     return Pinned(saved, seen["_rows"], seen["_bytes"] or 0, {name: seen[name] for name in facts})

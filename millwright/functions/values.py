@@ -36,6 +36,11 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly column that Spark computes once, where it would copy a plain one into every filter that reads it."""
+    return F.explode(F.array(value))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions."""
     return reduce(operator.or_, conditions)

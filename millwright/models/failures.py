@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from millwright.checkpoint import pin
 from millwright.functions.time import HOUR, in_units, micros_between, wall_clock
 from millwright.functions.values import is_true
-from millwright.models.features import WEAR_FEATURES, feature_vector, vibration_wear
+from millwright.models.features import WEAR_FEATURES, feature_vector, linear_score, vibration_wear
 from millwright.operators.events import is_urgent_order, now_of, work_orders
 from millwright.operators.timeline import as_of_join
 
+RISK_FEATURES = (*WEAR_FEATURES, "unattended_rise", "urgent_share")
 HOURS_LEFT = {"hours_left_p10": 0.1, "hours_left": 0.5, "hours_left_p90": 0.9}
 
 
@@ -31,15 +32,16 @@ def next_day_risk(events: DataFrame, *, first_scored: int = 3, last_scored: int
         _daily_examples(events).where(age >= last_scored).withColumn("is_training", age > first_scored),
         base_rate=F.avg(F.when(is_training, F.col("target"))),
     )
-    rows = examples.frame.withColumn("features", feature_vector([*WEAR_FEATURES, "unattended_rise", "urgent_share"]))
 
     base_rate = examples.facts["base_rate"] or 0.0
     if 0 < base_rate < 1:
-        model = LogisticRegression(labelCol="target", regParam=0.01, tol=1e-4).fit(rows.where(is_training))
-        scored = model.transform(rows.where(~is_training)).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        training = examples.frame.where(is_training).withColumn("features", feature_vector(RISK_FEATURES))
+        model = LogisticRegression(labelCol="target", regParam=0.01, tol=1e-4).fit(training)
+        risk = 1 / (1 + F.exp(-linear_score(model, RISK_FEATURES)))
     else:
-        scored = rows.where(~is_training).withColumn("risk", F.lit(base_rate))
-    return scored.select("machine_id", "day", (F.col("target") == 1).alias("label"), "risk")
+        risk = F.lit(base_rate)
+    scored = examples.frame.where(~is_training)
+    return scored.select("machine_id", "day", (F.col("target") == 1).alias("label"), risk.alias("risk"))
 
 
 def _daily_examples(events: DataFrame) -> DataFrame:

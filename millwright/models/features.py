@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,3 +58,9 @@ def clipped(value: Column, limit: float) -> Column:
 def feature_vector(names: Sequence[str]) -> Column:
     """The named columns as MLlib's `features` vector."""
     return array_to_vector(F.array(*(F.col(name).cast("double") for name in names)))
+
+
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel, names: Sequence[str]) -> Column:
+    """A fitted model's weighted sum of the named features, as a plain expression that needs no vectors."""
+    terms = (F.col(name) * weight for name, weight in zip(names, model.coefficients.toArray().tolist(), strict=True))
+    return sum(terms, F.lit(model.intercept))

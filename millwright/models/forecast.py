@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
 from millwright.functions.time import DAY, HOUR, hour_of, in_units, micros_between
-from millwright.models.features import array_median, clipped, feature_vector
+from millwright.models.features import array_median, clipped, feature_vector, linear_score
 from millwright.operators.events import VIBRATION, current_hour, now_of, readings, since
 
 # Relative changes beyond this are spikes, repairs or unit switches, which no smooth model should learn from.
@@ -65,13 +65,13 @@ def backtest_hourly_forecast(events: DataFrame, *, now: datetime | None = None,
         spread=F.stddev(F.when(is_training, F.col("change"))),
     )
 
-    rows = examples.frame.withColumn("features", feature_vector(list(features)))
     if examples.facts["spread"]:
-        model = LinearRegression(labelCol="change", solver="normal", regParam=1e-5).fit(rows.where(is_training))
-        tested = model.transform(rows.where("is_test"))
+        training = examples.frame.where(is_training).withColumn("features", feature_vector(list(features)))
+        model = LinearRegression(labelCol="change", solver="normal", regParam=1e-5).fit(training)
+        change = clipped(linear_score(model, list(features)), _ORDINARY_CHANGE)
     else:
-        tested = rows.where("is_test").withColumn("prediction", F.lit(0.0))
-    forecast = F.col("level") + F.abs("level") * clipped(F.col("prediction"), _ORDINARY_CHANGE)
+        change = F.lit(0.0)
+    tested, forecast = examples.frame.where("is_test"), F.col("level") + F.abs("level") * change
     return tested.select("machine_id", "hour_start", "actual", "naive", forecast.alias("forecast"))
 
 

@@ -17,6 +17,8 @@ _SEED = 7
 _MOST_TYPES = 32
 _MOST_METRICS = 16
 _NOT_MEASURED = -1e9
+# Declaring the classes spares MLlib a pass, and its two-class model, which cannot be sent to executors after a `pin`.
+_LABEL_RANGE = {"ml_attr": {"type": "nominal", "num_vals": _MOST_TYPES}}
 
 
 def behaviour_clusters(events: DataFrame, clusters: int = 6) -> DataFrame:
@@ -70,7 +72,8 @@ def infer_machine_types(events: DataFrame) -> DataFrame:
     types = _most_common(training, "known_type", _MOST_TYPES)
     type_names = F.lit(types).cast("array<string>")
     if len(types) > 1:
-        examples = training.withColumn("label", F.array_position(type_names, F.col("known_type")) - 1.0)
+        label = F.array_position(type_names, F.col("known_type")) - 1.0
+        examples = training.select("features", label.alias("label", metadata=_LABEL_RANGE))
         forest = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=2, seed=_SEED)
         predicted = forest.fit(examples.where(F.col("label") >= 0)).transform(machines)
     else:

@@ -1,12 +1,9 @@
 """Choosing one copy of each event."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright import schemas
-from millwright.functions.time import epoch_micros
 from millwright.operators.validation import accepted, rejected, validate
 
 
@@ -29,21 +26,15 @@ def newest_copies(valid: DataFrame) -> DataFrame:
 
 def last_loaded_copies(valid: DataFrame) -> DataFrame:
     """Per event id, the copy that loading the batches one by one would leave: the newest of the highest batch."""
-    return _first_copies(valid, [F.bitwise_not("batch_id"), *_newest_first(valid)])
+    return _first_copies(valid, ["batch_id DESC", *_newest_first(valid)])
 
 
-def _newest_first(valid: DataFrame) -> list[Column | str]:
-    newest = -epoch_micros(F.col("ingestion_ts"))
-    if "seq_no" in valid.columns:
-        return [newest, "seq_no"]
-    content = [name for name in schemas.EVENT if name not in ("event_id", "ingestion_ts")]
-    return [newest, *(term for name in content for term in (F.isnull(name), name))]
+def _newest_first(valid: DataFrame) -> list[str]:
+    content = [f"{name} NULLS LAST" for name in schemas.EVENT if name not in ("event_id", "ingestion_ts")]
+    return ["ingestion_ts DESC", *(["seq_no"] if "seq_no" in valid.columns else content)]
 
 
-def _first_copies(valid: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """The least row per event id. As an aggregate, it shrinks a flood of copies to one per task before the shuffle."""
-    terms = [term if isinstance(term, str) else term.alias(f"_order{index}") for index, term in enumerate(order)]
-    named = {term for term in order if isinstance(term, str)}
-    payload = [name for name in valid.columns if name != "event_id"]
-    first = F.min(F.struct(*terms, *(name for name in payload if name not in named))).alias("first")
-    return valid.groupBy("event_id").agg(first).select("event_id", *(f"first.{name}" for name in payload))
+def _first_copies(valid: DataFrame, order: list[str]) -> DataFrame:
+    """Spark applies the rank limit in every task before it shuffles, so a flood of copies never meets in one."""
+    rank = F.expr(f"row_number() OVER (PARTITION BY event_id ORDER BY {', '.join(order)})")
+    return valid.withColumn("_copy", rank).where("_copy = 1").drop("_copy")

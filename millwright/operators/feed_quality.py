@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from millwright import schemas
 from millwright.checkpoint import pin
-from millwright.functions.values import names_where, or_zero
+from millwright.functions.values import computed_once, names_where, or_zero
 from millwright.operators.skew import aggregate_wanted
-from millwright.operators.validation import is_valid, rule_failures, validate
+from millwright.operators.validation import RULES, is_valid, validate
 from millwright.sources.jsonl import with_json_object
 
 PAYLOAD = sorted(set(schemas.MESSAGE) - {"event_id", "ingestion_ts"})
@@ -57,8 +57,8 @@ def load_summary(feed: DataFrame, events: DataFrame, listed: int = 5) -> DataFra
 def rule_failure_rates(feed: DataFrame) -> DataFrame:
     """Per batch and validation rule, how many rows fail it. Works on a stream too, with one row of state per batch."""
     tallies = [
-        F.struct(F.lit(rule).alias("rule"), F.count_if(failed).alias("failed_rows"))
-        for rule, failed in rule_failures().items()
+        F.struct(F.lit(rule).alias("rule"), F.count_if(F.expr(failed)).alias("failed_rows"))
+        for rule, failed in RULES.items()
     ]
     batches = validate(feed).groupBy("batch_id").agg(F.array(*tallies).alias("rules"), F.count("*").alias("batch_rows"))
     rates = batches.select("batch_id", F.inline("rules"), "batch_rows")
@@ -88,7 +88,7 @@ def duplicate_conflicts(feed: DataFrame) -> DataFrame:
 def json_field_usage(lines: DataFrame) -> DataFrame:
     """Each top-level key and JSON type that the lines use, how often, and in which batches."""
     # Read into a map of text, "4.5" and 4.5 look alike. An 's' at the start of every JSON string tells them apart.
-    marked = lines.select("batch_id", F.explode(F.array(F.regexp_replace("json_line", _JSON_STRING, '"s$1"'))).alias("text"))
+    marked = lines.select("batch_id", computed_once(F.regexp_replace("json_line", _JSON_STRING, '"s$1"')).alias("text"))
     objects = with_json_object(marked, F.col("text"), "map<string,string>")
     keys = objects.select("batch_id", "object", F.explode(F.array_distinct(F.map_keys("object"))).alias("key"))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
@@ -10,6 +10,7 @@ from millwright.functions.time import HOUR, hour_of
 from millwright.functions.values import any_of, is_true, or_zero
 from millwright.operators.events import signals
 from millwright.operators.hourly import bucketed_signals, rollup
+from millwright.operators.timeline import accumulate_overall
 from millwright.schemas import BUCKET_KEY, BUCKET_MEASURES
 
 AVERAGE_TOLERANCE = 1e-6
@@ -50,31 +51,29 @@ def lookback_misses(events: DataFrame, lookback_hours: Sequence[int] = LOOKBACK_
     of the last load that added to it.
     """
     rows = bucketed_signals(events)
-    newest = [F.max(name).alias(name) for name in ("created_at", "ingestion_ts")]
-    buckets = rows.groupBy(*BUCKET_KEY).agg(*newest).select("created_at", "ingestion_ts", F.lit("bucket").alias("kind"))
-    items = rows.select("created_at", "ingestion_ts", F.lit("signal").alias("kind")).unionByName(buckets)
-    behind = items.join(pin(_load_marks(rows)).lookup(), "created_at").select(
-        "kind", (F.col("mark") - F.col("ingestion_ts")).alias("behind")
+    loads = rows.groupBy("created_at").agg(F.max("ingestion_ts").alias("mark"))
+    marks = pin(accumulate_overall(loads, "created_at", {"mark": F.max}))
+
+    def missed(hours: int) -> Column:
+        return F.count_if(F.col("ingestion_ts") < F.col("mark") - hours * HOUR)
+
+    buckets = (
+        rows.join(marks.lookup(), "created_at")
+        .groupBy(*BUCKET_KEY)
+        .agg(
+            F.count("*").alias("signals"),
+            *(F.max(name).alias(name) for name in ("ingestion_ts", "mark")),
+            *(missed(hours).alias(f"missed_{hours}") for hours in lookback_hours),
+        )
     )
-
-    def tally(kind: str, hours: int) -> list[Column]:
-        is_kind = F.col("kind") == kind
-        missed = F.count_if(is_kind & (F.col("behind") > hours * HOUR))
-        return [or_zero(F.count_if(is_kind)).alias(f"{kind}s"), missed.alias(f"missed_{kind}s")]
-
     candidates = [
-        F.struct(F.lit(hours).alias("lookback_hours"), *tally("signal", hours), *tally("bucket", hours))
+        F.struct(
+            F.lit(hours).alias("lookback_hours"),
+            or_zero(F.sum("signals")).alias("signals"),
+            or_zero(F.sum(f"missed_{hours}")).alias("missed_signals"),
+            F.count("*").alias("buckets"),
+            missed(hours).alias("missed_buckets"),
+        )
         for hours in lookback_hours
     ]
-    return behind.agg(F.array(*candidates).alias("candidates")).select(F.inline("candidates"))
-
-
-def _load_marks(rows: DataFrame) -> DataFrame:
-    """The high-water mark after each load: a running maximum within its day, raised to that of all earlier days."""
-    loads = rows.groupBy("created_at").agg(F.max("ingestion_ts").alias("mark"))
-    loads = loads.withColumn("day", F.to_date("created_at"))
-    days = loads.groupBy("day").agg(F.max("mark").alias("mark")).agg(F.collect_list(F.struct("day", "mark")))
-    earlier_days = F.array_max(F.filter("days", lambda other: other["day"] < F.col("day"))["mark"])
-    same_day = F.max("mark").over(Window.partitionBy("day").orderBy("created_at"))
-    marks = loads.withColumn("mark", same_day).withColumn("days", days.scalar())
-    return marks.select("created_at", F.greatest("mark", earlier_days).alias("mark"))
+    return buckets.agg(F.array(*candidates).alias("candidates")).select(F.inline("candidates"))

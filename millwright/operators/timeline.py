@@ -89,7 +89,15 @@ class Timeline:
         return F.col(self.keys[0]).isin(*self.busy)
 
 
-def as_of_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, *, forward: bool = False) -> DataFrame:
+def accumulate_overall(rows: DataFrame, time: str, measures: Mapping[str, Combiner]) -> DataFrame:
+    """Running aggregates over all rows as one series, which is cut into days."""
+    everything = Timeline(("_series",), time, busy=("all",), width=DAY)
+    return everything.accumulate(rows.withColumn("_series", F.lit("all")), measures).drop("_series")
+
+
+def as_of_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, *, forward: bool = False
+) -> DataFrame:
     """Give each row the `fact` of its series that is latest at or before its time, or null if there is none.
 
     `facts` has the keys, the time and a column `fact` that sorts by time first. With `forward`, the earliest fact at

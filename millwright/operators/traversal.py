@@ -43,15 +43,13 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     links = pin(_both_ways(edges.select("source_node_id", "target_node_id"))).frame
     nodes = links.select("node_id").distinct()
     levels = [pin(seeds.select("node_id", F.col("node_id").alias("nearest_node_id")).distinct())]
+    nearest = F.min("nearest_node_id").alias("nearest_node_id")
+    is_new = F.bool_and(F.isnotnull("nearest_node_id")).alias("is_new")
     while levels[-1].rows:
-        reached = (
-            links.join(levels[-1].lookup(), "node_id")
-            .groupBy(F.col("neighbour").alias("node_id"))
-            .agg(F.min("nearest_node_id").alias("nearest_node_id"))
-        )
-        for level in levels[-2:]:
-            reached = reached.join(level.lookup("node_id"), "node_id", "left_anti")
-        levels.append(pin(reached))
+        onward = links.join(levels[-1].lookup(), "node_id").select(F.col("neighbour").alias("node_id"), "nearest_node_id")
+        visited = [level.frame.select("node_id", F.lit(None)) for level in levels[-2:]]
+        reached = reduce(DataFrame.union, visited, onward).groupBy("node_id").agg(nearest, is_new)
+        levels.append(pin(reached.where("is_new").drop("is_new")))
     found = reduce(DataFrame.union, (level.frame.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))
     return nodes.join(found, "node_id", "left").select("node_id", "hops", "nearest_node_id")
 

@@ -5,49 +5,44 @@ from pyspark.sql import functions as F
 
 from millwright import schemas
 from millwright.functions.time import parse_timestamp
-from millwright.functions.values import empty_to_null, is_true
-from millwright.operators.events import is_signal
-
-REASON_END = "; "
+from millwright.functions.values import computed_once
+
+# Each rule's dead-letter text, in the order of a reason, with the condition under which a clean row fails it.
+RULES = {
+    "Missing event_id": "event_id IS NULL",
+    "Invalid or missing source": f"source IS NULL OR source NOT IN {schemas.SOURCES}",
+    "Missing machine_id": "machine_id IS NULL",
+    "Invalid or missing event_ts": "event_ts IS NULL",
+    "Invalid or missing ingestion_ts": "ingestion_ts IS NULL",
+    "Missing metric or value for machine_signal": f"source <=> '{schemas.SIGNAL}' AND (metric IS NULL OR value IS NULL)",
+}
 MALFORMED = "Malformed record"
-
-
-def rule_failures() -> dict[str, Column]:
-    """Each rule's dead-letter text, in the order of a reason, with the condition under which a clean row fails it."""
-    return {
-        "Missing event_id": F.isnull("event_id"),
-        "Invalid or missing source": ~is_true(F.col("source").isin(*schemas.SOURCES)),
-        "Missing machine_id": F.isnull("machine_id"),
-        "Invalid or missing event_ts": F.isnull("event_ts"),
-        "Invalid or missing ingestion_ts": F.isnull("ingestion_ts"),
-        "Missing metric or value for machine_signal": is_true(is_signal()) & (F.isnull("metric") | F.isnull("value")),
-    }
+REASON_END = "; "
 
 
 def clean(feed: DataFrame) -> DataFrame:
     """Parse the timestamps, and make null of all that is missing: empty text, NaN and absent columns."""
-    present = set(feed.columns)
-    feed = feed.withColumns({name: F.lit(None).cast(kind) for name, kind in schemas.MESSAGE.items() if name not in present})
-    texts = {name: empty_to_null(name) for name, kind in schemas.EVENT.items() if kind == "string"}
-    # Coming from a generator, the timestamps are parsed once rather than again in every filter on them.
-    parsed = F.explode(F.array(F.struct(*(parse_timestamp(name).alias(name) for name in schemas.EVENT_TIMES))))
-    times = {name: F.col(f"_times.{name}") for name in schemas.EVENT_TIMES}
-    value = F.when(~F.isnan("value"), F.col("value"))
-    return feed.withColumn("_times", parsed).withColumns({**texts, **times, "value": value}).drop("_times")
+    present = feed.columns
+    others = [f"`{name}`" for name in present if name not in schemas.MESSAGE]
+
+    def known_value(name: str, kind: str) -> str:
+        value = f"try_cast({name if name in present else 'NULL'} AS {kind})"
+        return f"CASE WHEN {value} <> '{'NaN' if kind == 'double' else ''}' THEN {value} END AS {name}"
+
+    messages = feed.selectExpr(*others, *(known_value(*column) for column in schemas.MESSAGE.items()))
+    return messages.withColumns({name: computed_once(parse_timestamp(name)) for name in schemas.EVENT_TIMES})
 
 
 def validate(feed: DataFrame) -> DataFrame:
     """Clean the feed and add `reason`: every rule that the row fails, or the empty string for a valid row."""
-    failures = rule_failures()
-    if "malformed" in feed.columns:
-        failures = {MALFORMED: F.col("malformed"), **failures}
-    reason = F.concat_ws("", *(F.when(failed, rule + REASON_END) for rule, failed in failures.items()))
-    return clean(feed).withColumn("reason", reason)
+    rules = {MALFORMED: "malformed", **RULES} if "malformed" in feed.columns else RULES
+    failures = ", ".join(f"CASE WHEN {failed} THEN '{rule}{REASON_END}' END" for rule, failed in rules.items())
+    return clean(feed).withColumn("reason", F.expr(f"concat_ws('', {failures})"))
 
 
 def is_valid() -> Column:
     """Selects the validated rows that passed every rule."""
-    return F.col("reason") == ""
+    return F.expr("reason = ''")
 
 
 def accepted(validated: DataFrame) -> DataFrame:

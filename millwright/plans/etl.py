@@ -38,10 +38,12 @@ def run(
 
     A run with a `load_id` can be repeated after a failure at any point. It enters the load log as its last step.
     """
-    store.create_core_tables()
+    store.core_tables()
     report = ingest(store, feed, load_id)
     events = store.raw_events.read()
-    buckets, edges = side_by_side(lambda: refresh_recent(store, events, lateness), lambda: rebuild_edges(store, events))
+    buckets, edges = side_by_side(
+        store.spark, lambda: refresh_recent(store, events, lateness), lambda: rebuild_edges(store, events)
+    )
     written = {
         RAW_EVENTS.name: report.events_written,
         DEAD_LETTERS.name: report.dead_letters,
@@ -73,7 +75,7 @@ def table_report(store: Store, **figures: Mapping[str, int]) -> DataFrame:
         known = [F.lit(by_table[name]).cast("bigint").alias(figure) for figure, by_table in figures.items()]
         return table.read().agg(F.lit(name).alias("table_name"), *known, F.count("*").alias("rows_after"))
 
-    return reduce(DataFrame.unionByName, map(row, store.create_core_tables()))
+    return reduce(DataFrame.unionByName, map(row, store.core_tables()))
 
 
 def row_counts(store: Store) -> dict[str, int]:

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
 from millwright.operators.edges import derive_edges, edge_changes, with_validity
@@ -10,7 +11,7 @@ from millwright.operators.graph_profile import node_degrees
 from millwright.operators.metadata import metadata_history
 from millwright.sources.layouts import Layout
 from millwright.sources.store import Store
-from millwright.sources.table import Table, incoming, stored
+from millwright.sources.table import Table, stored
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +62,8 @@ def merge_sightings(store: Store, sighted: DataFrame) -> int:
 
     Unlike `rebuild_edges`, this never moves `valid_from` later, so it is safe after old events have expired.
     """
-    is_earlier = incoming("valid_from") < stored("valid_from")
-    return store.edges.upsert(sighted, when=is_earlier, update={"valid_from": incoming("valid_from")})
+    is_earlier = F.col("valid_from") < stored("valid_from")
+    return store.edges.upsert(sighted, when=is_earlier, update={"valid_from": F.col("valid_from")})
 
 
 def merge_edges(store: Store, events: DataFrame) -> DataFrame:

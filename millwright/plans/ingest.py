@@ -14,7 +14,7 @@ from millwright.operators.dedup import newest_copies
 from millwright.operators.validation import accepted, rejected, validate
 from millwright.session import side_by_side
 from millwright.sources.store import Store
-from millwright.sources.table import incoming, stored
+from millwright.sources.table import stored
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +39,12 @@ def ingest(store: Store, feed: DataFrame, load_id: str | None = None, *, newest_
     """
     with validated_once(feed) as validated:
         rejects = rejected(validated)
-        written, dead = side_by_side(
+        written, dead, examples = side_by_side(
+            store.spark,
             lambda: upsert_events(store, accepted(validated), newest_wins=newest_wins),
             lambda: quarantine(store, rejects, load_id),
+            lambda: rejects.select(*schemas.DEAD_LETTER).take(SHOWN_DEAD_LETTERS),
         )
-        examples = rejects.select(*schemas.DEAD_LETTER).take(SHOWN_DEAD_LETTERS) if dead else []
     log.info("Wrote %d valid events and %d dead letters.", written, dead)
     for letter in examples:
         log.info("Dead letter: event %r of machine %r: %s", *letter)
@@ -74,8 +75,8 @@ def is_newer() -> Column:
 
     A stored row without a feed position keeps its place on a tie.
     """
-    is_tied = incoming("ingestion_ts") == stored("ingestion_ts")
-    return (incoming("ingestion_ts") > stored("ingestion_ts")) | (is_tied & (incoming("seq_no") < stored("seq_no")))
+    is_tied = F.col("ingestion_ts") == stored("ingestion_ts")
+    return (F.col("ingestion_ts") > stored("ingestion_ts")) | (is_tied & (F.col("seq_no") < stored("seq_no")))
 
 
 def quarantine(store: Store, rejects: DataFrame, load_id: str | None = None) -> int:

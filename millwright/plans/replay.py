@@ -28,6 +28,7 @@ def ingest_with_repairs(store: Store, feed: DataFrame, load_id: str) -> DataFram
 
     valid = accepted(validated).select(*feed.columns).unionByName(accepted(retried.frame).select(*feed.columns))
     side_by_side(
+        store.spark,
         lambda: upsert_events(store, valid, newest_wins=True),
         lambda: quarantine(store, rejected(retried.frame), load_id),
     )

@@ -14,14 +14,13 @@ from millwright.operators import hourly
 from millwright.schemas import BUCKET_KEY
 from millwright.sources.layouts import Layout
 from millwright.sources.store import Store
-from millwright.sources.table import incoming, stored
+from millwright.sources.table import stored
 
 log = logging.getLogger(__name__)
 
 DAILY = Layout(
     "machine_signal_daily",
     {"machine_id": "string", "metric": "string", "day": "date", "hour_count": "bigint", **schemas.BUCKET_MEASURES},
-    key=("machine_id", "metric", "day"),
     partition="day",
 )
 RETENTION_DAYS = 3
@@ -70,19 +69,15 @@ def load_with_rollup(store: Store, winners: DataFrame, when: Column | None = Non
     between the two writes must still find them.
 
     Args:
-        when: Whether an `incoming` event replaces the `stored` one. By default it always does.
+        when: Whether an incoming event replaces the `stored` one. By default it always does.
     """
-    events = store.raw_events.read()
-    pairs = winners.alias("incoming").join(events.alias("stored").hint("merge"), "event_id", "left")
-    if when is not None:
-        pairs = pairs.where(stored("event_ts").isNull() | when)
-    new_columns = [incoming(name) for name in winners.columns]
-    changes = pin(pairs.select(*new_columns, *(stored(name).alias(f"old_{name}") for name in _BUCKET_FIELDS)))
-    arriving = changes.frame.select(*winners.columns).distinct()
-    leaving = changes.frame.select(*(F.col(f"old_{name}").alias(name) for name in _BUCKET_FIELDS))
+    old_fields = [stored(name) for name in _BUCKET_FIELDS]
+    changes = pin(store.raw_events.match(winners, when).select(*winners.columns, *old_fields))
+    arriving = changes.frame.select(*winners.columns)
+    leaving = changes.frame.select(*old_fields).toDF(*_BUCKET_FIELDS)
 
     touched = hourly.buckets_of(changes.frame.select(*_BUCKET_FIELDS).unionByName(leaving))
-    staying = events.join(changes.lookup("event_id"), "event_id", "left_anti")
+    staying = store.raw_events.read().join(changes.lookup("event_id"), "event_id", "left_anti")
     updated = staying.unionByName(arriving.withColumn("event_date", F.to_date("event_ts")), allowMissingColumns=True)
     action = F.when(F.isnull("sample_count"), "delete").otherwise("upsert")
     recomputed = touched.frame.join(hourly.recompute(updated, touched), list(BUCKET_KEY), "left")
@@ -94,8 +89,8 @@ def load_with_rollup(store: Store, winners: DataFrame, when: Column | None = Non
 
 
 def refresh_daily(store: Store, hourly_buckets: DataFrame) -> int:
-    """Upsert the daily table from whole days of hourly buckets, and return the number of rows written."""
-    return store.table(DAILY).upsert(hourly.daily_rollup(hourly_buckets))
+    """Replace days of the daily table from all their hourly buckets, and return the number of rows written."""
+    return store.table(DAILY).overwrite(hourly.daily_rollup(hourly_buckets))
 
 
 def expire_signals(store: Store, days: int = RETENTION_DAYS) -> DataFrame:

@@ -55,6 +55,7 @@ def raw_daily_partition_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """What each day of the event store holds after one upsert whose corrections move events between days."""
     store = working_copy(spark, folder, RAW_EVENTS)
     store.raw_events.upsert(last_loaded_copies(accepted(validate(read_table(spark, folder, "feed_events")))))
+    store.raw_events.compact()
     return (
         store.raw_events.read()
         .groupBy("event_date", "source")

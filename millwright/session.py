@@ -1,5 +1,6 @@
 """The Spark session that the jobs expect, and a way to share it between independent jobs."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,15 +8,25 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These settings only make the jobs faster or tidier; their results are the same in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a batch that is measured small per bucket be hashed, so that the table it is merged into needs no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One load has more generated classes than the default cache holds, and the next load needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams and caches work in clones of the session, which otherwise compile all their classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column expression takes longer than running a small micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A long-running stream checkpoints every micro-batch; this lets Spark reclaim the old ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings, then `settings`. Without `master`, spark-submit decides."""
@@ -23,11 +34,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(*jobs: Callable[[], Any]) -> list[Any]:
+def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether a measured size is within the session's broadcast threshold."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return size_in_bytes <= int(amount) * _SIZE_UNITS[unit]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs at once, so that one fills the cores that another leaves idle.
 
     Returns their results in order. All jobs run to their end before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(job)) for job in jobs]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -1,10 +1,12 @@
 """The few file-system calls that DataFrames don't offer, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,10 +28,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def names_in(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
+    """The names in a folder that start with `prefix`; none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else ()
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if name.startswith(prefix))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
+    """The size of a file or of everything below a folder; 0 if there is neither."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
 def read_text(spark: SparkSession, path: str) -> str:

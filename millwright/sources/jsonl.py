@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright import schemas
-from millwright.functions.values import empty_to_null
+from millwright.functions.values import computed_once, empty_to_null
 from millwright.schemas import Columns
 
 BATCH_FOLDERS: Columns = {"batch_id": "bigint"}
@@ -60,10 +60,9 @@ def with_json_object(rows: DataFrame, text: Column, object_type: str) -> DataFra
     """
     checksum = F.crc32(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"event_id":"'), checksum, F.lit('"}]'))
-    # Coming from a generator, the result is parsed once rather than copied into every filter that reads a field.
-    parsed = rows.withColumn("items", F.explode(F.array(F.from_json(sealed, f"array<{object_type}>", _STRICT_JSON))))
+    parsed = rows.withColumn("items", computed_once(F.from_json(sealed, f"array<{object_type}>", _STRICT_JSON)))
     is_whole = (F.size("items") == 2) & (F.get("items", 1)["event_id"] == checksum)
-    return parsed.withColumn("object", F.explode(F.array(F.when(is_whole, F.get("items", 0))))).drop("items")
+    return parsed.withColumn("object", computed_once(F.when(is_whole, F.get("items", 0)))).drop("items")
 
 
 def write_batch_files(lines: DataFrame, path: str) -> None:

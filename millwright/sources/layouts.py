@@ -1,11 +1,20 @@
 """How each table of a store is keyed, partitioned and sorted."""
 
 from dataclasses import dataclass, field
+from enum import Enum
 
 from millwright import schemas
 from millwright.schemas import Columns
 
 
+class Size(Enum):
+    """Roughly how large a table gets, compared with the event table."""
+
+    EVENTS = 1
+    HOURS = 1 / 4
+    ASSETS = 1 / 16
+
+
 @dataclass(frozen=True)
 class Layout:
     """The declaration of a table. Every table also has `created_at`, the time its row was last written.
@@ -13,10 +22,11 @@ class Layout:
     Attributes:
         columns: What the table is about.
         key: Names a row. A keyed table is bucketed by it, so that merging a batch never shuffles the table.
-        partition: The column that gets one folder per value. A table needs one to be updated in place.
+        partition: The column that gets one folder per value. A keyed table needs one, outside its key.
         day_of: The timestamp whose date the partition column holds, if it is derived.
         sort: The order within the files of a keyed table, which lets readers skip row groups.
         origin: Optional columns that tell where a row came from.
+        size: Decides how many buckets a keyed table gets.
     """
 
     name: str
@@ -26,11 +36,17 @@ class Layout:
     day_of: str | None = None
     sort: tuple[str, ...] = ()
     origin: Columns = field(default_factory=dict)
+    size: Size = Size.ASSETS
+
+    @property
+    def given_columns(self) -> Columns:
+        """The columns that a writer supplies."""
+        return {**self.columns, **self.origin}
 
     @property
     def stored_columns(self) -> Columns:
         """All columns in the catalog's order, which puts the partition column last."""
-        columns = {**self.columns, **self.origin, **schemas.LOAD_STAMP}
+        columns = {**self.given_columns, **schemas.LOAD_STAMP}
         if self.partition:
             columns[self.partition] = "date" if self.day_of else columns.pop(self.partition)
         return columns
@@ -49,6 +65,7 @@ RAW_EVENTS = Layout(
     day_of="event_ts",
     sort=("source", "machine_id"),
     origin={"seq_no": "bigint"},
+    size=Size.EVENTS,
 )
 DEAD_LETTERS = Layout(
     "dead_letter_events",
@@ -63,6 +80,7 @@ HOURLY = Layout(
     partition="day",
     day_of="hour_start",
     sort=("machine_id",),
+    size=Size.HOURS,
 )
 EDGES = Layout("context_edges", schemas.EDGE, key=("edge_id",), partition="relationship", sort=("target_node_id",))
 

@@ -10,7 +10,7 @@ from millwright.checkpoint import scratch_folder
 from millwright.session import side_by_side
 from millwright.sources import files
 from millwright.sources.layouts import CORE_TABLES, DEAD_LETTERS, Layout
-from millwright.sources.store import Store, buckets_for
+from millwright.sources.store import Store
 
 TABLES = {
     "feed_events": schemas.BROKER_FEED,
@@ -36,13 +36,12 @@ def import_tables(store: Store, folder: str, *layouts: Layout) -> None:
         rows = read_table(store.spark, folder, layout.name)
         store.table(layout).append(rows.withColumn("load_id", F.lit("imported")) if layout is DEAD_LETTERS else rows)
 
-    side_by_side(*(partial(copy, layout) for layout in layouts))
+    side_by_side(store.spark, *(partial(copy, layout) for layout in layouts))
 
 
 def working_copy(spark: SparkSession, folder: str, *layouts: Layout) -> Store:
     """A new store in the shared folder, sized for the snapshot and holding copies of the given tables."""
-    paths = [table_path(folder, name) for name in TABLES]
-    largest = max((files.size_in_bytes(spark, path) for path in paths if files.exists(spark, path)), default=0)
-    store = Store(spark, scratch_folder(spark, "store"), buckets=buckets_for(spark, largest))
+    largest = max(files.size_in_bytes(spark, table_path(folder, name)) for name in TABLES)
+    store = Store(spark, scratch_folder(spark, "store"), expected_bytes=largest)
     import_tables(store, folder, *layouts)
     return store

@@ -1,0 +1,47 @@
+"""Upserted batches that wait beside their table until it is compacted."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millwright.schemas import Columns, ddl
+from millwright.sources import files
+
+
+class Staging:
+    """Batches in `generation=G/_batch=B` folders. Only the highest generation counts; compaction starts a new one.
+
+    Earlier generations are never read again. They are left for the storage's lifecycle rules to clear away.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, columns: Columns):
+        self.spark = spark
+        self.root = root
+        self.schema = ddl({**columns, "_delete": "boolean", "_batch": "int"})
+
+    def batches(self) -> list[int]:
+        """The numbers of the waiting batches."""
+        return self._numbered(self._folder(), "_batch=")
+
+    def size_in_bytes(self) -> int:
+        """The size of their files."""
+        return files.size_in_bytes(self.spark, self._folder())
+
+    def read(self) -> DataFrame:
+        """Their rows. Batches that are added later do not show in the returned frame."""
+        return self.spark.read.schema(self.schema).parquet(self._folder())
+
+    def add(self, rows: DataFrame) -> None:
+        """Write the next batch. Spark moves its folder into place when it is complete, and makes none for no rows."""
+        numbered = rows.withColumn("_batch", F.lit(max(self.batches(), default=0) + 1))
+        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("_batch").parquet(self._folder())
+
+    def start_afresh(self) -> None:
+        """Set the waiting batches aside, once the table holds what they said."""
+        files.make_folder(self.spark, self._folder(ahead=1))
+
+    def _folder(self, ahead: int = 0) -> str:
+        return f"{self.root}/generation={max(self._numbered(self.root, 'generation='), default=0) + ahead}"
+
+    def _numbered(self, folder: str, prefix: str) -> list[int]:
+        return [int(name.removeprefix(prefix)) for name in files.names_in(self.spark, folder, prefix)]

@@ -2,52 +2,63 @@
 
 import hashlib
 import json
-import re
+import math
+import threading
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millwright.sources import files, layouts
 from millwright.sources.layouts import Layout
 from millwright.sources.table import Table
 
-BYTES_PER_BUCKET = 2 * 2**30
+LEAST_BUCKET_BYTES = 2**19
+MOST_BUCKET_BYTES = 2**30
 MOST_BUCKETS = 100_000
 
 
-def buckets_for(spark: SparkSession, size_in_bytes: int) -> int:
-    """A bucket count for an event table of about that size: at least one bucket for every core."""
-    return min(max(spark.sparkContext.defaultParallelism, size_in_bytes // BYTES_PER_BUCKET), MOST_BUCKETS)
+def buckets_for(size_in_bytes: float | None, cores: int) -> int:
+    """A bucket count for a table of about that size: one per core, unless buckets would be too small or too large."""
+    if size_in_bytes is None:
+        return cores
+    worth_having = min(cores, math.ceil(size_in_bytes / LEAST_BUCKET_BYTES))
+    return min(max(1, worth_having, math.ceil(size_in_bytes / MOST_BUCKET_BYTES)), MOST_BUCKETS)
 
 
 class Store:
     """Opens the store at `root`, or starts one. The folder alone is enough to open it again from a new session.
 
     Args:
-        database: The name under which SQL finds the tables. By default it is derived from `root`.
-        buckets: How many buckets a new store's keyed tables get; see `buckets_for`. It is recorded in the
-            folder, because joins on files that were bucketed differently would miss rows.
+        expected_bytes: The size that the event table of a new store is expected to reach. It decides how many
+            buckets the keyed tables get and is recorded in the folder, because those counts must never change.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, database: str | None = None, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, *, expected_bytes: int | None = None):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self.database = database or f"millwright_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
-        self._register_database()
-        self.buckets = self._recorded_buckets(buckets)
+        self.database = f"millwright_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root", args={"root": self.root})
+        self._sizing = self._recorded_sizing(expected_bytes)
         self._tables: dict[str, Table] = {}
+        self._opening = threading.Lock()
 
     def table(self, layout: Layout) -> Table:
         """The table of that layout, created empty if the store lacks it."""
-        if layout.name not in self._tables:
-            table = Table(self.spark, layout, self.database, f"{self.root}/{layout.name}", self.buckets)
-            table.create()
-            self._tables[layout.name] = table
+        with self._opening:
+            if layout.name not in self._tables:
+                table = Table(self.spark, layout, self.database, self.root, self._sizing[layout.size.name])
+                table.create()
+                self._tables[layout.name] = table
         return self._tables[layout.name]
 
-    def create_core_tables(self) -> list[Table]:
+    def core_tables(self) -> list[Table]:
         """The four tables that every load updates, created where absent."""
         return [self.table(layout) for layout in layouts.CORE_TABLES]
 
+    def sql(self, statement: str, **values: object) -> DataFrame:
+        """Run a query in which `{raw_events}` and the like stand for the core tables, and `:name` for a bound value."""
+        named = [layout for layout in layouts.CORE_TABLES if f"{{{layout.name}}}" in statement]
+        return self.spark.sql(statement, args=values, **{layout.name: self.table(layout).read() for layout in named})
+
     @property
     def raw_events(self) -> Table:
         """Validated events, one row per event id."""
@@ -68,19 +79,11 @@ class Store:
         """The plant graph."""
         return self.table(layouts.EDGES)
 
-    def _register_database(self) -> None:
-        if not re.fullmatch(r"\w+", self.database, re.ASCII):
-            raise ValueError(f"{self.database!r} is not a valid database name.")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION :root", args={"root": self.root})
-        location = self.spark.catalog.getDatabase(self.database).locationUri
-        if files.qualified(self.spark, location) != self.root:
-            raise ValueError(f"The database {self.database} already stands for {location}.")
-
-    def _recorded_buckets(self, wanted: int | None) -> int:
-        path = f"{self.root}/_store.json"
+    def _recorded_sizing(self, expected_bytes: int | None) -> dict[str, int]:
+        """The bucket count for each size of table."""
+        path = f"{self.root}/buckets.json"
         if not files.exists(self.spark, path):
-            files.write_new_text(self.spark, path, json.dumps({"buckets": wanted or buckets_for(self.spark, 0)}))
-        recorded = json.loads(files.read_text(self.spark, path))["buckets"]
-        if wanted not in (None, recorded):
-            raise ValueError(f"The store at {self.root} has {recorded} buckets, not {wanted}.")
-        return recorded
+            cores = self.spark.sparkContext.defaultParallelism
+            counts = {size.name: buckets_for(expected_bytes and expected_bytes * size.value, cores) for size in layouts.Size}
+            files.write_new_text(self.spark, path, json.dumps(counts))
+        return json.loads(files.read_text(self.spark, path))

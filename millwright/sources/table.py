@@ -1,42 +1,47 @@
 """Appends, keyed upserts and range replacement on a partitioned Parquet table.
 
-Parquet tables have no MERGE or DELETE, so both are spelt as a join and an INSERT OVERWRITE of the partitions
-that change. Spark swaps those in only when the write has succeeded, so a lost executor just repeats its tasks.
+Parquet has no MERGE, and a few scattered corrections would make every load rewrite days of data. An upsert
+therefore only stages its batch. Reading hides the rows that staged batches replace, and compaction rewrites the
+affected partitions once for many batches.
 """
 
-from collections.abc import Mapping, Set
+import logging
+from collections.abc import Mapping, Sequence, Set
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
-from millwright.functions.time import wall_clock
 from millwright.functions.values import is_true
 from millwright.schemas import ddl
+from millwright.session import fits_broadcast
 from millwright.sources import files
 from millwright.sources.layouts import Layout
+from millwright.sources.staging import Staging
 
+log = logging.getLogger(__name__)
 
-def incoming(column: str) -> Column:
-    """A column of the batch, for the `when` and `update` clauses of `Table.upsert`."""
-    return F.col(f"incoming.{column}")
+# An upsert compacts its table once this many batches are staged, or this many bytes for each bucket.
+MOST_STAGED_BATCHES = 24
+MOST_STAGED_BYTES = 128 * 2**20
 
 
 def stored(column: str) -> Column:
-    """A column of the row that has the same key in the table, for the same clauses."""
-    return F.col(f"stored.{column}")
+    """A column of the row that the table holds for a batch row's key, for `when` and `update` in `Table.upsert`."""
+    return F.col(f"stored_{column}")
 
 
 class Table:
-    """One table in Spark's catalog. It takes one writer at a time."""
+    """One table of a store, declared in Spark's catalog by `create`. It takes one writer at a time."""
 
-    def __init__(self, spark: SparkSession, layout: Layout, database: str, path: str, buckets: int):
+    def __init__(self, spark: SparkSession, layout: Layout, database: str, root: str, buckets: int):
         self.spark = spark
         self.layout = layout
         self.name = f"`{database}`.`{layout.name}`"
-        self.path = path
+        self.path = f"{root}/{layout.name}"
         self.buckets = buckets
+        self.staging = Staging(spark, f"{root}/staged/{layout.name}", layout.stored_columns)
 
     def create(self) -> None:
         """Declare the table where the catalog lacks it, keeping whatever its folder holds."""
@@ -50,16 +55,17 @@ class Table:
         if layout.key:
             key, order = ", ".join(layout.key), ", ".join(layout.sort or layout.key)
             statement.append(f"CLUSTERED BY ({key}) SORTED BY ({order}) INTO {self.buckets} BUCKETS")
-        is_new = not files.exists(self.spark, self.path)
         files.make_folder(self.spark, self.path)
         self.spark.sql(" ".join(statement), args={"path": self.path})
-        if layout.partition and not is_new:
+        if self._has_partitions():
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
-        """Every column of the table, bookkeeping included."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        """Every column of the table as it is now. The frame stays readable until partitions are next rewritten."""
+        if not self.staging.batches():
+            return self._settled()
+        kept, latest = self._reconcile(self.staging.read(), may_broadcast=True)
+        return kept.union(latest)
 
     def rows(self) -> DataFrame:
         """The table without its bookkeeping columns."""
@@ -67,11 +73,11 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without reading the table, and return their number. A `created_at` that they carry is kept."""
-        return self._bulk_insert(rows, overwrite=False)
+        return self._insert(self._typed(rows), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace each partition that `rows` falls in, or an unpartitioned table whole. Returns the rows written."""
-        return self._bulk_insert(rows.drop("created_at"), overwrite=True)
+        return self._insert(self._typed(rows.drop("created_at")), overwrite=True)
 
     def upsert(
         self,
@@ -84,11 +90,10 @@ class Table:
     ) -> int:
         """Merge a batch that has one row per key, and return the number of rows added or replaced.
 
-        Only partitions that lose a row are rewritten; those that just gain rows are appended to. A batch that
-        changes nothing writes nothing.
+        Only the batch is written, and nothing if it is empty. Without `when` and `update` the table is not even read.
 
         Args:
-            when: Whether the `incoming` row replaces the `stored` one. By default it always does.
+            when: Whether a row of the batch replaces the `stored` one. By default it always does.
             update: Sets just these columns of a stored row. By default the row is replaced whole.
             delete: Marks the rows of the batch that remove their key instead.
             within: A condition on stored rows that every match is known to meet, to narrow the search.
@@ -96,115 +101,121 @@ class Table:
         Raises:
             ValueError: If the batch lacks a key column.
         """
-        key, partition = list(self.layout.key), self.layout.partition
-        self._require_key(rows)
-        is_delete = F.lit(False) if delete is None else is_true(delete)
-        if self._is_empty():
-            return self.overwrite(rows.where(~is_delete))
-
-        batch = rows.select(*self._typed_columns(rows), is_delete.alias("_delete"))
-        if self.layout.partition_follows_key and when is None and update is None:
-            changes = self._with_partition(batch).withColumn("_leaves", F.col(partition))
-        else:
-            changes = self._with_partition(self._match(batch, when, update, within))
-        is_write = ~F.col("_delete")
-        plan = pin(
-            changes,
-            written=F.count_if(is_write),
-            gaining=F.collect_set(F.when(is_write, F.col(partition))),
-            losing=F.collect_set("_leaves"),
-        )
-        replaced_keys = plan.frame.where(F.col("_leaves").isNotNull()).select(*key)
-        kept = self.read().join(replaced_keys.hint("merge"), key, "left_anti")
-        self._apply(kept, plan.frame.where(is_write), set(plan.facts["losing"]), set(plan.facts["gaining"]))
-        return plan.facts["written"]
+        marked = rows.drop("created_at").withColumn("_delete", F.lit(False) if delete is None else is_true(delete))
+        batch = self._typed(marked, "_delete")
+        if not self.staging.batches() and not self._has_partitions():
+            return self._insert(batch.where("NOT _delete").drop("_delete"), overwrite=True)
+        if when is not None or update is not None:
+            pairs = self.match(batch, when, within)
+            batch = self._typed(self._updated(pairs, update) if update else pairs, "_delete").hint("rebalance")
+
+        written = Observation()
+        self.staging.add(batch.observe(written, F.expr("count_if(NOT _delete) AS rows")))
+        if self._is_compaction_due():
+            self.compact()
+        return written.get["rows"]
+
+    def match(self, batch: DataFrame, when: Column | None = None, within: Column | None = None) -> DataFrame:
+        """The rows of a batch that `upsert` would apply, each with the `stored` columns of its key, or nulls.
+
+        Both joins run bucket by bucket, so the table is scanned for the compared columns but never shuffled.
+        """
+        key, names = list(self.layout.key), [name for name in self.layout.stored_columns if name not in self.layout.key]
+        settled = self._settled() if within is None else self._settled().where(within)
+        pairs = self._spread(batch).join(_prefixed(settled, "settled_", key), key, "left")
+        value = "settled_{0} AS stored_{0}"
+        if self.staging.batches():
+            is_latest = F.expr(f"_batch = max(_batch) OVER (PARTITION BY {', '.join(key)})")
+            latest = self._spread(self.staging.read()).withColumn("is_latest", is_latest).where("is_latest")
+            pairs = pairs.join(_prefixed(latest, "staged_", key).hint("merge"), key, "left")
+            value = "CASE WHEN staged__batch IS NULL THEN settled_{0} WHEN NOT staged__delete THEN staged_{0} END AS stored_{0}"
+        pairs = pairs.selectExpr(*batch.columns, *map(value.format, names))
+        return pairs if when is None else pairs.where(self._is_unmatched() | when)
+
+    def compact(self) -> None:
+        """Fold the staged batches into the partitions that they change, leaving all others untouched.
+
+        The batches stay in force until the end, so the table reads the same if this is interrupted between steps.
+        """
+        if not self.staging.batches():
+            return
+        partition, staged = self.layout.partition, self.staging.read()
+        changed = staged.select(partition)
+        if not self.layout.partition_follows_key:
+            keys, same_key = self._keys_of(staged, may_broadcast=True)
+            changed = changed.union(self._settled().join(keys, F.expr(same_key), "left_semi").select(partition))
+        partitions = self._partitions_of(changed)
+        # Joining bucket by bucket also gathers each bucket's files into one.
+        kept, latest = self._reconcile(staged, may_broadcast=False)
+        self._rewrite(partitions, kept.union(self._spread(latest)))
+        self.staging.start_afresh()
+        log.info("Compacted %d partitions of %s.", len(partitions), self.layout.name)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> int:
-        """Put `rows` in the place of the stored rows that meet `condition`, and return their number."""
-        partition = self.layout.partition
-        self._require_key(rows)
-        added = pin(self._with_partition(rows.select(*self._typed_columns(rows))), gaining=F.collect_set(partition))
-        current = self.read()
-        losing = self._partitions_of(current.where(condition))
-        self._apply(current.where(~is_true(condition)), added.frame, losing, set(added.facts["gaining"]))
+        """Put `rows`, which all meet `condition`, in the place of the stored rows that do. Returns their number."""
+        added = pin(self._typed(rows.drop("created_at")), partitions=F.collect_set(self.layout.partition))
+        self.compact()
+        current = self._settled()
+        partitions = self._partitions_of(current.where(condition)) | set(added.facts["partitions"])
+        self._rewrite(partitions, current.where(~is_true(condition)).union(self._spread(added.frame)))
         return added.rows
 
     def delete_where(self, condition: Column) -> None:
-        """Take the rows that meet `condition` out of the table."""
-        self.replace_where(condition, self.rows().limit(0))
-
-    def _match(
-        self, batch: DataFrame, when: Column | None, update: Mapping[str, Column] | None, within: Column | None
-    ) -> DataFrame:
-        """The rows that the batch really changes, each with the partition that its old version `_leaves`."""
-        key = list(self.layout.key)
-        current = self.read() if within is None else self.read().where(within)
-        pairs = batch.alias("incoming").join(current.alias("stored").hint("merge"), key, "left")
-        is_new = stored(self.layout.partition).isNull()
-        if when is not None:
-            pairs = pairs.where(is_new | when)
-
-        def merged(name: str) -> Column:
-            if update is None or name == "_delete":
-                return incoming(name)
-            return F.when(is_new, incoming(name)).otherwise(update.get(name, stored(name))).alias(name)
-
-        others = [merged(name) for name in batch.columns if name not in key]
-        return pairs.select(*key, *others, stored(self.layout.partition).alias("_leaves"))
-
-    def _apply(self, kept: DataFrame, added: DataFrame, losing: Set, gaining: Set) -> None:
-        """Write a change. Rows are added before any are removed, so an interruption loses nothing.
-
-        It can leave a moved key in two partitions. The repeated change then matches both, and writes the key once.
-        """
-        is_rewritten = F.col(self.layout.partition).isin(*losing)
-        kept = kept.where(is_rewritten).select(*self.layout.stored_columns)
-        added = self._spread(added.withColumn("created_at", _now())).select(*self.layout.stored_columns)
-        if self.layout.key:
-            added = added.dropDuplicates([*dict.fromkeys([*self.layout.key, self.layout.partition])])
-
-        emptied = losing - gaining
-        if emptied:
-            emptied -= self._partitions_of(kept.where(F.col(self.layout.partition).isin(*emptied)))
-        if gaining - losing:
-            added.where(~is_rewritten).write.insertInto(self.name)
-        if losing - emptied:
-            kept.unionByName(added.where(is_rewritten)).write.insertInto(self.name, overwrite=True)
-        for value in sorted(emptied):
-            self._empty_partition(value)
-
-    def _empty_partition(self, value: object) -> None:
-        """A dynamic overwrite skips a partition that is left without rows, so that one is overwritten by name."""
-        partition = self.layout.partition
-        blanks = ", ".join("NULL" for name in self.layout.stored_columns if name != partition)
-        spec, args = f"PARTITION ({partition} = :value)", {"value": str(value)}
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {blanks} WHERE false", args=args)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}", args=args)
-
-    def _bulk_insert(self, rows: DataFrame, *, overwrite: bool) -> int:
-        self._require_key(rows)
-        created_at = F.col("created_at") if "created_at" in rows.columns else _now()
-        typed = self._with_partition(rows.select(*self._typed_columns(rows), created_at.alias("created_at")))
-        written = Observation()
-        counted = self._spread(typed).select(*self.layout.stored_columns).observe(written, F.count("*").alias("rows"))
-        counted.write.insertInto(self.name, overwrite=overwrite)
-        return written.get["rows"]
+        """Take the rows that meet `condition` out of the table, rewriting only the partitions that have some."""
+        self.compact()
+        current = self._settled()
+        self._rewrite(self._partitions_of(current.where(condition)), current.where(~is_true(condition)))
 
-    def _require_key(self, rows: DataFrame) -> None:
-        absent = [name for name in self.layout.key if name not in rows.columns]
-        if absent:
-            raise ValueError(f"A batch for {self.layout.name} lacks the key column(s) {', '.join(absent)}.")
+    def _settled(self) -> DataFrame:
+        """The rows in the table's own folder, whether or not a staged batch replaces them."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
 
-    def _typed_columns(self, rows: DataFrame) -> list[Column]:
-        """The declared columns in their declared types; those that `rows` lacks are null."""
-        declared, present = {**self.layout.columns, **self.layout.origin}, set(rows.columns)
-        return [
-            (F.col(name) if name in present else F.lit(None)).cast(kind).alias(name) for name, kind in declared.items()
-        ]
+    def _reconcile(self, staged: DataFrame, *, may_broadcast: bool) -> tuple[DataFrame, DataFrame]:
+        """The settled and the staged rows that no later batch replaces. Filters on either still reach their files."""
+        keys, same_key = self._keys_of(staged, may_broadcast=may_broadcast)
+        if len(self.staging.batches()) > 1:
+            staged = staged.join(keys, F.expr(f"{same_key} AND _batch < staged__batch"), "left_anti")
+        kept = self._settled().join(keys, F.expr(same_key), "left_anti")
+        return kept, staged.where("NOT _delete").drop("_delete", "_batch")
+
+    def _keys_of(self, staged: DataFrame, *, may_broadcast: bool) -> tuple[DataFrame, str]:
+        """The staged keys, hinted for the join that their measured size allows, and the condition to join them on."""
+        size = self.staging.size_in_bytes()
+        if may_broadcast and fits_broadcast(self.spark, size):
+            strategy = "broadcast"
+        else:
+            strategy = "shuffle_hash" if size <= MOST_STAGED_BYTES * self.buckets else "merge"
+        keys = staged.select(*self.layout.key, "_batch")
+        keys = keys if strategy == "broadcast" else self._spread(keys)
+        same_key = " AND ".join(f"{name} = staged_{name}" for name in self.layout.key)
+        return _prefixed(keys, "staged_").hint(strategy), same_key
+
+    def _is_compaction_due(self) -> bool:
+        is_long = len(self.staging.batches()) >= MOST_STAGED_BATCHES
+        return is_long or self.staging.size_in_bytes() >= MOST_STAGED_BYTES * self.buckets
+
+    def _is_unmatched(self) -> Column:
+        return stored(self.layout.partition).isNull()
+
+    def _updated(self, pairs: DataFrame, update: Mapping[str, Column]) -> DataFrame:
+        """Matched rows as they are stored but for the `update`; the others as they came."""
+        is_new = self._is_unmatched()
+        names = [name for name in self.layout.given_columns if name not in self.layout.key]
+        return pairs.withColumns(
+            {name: F.when(is_new, F.col(name)).otherwise(update.get(name, stored(name))) for name in names}
+        )
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        layout = self.layout
-        return rows.withColumn(layout.partition, F.to_date(layout.day_of)) if layout.day_of else rows
+    def _typed(self, rows: DataFrame, *extras: str) -> DataFrame:
+        """The stored columns in their declared order and types. Absent ones are null, or derived where they can be."""
+        layout, present = self.layout, set(rows.columns)
+        if absent := [name for name in layout.key if name not in present]:
+            raise ValueError(f"A batch for {layout.name} lacks the key column(s) {', '.join(absent)}.")
+        values = {"created_at": f"'{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'", **{name: name for name in present}}
+        if layout.day_of:
+            values[layout.partition] = layout.day_of
+        casts = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in layout.stored_columns.items()]
+        return rows.selectExpr(*casts, *extras)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """One task per bucket, or evenly filled tasks per partition, so that a write makes few, large files."""
@@ -212,12 +223,32 @@ class Table:
             return rows.repartition(self.buckets, *self.layout.key)
         return rows.hint("rebalance", self.layout.partition) if self.layout.partition else rows
 
+    def _insert(self, typed: DataFrame, *, overwrite: bool) -> int:
+        written = Observation()
+        self._spread(typed).observe(written, F.expr("count(*) AS rows")).write.insertInto(self.name, overwrite)
+        return written.get["rows"]
+
+    def _rewrite(self, partitions: Set, rows: DataFrame) -> None:
+        """Make these partitions hold just their part of `rows`. Spark swaps them in after the last task is done."""
+        if not partitions:
+            return
+        partition, filled = self.layout.partition, Observation()
+        chosen = rows.where(F.col(partition).isin(*partitions))
+        chosen.observe(filled, F.collect_set(partition).alias("values")).write.insertInto(self.name, overwrite=True)
+
+        # A dynamic overwrite skips partitions that are left without rows, so those are overwritten by name.
+        blanks = ", ".join("NULL" for name in self.layout.stored_columns if name != partition)
+        for value in sorted(partitions - set(filled.get["values"])):
+            spec, args = f"PARTITION ({partition} = :value)", {"value": str(value)}
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {blanks} WHERE false", args=args)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}", args=args)
+
     def _partitions_of(self, rows: DataFrame) -> set:
         return set(rows.agg(F.collect_set(self.layout.partition)).first()[0])
 
-    def _is_empty(self) -> bool:
-        return not self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+    def _has_partitions(self) -> bool:
+        return any(files.names_in(self.spark, self.path, f"{self.layout.partition}="))
 
 
-def _now() -> Column:
-    return wall_clock(datetime.now(UTC).replace(tzinfo=None))
+def _prefixed(rows: DataFrame, prefix: str, except_for: Sequence[str] = ()) -> DataFrame:
+    return rows.toDF(*(name if name in except_for else prefix + name for name in rows.columns))

@@ -23,7 +23,6 @@ DEAD_LINES = Layout(
 RULE_FAILURES = Layout(
     "rule_failures",
     {"batch_id": "bigint", "rule": "string", "failed_rows": "bigint", "batch_rows": "bigint", "failure_rate": "double"},
-    key=("batch_id", "rule"),
     partition="batch_id",
 )
 
@@ -38,6 +37,7 @@ def ingest_job(store: Store, feed: DataFrame, name: str = "ingest") -> StreamJob
         load_id = f"{name}-{epoch}"
         with validated_once(batch) as validated:
             side_by_side(
+                store.spark,
                 lambda: upsert_events(store, accepted(validated), newest_wins=True),
                 lambda: quarantine(store, _not_yet_quarantined(store, rejected(validated), load_id), load_id),
             )
@@ -51,7 +51,7 @@ def _not_yet_quarantined(store: Store, rejects: DataFrame, load_id: str) -> Data
         return rejects
     could_match = F.col("seq_no") >= rejects.agg(F.min("seq_no")).scalar()
     known = store.dead_letters.read().where(could_match & (F.col("load_id") != load_id))
-    return rejects.join(known, "seq_no", "left_anti")
+    return rejects.select("seq_no", *schemas.DEAD_LETTER).distinct().join(known, "seq_no", "left_anti")
 
 
 def edge_job(store: Store, feed: DataFrame) -> StreamJob:
@@ -62,8 +62,8 @@ def edge_job(store: Store, feed: DataFrame) -> StreamJob:
 
 def reject_monitor_job(store: Store, feed: DataFrame) -> StreamJob:
     """Keep `RULE_FAILURES` current: running counts of the rows that fail each rule, per batch of the feed."""
-    table = store.table(RULE_FAILURES)
-    return StreamJob("rule-failures", store, rule_failure_rates(feed), lambda rates, _: table.upsert(rates), "update")
+    table, rates = store.table(RULE_FAILURES), rule_failure_rates(feed)
+    return StreamJob("rule-failures", store, rates, lambda changed, _: table.overwrite(changed), "update")
 
 
 def landing_job(store: Store, inbox: str) -> StreamJob:
@@ -77,7 +77,9 @@ def landing_job(store: Store, inbox: str) -> StreamJob:
     def apply(batch: DataFrame, epoch: int) -> None:
         with validated_once(batch.withColumn("epoch", F.lit(epoch))) as validated:
             side_by_side(
-                lambda: valid_lines.overwrite(accepted(validated)), lambda: dead_lines.overwrite(rejected(validated))
+                store.spark,
+                lambda: valid_lines.overwrite(accepted(validated)),
+                lambda: dead_lines.overwrite(rejected(validated)),
             )
 
     return StreamJob("landing", store, parse_lines(stream_lines(store.spark, inbox, BATCH_FOLDERS)), apply)

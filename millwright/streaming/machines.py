@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.checkpoint import pin
+from millwright.checkpoint import Pinned, pin
 from millwright.functions.time import DAY, HOUR, floor_time, hour_of, wall_clock
 from millwright.functions.values import is_true
 from millwright.operators.events import VIBRATION, readings, signals
 from millwright.operators.machines import QUIET_AFTER, rank_by_vibration
-from millwright.sources.layouts import Layout
+from millwright.sources.layouts import Layout, Size
 from millwright.sources.store import Store
-from millwright.sources.table import incoming, stored
+from millwright.sources.table import stored
 from millwright.streaming.runner import StreamJob
 
 VIBRATION_HOURS = Layout(
@@ -22,6 +22,7 @@ VIBRATION_HOURS = Layout(
     partition="day",
     day_of="hour_start",
     origin={"epoch": "bigint"},
+    size=Size.HOURS,
 )
 VIBRATION_LEADERS = Layout(
     "vibration_leaders",
@@ -46,9 +47,9 @@ ACTIVE_SPELLS = Layout(
         "resumed_ts": "timestamp_ntz",
         "is_alert": "boolean",
     },
-    key=("machine_id", "last_signal_ts"),
+    key=("machine_id", "first_signal_ts"),
     partition="day",
-    day_of="last_signal_ts",
+    day_of="first_signal_ts",
 )
 
 
@@ -71,11 +72,11 @@ def vibration_leaders_job(store: Store, events: DataFrame, count: int = 5) -> St
         if not added.rows:
             return
         days = set(added.facts["days"])
-        sums = {name: stored(name) + incoming(name) for name in ("readings", "total")}
+        sums = {name: stored(name) + F.col(name) for name in ("readings", "total")}
         hours.upsert(
             added.frame.withColumn("epoch", F.lit(epoch)),
-            when=incoming("epoch") > stored("epoch"),
-            update={**sums, "epoch": incoming("epoch")},
+            when=F.col("epoch") > stored("epoch"),
+            update={**sums, "epoch": F.col("epoch")},
             within=F.col("day").isin(*days),
         )
 
@@ -111,30 +112,47 @@ def quiet_alerts_job(store: Store, events: DataFrame, silence: timedelta = QUIET
     def apply(batch: DataFrame, _: int) -> None:
         bounds = [F.min("event_ts").alias("first_signal_ts"), F.max("event_ts").alias("last_signal_ts")]
         periods = batch.groupBy("machine_id", "period").agg(*bounds).drop("period")
-        heard = pin(periods, earliest=F.min("first_signal_ts"))
+        heard = pin(periods, earliest=F.min("first_signal_ts"), latest=F.max("last_signal_ts"))
         if not heard.rows:
             return
         may_change = F.isnull("resumed_ts") | (F.col("resumed_ts") >= wall_clock(heard.facts["earliest"]))
-        known = spells.read().where(may_change).select(*periods.columns)
-        spells.replace_where(may_change, _merge_spells(known.unionByName(heard.frame), silence))
+        changes = _spell_changes(spells.read().where(may_change), heard, silence)
+        spells.upsert(changes, delete=~F.col("begins"))
 
     # No silence fits into a period of its own length, so the first and last signal stand for all in the period.
     times = signals(events).select("machine_id", floor_time("event_ts", silence).alias("period"), "event_ts")
     return StreamJob("quiet-alerts", store, times, apply)
 
 
-def _merge_spells(spells: DataFrame, silence: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("machine_id").orderBy("first_signal_ts")
-    heard_until = F.max("last_signal_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    merged = (
-        spells.withColumn("resumes", is_true(F.col("first_signal_ts") > heard_until + silence))
-        .withColumn("spell", F.count_if("resumes").over(in_order))
-        .groupBy("machine_id", "spell")
-        .agg(F.min("first_signal_ts").alias("first_signal_ts"), F.max("last_signal_ts").alias("last_signal_ts"))
-        .withColumn("resumed_ts", F.lead("first_signal_ts").over(in_order))
+def _spell_changes(known: DataFrame, heard: Pinned, silence: timedelta) -> DataFrame:
+    """The spells that are new or changed, and the known ones that an earlier spell has swallowed (not `begins`).
+
+    A machine has at most one row per period here, however many signals it sends, so its window stays short.
+    """
+    state = F.struct("last_signal_ts", "resumed_ts", "is_alert")
+    pieces = (
+        known.select(*heard.frame.columns, state.alias("known_state"))
+        .unionByName(heard.frame, allowMissingColumns=True)
+        .repartition("machine_id")
+        .groupBy("machine_id", "first_signal_ts")
+        .agg(F.max("last_signal_ts").alias("last_signal_ts"), F.max("known_state").alias("known_state"))
     )
-    silent_until = F.coalesce("resumed_ts", spells.agg(F.max("last_signal_ts")).scalar())
-    return merged.withColumn("is_alert", silent_until > F.col("last_signal_ts") + silence)
+    machine = Window.partitionBy("machine_id")
+    earlier = machine.orderBy("first_signal_ts").rowsBetween(Window.unboundedPreceding, -1)
+    placed = pieces.withColumns(
+        {"heard_before": F.max("last_signal_ts").over(earlier), "heard_last": F.max("last_signal_ts").over(machine)}
+    ).withColumn("begins", ~is_true(F.col("first_signal_ts") <= F.col("heard_before") + silence))
+
+    beginnings = Window.partitionBy("machine_id", "begins").orderBy("first_signal_ts")
+    now = F.greatest(known.agg(F.max("last_signal_ts")).scalar(), wall_clock(heard.facts["latest"]))
+    spells = placed.withColumns(
+        {
+            "last_signal_ts": F.coalesce(F.lead("heard_before").over(beginnings), "heard_last"),
+            "resumed_ts": F.lead("first_signal_ts").over(beginnings),
+        }
+    ).withColumn("is_alert", F.coalesce("resumed_ts", now) > F.col("last_signal_ts") + silence)
+    is_changed = ~state.eqNullSafe(F.col("known_state"))
+    return spells.where(F.when(F.col("begins"), is_changed).otherwise(F.isnotnull("known_state")))
 
 
 def quiet_alerts(store: Store) -> DataFrame:

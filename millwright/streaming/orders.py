@@ -12,31 +12,32 @@ from millwright.operators.events import EVENT_ORDER, VIBRATION, is_signal, is_ur
 from millwright.operators.timeline import range_totals
 from millwright.operators.work_orders import STATE, latest_rows
 from millwright.session import side_by_side
-from millwright.sources.layouts import Layout
+from millwright.sources.layouts import Layout, Size
 from millwright.sources.store import Store
-from millwright.sources.table import incoming, stored
+from millwright.sources.table import stored
 from millwright.streaming.runner import StreamJob
 
 _ORDER_FIELDS = ("event_id", "work_order_id", "machine_id", "event_ts")
 _MACHINE_HOUR = ["machine_id", "hour"]
 
 
-def _by_event_day(name: str, key: str, fields: tuple[str, ...], **computed: str) -> Layout:
+def _by_event_day(name: str, fields: tuple[str, ...], size: Size = Size.ASSETS, **computed: str) -> Layout:
+    """A table of event fields, keyed by the first."""
     columns = {**{field: schemas.EVENT[field] for field in fields}, **computed}
-    return Layout(name, columns, key=(key,), partition="day", day_of="event_ts")
+    return Layout(name, columns, key=fields[:1], partition="day", day_of="event_ts", size=size)
 
 
-ORDER_STATES = _by_event_day("order_states", "work_order_id", ("work_order_id", *EVENT_ORDER, *STATE))
-VIBRATION_READINGS = _by_event_day("vibration_readings", "event_id", ("event_id", "machine_id", "event_ts", "value"))
+ORDER_STATES = _by_event_day("order_states", ("work_order_id", *EVENT_ORDER, *STATE))
+VIBRATION_READINGS = _by_event_day("vibration_readings", ("event_id", "machine_id", "event_ts", "value"), Size.HOURS)
 URGENT_ORDERS = _by_event_day(
-    "urgent_orders", "event_id", _ORDER_FIELDS, readings="bigint", avg_vibration="double", max_vibration="double"
+    "urgent_orders", _ORDER_FIELDS, readings="bigint", avg_vibration="double", max_vibration="double"
 )
 
 
 def order_states_job(store: Store, events: DataFrame) -> StreamJob:
     """Keep `ORDER_STATES` current: each order's latest row. A row that comes late never overrides a newer one."""
     states = store.table(ORDER_STATES)
-    is_later = F.struct(*map(incoming, EVENT_ORDER)) > F.struct(*map(stored, EVENT_ORDER))
+    is_later = F.struct(*EVENT_ORDER) > F.struct(*map(stored, EVENT_ORDER))
     rows = work_orders(events).select("source", *ORDER_STATES.columns)
     return StreamJob("order-states", store, rows, lambda batch, _: states.upsert(latest_rows(batch), when=is_later))
 
@@ -48,16 +49,16 @@ def urgent_orders_job(store: Store, events: DataFrame) -> StreamJob:
     ever and emit every pair. Here both are tables, and only orders that are new or near a new reading are totalled.
     """
     vibration, orders = store.table(VIBRATION_READINGS), store.table(URGENT_ORDERS)
-    days = F.collect_set(F.to_date("event_ts"))
 
     def apply(batch: DataFrame, _: int) -> None:
-        arrived = pin(batch, days=days, earliest=F.min("event_ts"))
+        arrived = pin(batch, earliest=F.min("event_ts"))
         new_readings = readings(arrived.frame, VIBRATION)
         new_orders = arrived.frame.where(is_urgent_order()).select(*_ORDER_FIELDS)
         outdated = _orders_near(orders.read(), new_readings, arrived.facts["earliest"])
         _, due = side_by_side(
-            lambda: vibration.upsert(new_readings, when=F.lit(False), within=F.col("day").isin(arrived.facts["days"])),
-            lambda: pin(new_orders.union(outdated).distinct(), days=days),
+            store.spark,
+            lambda: vibration.upsert(new_readings),
+            lambda: pin(new_orders.union(outdated).distinct(), days=F.collect_set(F.to_date("event_ts"))),
         )
         if due.rows:
             orders.upsert(_with_recent_vibration(due, vibration.read()))
@@ -77,9 +78,9 @@ def _orders_near(orders: DataFrame, new_readings: DataFrame, earliest: datetime
 
 def _with_recent_vibration(orders: Pinned, vibration: DataFrame) -> DataFrame:
     days = [*orders.facts["days"], *(day - DAY for day in orders.facts["days"])]
-    covered = pin(_with_covered_hours(orders.frame).select(_MACHINE_HOUR).distinct())
+    covered = _with_covered_hours(orders.lookup()).select(_MACHINE_HOUR)
     nearby = vibration.where(F.col("day").isin(days)).withColumn("hour", hour_of("event_ts"))
-    relevant = pin(nearby.join(covered.lookup(), _MACHINE_HOUR, "left_semi").select("machine_id", "event_ts", "value"))
+    relevant = pin(nearby.join(covered, _MACHINE_HOUR, "left_semi").select("machine_id", "event_ts", "value"))
 
     ranges = orders.frame.withColumns({"first_ts": F.col("event_ts") - HOUR, "last_ts": F.col("event_ts")})
     totals = range_totals(ranges, relevant.frame, "machine_id", HOUR)
