@@ -9,9 +9,10 @@ from millwright.checkpoint import pin
 from millwright.operators.edges import derive_edges, edge_changes, with_validity
 from millwright.operators.graph_profile import node_degrees
 from millwright.operators.metadata import metadata_history
+from millwright.sources.keyed import stored
 from millwright.sources.layouts import Layout
 from millwright.sources.store import Store
-from millwright.sources.table import Table, stored
+from millwright.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ MACHINE_HISTORY = Layout(
 
 def rebuild_edges(store: Store, events: DataFrame) -> int:
     """Upsert every edge that `events` show, as they show it, and return the number. Other stored edges stay."""
-    upserted = store.edges.upsert(derive_edges(events))
+    upserted = store.edges.put(derive_edges(events))
     log.info("Upserted %d edges.", upserted)
     return upserted
 

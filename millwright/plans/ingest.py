@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from millwright import schemas
 from millwright.operators.dedup import newest_copies
 from millwright.operators.validation import accepted, rejected, validate
 from millwright.session import side_by_side
+from millwright.sources.keyed import stored
 from millwright.sources.store import Store
-from millwright.sources.table import stored
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +71,16 @@ def upsert_events(store: Store, valid: DataFrame, *, newest_wins: bool = False)
     return store.raw_events.upsert(newest_copies(valid), when=is_newer() if newest_wins else None)
 
 
+def upsert_backlog(store: Store, feed: DataFrame, *, newest_wins: bool = False) -> int:
+    """Upsert the valid rows of each waiting batch in turn, and return the number of events written.
+
+    Nothing reads the table in between, so unless `newest_wins` it is not searched either.
+    """
+    valid, table = accepted(validate(feed)), store.raw_events
+    write = partial(table.upsert, when=is_newer()) if newest_wins else table.put
+    return sum(write(newest_copies(valid.where(F.col("batch_id") == batch_id))) for batch_id in batch_ids(feed))
+
+
 def is_newer() -> Column:
     """Whether an incoming copy beats the stored one: it was ingested later, or at once but earlier in the feed.
 

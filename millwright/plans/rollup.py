@@ -12,9 +12,9 @@ from millwright.functions.time import start_of_hour, wall_clock
 from millwright.functions.values import or_zero
 from millwright.operators import hourly
 from millwright.schemas import BUCKET_KEY
+from millwright.sources.keyed import stored
 from millwright.sources.layouts import Layout
 from millwright.sources.store import Store
-from millwright.sources.table import stored
 
 log = logging.getLogger(__name__)
 
@@ -35,14 +35,14 @@ def refresh_recent(store: Store, events: DataFrame, lateness: timedelta = hourly
     were ingested before the window but loaded only now are missed; `refresh_all` and `backfill` repair that.
     """
     dirty = hourly.dirty_buckets(events, lateness)
-    upserted = store.hourly.upsert(hourly.recompute(events, dirty)) if dirty.rows else 0
+    upserted = store.hourly.put(hourly.recompute(events, dirty)) if dirty.rows else 0
     log.info("Upserted %d hourly buckets.", upserted)
     return upserted
 
 
 def refresh_all(store: Store, events: DataFrame) -> int:
     """Upsert every bucket of `events`, and return their number. Buckets whose signals have expired stay."""
-    return store.hourly.upsert(hourly.rollup(events))
+    return store.hourly.put(hourly.rollup(events))
 
 
 def backfill(store: Store, events: DataFrame, start: datetime, end: datetime) -> int:
@@ -72,7 +72,7 @@ def load_with_rollup(store: Store, winners: DataFrame, when: Column | None = Non
         when: Whether an incoming event replaces the `stored` one. By default it always does.
     """
     old_fields = [stored(name) for name in _BUCKET_FIELDS]
-    changes = pin(store.raw_events.match(winners, when).select(*winners.columns, *old_fields))
+    changes = pin(store.raw_events.match(winners, when).select(*winners.columns, "is_stored", *old_fields))
     arriving = changes.frame.select(*winners.columns)
     leaving = changes.frame.select(*old_fields).toDF(*_BUCKET_FIELDS)
 
@@ -83,8 +83,8 @@ def load_with_rollup(store: Store, winners: DataFrame, when: Column | None = Non
     recomputed = touched.frame.join(hourly.recompute(updated, touched), list(BUCKET_KEY), "left")
     refreshed = pin(recomputed.withColumns({"sample_count": or_zero("sample_count"), "action": action})).frame
 
-    store.hourly.upsert(refreshed, delete=F.col("action") == "delete")
-    store.raw_events.upsert(arriving)
+    store.hourly.put(refreshed, delete=F.col("action") == "delete")
+    store.raw_events.put(changes.frame, replaces=F.col("is_stored"))
     return refreshed
 
 
@@ -105,7 +105,7 @@ def expire_signals(store: Store, days: int = RETENTION_DAYS) -> DataFrame:
 
     buckets = pin(hourly.rollup(events.where(expires))).frame
     expired = pin(events.groupBy("event_date").agg(F.count_if(expires).alias("rows_expired"))).frame
-    store.hourly.upsert(buckets)
+    store.hourly.put(buckets)
     store.raw_events.delete_where(expires)
 
     written = buckets.groupBy(F.to_date("hour_start").alias("event_date")).agg(F.count("*").alias("buckets_written"))

@@ -9,14 +9,14 @@ from millwright.operators.sketches import heavy_senders
 from millwright.operators.validation import validate
 from millwright.plans.ingest import quarantine
 from millwright.queries import sql
-from millwright.sources.jsonl import BATCH_FOLDERS, read_feed
+from millwright.sources.jsonl import read_feed
 from millwright.sources.playback import feed_files
 from millwright.sources.snapshot import read_table, working_copy
 
 
 def feed_read_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """The messages of the JSON-lines feed, read from files, with lines that aren't one JSON object flagged."""
-    return read_feed(spark, feed_files(spark, folder), BATCH_FOLDERS)
+    return read_feed(spark, feed_files(spark, folder))
 
 
 FEED_READ_JSONL_SQL = f"SELECT batch_id, {sql.EVENT_FIELDS}, malformed FROM {sql.PARSED_LINES}"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millwright.operators.dedup import last_loaded_copies
 from millwright.operators.validation import accepted, rejected, validate
-from millwright.plans.ingest import batches, ingest, quarantine, upsert_events
+from millwright.plans.ingest import batches, ingest, quarantine, upsert_backlog
 from millwright.plans.replay import ingest_with_repairs
 from millwright.queries import sql
 from millwright.sources.jsonl import read_feed
@@ -46,15 +46,14 @@ RAW_UPSERT_NEWEST_WINS_SQL = f"""
 
 def _upsert_batches(spark: SparkSession, folder: str, *, newest_wins: bool) -> DataFrame:
     store = working_copy(spark, folder, RAW_EVENTS)
-    for batch in batches(read_table(spark, folder, "feed_events")).values():
-        upsert_events(store, accepted(validate(batch)), newest_wins=newest_wins)
+    upsert_backlog(store, read_table(spark, folder, "feed_events"), newest_wins=newest_wins)
     return store.raw_events.rows()
 
 
 def raw_daily_partition_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """What each day of the event store holds after one upsert whose corrections move events between days."""
     store = working_copy(spark, folder, RAW_EVENTS)
-    store.raw_events.upsert(last_loaded_copies(accepted(validate(read_table(spark, folder, "feed_events")))))
+    store.raw_events.put(last_loaded_copies(accepted(validate(read_table(spark, folder, "feed_events")))))
     store.raw_events.compact()
     return (
         store.raw_events.read()

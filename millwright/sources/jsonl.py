@@ -4,35 +4,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright import schemas
-from millwright.functions.values import computed_once, empty_to_null
-from millwright.schemas import Columns
-
-BATCH_FOLDERS: Columns = {"batch_id": "bigint"}
+from millwright.functions.values import computed_once
 
+_TEXT_FILES = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _NOT_BLANK = r"(?U)\S"
 
 
-def read_lines(spark: SparkSession, path: str, folders: Columns | None = None) -> DataFrame:
-    """The lines of the files at `path` as `json_line`. `folders` declares `name=value` subfolders as columns."""
-    return _lines(spark.read, path, folders)
-
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The messages in the JSON-lines files at or below `path`, which may be compressed; see `parse_lines`.
 
-def stream_lines(spark: SparkSession, path: str, folders: Columns | None = None) -> DataFrame:
-    """`read_lines` as a stream of the files that appear at `path`."""
-    return _lines(spark.readStream, path, folders)
+    Those in a folder named `batch_id=N` get that `batch_id`; for others it is null.
+    """
+    return _messages(spark.read.options(**_TEXT_FILES).text(path))
 
 
-def _lines(reader, path: str, folders: Columns | None) -> DataFrame:
-    folders = folders or {}
-    text = reader.schema(schemas.ddl({"value": "string", **folders})).text(path, lineSep="\n")
-    return text.select(*folders, F.col("value").alias("json_line"))
+def stream_feed(spark: SparkSession, path: str) -> DataFrame:
+    """`read_feed` as a stream of the files that appear below `path`."""
+    return _messages(spark.readStream.options(**_TEXT_FILES).text(path))
 
 
-def read_feed(spark: SparkSession, path: str, folders: Columns | None = None) -> DataFrame:
-    """The messages in the JSON-lines files at `path`; see `parse_lines`."""
-    return parse_lines(read_lines(spark, path, folders))
+def _messages(text: DataFrame) -> DataFrame:
+    batch_id = "try_cast(substring_index(substring_index(_metadata.file_path, '/batch_id=', -1), '/', 1) AS bigint)"
+    return parse_lines(text.selectExpr(f"{batch_id} AS batch_id", "value AS json_line"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -42,14 +37,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line that is not exactly one JSON object is flagged, and all its fields are null.
     """
     as_text = f"struct<{schemas.ddl(dict.fromkeys(schemas.MESSAGE, 'string'))}>"
-    others = [name for name in lines.columns if name != "json_line"]
+    others = [f"`{name}`" for name in lines.columns if name != "json_line"]
     parsed = with_json_object(lines.where(F.col("json_line").rlike(_NOT_BLANK)), F.col("json_line"), as_text)
 
-    fields = {name: empty_to_null(f"object.{name}") for name in schemas.MESSAGE}
-    fields["value"] = F.when(F.col("object.value").rlike(_DECIMAL_NUMBER), F.col("object.value").cast("double"))
-    return parsed.select(
-        *others, *(field.alias(name) for name, field in fields.items()), F.col("object").isNull().alias("malformed")
-    )
+    fields = [f"nullif(object.{name}, '') AS {name}" for name in schemas.MESSAGE]
+    number = F.when(F.col("value").rlike(_DECIMAL_NUMBER), F.col("value").try_cast("double"))
+    return parsed.selectExpr(*others, *fields, "object IS NULL AS malformed").withColumn("value", number)
 
 
 def with_json_object(rows: DataFrame, text: Column, object_type: str) -> DataFrame:

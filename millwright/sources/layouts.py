@@ -24,7 +24,7 @@ class Layout:
         key: Names a row. A keyed table is bucketed by it, so that merging a batch never shuffles the table.
         partition: The column that gets one folder per value. A keyed table needs one, outside its key.
         day_of: The timestamp whose date the partition column holds, if it is derived.
-        sort: The order within the files of a keyed table, which lets readers skip row groups.
+        sort: The order within the files of a keyed table, which lets readers skip row groups. By default the key.
         origin: Optional columns that tell where a row came from.
         size: Decides how many buckets a keyed table gets.
     """
@@ -63,7 +63,7 @@ RAW_EVENTS = Layout(
     key=("event_id",),
     partition="event_date",
     day_of="event_ts",
-    sort=("source", "machine_id"),
+    sort=("source", "event_id"),
     origin={"seq_no": "bigint"},
     size=Size.EVENTS,
 )
@@ -79,7 +79,6 @@ HOURLY = Layout(
     key=schemas.BUCKET_KEY,
     partition="day",
     day_of="hour_start",
-    sort=("machine_id",),
     size=Size.HOURS,
 )
 EDGES = Layout("context_edges", schemas.EDGE, key=("edge_id",), partition="relationship", sort=("target_node_id",))

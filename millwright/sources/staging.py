@@ -1,5 +1,8 @@
 """Upserted batches that wait beside their table until it is compacted."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ class Staging:
     def __init__(self, spark: SparkSession, root: str, columns: Columns):
         self.spark = spark
         self.root = root
-        self.schema = ddl({**columns, "_delete": "boolean", "_batch": "int"})
+        self.schema = ddl({**columns, "_batch": "int"})
 
     def batches(self) -> list[int]:
         """The numbers of the waiting batches."""
@@ -36,10 +39,17 @@ class Staging:
         writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("_batch").parquet(self._folder())
 
-    def start_afresh(self) -> None:
-        """Set the waiting batches aside, once the table holds what they said."""
+    @contextmanager
+    def folding(self) -> Iterator[None]:
+        """Surrounds the write that copies the waiting batches into the table. If it succeeds, they are set aside."""
+        files.make_folder(self.spark, f"{self._folder()}/_folding")
+        yield
         files.make_folder(self.spark, self._folder(ahead=1))
 
+    def is_being_folded(self) -> bool:
+        """Whether such a write was begun, so that the table may already hold copies of waiting rows."""
+        return files.exists(self.spark, f"{self._folder()}/_folding")
+
     def _folder(self, ahead: int = 0) -> str:
         return f"{self.root}/generation={max(self._numbered(self.root, 'generation='), default=0) + ahead}"
 

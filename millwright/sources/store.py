@@ -8,7 +8,8 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.sources import files, layouts
-from millwright.sources.layouts import Layout
+from millwright.sources.keyed import KeyedTable
+from millwright.sources.layouts import Layout, Size
 from millwright.sources.table import Table
 
 LEAST_BUCKET_BYTES = 2**19
@@ -37,15 +38,16 @@ class Store:
         self.root = files.qualified(spark, root)
         self.database = f"millwright_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root", args={"root": self.root})
-        self._sizing = self._recorded_sizing(expected_bytes)
+        self._buckets = self._recorded_buckets(expected_bytes)
         self._tables: dict[str, Table] = {}
         self._opening = threading.Lock()
 
-    def table(self, layout: Layout) -> Table:
-        """The table of that layout, created empty if the store lacks it."""
+    def table(self, layout: Layout) -> Table | KeyedTable:
+        """The table of that layout, created empty if the store lacks it. It is keyed if the layout has a key."""
         with self._opening:
             if layout.name not in self._tables:
-                table = Table(self.spark, layout, self.database, self.root, self._sizing[layout.size.name])
+                place = (self.spark, layout, self.database, self.root)
+                table = KeyedTable(*place, self._buckets[layout.size.name]) if layout.key else Table(*place)
                 table.create()
                 self._tables[layout.name] = table
         return self._tables[layout.name]
@@ -54,13 +56,13 @@ class Store:
         """The four tables that every load updates, created where absent."""
         return [self.table(layout) for layout in layouts.CORE_TABLES]
 
-    def sql(self, statement: str, **values: object) -> DataFrame:
+    def sql(self, statement: str, values: dict[str, object] | None = None) -> DataFrame:
         """Run a query in which `{raw_events}` and the like stand for the core tables, and `:name` for a bound value."""
         named = [layout for layout in layouts.CORE_TABLES if f"{{{layout.name}}}" in statement]
         return self.spark.sql(statement, args=values, **{layout.name: self.table(layout).read() for layout in named})
 
     @property
-    def raw_events(self) -> Table:
+    def raw_events(self) -> KeyedTable:
         """Validated events, one row per event id."""
         return self.table(layouts.RAW_EVENTS)
 
@@ -70,20 +72,20 @@ class Store:
         return self.table(layouts.DEAD_LETTERS)
 
     @property
-    def hourly(self) -> Table:
+    def hourly(self) -> KeyedTable:
         """Signal statistics per machine, metric and hour."""
         return self.table(layouts.HOURLY)
 
     @property
-    def edges(self) -> Table:
+    def edges(self) -> KeyedTable:
         """The plant graph."""
         return self.table(layouts.EDGES)
 
-    def _recorded_sizing(self, expected_bytes: int | None) -> dict[str, int]:
+    def _recorded_buckets(self, expected_bytes: int | None) -> dict[str, int]:
         """The bucket count for each size of table."""
         path = f"{self.root}/buckets.json"
         if not files.exists(self.spark, path):
             cores = self.spark.sparkContext.defaultParallelism
-            counts = {size.name: buckets_for(expected_bytes and expected_bytes * size.value, cores) for size in layouts.Size}
+            counts = {size.name: buckets_for(expected_bytes and expected_bytes * size.value, cores) for size in Size}
             files.write_new_text(self.spark, path, json.dumps(counts))
         return json.loads(files.read_text(self.spark, path))

@@ -1,12 +1,6 @@
-"""Appends, keyed upserts and range replacement on a partitioned Parquet table.
+"""A Parquet table that is written by appending, or by replacing whole partitions."""
 
-Parquet has no MERGE, and a few scattered corrections would make every load rewrite days of data. An upsert
-therefore only stages its batch. Reading hides the rows that staged batches replace, and compaction rewrites the
-affected partitions once for many batches.
-"""
-
-import logging
-from collections.abc import Mapping, Sequence, Set
+from collections.abc import Set
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,57 +9,29 @@ from pyspark.sql import functions as F
 from millwright.checkpoint import pin
 from millwright.functions.values import is_true
 from millwright.schemas import ddl
-from millwright.session import fits_broadcast
 from millwright.sources import files
 from millwright.sources.layouts import Layout
-from millwright.sources.staging import Staging
-
-log = logging.getLogger(__name__)
-
-# An upsert compacts its table once this many batches are staged, or this many bytes for each bucket.
-MOST_STAGED_BATCHES = 24
-MOST_STAGED_BYTES = 128 * 2**20
-
-
-def stored(column: str) -> Column:
-    """A column of the row that the table holds for a batch row's key, for `when` and `update` in `Table.upsert`."""
-    return F.col(f"stored_{column}")
 
 
 class Table:
     """One table of a store, declared in Spark's catalog by `create`. It takes one writer at a time."""
 
-    def __init__(self, spark: SparkSession, layout: Layout, database: str, root: str, buckets: int):
+    def __init__(self, spark: SparkSession, layout: Layout, database: str, root: str):
         self.spark = spark
         self.layout = layout
         self.name = f"`{database}`.`{layout.name}`"
         self.path = f"{root}/{layout.name}"
-        self.buckets = buckets
-        self.staging = Staging(spark, f"{root}/staged/{layout.name}", layout.stored_columns)
 
     def create(self) -> None:
         """Declare the table where the catalog lacks it, keeping whatever its folder holds."""
-        layout = self.layout
-        statement = [
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(layout.stored_columns)})",
-            "USING parquet OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :path",
-        ]
-        if layout.partition:
-            statement.append(f"PARTITIONED BY ({layout.partition})")
-        if layout.key:
-            key, order = ", ".join(layout.key), ", ".join(layout.sort or layout.key)
-            statement.append(f"CLUSTERED BY ({key}) SORTED BY ({order}) INTO {self.buckets} BUCKETS")
         files.make_folder(self.spark, self.path)
-        self.spark.sql(" ".join(statement), args={"path": self.path})
+        self.spark.sql(self._declaration(), args={"path": self.path})
         if self._has_partitions():
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
-        """Every column of the table as it is now. The frame stays readable until partitions are next rewritten."""
-        if not self.staging.batches():
-            return self._settled()
-        kept, latest = self._reconcile(self.staging.read(), may_broadcast=True)
-        return kept.union(latest)
+        """Every column of the table, bookkeeping included."""
+        return self._read_files()
 
     def rows(self) -> DataFrame:
         """The table without its bookkeeping columns."""
@@ -79,148 +45,47 @@ class Table:
         """Replace each partition that `rows` falls in, or an unpartitioned table whole. Returns the rows written."""
         return self._insert(self._typed(rows.drop("created_at")), overwrite=True)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        *,
-        when: Column | None = None,
-        update: Mapping[str, Column] | None = None,
-        delete: Column | None = None,
-        within: Column | None = None,
-    ) -> int:
-        """Merge a batch that has one row per key, and return the number of rows added or replaced.
-
-        Only the batch is written, and nothing if it is empty. Without `when` and `update` the table is not even read.
-
-        Args:
-            when: Whether a row of the batch replaces the `stored` one. By default it always does.
-            update: Sets just these columns of a stored row. By default the row is replaced whole.
-            delete: Marks the rows of the batch that remove their key instead.
-            within: A condition on stored rows that every match is known to meet, to narrow the search.
-
-        Raises:
-            ValueError: If the batch lacks a key column.
-        """
-        marked = rows.drop("created_at").withColumn("_delete", F.lit(False) if delete is None else is_true(delete))
-        batch = self._typed(marked, "_delete")
-        if not self.staging.batches() and not self._has_partitions():
-            return self._insert(batch.where("NOT _delete").drop("_delete"), overwrite=True)
-        if when is not None or update is not None:
-            pairs = self.match(batch, when, within)
-            batch = self._typed(self._updated(pairs, update) if update else pairs, "_delete").hint("rebalance")
-
-        written = Observation()
-        self.staging.add(batch.observe(written, F.expr("count_if(NOT _delete) AS rows")))
-        if self._is_compaction_due():
-            self.compact()
-        return written.get["rows"]
-
-    def match(self, batch: DataFrame, when: Column | None = None, within: Column | None = None) -> DataFrame:
-        """The rows of a batch that `upsert` would apply, each with the `stored` columns of its key, or nulls.
-
-        Both joins run bucket by bucket, so the table is scanned for the compared columns but never shuffled.
-        """
-        key, names = list(self.layout.key), [name for name in self.layout.stored_columns if name not in self.layout.key]
-        settled = self._settled() if within is None else self._settled().where(within)
-        pairs = self._spread(batch).join(_prefixed(settled, "settled_", key), key, "left")
-        value = "settled_{0} AS stored_{0}"
-        if self.staging.batches():
-            is_latest = F.expr(f"_batch = max(_batch) OVER (PARTITION BY {', '.join(key)})")
-            latest = self._spread(self.staging.read()).withColumn("is_latest", is_latest).where("is_latest")
-            pairs = pairs.join(_prefixed(latest, "staged_", key).hint("merge"), key, "left")
-            value = "CASE WHEN staged__batch IS NULL THEN settled_{0} WHEN NOT staged__delete THEN staged_{0} END AS stored_{0}"
-        pairs = pairs.selectExpr(*batch.columns, *map(value.format, names))
-        return pairs if when is None else pairs.where(self._is_unmatched() | when)
-
-    def compact(self) -> None:
-        """Fold the staged batches into the partitions that they change, leaving all others untouched.
-
-        The batches stay in force until the end, so the table reads the same if this is interrupted between steps.
-        """
-        if not self.staging.batches():
-            return
-        partition, staged = self.layout.partition, self.staging.read()
-        changed = staged.select(partition)
-        if not self.layout.partition_follows_key:
-            keys, same_key = self._keys_of(staged, may_broadcast=True)
-            changed = changed.union(self._settled().join(keys, F.expr(same_key), "left_semi").select(partition))
-        partitions = self._partitions_of(changed)
-        # Joining bucket by bucket also gathers each bucket's files into one.
-        kept, latest = self._reconcile(staged, may_broadcast=False)
-        self._rewrite(partitions, kept.union(self._spread(latest)))
-        self.staging.start_afresh()
-        log.info("Compacted %d partitions of %s.", len(partitions), self.layout.name)
-
     def replace_where(self, condition: Column, rows: DataFrame) -> int:
         """Put `rows`, which all meet `condition`, in the place of the stored rows that do. Returns their number."""
         added = pin(self._typed(rows.drop("created_at")), partitions=F.collect_set(self.layout.partition))
-        self.compact()
-        current = self._settled()
+        current = self._read_for_rewrite()
         partitions = self._partitions_of(current.where(condition)) | set(added.facts["partitions"])
         self._rewrite(partitions, current.where(~is_true(condition)).union(self._spread(added.frame)))
         return added.rows
 
     def delete_where(self, condition: Column) -> None:
         """Take the rows that meet `condition` out of the table, rewriting only the partitions that have some."""
-        self.compact()
-        current = self._settled()
+        current = self._read_for_rewrite()
         self._rewrite(self._partitions_of(current.where(condition)), current.where(~is_true(condition)))
 
-    def _settled(self) -> DataFrame:
-        """The rows in the table's own folder, whether or not a staged batch replaces them."""
+    def _declaration(self) -> str:
+        partitioning = f"PARTITIONED BY ({self.layout.partition})" if self.layout.partition else ""
+        return f"""
+            CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.layout.stored_columns)})
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :path {partitioning}"""
+
+    def _read_files(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def _reconcile(self, staged: DataFrame, *, may_broadcast: bool) -> tuple[DataFrame, DataFrame]:
-        """The settled and the staged rows that no later batch replaces. Filters on either still reach their files."""
-        keys, same_key = self._keys_of(staged, may_broadcast=may_broadcast)
-        if len(self.staging.batches()) > 1:
-            staged = staged.join(keys, F.expr(f"{same_key} AND _batch < staged__batch"), "left_anti")
-        kept = self._settled().join(keys, F.expr(same_key), "left_anti")
-        return kept, staged.where("NOT _delete").drop("_delete", "_batch")
-
-    def _keys_of(self, staged: DataFrame, *, may_broadcast: bool) -> tuple[DataFrame, str]:
-        """The staged keys, hinted for the join that their measured size allows, and the condition to join them on."""
-        size = self.staging.size_in_bytes()
-        if may_broadcast and fits_broadcast(self.spark, size):
-            strategy = "broadcast"
-        else:
-            strategy = "shuffle_hash" if size <= MOST_STAGED_BYTES * self.buckets else "merge"
-        keys = staged.select(*self.layout.key, "_batch")
-        keys = keys if strategy == "broadcast" else self._spread(keys)
-        same_key = " AND ".join(f"{name} = staged_{name}" for name in self.layout.key)
-        return _prefixed(keys, "staged_").hint(strategy), same_key
-
-    def _is_compaction_due(self) -> bool:
-        is_long = len(self.staging.batches()) >= MOST_STAGED_BATCHES
-        return is_long or self.staging.size_in_bytes() >= MOST_STAGED_BYTES * self.buckets
-
-    def _is_unmatched(self) -> Column:
-        return stored(self.layout.partition).isNull()
-
-    def _updated(self, pairs: DataFrame, update: Mapping[str, Column]) -> DataFrame:
-        """Matched rows as they are stored but for the `update`; the others as they came."""
-        is_new = self._is_unmatched()
-        names = [name for name in self.layout.given_columns if name not in self.layout.key]
-        return pairs.withColumns(
-            {name: F.when(is_new, F.col(name)).otherwise(update.get(name, stored(name))) for name in names}
-        )
+    def _read_for_rewrite(self) -> DataFrame:
+        return self._read_files()
 
     def _typed(self, rows: DataFrame, *extras: str) -> DataFrame:
         """The stored columns in their declared order and types. Absent ones are null, or derived where they can be."""
-        layout, present = self.layout, set(rows.columns)
-        if absent := [name for name in layout.key if name not in present]:
+        layout = self.layout
+        if absent := [name for name in layout.key if name not in rows.columns]:
             raise ValueError(f"A batch for {layout.name} lacks the key column(s) {', '.join(absent)}.")
-        values = {"created_at": f"'{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'", **{name: name for name in present}}
+        values = dict.fromkeys(layout.stored_columns, "NULL")
+        values["created_at"] = f"'{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'"
+        values.update({name: name for name in rows.columns})
         if layout.day_of:
             values[layout.partition] = layout.day_of
-        casts = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in layout.stored_columns.items()]
+        casts = [f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in layout.stored_columns.items()]
         return rows.selectExpr(*casts, *extras)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """One task per bucket, or evenly filled tasks per partition, so that a write makes few, large files."""
-        if self.layout.key:
-            return rows.repartition(self.buckets, *self.layout.key)
+        """The rows in evenly filled tasks per partition, so that a write makes few, large files."""
         return rows.hint("rebalance", self.layout.partition) if self.layout.partition else rows
 
     def _insert(self, typed: DataFrame, *, overwrite: bool) -> int:
@@ -244,11 +109,7 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}", args=args)
 
     def _partitions_of(self, rows: DataFrame) -> set:
-        return set(rows.agg(F.collect_set(self.layout.partition)).first()[0])
+        return {value for (value,) in rows.select(self.layout.partition).distinct().collect()}
 
     def _has_partitions(self) -> bool:
         return any(files.names_in(self.spark, self.path, f"{self.layout.partition}="))
-
-
-def _prefixed(rows: DataFrame, prefix: str, except_for: Sequence[str] = ()) -> DataFrame:
-    return rows.toDF(*(name if name in except_for else prefix + name for name in rows.columns))

@@ -1,32 +1,42 @@
 """Streams over the unvalidated feed."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright import schemas
 from millwright.operators.edges import derive_edges
 from millwright.operators.feed_quality import rule_failure_rates
+from millwright.operators.hourly import ALLOWED_LATENESS
 from millwright.operators.validation import accepted, rejected, validate
+from millwright.plans import etl
 from millwright.plans.graph import merge_sightings
 from millwright.plans.ingest import quarantine, upsert_events, validated_once
 from millwright.session import side_by_side
-from millwright.sources.jsonl import BATCH_FOLDERS, parse_lines, stream_lines
+from millwright.sources.jsonl import stream_feed
 from millwright.sources.layouts import Layout
 from millwright.sources.store import Store
 from millwright.streaming.runner import StreamJob
 
+_BATCH = {"batch_id": "bigint"}
 _EPOCH = {"epoch": "bigint"}
-VALID_LINES = Layout("valid_lines", {**BATCH_FOLDERS, **schemas.EVENT}, partition="epoch", origin=_EPOCH)
+VALID_LINES = Layout("valid_lines", {**_BATCH, **schemas.EVENT}, partition="epoch", origin=_EPOCH)
 DEAD_LINES = Layout(
-    "dead_lines", {**BATCH_FOLDERS, **schemas.DEAD_LETTER, "malformed": "boolean"}, partition="epoch", origin=_EPOCH
+    "dead_lines", {**_BATCH, **schemas.DEAD_LETTER, "malformed": "boolean"}, partition="epoch", origin=_EPOCH
 )
 RULE_FAILURES = Layout(
     "rule_failures",
-    {"batch_id": "bigint", "rule": "string", "failed_rows": "bigint", "batch_rows": "bigint", "failure_rate": "double"},
+    {**_BATCH, "rule": "string", "failed_rows": "bigint", "batch_rows": "bigint", "failure_rate": "double"},
     partition="batch_id",
 )
 
 
+def load_job(store: Store, feed: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> StreamJob:
+    """Run the whole batch job on every micro-batch: ingest, hourly rollup and plant graph."""
+    return StreamJob("load", store, feed, lambda batch, epoch: etl.run(store, batch, f"load-{epoch}", lateness))
+
+
 def ingest_job(store: Store, feed: DataFrame, name: str = "ingest") -> StreamJob:
     """Upsert valid events, the newest copy winning, and quarantine each invalid row once.
 
@@ -82,7 +92,7 @@ def landing_job(store: Store, inbox: str) -> StreamJob:
                 lambda: dead_lines.overwrite(rejected(validated)),
             )
 
-    return StreamJob("landing", store, parse_lines(stream_lines(store.spark, inbox, BATCH_FOLDERS)), apply)
+    return StreamJob("landing", store, stream_feed(store.spark, inbox), apply)
 
 
 def landing_report(store: Store) -> DataFrame:

@@ -10,9 +10,9 @@ from millwright.functions.time import DAY, HOUR, floor_time, hour_of, wall_clock
 from millwright.functions.values import is_true
 from millwright.operators.events import VIBRATION, readings, signals
 from millwright.operators.machines import QUIET_AFTER, rank_by_vibration
+from millwright.sources.keyed import stored
 from millwright.sources.layouts import Layout, Size
 from millwright.sources.store import Store
-from millwright.sources.table import stored
 from millwright.streaming.runner import StreamJob
 
 VIBRATION_HOURS = Layout(
@@ -84,7 +84,7 @@ def vibration_leaders_job(store: Store, events: DataFrame, count: int = 5) -> St
         first_end, last_end = wall_clock(added.facts["first"]) + HOUR, wall_clock(added.facts["last"]) + DAY
         nearby = hours.read().where(F.col("day").isin(*end_days, *(day - DAY for day in days)))
         periods = _period_averages(nearby).where(end.between(first_end, last_end) & F.to_date(end).isin(*end_days))
-        leaders.upsert(rank_by_vibration(periods, "window_end", count))
+        leaders.put(rank_by_vibration(periods, "window_end", count))
 
     vibration = readings(events, VIBRATION).select("machine_id", hour_of("event_ts").alias("hour_start"), "value")
     return StreamJob("vibration-leaders", store, vibration, apply)
@@ -117,7 +117,7 @@ def quiet_alerts_job(store: Store, events: DataFrame, silence: timedelta = QUIET
             return
         may_change = F.isnull("resumed_ts") | (F.col("resumed_ts") >= wall_clock(heard.facts["earliest"]))
         changes = _spell_changes(spells.read().where(may_change), heard, silence)
-        spells.upsert(changes, delete=~F.col("begins"))
+        spells.put(changes, delete=~F.col("begins"))
 
     # No silence fits into a period of its own length, so the first and last signal stand for all in the period.
     times = signals(events).select("machine_id", floor_time("event_ts", silence).alias("period"), "event_ts")

@@ -12,9 +12,9 @@ from millwright.operators.events import EVENT_ORDER, VIBRATION, is_signal, is_ur
 from millwright.operators.timeline import range_totals
 from millwright.operators.work_orders import STATE, latest_rows
 from millwright.session import side_by_side
+from millwright.sources.keyed import stored
 from millwright.sources.layouts import Layout, Size
 from millwright.sources.store import Store
-from millwright.sources.table import stored
 from millwright.streaming.runner import StreamJob
 
 _ORDER_FIELDS = ("event_id", "work_order_id", "machine_id", "event_ts")
@@ -57,11 +57,11 @@ def urgent_orders_job(store: Store, events: DataFrame) -> StreamJob:
         outdated = _orders_near(orders.read(), new_readings, arrived.facts["earliest"])
         _, due = side_by_side(
             store.spark,
-            lambda: vibration.upsert(new_readings),
+            lambda: vibration.put(new_readings),
             lambda: pin(new_orders.union(outdated).distinct(), days=F.collect_set(F.to_date("event_ts"))),
         )
         if due.rows:
-            orders.upsert(_with_recent_vibration(due, vibration.read()))
+            orders.put(_with_recent_vibration(due, vibration.read()))
 
     relevant = events.where((is_signal() & (F.col("metric") == VIBRATION)) | is_urgent_order())
     fields = [*_ORDER_FIELDS, "source", "metric", "value", "status", "priority"]

@@ -44,4 +44,4 @@ def watermarked_rollup_job(store: Store, events: DataFrame, lateness: timedelta
         .agg(*bucket_measures())
         .withColumn("hour_start", from_epoch_micros(F.unix_micros("window.start")))
     )
-    return StreamJob("watermarked-rollup", store, buckets, lambda changed, _: store.hourly.upsert(changed), "update")
+    return StreamJob("watermarked-rollup", store, buckets, lambda changed, _: store.hourly.put(changed), "update")
