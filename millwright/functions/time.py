@@ -56,11 +56,21 @@ def in_units(micros: Column, unit: timedelta) -> Column:
     return micros / (unit // MICROSECOND)
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """The hours from `start` to `end`, with fractions."""
+    return in_units(micros_between(start, end), HOUR)
+
+
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970 on the same wall clock."""
     return micros_between(wall_clock(EPOCH), time)
 
 
+def epoch_hours(hour_start: Column) -> Column:
+    """A full hour as a number, for window frames that span hours."""
+    return F.call_function("div", hour_start - wall_clock(EPOCH), F.lit(HOUR))
+
+
 def from_epoch_micros(micros: Column) -> Column:
     """The inverse of `epoch_micros`."""
     return wall_clock(EPOCH) + F.lit(MICROSECOND) * micros

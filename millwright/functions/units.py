@@ -1,20 +1,18 @@
-"""Readings in the plant's standard units."""
+"""Readings in the plant's standard units: mm/s, C and bar."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# For each foreign unit: the standard unit, and the offset and factor in (value + offset) × factor.
-CONVERSIONS = {
-    "in/s": ("mm/s", 0.0, 25.4),
-    "°F": ("C", -32.0, 5 / 9),
-    "psi": ("bar", 0.0, 0.0689475729),
-}
+from millwright.functions.values import is_finite
+
+# For each foreign unit, the offset and factor in: standard value = (value + offset) * factor.
+CONVERSIONS = {"in/s": (0.0, 25.4), "°F": (-32.0, 5 / 9), "psi": (0.0, 0.0689475729)}
+# What a sensor sends when it could not measure.
+FAULT_CODE = -999.0
 
 
 def standard_value() -> Column:
-    """`value` in the standard unit. A reading with an unknown or missing `unit` is taken as it is."""
-    converted = [
-        F.when(F.col("unit") == unit, (F.col("value") + offset) * factor)
-        for unit, (_, offset, factor) in CONVERSIONS.items()
-    ]
-    return F.coalesce(*converted, "value")
+    """`value` in the standard unit, or null if it is no measurement. An unknown or missing `unit` is not converted."""
+    value, unit = F.col("value"), F.col("unit")
+    converted = [F.when(unit == name, (value + offset) * factor) for name, (offset, factor) in CONVERSIONS.items()]
+    return F.when(is_finite("value") & (value != FAULT_CODE), F.coalesce(*converted, value))

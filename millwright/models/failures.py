@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
-from millwright.functions.time import HOUR, in_units, micros_between, wall_clock
+from millwright.functions.time import HOUR, hours_between, wall_clock
 from millwright.functions.values import is_true
 from millwright.models.features import WEAR_FEATURES, feature_vector, linear_score, vibration_wear
 from millwright.operators.events import is_urgent_order, now_of, work_orders
@@ -83,7 +83,7 @@ def hours_to_breakdown(events: DataFrame, *, now: datetime | None = None) -> Dat
         .agg(F.min("event_ts").alias("as_of"))
         .select("machine_id", "as_of", F.col("as_of").alias("fact"))
     )
-    survived = in_units(micros_between(F.col("as_of"), F.coalesce("fact", now_of(events, now))), HOUR)
+    survived = hours_between(F.col("as_of"), F.coalesce("fact", now_of(events, now)))
     outcomes = as_of_join(hours, breakdowns, ["machine_id"], "as_of", forward=True).select(
         *WEAR_FEATURES, survived.alias("survived"), F.isnotnull("fact").cast("double").alias("broke_down")
     )

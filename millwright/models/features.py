@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.time import HOUR, epoch_micros, hour_of, in_units
+from millwright.functions.time import epoch_hours, hour_of
 from millwright.functions.units import standard_value
 from millwright.operators.events import VIBRATION, readings
 
@@ -28,7 +28,7 @@ def vibration_wear(events: DataFrame) -> DataFrame:
         readings(events, VIBRATION)
         .groupBy("machine_id", hour_of("event_ts").alias("hour_start"))
         .agg(F.avg(F.log(standard_value())).alias("level"))
-        .withColumn("hour", in_units(epoch_micros(F.col("hour_start")), HOUR).cast("bigint"))
+        .withColumn("hour", epoch_hours(F.col("hour_start")))
     )
     history = Window.partitionBy("machine_id").orderBy("hour")
     smoothed = hours.withColumn("levels", F.collect_list("level").over(history.rowsBetween(-3, 0)))

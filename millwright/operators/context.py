@@ -1,13 +1,17 @@
 """What the plant graph knows about machines and factories."""
 
 from collections.abc import Callable
-from functools import reduce
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.checkpoint import pin
 from millwright.functions.nodes import AFFECTS, BELONGS_TO, MONITORS, has_type, is_edge, natural_id, node_id
+from millwright.functions.time import wall_clock
 from millwright.operators.events import work_orders
+from millwright.operators.work_orders import UNFINISHED, latest_rows
 
 
 def machine_context(edges: DataFrame, events: DataFrame, machine_id: str) -> DataFrame:
@@ -48,6 +52,34 @@ def _context_items(edges: DataFrame, events: DataFrame, is_wanted: Callable[[Col
     return reduce(DataFrame.unionByName, items)
 
 
+def machine_contexts_as_of(edges: DataFrame, events: DataFrame, moment: datetime | None = None) -> DataFrame:
+    """One row per machine as it stood at `moment`, or stands now: its line, factory, sensors and unfinished orders.
+
+    The graph keeps every link that was ever seen. Here a sensor, machine or line follows only its newest one, the
+    greatest target on a tie, and an order counts by its latest row.
+    """
+    if moment is not None:
+        edges = edges.where(F.col("valid_from") <= wall_clock(moment))
+        events = events.where(F.col("event_ts") <= wall_clock(moment))
+    lines = _newest_links(edges, is_edge(BELONGS_TO, "line"), "machine", "line")
+    sensors = _newest_links(edges, is_edge(MONITORS), "sensor", "machine")
+    unfinished = latest_rows(events).where(F.col("status").isin(*UNFINISHED))
+    orders = unfinished.select(node_id("machine", F.col("machine_id")).alias("machine"), "work_order_id")
+    machines = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (lines, sensors, orders))
+        .where(has_type(F.col("machine"), "machine"))
+        .groupBy("machine")
+        .agg(
+            F.max("line").alias("line"),
+            F.count("sensor").alias("sensors"),
+            F.count("work_order_id").alias("unfinished_orders"),
+        )
+    )
+    factories = pin(_newest_links(edges, is_edge(BELONGS_TO, "factory"), "line", "factory"))
+    places = [natural_id(kind, kind).alias(f"{kind}_id") for kind in ("machine", "line", "factory")]
+    return machines.join(factories.lookup(), "line", "left").select(*places, "sensors", "unfinished_orders")
+
+
 def factory_assets(edges: DataFrame) -> DataFrame:
     """The numbers of distinct lines, machines, sensors and work orders that lead to each factory."""
     lines = _links(edges, is_edge(BELONGS_TO, "factory"), "line", "factory_node_id").distinct()
@@ -68,3 +100,8 @@ def factory_assets(edges: DataFrame) -> DataFrame:
 
 def _links(edges: DataFrame, chosen: Column, source: str, target: str) -> DataFrame:
     return edges.where(chosen).select(F.col("source_node_id").alias(source), F.col("target_node_id").alias(target))
+
+
+def _newest_links(edges: DataFrame, chosen: Column, source: str, target: str) -> DataFrame:
+    newest = F.max(F.struct("valid_from", "target_node_id"))["target_node_id"]
+    return edges.where(chosen).groupBy(F.col("source_node_id").alias(source)).agg(newest.alias(target))

@@ -39,10 +39,7 @@ def derive_edges(events: DataFrame) -> DataFrame:
 
     One scan and one aggregation serve all kinds. Ids are prefixed and hashed after it, per edge rather than per event.
     """
-    kinds_shown = [
-        F.when(F.col("source") == source, F.lit([n for n, kind in enumerate(EDGE_KINDS) if kind.event_source == source]))
-        for source in schemas.SOURCES
-    ]
+    kinds_shown = [F.when(F.col("source") == source, F.lit(_kinds_shown_by(source))) for source in schemas.SOURCES]
     sightings = events.withColumn("kind", F.explode(F.coalesce(*kinds_shown))).select(
         "kind",
         _by_kind([F.col(kind.source_column) for kind in EDGE_KINDS]).alias("source_id"),
@@ -70,6 +67,10 @@ def derive_edges(events: DataFrame) -> DataFrame:
     )
 
 
+def _kinds_shown_by(source: str) -> list[int]:
+    return [number for number, kind in enumerate(EDGE_KINDS) if kind.event_source == source]
+
+
 def _by_kind(choices: list[Column]) -> Column:
     return F.elt(F.col("kind") + 1, *choices)
 

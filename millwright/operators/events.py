@@ -73,3 +73,10 @@ def since(events: DataFrame, start: Column) -> DataFrame:
     """The events from `start` on. On a stored table, earlier days are not opened."""
     recent = events.where(F.col("event_ts") >= start)
     return recent.where(F.col("event_date") >= F.to_date(start)) if "event_date" in events.columns else recent
+
+
+def between(events: DataFrame, first: datetime | Column, last: datetime | Column) -> DataFrame:
+    """The events from `first` to `last`, both included. On a stored table, other days are not opened."""
+    end = wall_clock(last)
+    in_range = since(events, wall_clock(first)).where(F.col("event_ts") <= end)
+    return in_range.where(F.col("event_date") <= F.to_date(end)) if "event_date" in events.columns else in_range

@@ -30,7 +30,9 @@ def load_summary(feed: DataFrame, events: DataFrame, listed: int = 5) -> DataFra
         F.count_distinct("event_id").alias("valid_events"),
     )
     first_loads = rows.dropna().groupBy("event_id").agg(F.min("batch_id").alias("batch_id"))
-    inserted = first_loads.join(events, "event_id", "left_anti").groupBy("batch_id").agg(F.count("*").alias("inserted"))
+    # Spark underrates the size of one well-compressed column, and would broadcast millions of stored ids.
+    unknown = first_loads.join(events.hint("merge"), "event_id", "left_anti")
+    inserted = unknown.groupBy("batch_id").agg(F.count("*").alias("inserted"))
     first_dead = (
         rows.where(F.isnull("event_id"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("batch_id").orderBy("seq_no")))
@@ -97,7 +99,8 @@ def json_field_usage(lines: DataFrame) -> DataFrame:
     json_type = F.when(F.isnull("initial"), "null")
     for character, name in _JSON_TYPES.items():
         json_type = json_type.when(F.col("initial") == character, name)
-    usage = counted.groupBy(F.substr("key", F.lit(2)).alias("field"), json_type.otherwise("number").alias("json_type")).agg(
+    field = F.substr("key", F.lit(2)).alias("field")
+    usage = counted.groupBy(field, json_type.otherwise("number").alias("json_type")).agg(
         F.sum("count").alias("line_count"),
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),

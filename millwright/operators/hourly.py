@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millwright.checkpoint import Pinned, pin
 from millwright.functions.time import HOUR, hour_of, wall_clock
+from millwright.functions.units import standard_value
 from millwright.operators.events import event_date, signals
 from millwright.operators.skew import aggregate_wanted
 from millwright.schemas import BUCKET_KEY
@@ -36,6 +37,12 @@ def rollup(events: DataFrame) -> DataFrame:
     return bucketed_signals(events).groupBy(*BUCKET_KEY).agg(*bucket_measures())
 
 
+def standardised_rollup(events: DataFrame) -> DataFrame:
+    """A `rollup` whose buckets can be compared: standard units, metric names in lower case, and no fault codes."""
+    standardised = events.withColumns({"metric": F.lower(F.trim("metric")), "value": standard_value()})
+    return rollup(standardised.dropna(subset="value"))
+
+
 def high_water_mark(events: DataFrame) -> datetime | None:
     """When the last signal was ingested. It comes from the data, so a repeated run sees the same mark."""
     return signals(events).agg(F.max("ingestion_ts")).first()[0]
@@ -47,23 +54,40 @@ def buckets_of(events: DataFrame) -> Pinned:
 
 
 def recompute(events: DataFrame, buckets: Pinned, measures: Sequence[Column] | None = None) -> DataFrame:
-    """Aggregate all signals of the given `buckets_of`, reading only their days."""
+    """Aggregate all signals of the given `buckets_of` or `dirty_buckets`, reading only their days."""
     on_days = events.where(event_date(events).isin(*buckets.facts["days"]))
     return aggregate_wanted(bucketed_signals(on_days), buckets, BUCKET_KEY, measures or bucket_measures())
 
 
-def dirty_buckets(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> Pinned:
-    """The buckets, however old, with a signal ingested no more than `lateness` before the high-water mark."""
-    return buckets_of(events.where(F.col("ingestion_ts") >= wall_clock(high_water_mark(events)) - lateness))
+def dirty_buckets(
+    events: DataFrame, lateness: timedelta = ALLOWED_LATENESS, likely_mark: datetime | None = None
+) -> Pinned:
+    """The buckets, however old, with a signal ingested no more than `lateness` before the high-water mark.
+
+    Its facts are their `days` and the `mark`. A `likely_mark` cannot change the result, but a good one lets the scan
+    skip all files with older signals, where otherwise every signal is read to find the mark.
+    """
+    if likely_mark is None:
+        return _buckets_ingested_near(events, high_water_mark(events), lateness)
+    guessed = _buckets_ingested_near(events, likely_mark, lateness)
+    return guessed if guessed.facts["mark"] == likely_mark else dirty_buckets(events, lateness, guessed.facts["mark"])
+
+
+def _buckets_ingested_near(events: DataFrame, mark: datetime | None, lateness: timedelta) -> Pinned:
+    """Signals without a metric stay in, because they move the mark. As join keys they match nothing."""
+    recent = signals(events).where(F.col("ingestion_ts") >= wall_clock(mark) - lateness)
+    latest = F.max("ingestion_ts").alias("latest")
+    buckets = recent.withColumn("hour_start", hour_of("event_ts")).groupBy(*BUCKET_KEY).agg(latest)
+    return pin(buckets, days=F.collect_set(F.to_date("hour_start")), mark=F.max("latest"))
 
 
 def dirty_bucket_report(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """What the next incremental run would recompute: each dirty bucket with its recent and total signal counts."""
-    mark = wall_clock(high_water_mark(events))
+    dirty = dirty_buckets(events, lateness)
+    mark = wall_clock(dirty.facts["mark"])
     is_recent = F.col("ingestion_ts") >= mark - lateness
     counts = [F.count_if(is_recent).alias("recent_signals"), F.count("*").alias("all_signals")]
-    report = recompute(events, buckets_of(events.where(is_recent)), counts)
-    return report.withColumns({"high_water_mark": mark, "reprocess_from": mark - lateness})
+    return recompute(events, dirty, counts).withColumns({"high_water_mark": mark, "reprocess_from": mark - lateness})
 
 
 def daily_rollup(hourly: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.time import HOUR, wall_clock
+from millwright.functions.time import HOUR
 from millwright.functions.values import is_finite, is_true, or_none, or_zero
-from millwright.operators.events import VIBRATION, is_signal, now_of, readings, signals, since
+from millwright.operators.events import VIBRATION, between, is_signal, now_of, readings, signals, since
 from millwright.operators.metadata import ATTRIBUTES, latest_metadata
 from millwright.operators.work_orders import urgent_order_counts
 
@@ -63,8 +63,7 @@ def signal_history(
     The arguments are bound as values and pushed down to the scan; they are never spliced into SQL text.
     """
     series = signals(events).where((F.col("machine_id") == machine_id) & (F.col("metric") == metric))
-    in_range = since(series, wall_clock(start)).where(F.col("event_ts") <= wall_clock(end))
-    return in_range.select("event_id", "sensor_id", "event_ts", "ingestion_ts", "value", "unit")
+    return between(series, start, end).select("event_id", "sensor_id", "event_ts", "ingestion_ts", "value", "unit")
 
 
 def health_snapshot(events: DataFrame, dead_letters: DataFrame, *, now: datetime | None = None) -> DataFrame:
@@ -100,17 +99,14 @@ def metric_subtotals(events: DataFrame) -> DataFrame:
     Readings are first reduced per machine, so the three levels and their distinct counts work on that summary alone.
     """
     place = [or_none("factory_id").alias("factory_id"), or_none("line_id").alias("line_id")]
-    machines = (
-        readings(events)
-        .groupBy("metric", *place, "machine_id")
-        .agg(F.count("*").alias("n"), F.sum("value").alias("sum"), F.min("value").alias("min"), F.max("value").alias("max"))
-    )
+    summary = [F.expr(f"{name}(value) AS {name}") for name in ("count", "sum", "min", "max")]
+    machines = readings(events).groupBy("metric", *place, "machine_id").agg(*summary)
     levels = [["metric", "factory_id", "line_id"], ["metric", "factory_id"], ["metric"]]
     level = F.when(F.grouping("factory_id") == 1, "total").when(F.grouping("line_id") == 1, "factory").otherwise("line")
     measures = {
-        "sample_count": F.sum("n"),
+        "sample_count": F.sum("count"),
         "machines": F.count_distinct("machine_id"),
-        "avg_value": F.sum("sum") / F.sum("n"),
+        "avg_value": F.sum("sum") / F.sum("count"),
         "min_value": F.min("min"),
         "max_value": F.max("max"),
     }

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.checkpoint import pin
 from millwright.operators.events import in_event_order, metadata, signals
-from millwright.operators.timeline import Timeline, as_of_join
+from millwright.operators.history import state_versions
+from millwright.operators.timeline import as_of_join
 
 ATTRIBUTES = ("machine_type", "line_id", "factory_id")
 
@@ -18,36 +18,17 @@ def latest_metadata(events: DataFrame, *columns: str) -> DataFrame:
 
 def metadata_history(events: DataFrame) -> DataFrame:
     """Numbered versions of each machine's attributes, with gapless validity ranges. Restatements start no version."""
-    statements = (
-        metadata(events)
-        .groupBy("machine_id", F.col("event_ts").alias("valid_from"))
-        .agg(F.max(in_event_order(*ATTRIBUTES)).alias("stated"))
+    return state_versions(metadata(events), "machine_id", ATTRIBUTES).select(
+        "machine_id", "version", "state.line_id", "state.factory_id", "state.machine_type", "valid_from", "valid_to"
     )
-    timeline = Timeline.of(metadata(events), ["machine_id"], "valid_from")
-    compared = timeline.accumulate(statements.withColumn("before", F.col("stated")), {"before": F.max}, inclusive=False)
-    stated, before = (F.struct(*(f"{row}.{name}" for name in ATTRIBUTES)) for row in ("stated", "before"))
-    changes = compared.where(F.isnull("before") | (stated != before)).select(
-        "machine_id",
-        F.lit(1).alias("version"),
-        "stated.line_id",
-        "stated.factory_id",
-        "stated.machine_type",
-        "valid_from",
-        F.col("valid_from").alias("valid_to"),
-    )
-    if timeline.busy:
-        # Accumulating over slices reads its input twice, which two more steps would multiply.
-        changes = pin(changes).frame
-    numbered = timeline.accumulate(changes, {"version": F.sum})
-    ended = timeline.accumulate(numbered, {"valid_to": F.min}, inclusive=False, reverse=True)
-    return ended.withColumn("version", F.col("version").cast("int"))
 
 
 def with_metadata_in_force(rows: DataFrame, events: DataFrame, *columns: str) -> DataFrame:
     """Add `columns` from the machine's latest metadata at or before each row's `event_ts`, and its `metadata_ts`."""
     facts = metadata(events).select("machine_id", "event_ts", in_event_order(*columns).alias("fact"))
     joined = as_of_join(rows, facts, ["machine_id"], "event_ts")
-    return joined.select(*rows.columns, *(f"fact.{name}" for name in columns), F.col("fact.event_ts").alias("metadata_ts"))
+    in_force = [f"fact.{name}" for name in columns]
+    return joined.select(*rows.columns, *in_force, F.col("fact.event_ts").alias("metadata_ts"))
 
 
 def signals_in_context(events: DataFrame) -> DataFrame:

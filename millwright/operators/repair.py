@@ -35,9 +35,10 @@ def repair_messages(messages: DataFrame, events: DataFrame) -> DataFrame:
     event_ts, ingestion_ts = (_readable_time(name) for name in schemas.EVENT_TIMES)
     is_plausible = event_ts <= ingestion_ts + CLOCK_TOLERANCE
     source = _readable_source()
+    machine_id = F.coalesce("machine_id_of_sensor_id", "machine_id_of_work_order_id")
     proposals = {
         "source": F.when(~is_true(F.col("source").isin(*schemas.SOURCES)), source),
-        "machine_id": F.when(_lacks("machine_id"), F.coalesce("machine_id_of_sensor_id", "machine_id_of_work_order_id")),
+        "machine_id": F.when(_lacks("machine_id"), machine_id),
         "event_ts": F.when(F.isnull(parse_timestamp("event_ts")) & is_plausible, event_ts.cast("string")),
         "ingestion_ts": F.when(F.isnull(parse_timestamp("ingestion_ts")) & is_plausible, ingestion_ts.cast("string")),
         "metric": F.when(_lacks("metric") & (source == schemas.SIGNAL), F.col("metric_of_sensor_id")),
@@ -69,7 +70,8 @@ def _readable_source() -> Column:
             schemas.WORK_ORDER: ~_lacks("work_order_id"),
         }
     )
-    return F.when(respelt.isin(*schemas.SOURCES), respelt).when(_lacks("source") & (F.size(fitting) == 1), F.get(fitting, 0))
+    is_evident = _lacks("source") & (F.size(fitting) == 1)
+    return F.when(respelt.isin(*schemas.SOURCES), respelt).when(is_evident, F.get(fitting, 0))
 
 
 def _readable_time(name: str) -> Column:

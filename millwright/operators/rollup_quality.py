@@ -39,7 +39,8 @@ def reconcile(events: DataFrame, hourly: DataFrame) -> DataFrame:
     )
     return (
         truth.join(kept, list(BUCKET_KEY), "full")
-        .select(*BUCKET_KEY, finding.alias("finding"), stored_count.alias("stored_count"), true_count.alias("true_count"))
+        .withColumn("finding", finding)
+        .select(*BUCKET_KEY, "finding", stored_count.alias("stored_count"), true_count.alias("true_count"))
         .where(F.col("finding").isNotNull())
     )
 
@@ -53,18 +54,21 @@ def lookback_misses(events: DataFrame, lookback_hours: Sequence[int] = LOOKBACK_
     rows = bucketed_signals(events)
     loads = rows.groupBy("created_at").agg(F.max("ingestion_ts").alias("mark"))
     marks = pin(accumulate_overall(loads, "created_at", {"mark": F.max}))
+    behind = F.col("mark") - F.col("ingestion_ts")
 
     def missed(hours: int) -> Column:
-        return F.count_if(F.col("ingestion_ts") < F.col("mark") - hours * HOUR)
+        return F.count_if(F.col("behind") > hours * HOUR)
 
     buckets = (
         rows.join(marks.lookup(), "created_at")
+        .withColumn("behind", behind)
         .groupBy(*BUCKET_KEY)
         .agg(
             F.count("*").alias("signals"),
             *(F.max(name).alias(name) for name in ("ingestion_ts", "mark")),
             *(missed(hours).alias(f"missed_{hours}") for hours in lookback_hours),
         )
+        .withColumn("behind", behind)
     )
     candidates = [
         F.struct(

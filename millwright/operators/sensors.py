@@ -1,10 +1,12 @@
 """Signs that a sensor, rather than its machine, is at fault."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
-from millwright.functions.time import SECOND, hour_of, in_units, micros_between
+from millwright.functions.time import DAY, SECOND, hour_of, in_units, micros_between
 from millwright.functions.values import is_true
 from millwright.operators.events import readings, signals
 from millwright.operators.skew import aggregate_wanted
@@ -91,6 +93,29 @@ def reporting_gaps(events: DataFrame, gap_factor: int = 3) -> DataFrame:
     )
 
 
+def clock_faults(events: DataFrame, reset_beyond: timedelta = 365 * DAY) -> DataFrame:
+    """Sensors whose clock is wrong, which files their readings under the wrong hours.
+
+    A clock runs ahead if a signal is dated after its own ingestion. It was reset if a signal is dated more than
+    `reset_beyond` before that, which no delay in delivery explains.
+    """
+    sent, received = F.col("event_ts"), F.col("ingestion_ts")
+    is_ahead, is_reset = sent > received, sent < received - reset_beyond
+    sensors = (
+        signals(events)
+        .dropna(subset="sensor_id")
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("signals"),
+            F.count_if(is_ahead).alias("ahead_signals"),
+            in_units(F.max(F.when(is_ahead, micros_between(received, sent))), SECOND).alias("most_seconds_ahead"),
+            F.count_if(is_reset).alias("reset_signals"),
+            F.max(F.when(is_ahead | is_reset, received)).alias("last_fault_ts"),
+        )
+    )
+    return sensors.dropna(subset="last_fault_ts")
+
+
 def mixed_units(events: DataFrame) -> DataFrame:
     """Machines that report one metric in several units, and the number of hourly buckets that blend them."""
     series = ["machine_id", "metric"]

@@ -34,9 +34,8 @@ def reporting_assets(events: DataFrame, precision: int = 14) -> DataFrame:
         .agg(F.count("*").alias("signals"), *(sketch(column).alias(name) for name, column in counted.items()))
     )
     periods = daily.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
-    return periods.groupBy("factory_id", "period").agg(
-        F.sum("signals").alias("signals"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
-    )
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+    return periods.groupBy("factory_id", "period").agg(F.sum("signals").alias("signals"), *estimates)
 
 
 def heavy_senders(feed: DataFrame, share: float = 0.01) -> DataFrame:

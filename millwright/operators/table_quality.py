@@ -71,7 +71,7 @@ def column_profile(events: DataFrame) -> DataFrame:
         cells = events.unpivot("source", [name for name in profiled if profiled[name] == kind], "column_name", "cell")
         length = F.length("cell") if kind == "string" else F.lit(None).cast("int")
         counted = cells.groupBy("source", "column_name", "cell").count()
-        return counted.select("source", "column_name", "count", F.isnull("cell").alias("is_null"), length.alias("length"))
+        return counted.withColumns({"is_null": F.isnull("cell"), "length": length}).drop("cell")
 
     values = reduce(DataFrame.unionByName, map(distinct_values, sorted(set(profiled.values()))))
     return values.groupBy("source", "column_name").agg(
@@ -99,5 +99,6 @@ def ingest_lag(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> Dat
         F.count_if(F.col("lag") < 0).alias("early_events"),
     )
     percentiles = values_at(lags, group, "lag", {"p50_lag": nearest_rank(50), "p99_lag": nearest_rank(99)})
-    seconds = [in_units(F.col(name), SECOND).alias(name) for name in ("min_lag", "avg_lag", "max_lag", "p50_lag", "p99_lag")]
+    figures = ("min_lag", "avg_lag", "max_lag", "p50_lag", "p99_lag")
+    seconds = [in_units(F.col(name), SECOND).alias(name) for name in figures]
     return totals.join(percentiles, group).select(*group, "events", *seconds, "late_events", "early_events")

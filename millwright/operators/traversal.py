@@ -7,7 +7,7 @@ costs one pass. Neighbours are never gathered per node: a hub is just a hot join
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import Pinned, pin
@@ -46,7 +46,7 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     nearest = F.min("nearest_node_id").alias("nearest_node_id")
     is_new = F.bool_and(F.isnotnull("nearest_node_id")).alias("is_new")
     while levels[-1].rows:
-        onward = links.join(levels[-1].lookup(), "node_id").select(F.col("neighbour").alias("node_id"), "nearest_node_id")
+        onward = links.join(levels[-1].lookup(), "node_id").selectExpr("neighbour AS node_id", "nearest_node_id")
         visited = [level.frame.select("node_id", F.lit(None)) for level in levels[-2:]]
         reached = reduce(DataFrame.union, visited, onward).groupBy("node_id").agg(nearest, is_new)
         levels.append(pin(reached.where("is_new").drop("is_new")))
@@ -75,11 +75,8 @@ def _component_labels(edges: DataFrame) -> Pinned:
     graph = edges.select(F.col("source_node_id").alias("a"), F.col("target_node_id").alias("b"))
     merges: list[Pinned] = []
     for step in count():
-        ranked = [
-            F.struct((F.lit(0) if step < _PASSES_BY_ID else F.xxhash64(end, F.lit(step))).alias("rank"), end.alias("id"))
-            for end in (F.col("node_id"), F.col("neighbour"))
-        ]
-        merge = pin(_both_ways(graph).groupBy("node_id").agg(F.min(F.least(*ranked))["id"].alias("label")))
+        first = F.min(F.least(_ranked("node_id", step), _ranked("neighbour", step)))
+        merge = pin(_both_ways(graph).groupBy("node_id").agg(first["id"].alias("label")))
         merges.append(merge)
         for end in ("a", "b"):
             graph = graph.join(merge.lookup(F.col("node_id").alias(end), F.col("label").alias(f"new_{end}")), end)
@@ -97,6 +94,11 @@ def _component_labels(edges: DataFrame) -> Pinned:
     return labels
 
 
+def _ranked(node: str, step: int) -> Column:
+    rank = F.lit(0) if step < _PASSES_BY_ID else F.xxhash64(node, F.lit(str(step)))
+    return F.struct(rank.alias("rank"), F.col(node).alias("id"))
+
+
 def _pairs(edges: DataFrame, source: str, target: str) -> DataFrame:
     pairs = edges.select(F.col("source_node_id").alias(source), F.col("target_node_id").alias(target))
     return pairs.where(F.col(source) != F.col(target))

@@ -14,7 +14,7 @@ RULES = {
     "Missing machine_id": "machine_id IS NULL",
     "Invalid or missing event_ts": "event_ts IS NULL",
     "Invalid or missing ingestion_ts": "ingestion_ts IS NULL",
-    "Missing metric or value for machine_signal": f"source <=> '{schemas.SIGNAL}' AND (metric IS NULL OR value IS NULL)",
+    "Missing metric or value for machine_signal": "source <=> 'machine_signal' AND (metric IS NULL OR value IS NULL)",
 }
 MALFORMED = "Malformed record"
 REASON_END = "; "

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
-from millwright.functions.time import DAY, HOUR, MICROSECOND, in_units, micros_between
+from millwright.functions.time import DAY, MICROSECOND, hours_between
 from millwright.functions.values import is_true, or_none, or_zero
 from millwright.operators.events import VIBRATION, in_event_order, is_urgent_order, readings, work_orders
 from millwright.operators.quantiles import exact_median
@@ -67,7 +67,7 @@ def latest_status(events: DataFrame) -> DataFrame:
 
 
 def lifecycles(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per value of `keys`: the first 'open' row's `opened_ts` and `priority`, and the first `closed_ts` from then on."""
+    """Per `keys`: the first 'open' row's `opened_ts` and `priority`, and the first `closed_ts` from then on."""
     rows = work_orders(events)
     first = F.min(in_event_order("priority")).alias("first")
     openings = rows.where(F.col("status") == "open").groupBy(*keys).agg(first)
@@ -80,8 +80,8 @@ def lifecycles(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def time_to_close(events: DataFrame) -> DataFrame:
     """Per priority at opening: how many orders opened and closed, and the hours that the closed ones took."""
-    hours = in_units(micros_between(F.col("opened_ts"), F.col("closed_ts")), HOUR)
-    durations = lifecycles(events, ["work_order_id"]).select(or_none("priority").alias("priority"), hours.alias("hours"))
+    hours = hours_between(F.col("opened_ts"), F.col("closed_ts")).alias("hours")
+    durations = lifecycles(events, ["work_order_id"]).select(or_none("priority").alias("priority"), hours)
     orders = pin(durations).frame
     totals = orders.groupBy("priority").agg(
         F.count("*").alias("opened_orders"),

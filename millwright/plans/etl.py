@@ -42,7 +42,9 @@ def run(
     report = ingest(store, feed, load_id)
     events = store.raw_events.read()
     buckets, edges = side_by_side(
-        store.spark, lambda: refresh_recent(store, events, lateness), lambda: rebuild_edges(store, events)
+        store.spark,
+        lambda: refresh_recent(store, events, lateness, likely_mark=report.high_water_mark),
+        lambda: rebuild_edges(store, events),
     )
     written = {
         RAW_EVENTS.name: report.events_written,

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millwright import schemas
 from millwright.operators.dedup import newest_copies
+from millwright.operators.hourly import high_water_mark
 from millwright.operators.validation import accepted, rejected, validate
 from millwright.session import side_by_side
 from millwright.sources.keyed import stored
@@ -24,11 +26,12 @@ SHOWN_DEAD_LETTERS = 5
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What one load wrote, and a few of its dead letters to look at."""
+    """What one load wrote, a few of its dead letters to look at, and when its last valid signal was ingested."""
 
     events_written: int
     dead_letters: int
     first_dead_letters: list[Row]
+    high_water_mark: datetime | None
 
 
 def ingest(store: Store, feed: DataFrame, load_id: str | None = None, *, newest_wins: bool = False) -> IngestReport:
@@ -39,17 +42,18 @@ def ingest(store: Store, feed: DataFrame, load_id: str | None = None, *, newest_
         newest_wins: See `upsert_events`.
     """
     with validated_once(feed) as validated:
-        rejects = rejected(validated)
-        written, dead, examples = side_by_side(
+        valid, rejects = accepted(validated), rejected(validated)
+        written, dead, examples, mark = side_by_side(
             store.spark,
-            lambda: upsert_events(store, accepted(validated), newest_wins=newest_wins),
+            lambda: upsert_events(store, valid, newest_wins=newest_wins),
             lambda: quarantine(store, rejects, load_id),
             lambda: rejects.select(*schemas.DEAD_LETTER).take(SHOWN_DEAD_LETTERS),
+            lambda: high_water_mark(valid),
         )
     log.info("Wrote %d valid events and %d dead letters.", written, dead)
     for letter in examples:
         log.info("Dead letter: event %r of machine %r: %s", *letter)
-    return IngestReport(written, dead, examples)
+    return IngestReport(written, dead, examples, mark)
 
 
 @contextmanager

@@ -19,8 +19,8 @@ def ingest_with_repairs(store: Store, feed: DataFrame, load_id: str) -> DataFram
     correction. Returns one row per rejected feed row:
 
     - `reason`, `repairs` and `remaining_reason`: why it failed, which fields were mended, and why it still fails.
-    - `outcome`: 'loaded' if the store now holds it, 'superseded' if it is valid but another copy won, or 'unrepairable'.
-    - `earlier_rejections`: the dead letters that other loads left for its event id, a sign of a sender stuck in retries.
+    - `outcome`: 'loaded' if the store now holds it, 'superseded' if another copy won, or 'unrepairable'.
+    - `earlier_rejections`: the dead letters that other loads left for its event id, a sign of endless retries.
     """
     validated = validate(feed.withColumn("as_sent", F.struct(*feed.columns)))
     rejects = pin(rejected(validated).select("as_sent.*", F.col("reason").alias("first_reason"))).frame

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from millwright import schemas
 from millwright.checkpoint import pin
-from millwright.functions.time import start_of_hour, wall_clock
+from millwright.functions.time import MICROSECOND, start_of_hour, wall_clock
 from millwright.functions.values import or_zero
 from millwright.operators import hourly
+from millwright.operators.events import between
 from millwright.schemas import BUCKET_KEY
 from millwright.sources.keyed import stored
 from millwright.sources.layouts import Layout
@@ -28,13 +29,15 @@ RETENTION_DAYS = 3
 _BUCKET_FIELDS = ("source", "machine_id", "metric", "event_ts")
 
 
-def refresh_recent(store: Store, events: DataFrame, lateness: timedelta = hourly.ALLOWED_LATENESS) -> int:
+def refresh_recent(
+    store: Store, events: DataFrame, lateness: timedelta = hourly.ALLOWED_LATENESS, likely_mark: datetime | None = None
+) -> int:
     """Recompute the buckets that the recently ingested signals of `events` fall in, and return their number.
 
     The window is measured in ingestion time, so a late signal reopens its hour however old that is. Signals that
     were ingested before the window but loaded only now are missed; `refresh_all` and `backfill` repair that.
     """
-    dirty = hourly.dirty_buckets(events, lateness)
+    dirty = hourly.dirty_buckets(events, lateness, likely_mark)
     upserted = store.hourly.put(hourly.recompute(events, dirty)) if dirty.rows else 0
     log.info("Upserted %d hourly buckets.", upserted)
     return upserted
@@ -54,11 +57,10 @@ def backfill(store: Store, events: DataFrame, start: datetime, end: datetime) ->
     if any(bound != start_of_hour(bound) for bound in (start, end)):
         raise ValueError("A backfill must begin and end on the hour.")
 
-    def in_range(time: str) -> Column:
-        return (F.col(time) >= wall_clock(start)) & (F.col(time) < wall_clock(end))
-
+    in_hours = (F.col("hour_start") >= wall_clock(start)) & (F.col("hour_start") < wall_clock(end))
     on_days = F.col("day").between(start.date(), end.date())
-    return store.hourly.replace_where(on_days & in_range("hour_start"), hourly.rollup(events.where(in_range("event_ts"))))
+    buckets = hourly.rollup(between(events, start, end - MICROSECOND))
+    return store.hourly.replace_where(on_days & in_hours, buckets)
 
 
 def load_with_rollup(store: Store, winners: DataFrame, when: Column | None = None) -> DataFrame:

@@ -97,6 +97,30 @@ def machine_context_lookup(spark: SparkSession, folder: str, machine_id: str = "
 MACHINE_CONTEXT_LOOKUP_SQL = f"SELECT item_type, node_id FROM ({MACHINE_CONTEXT_ALL_SQL}) WHERE machine_id = 'M-70'"
 
 
+def machine_context_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's present line, factory, sensors and unfinished orders, without the links that it has left."""
+    edges = read_table(spark, folder, "context_edges")
+    return context.machine_contexts_as_of(edges, read_table(spark, folder, "raw_events"))
+
+
+MACHINE_CONTEXT_CURRENT_SQL = f"""
+    WITH links AS (
+        SELECT source_node_id AS child, if(relationship = 'MONITORS', 'monitored', target_node_type) AS kind,
+            last(target_node_id ORDER BY valid_from, target_node_id) AS parent
+        FROM context_edges WHERE relationship IN ('MONITORS', 'BELONGS_TO') GROUP BY ALL),
+    lines AS (SELECT child AS machine, parent AS line FROM links WHERE kind = 'line'),
+    factories AS (SELECT child AS line, parent AS factory FROM links WHERE kind = 'factory'),
+    watched AS (SELECT parent AS machine, count(*) AS sensors FROM links WHERE kind = 'monitored' GROUP BY ALL),
+    pending AS (
+        SELECT 'machine:' || machine_id AS machine, count(*) AS orders
+        FROM {sql.first_per(sql.ORDERS, "work_order_id", sql.LATEST_FIRST)}
+        WHERE status IN ('open', 'in_progress') GROUP BY ALL)
+    SELECT machine[9:] AS machine_id, line[6:] AS line_id, factory[9:] AS factory_id,
+        coalesce(sensors, 0) AS sensors, coalesce(orders, 0) AS unfinished_orders
+    FROM lines FULL JOIN watched USING (machine) FULL JOIN pending USING (machine) LEFT JOIN factories USING (line)
+    WHERE starts_with(machine, 'machine:')"""
+
+
 def factory_asset_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of lines, machines, sensors and work orders under each factory."""
     return context.factory_assets(read_table(spark, folder, "context_edges"))

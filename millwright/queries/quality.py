@@ -152,3 +152,16 @@ SENSOR_REPORTING_GAPS_SQL = f"""
     SELECT sensor_id, count(*) AS intervals, usual / 1e6 AS usual_seconds,
         count(*) FILTER (step > 3 * usual) AS gap_count, max(step) / 1e6 AS longest_seconds
     FROM steps JOIN medians USING (sensor_id) GROUP BY sensor_id, usual"""
+
+
+def sensor_clock_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors whose clock runs ahead of the collector's or was reset to a date long past."""
+    return sensors.clock_faults(read_table(spark, folder, "raw_events"))
+
+
+SENSOR_CLOCK_FAULTS_SQL = f"""
+    SELECT sensor_id, count(*) AS signals, count(*) FILTER (ahead > 0) AS ahead_signals,
+        max(ahead) FILTER (ahead > 0) AS most_seconds_ahead, count(*) FILTER (ahead < -365 * 86400) AS reset_signals,
+        max(ingestion_ts) FILTER (ahead NOT BETWEEN -365 * 86400 AND 0) AS last_fault_ts
+    FROM (SELECT *, (epoch_us(event_ts) - epoch_us(ingestion_ts)) / 1e6 AS ahead FROM {sql.SIGNALS})
+    WHERE sensor_id IS NOT NULL GROUP BY ALL HAVING ahead_signals + reset_signals > 0"""

@@ -50,6 +50,21 @@ def hourly_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 HOURLY_FULL_REFRESH_SQL = f"SELECT {sql.BUCKET_FIELDS} FROM {sql.buckets('raw_events')}"
 
 
+def hourly_standard_units(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly rollup with all readings converted to the standard units and fault codes left out."""
+    return hourly.standardised_rollup(read_table(spark, folder, "raw_events"))
+
+
+HOURLY_STANDARD_UNITS_SQL = f"""
+    WITH standardised AS (
+        SELECT * REPLACE (
+            lower(trim(metric)) AS metric,
+            CASE unit WHEN 'in/s' THEN value * 25.4 WHEN '°F' THEN (value - 32) / 1.8
+                WHEN 'psi' THEN value * 0.0689475729 ELSE value END AS value)
+        FROM {sql.READINGS} WHERE value <> -999)
+    SELECT {sql.BUCKET_FIELDS} FROM {sql.buckets("standardised")}"""
+
+
 def hourly_range_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rollup after the 48 whole hours before the high-water mark were rebuilt."""
     store = working_copy(spark, folder, HOURLY)

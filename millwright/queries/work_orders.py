@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import work_orders
+from millwright.operators import maintenance, work_orders
 from millwright.queries import sql
 from millwright.sources.snapshot import read_table
 
@@ -84,3 +84,49 @@ VIBRATION_AROUND_WORK_ORDERS_SQL = f"""
     SELECT work_order_id, machine_id, opened_ts, closed_ts, count(earlier) AS before_count, avg(earlier) AS before_avg,
         count(later) AS after_count, avg(later) AS after_avg
     FROM pairs GROUP BY ALL"""
+
+
+def work_order_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often orders move from each status to another, and after how many hours."""
+    return maintenance.status_transitions(read_table(spark, folder, "raw_events"))
+
+
+WORK_ORDER_TRANSITIONS_SQL = f"""
+    WITH changes AS (
+        SELECT * FROM {sql.first_per(sql.ORDERS, "work_order_id, event_ts", sql.LATEST_FIRST)}
+        QUALIFY [status] IS DISTINCT FROM lag([status]) OVER (PARTITION BY work_order_id ORDER BY event_ts)),
+    stays AS (
+        SELECT work_order_id, status, lead(status) OVER life AS next_status,
+            (epoch_us(lead(event_ts) OVER life) - epoch_us(event_ts)) / 3.6e9 AS hours
+        FROM changes WINDOW life AS (PARTITION BY work_order_id ORDER BY event_ts))
+    SELECT coalesce(status, '(none)') AS from_status, coalesce(next_status, '(none)') AS to_status,
+        count(*) AS transitions, count(DISTINCT work_order_id) AS orders,
+        avg(hours) AS avg_hours, max(hours) AS max_hours
+    FROM stays WHERE hours IS NOT NULL GROUP BY ALL"""
+
+
+def machine_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's breakdowns, mean hours between them and to repair, and total downtime."""
+    return maintenance.reliability(read_table(spark, folder, "raw_events"))
+
+
+MACHINE_RELIABILITY_SQL = f"""
+    WITH opened AS (
+        SELECT work_order_id, machine_id, min(event_ts) AS opened_ts FROM {sql.ORDERS} WHERE status = 'open'
+        GROUP BY ALL HAVING last(priority ORDER BY {sql.LATEST_FIRST}) = 'high'),
+    outages AS (
+        SELECT work_order_id, machine_id, epoch_us(opened_ts) AS began,
+            epoch_us(min(event_ts) FILTER (status = 'closed' AND event_ts >= opened_ts)) AS ended
+        FROM opened JOIN {sql.ORDERS} USING (work_order_id, machine_id) GROUP BY ALL),
+    steps AS (
+        SELECT machine_id, unnest([1, -1]) AS step,
+            unnest([began, coalesce(ended, (SELECT epoch_us(max(event_ts)) FROM {sql.ORDERS}))]) AS moment
+        FROM outages),
+    stretches AS (
+        SELECT machine_id, sum(step) OVER history > 0 AS is_down, lead(moment) OVER history - moment AS micros
+        FROM steps WINDOW history AS (PARTITION BY machine_id ORDER BY moment)),
+    downtime AS (SELECT machine_id, sum(if(is_down, micros, 0)) / 3.6e9 AS downtime_hours FROM stretches GROUP BY ALL)
+    SELECT machine_id, count(*) AS breakdowns, count(ended) AS repaired,
+        (max(began) - min(began)) / 3.6e9 / nullif(count(*) - 1, 0) AS mean_hours_between,
+        avg(ended - began) / 3.6e9 AS mean_hours_to_repair, downtime_hours
+    FROM outages JOIN downtime USING (machine_id) GROUP BY ALL"""

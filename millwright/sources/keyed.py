@@ -72,12 +72,13 @@ class KeyedTable(Table):
         """
         if self._is_empty():
             return self.overwrite(rows)
-        pairs = self.match(self._typed(rows), when, within)
+        pairs, is_stored = self.match(self._typed(rows), when, within), F.col("is_stored")
         if update is not None:
-            values = {name: update.get(name, stored(name)) for name in self.layout.given_columns if name not in self._key}
-            is_new = ~F.col("is_stored")
-            pairs = pairs.withColumns({name: F.when(is_new, F.col(name)).otherwise(values[name]) for name in values})
-        return self.put(pairs.hint("rebalance"), replaces=F.col("is_stored"))
+            names = [name for name in self.layout.given_columns if name not in self._key]
+            pairs = pairs.withColumns(
+                {name: F.when(is_stored, update.get(name, stored(name))).otherwise(F.col(name)) for name in names}
+            )
+        return self.put(pairs.hint("rebalance"), replaces=is_stored)
 
     def put(self, rows: DataFrame, *, delete: Column | None = None, replaces: Column | None = None) -> int:
         """An `upsert` that does not search the table. Writing is cheaper; reading is dearer until compaction.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import Pinned, pin
-from millwright.functions.time import DAY, HOUR, floor_time, hour_of, wall_clock
+from millwright.functions.time import DAY, EPOCH, HOUR, epoch_hours, floor_time, hour_of, wall_clock
 from millwright.functions.values import is_true
 from millwright.operators.events import VIBRATION, readings, signals
 from millwright.operators.machines import QUIET_AFTER, rank_by_vibration
@@ -15,9 +15,10 @@ from millwright.sources.layouts import Layout, Size
 from millwright.sources.store import Store
 from millwright.streaming.runner import StreamJob
 
+_TOTALS = {"readings": "bigint", "total": "double"}
 VIBRATION_HOURS = Layout(
     "vibration_hours",
-    {"machine_id": "string", "hour_start": "timestamp_ntz", "readings": "bigint", "total": "double"},
+    {"machine_id": "string", "hour_start": "timestamp_ntz", **_TOTALS},
     key=("machine_id", "hour_start"),
     partition="day",
     day_of="hour_start",
@@ -72,7 +73,7 @@ def vibration_leaders_job(store: Store, events: DataFrame, count: int = 5) -> St
         if not added.rows:
             return
         days = set(added.facts["days"])
-        sums = {name: stored(name) + F.col(name) for name in ("readings", "total")}
+        sums = {name: stored(name) + F.col(name) for name in _TOTALS}
         hours.upsert(
             added.frame.withColumn("epoch", F.lit(epoch)),
             when=F.col("epoch") > stored("epoch"),
@@ -91,13 +92,20 @@ def vibration_leaders_job(store: Store, events: DataFrame, count: int = 5) -> St
 
 
 def _period_averages(hours: DataFrame) -> DataFrame:
-    """Hourly totals summed over 24 hours. They are brought together first, so their 24 copies are never shuffled."""
-    ends = F.explode(F.sequence(F.col("hour_start") + HOUR, F.col("hour_start") + DAY, F.lit(HOUR)))
-    return (
-        hours.repartition("machine_id")
-        .withColumn("window_end", ends)
-        .groupBy("machine_id", "window_end")
-        .agg((F.sum("total") / F.sum("readings")).alias("avg_vibration"), F.sum("readings").alias("sample_count"))
+    """Hourly totals summed over a sliding day. Silent hours are filled in while a period still has readings."""
+    machine, hour = Window.partitionBy("machine_id"), F.col("hour")
+    filled = (
+        hours.withColumn("hour", epoch_hours(F.col("hour_start")))
+        .withColumn("until", F.least(F.lead(hour).over(machine.orderBy(hour)) - 1, hour + 23))
+        .withColumn("last_hour", F.explode(F.sequence(hour, "until")))
+    )
+    period = machine.orderBy("last_hour").rangeBetween(-23, 0)
+    count, total = (F.sum(F.when(F.col("last_hour") == hour, F.col(name))).over(period) for name in _TOTALS)
+    return filled.select(
+        "machine_id",
+        (wall_clock(EPOCH) + F.lit(HOUR) * (F.col("last_hour") + 1)).alias("window_end"),
+        (total / count).alias("avg_vibration"),
+        count.alias("sample_count"),
     )
 
 

@@ -114,7 +114,7 @@ def _stored_buckets(random: Random) -> list[dict]:
         hour = START + timedelta(hours=random.randrange(-30, STORED_HOURS + 50))
         key = {"machine_id": random.choice(MACHINES), "metric": random.choice(METRICS[:-1]), "hour_start": hour}
         value = random.choice(ODD_VALUES) if random.random() < 0.1 else random.randrange(40) / 4
-        measures = {"sample_count": random.randrange(3), **dict.fromkeys(("avg_value", "min_value", "max_value"), value)}
+        measures = {"sample_count": random.randrange(3), "avg_value": value, "min_value": value, "max_value": value}
         times = {"last_event_ts": random.choice([hour, None]), "created_at": START}
         buckets[tuple(key.values())] = {**key, **measures, **times}
     return list(buckets.values())

@@ -64,6 +64,13 @@ def test_the_lateness_window_includes_its_start_and_only_signals_move_it(spark,
     assert_counts(store, {"05:00": 1, "06:00": 1})
 
 
+@pytest.mark.parametrize("guess", ["03:00", "12:00", "12:30", "23:00"])
+def test_a_wrong_guess_of_the_high_water_mark_changes_nothing(spark, store, guess):
+    stored = events(spark, signal("09:00"), signal("10:00"), signal("12:00"))
+    rollup.refresh_recent(store, stored, likely_mark=at(guess))
+    assert_counts(store, {"10:00": 1, "12:00": 1})
+
+
 def test_events_without_buckets_or_edges_write_nothing(spark, store):
     stored = events(spark, order("08:00", None), placement("08:00", None))
     assert (rollup.refresh_recent(store, stored), graph.rebuild_edges(store, stored)) == (0, 0)
@@ -126,9 +133,9 @@ def test_each_edge_is_stored_once_from_its_earliest_sighting(spark, store):
 
 def test_merging_keeps_a_first_sighting_that_rebuilding_forgets(spark, store):
     graph.rebuild_edges(store, events(spark, signal("08:00")))
-    for seen, valid_from, change in [("07:00", "07:00", "backdated"), ("07:00", "07:00", "kept"), ("09:00", "07:00", "kept")]:
+    for seen, change in [("07:00", "backdated"), ("07:00", "kept"), ("09:00", "kept")]:
         merged = graph.merge_edges(store, events(spark, signal(seen)))
-        assert_rows(merged.select("valid_from", "change_type"), [(at(valid_from), change)])
+        assert_rows(merged.select("valid_from", "change_type"), [(at("07:00"), change)])
     assert len(store.edges.staging.batches()) == 1
     graph.rebuild_edges(store, events(spark, signal("09:00")))
     assert_rows(store.edges.read().select("valid_from"), [(at("09:00"),)])
@@ -152,7 +159,8 @@ def test_a_restart_after_a_failed_step_gives_the_tables_of_an_undisturbed_run(sp
 
 
 def test_a_repaired_row_is_loaded_unless_a_newer_copy_exists(spark, store):
-    ingest(store, feed(spark, signal("07:00", 5.0, event_id="corrected", ingested="12:00"), signal("07:00", None, event_id="lost")))
+    correction = signal("07:00", 5.0, event_id="corrected", ingested="12:00")
+    ingest(store, feed(spark, correction, signal("07:00", None, event_id="lost")))
     rejects = feed(
         spark,
         signal("08:00", None, event_id="lost"),

@@ -76,7 +76,8 @@ def test_the_newest_valid_copy_wins_whole_and_a_tie_goes_to_the_first(spark):
 
 
 def test_across_batches_the_last_load_wins_even_with_an_older_copy(spark):
-    copies = feed(spark, signal("08:00", 1.0, event_id="a", ingested="09:00"), signal("08:00", 2.0, event_id="a", batch_id=2))
+    newer = signal("08:00", 1.0, event_id="a", ingested="09:00")
+    copies = feed(spark, newer, signal("08:00", 2.0, event_id="a", batch_id=2))
     assert_rows(last_loaded_copies(accepted(validate(copies))).select("value"), [(2.0,)])
 
 
@@ -89,7 +90,8 @@ def test_only_one_whole_json_object_is_well_formed(spark):
 
 
 def test_a_value_is_a_number_or_text_that_holds_just_one(spark):
-    expected = {"4.75": 4.75, '"4.75"': 4.75, '"-1e2"': -100.0, **dict.fromkeys(['"NaN"', '"4,75"', '" 4"', '"4d"', '""'])}
+    expected = {"4.75": 4.75, '"4.75"': 4.75, '"-1e2"': -100.0}
+    expected |= dict.fromkeys(['"NaN"', '"4,75"', '" 4"', '"4d"', '""'])
     lines = parsed(spark, *(f'{{"value": {value}}}' for value in expected))
     assert_rows(lines.select("value"), [(value,) for value in expected.values()], ordered=True)
 

@@ -1,4 +1,4 @@
-"""Learned models: their accuracy on held-out data, that they cannot see the future, and that odd rows don't stop them."""
+"""Learned models: accurate on held-out data, blind to the future, and not stopped by odd rows."""
 
 import hashlib
 import math
@@ -55,7 +55,8 @@ def test_risk_does_not_rest_on_later_readings(spark, awkward_snapshot):
     stored = read_table(spark, awkward_snapshot, "raw_events")
     midnight = start_of_hour(latest_signal(awkward_snapshot)).replace(hour=0) - 2 * DAY
     actual, distorted = (
-        failures.next_day_risk(rows).where(F.col("day") < midnight.date()) for rows in (stored, distorted_from(stored, midnight))
+        failures.next_day_risk(rows).where(F.col("day") < midnight.date())
+        for rows in (stored, distorted_from(stored, midnight))
     )
     expected = actual.collect()
     assert len({row.risk for row in expected}) > 1
@@ -120,11 +121,13 @@ def test_clusters_are_tight_and_machines_lie_nearest_their_own(spark, large_snap
 
 @pytest.mark.usefixtures("at_scale")
 def test_machines_are_clustered_on_exact_medians(spark, awkward_snapshot):
-    assert_matches_sql(models.machine_behaviour_clusters(spark, awkward_snapshot).drop("cluster_id"), awkward_snapshot, MEDIANS)
+    machines = models.machine_behaviour_clusters(spark, awkward_snapshot)
+    assert_matches_sql(machines.drop("cluster_id"), awkward_snapshot, MEDIANS)
 
 
 def test_equal_machines_share_a_cluster(spark):
-    rows = [signal("08:00", machine_id=name, metric=metric) for name in "abc" for metric in ("vibration", "temperature")]
+    metrics = ("vibration", "temperature")
+    rows = [signal("08:00", machine_id=name, metric=metric) for name in "abc" for metric in metrics]
     assert_rows(peers.behaviour_clusters(events(spark, *rows)).select("cluster_id"), [(0,)] * 3)
 
 
@@ -144,5 +147,6 @@ def test_two_types_and_odd_rows_give_a_known_type_to_every_machine(spark, awkwar
 
 @pytest.mark.parametrize("known_type", [None, "fan"])
 def test_with_fewer_than_two_types_there_is_nothing_to_choose(spark, known_type):
-    rows = [signal("08:00", machine_id="b"), signal("08:00", None), placement("07:00", machine_id="b", machine_type=known_type)]
+    stated = placement("07:00", machine_id="b", machine_type=known_type)
+    rows = [stated, signal("08:00", machine_id="b"), signal("08:00", None)]
     assert_rows(peers.infer_machine_types(events(spark, *rows)).select("predicted_type"), [(known_type,)] * 2)

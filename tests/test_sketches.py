@@ -8,13 +8,18 @@ from millwright.queries import sql
 from millwright.queries.machines import approx_distinct_sensors, approx_value_percentiles
 from tests.compare import assert_rows, run_sql
 
+SORTED_READINGS = f"SELECT (machine_id, metric), list(value ORDER BY value) FROM {sql.READINGS} GROUP BY ALL"
+EXACT_COUNTS = f"""
+    SELECT coalesce(factory_id, '(none)'), period, count(*), count(DISTINCT sensor_id), count(DISTINCT machine_id)
+    FROM (SELECT *, unnest([event_ts::DATE::TEXT, 'all']) AS period FROM {sql.SIGNALS}) GROUP BY ALL"""
+
 on_snapshots = pytest.mark.parametrize("snapshot", ["large_snapshot", "awkward_snapshot"])
 
 
 @on_snapshots
 def test_percentiles_are_readings_of_nearly_the_right_rank(spark, request, snapshot):
     folder = request.getfixturevalue(snapshot)
-    series = run_sql(folder, f"SELECT (machine_id, metric), list(value ORDER BY value) FROM {sql.READINGS} GROUP BY ALL")
+    series = run_sql(folder, SORTED_READINGS)
     estimates = {row[:2]: row for row in approx_value_percentiles(spark, folder).collect()}
     assert len(estimates) == len(series)
     for key, values in series:
@@ -27,11 +32,7 @@ def test_percentiles_are_readings_of_nearly_the_right_rank(spark, request, snaps
 @on_snapshots
 def test_distinct_counts_are_within_five_percent(spark, request, snapshot):
     folder = request.getfixturevalue(snapshot)
-    exact = run_sql(
-        folder,
-        f"""SELECT coalesce(factory_id, '(none)'), period, count(*), count(DISTINCT sensor_id), count(DISTINCT machine_id)
-        FROM (SELECT *, unnest([event_ts::DATE::TEXT, 'all']) AS period FROM {sql.SIGNALS}) GROUP BY ALL""",
-    )
+    exact = run_sql(folder, EXACT_COUNTS)
     for estimate, truth in zip(sorted(approx_distinct_sensors(spark, folder).collect()), sorted(exact), strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05)

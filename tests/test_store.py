@@ -56,7 +56,8 @@ def test_an_upsert_rewrites_no_file_and_leaves_earlier_reads_as_they_were(spark,
 
 def test_a_conditional_update_changes_only_what_it_names(spark, table):
     batch = events(spark, on_day(9, "a", 5.0), on_day(9, "b", 0.5), on_day(9, "d", 0.5))
-    assert table.upsert(batch, when=F.col("value") > stored("value"), update={"value": F.col("value") + stored("value")}) == 2
+    new, old = F.col("value"), stored("value")
+    assert table.upsert(batch, when=new > old, update={"value": new + old}) == 2
     assert_holds(table, a=6.0, b=1.0, c=1.0, d=0.5)
     assert_rows(table.read().where("event_id = 'a'").select("unit", "event_date"), [("mm/s", date(2025, 3, 1))])
 

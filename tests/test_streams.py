@@ -57,8 +57,8 @@ def test_ingest_ignores_outdated_copies_and_replayed_rows(store, tmp_path):
 def test_a_correction_takes_back_a_maximum_and_can_empty_an_hour(store, tmp_path):
     inbox = Inbox(store, tmp_path, rollup.exact_rollup_job, schemas.BROKER_FEED)
     inbox.deliver(*messages([signal("05:10", 99.0, event_id="a"), signal("05:20", 2.0), signal("06:10", event_id="b")]))
-    corrections = [signal("05:10", 3.0, event_id="a", ingested="22:00"), signal("05:30", event_id="b", ingested="22:00")]
-    inbox.deliver(*messages(corrections, first_seq_no=10))
+    resent = [signal("05:10", 3.0, event_id="a", ingested="22:00"), signal("05:30", event_id="b", ingested="22:00")]
+    inbox.deliver(*messages(resent, first_seq_no=10))
     assert_rows(store.hourly.rows(), [("M-1", "vibration", at("05:00"), 3, 2.0, 1.0, 3.0, at("05:30"))])
 
 
@@ -77,7 +77,8 @@ def test_under_a_watermark_every_timely_signal_counts(spark, request, snapshot):
     bounds = run_sql(
         folder,
         f"""SELECT machine_id, metric, date_trunc('hour', event_ts), count(*) FILTER (timely), count(*) FROM (
-            SELECT *, event_ts > max(event_ts) OVER (ORDER BY ingestion_ts) - INTERVAL 2 HOUR AS timely FROM {sql.SIGNALS})
+            SELECT *, event_ts > max(event_ts) OVER (ORDER BY ingestion_ts) - INTERVAL 2 HOUR AS timely
+            FROM {sql.SIGNALS})
         WHERE metric IS NOT NULL GROUP BY ALL""",
     )
     counts = {row[:3]: row.sample_count for row in stream_hourly_bounded_lateness(spark, folder).collect()}
@@ -130,7 +131,8 @@ def test_late_signals_split_shorten_and_withdraw_a_silence(store, tmp_path):
     ]
     for rows, silences in steps:
         inbox.deliver(*rows)
-        assert_rows(machines.quiet_alerts(store), [("M-1", at(last), resumed and at(resumed)) for last, resumed in silences])
+        expected = [("M-1", at(last), resumed and at(resumed)) for last, resumed in silences]
+        assert_rows(machines.quiet_alerts(store), expected)
 
 
 def test_a_late_row_does_not_reopen_a_closed_order(store, tmp_path):
@@ -146,5 +148,5 @@ def test_readings_count_whether_they_arrive_before_or_after_their_order(store, t
     inbox.deliver(signal("00:30", 2.0), signal("00:30:01", 50.0))
     inbox.deliver(order("00:30", "W-1"), order("00:30", None, machine_id="M-2"))
     inbox.deliver(signal("2025-03-29 23:30", 4.0), signal("2025-03-29 23:29:59", 50.0))
-    found = store.table(orders.URGENT_ORDERS).rows().select("work_order_id", "readings", "avg_vibration", "max_vibration")
+    found = store.table(orders.URGENT_ORDERS).rows().drop("event_id", "machine_id", "event_ts")
     assert_rows(found, [("W-1", 2, 3.0, 4.0), (None, 0, None, None)])
