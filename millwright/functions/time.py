@@ -17,7 +17,7 @@ _TIMESTAMP = r"\A((?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|
 
 def parse_timestamp(text: Column | str) -> Column:
     """The wall-clock time of an ISO timestamp, its offset dropped. Other forms and impossible dates give null."""
-    return F.nullif(F.regexp_extract(text, _TIMESTAMP, 1), F.lit("")).try_cast("timestamp_ntz")
+    return F.regexp_extract(text, _TIMESTAMP, 1).try_cast("timestamp_ntz")
 
 
 def wall_clock(moment: datetime | Column | None) -> Column:

@@ -21,6 +21,11 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column expression takes longer than running a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps the state of streams off the executors' heaps, and saves only its changes with each micro-batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A long-running stream checkpoints every micro-batch; this lets Spark reclaim the old ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -28,12 +28,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def names_in(spark: SparkSession, folder: str, prefix: str) -> Iterator[str]:
-    """The names in a folder that start with `prefix`; none if there is no such folder."""
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder; none if there is no such folder."""
     system, location = _locate(spark, folder)
     entries = system.listStatus(location) if system.exists(location) else ()
-    names = (entry.getPath().getName() for entry in entries)
-    return (name for name in names if name.startswith(prefix))
+    return (entry.getPath().getName() for entry in entries)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -1,8 +1,8 @@
 """A table with one row per key, kept by upserts.
 
 Parquet has no MERGE, and a few scattered corrections would make every load rewrite days of data. An upsert
-therefore only stages its batch. Reading leaves out the rows that staged ones replace, with an anti-join, and
-compaction rewrites the affected partitions once for many batches.
+therefore only stages its batch beside the table's settled rows. Reading leaves out what staged rows replace, with an
+anti-join, and compaction rewrites the affected partitions once for many batches.
 """
 
 import logging
@@ -37,18 +37,26 @@ class KeyedTable(Table):
     def __init__(self, spark: SparkSession, layout: Layout, database: str, root: str, buckets: int):
         super().__init__(spark, layout, database, root)
         self.buckets = buckets
-        flags = {"_delete": "boolean", "_replaces": "boolean"}
-        self.staging = Staging(spark, f"{root}/staged/{layout.name}", {**layout.stored_columns, **flags})
+        self._staging_root = f"{root}/staged/{layout.name}"
+        self._staged_columns = {**layout.stored_columns, "_delete": "boolean", "_replaces": "boolean"}
         self._key = list(layout.key)
 
+    def staging(self) -> Staging:
+        """The batches that wait for compaction."""
+        return Staging.open(self.spark, self._staging_root)
+
     def read(self) -> DataFrame:
         """The table as it is now. The frame is not affected by later upserts, and is readable until compaction."""
-        if not self.staging.batches():
-            return self._read_files()
-        staged = self.staging.read()
-        replacing = self._keys_of(staged if self.staging.is_being_folded() else staged.where("_replaces"))
-        settled, latest = self._without(staged, replacing, may_broadcast=True)
-        return settled.union(latest)
+        staging, settled = self.staging(), self._read_files()
+        if not staging.last_batch:
+            return settled
+        staged = staging.read(self._staged_columns)
+        replacing = self._keys_of(staged if staging.is_being_folded else staged.where("_replaces"))
+        if replacing.rows:
+            keys = replacing.lookup() if replacing.is_small else self._by_bucket(replacing)
+            settled = self._not_replaced(settled, keys)
+            staged = self._not_replaced(staged, keys) if staging.last_batch > 1 else staged
+        return settled.union(self._live(staged))
 
     def upsert(
         self,
@@ -94,21 +102,26 @@ class KeyedTable(Table):
         flagged = rows.withColumns(flags).drop("created_at")
         if self._is_empty():
             return self.overwrite(flagged.where("NOT _delete"))
-        written = Observation()
-        self.staging.add(self._typed(flagged, *flags).observe(written, F.expr("count_if(NOT _delete) AS rows")))
-        if self._is_compaction_due():
+
+        staging, written = self.staging(), Observation()
+        counts = [F.expr("count(*) AS changes"), F.expr("count_if(NOT _delete) AS rows")]
+        staging.add(self._typed(flagged, *flags).observe(written, *counts))
+        is_long = staging.last_batch + 1 >= MOST_STAGED_BATCHES
+        if written.get["changes"] and (is_long or staging.size_in_bytes() >= MOST_STAGED_BYTES * self.buckets):
             self.compact()
         return written.get["rows"]
 
     def match(self, batch: DataFrame, when: Column | None = None, within: Column | None = None) -> DataFrame:
         """The rows of a batch that `upsert` would apply, with whether their key `is_stored`, and its `stored` row."""
-        settled = self._read_files() if within is None else self._read_files().where(within)
-        pairs = self._spread(batch).join(_prefixed(settled, "settled_", self._key), self._key, "left")
+        staging, settled = self.staging(), self._read_files()
+        candidates = settled if within is None else settled.where(within)
+        pairs = self._spread(batch).join(_prefixed(candidates, "settled_", self._key), self._key, "left")
         value = "settled_{0}"
-        if self.staging.batches():
+        if staging.last_batch:
             is_latest = F.expr(f"_batch = max(_batch) OVER (PARTITION BY {', '.join(self._key)})")
-            latest = self._spread(self.staging.read()).withColumn("is_latest", is_latest).where("is_latest")
-            pairs = pairs.join(_prefixed(latest, "staged_", self._key).hint("merge"), self._key, "left")
+            staged = self._spread(staging.read(self._staged_columns)).withColumn("is_latest", is_latest)
+            latest = _prefixed(staged.where("is_latest"), "staged_", self._key)
+            pairs = pairs.join(latest.hint("merge"), self._key, "left")
             value = "CASE WHEN staged__batch IS NULL THEN settled_{0} WHEN NOT staged__delete THEN staged_{0} END"
 
         columns = [f"{value.format(name)} AS stored_{name}" for name in settled.columns if name not in self._key]
@@ -120,35 +133,26 @@ class KeyedTable(Table):
         """Fold the staged batches into the partitions that they change, leaving all others untouched.
 
         The batches stay in force until the end, so the table reads the same if this is interrupted between steps.
+        Working bucket by bucket also gathers each bucket's settled files into one per partition.
         """
-        if not self.staging.batches():
+        staging, partition = self.staging(), self.layout.partition
+        if not staging.last_batch:
             return
-        partition, staged = self.layout.partition, self.staging.read()
-        keys, changed = self._keys_of(staged), staged.select(partition)
+        settled, staged = self._read_files(), staging.read(self._staged_columns)
+        keys = self._by_bucket(self._keys_of(staged))
+        changed = staged.select(partition)
         if not self.layout.partition_follows_key:
-            outdated = self._read_files().join(self._by_bucket(keys), self._same_key(), "left_semi")
-            changed = changed.union(outdated.select(partition))
+            changed = changed.union(settled.join(keys, self._same_key(), "left_semi").select(partition))
         partitions = self._partitions_of(changed)
 
-        # Joining bucket by bucket also gathers each bucket's files into one.
-        settled, latest = self._without(staged, keys, may_broadcast=False)
-        with self.staging.folding():
-            self._rewrite(partitions, settled.union(self._spread(latest)))
+        latest = self._live(self._not_replaced(self._spread(staged), keys))
+        with staging.folding():
+            self._rewrite(partitions, self._not_replaced(settled, keys).union(latest))
         log.info("Compacted %d partitions of %s.", len(partitions), self.layout.name)
 
     def _keys_of(self, staged: DataFrame) -> Pinned:
         return pin(_prefixed(staged.select(*self._key, "_batch"), "staged_"))
 
-    def _without(self, staged: DataFrame, keys: Pinned, *, may_broadcast: bool) -> tuple[DataFrame, DataFrame]:
-        """The settled and the staged rows that none of `keys` replaces. Filters on either still reach their files."""
-        settled = self._read_files()
-        if keys.rows:
-            later = keys.lookup() if may_broadcast and keys.is_small else self._by_bucket(keys)
-            settled = settled.join(later, self._same_key(), "left_anti")
-            if len(self.staging.batches()) > 1:
-                staged = staged.join(later, self._same_key() & F.expr("_batch < staged__batch"), "left_anti")
-        return settled, staged.where("NOT _delete").select(*self.layout.stored_columns)
-
     def _by_bucket(self, keys: Pinned) -> DataFrame:
         strategy = "shuffle_hash" if keys.size_in_bytes <= MOST_HASHED_BYTES * self.buckets else "merge"
         return keys.frame.repartition(self.buckets, *(f"staged_{name}" for name in self._key)).hint(strategy)
@@ -156,12 +160,16 @@ class KeyedTable(Table):
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"{name} = staged_{name}" for name in self._key))
 
-    def _is_empty(self) -> bool:
-        return not self._has_partitions() and not self.staging.batches()
+    def _not_replaced(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows whose key no later batch names. Unlike ranking them, this lets filters reach the files."""
+        is_later = F.expr("staged__batch > _batch" if "_batch" in rows.columns else "true")
+        return rows.join(keys, self._same_key() & is_later, "left_anti")
+
+    def _live(self, staged: DataFrame) -> DataFrame:
+        return staged.where("NOT _delete").drop("_delete", "_replaces", "_batch")
 
-    def _is_compaction_due(self) -> bool:
-        is_long = len(self.staging.batches()) >= MOST_STAGED_BATCHES
-        return is_long or self.staging.size_in_bytes() >= MOST_STAGED_BYTES * self.buckets
+    def _is_empty(self) -> bool:
+        return not self._has_partitions() and not self.staging().last_batch
 
     def _declaration(self) -> str:
         key, order = ", ".join(self._key), ", ".join(self.layout.sort or self._key)

@@ -1,7 +1,8 @@
 """Upserted batches that wait beside their table until it is compacted."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,49 +10,59 @@ from pyspark.sql import functions as F
 from millwright.schemas import Columns, ddl
 from millwright.sources import files
 
+_FOLDING = "_folding"
 
+
+@dataclass(frozen=True)
 class Staging:
-    """Batches in `generation=G/_batch=B` folders. Only the highest generation counts; compaction starts a new one.
+    """The `generation=G/_batch=B` folders of a table, as they were when this was opened.
+
+    Only the highest generation counts, and compaction starts a new one. Earlier generations are never read again;
+    they are left for the storage's lifecycle rules to clear away.
 
-    Earlier generations are never read again. They are left for the storage's lifecycle rules to clear away.
+    Attributes:
+        last_batch: The number of the newest waiting batch. Batches count from 1, so 0 means that none waits.
+        is_being_folded: Whether a compaction was begun, so that the table may already hold copies of waiting rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: Columns):
-        self.spark = spark
-        self.root = root
-        self.schema = ddl({**columns, "_batch": "int"})
+    spark: SparkSession
+    root: str
+    generation: int
+    last_batch: int
+    is_being_folded: bool
 
-    def batches(self) -> list[int]:
-        """The numbers of the waiting batches."""
-        return self._numbered(self._folder(), "_batch=")
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Staging":
+        """Look at the folders below `root`, which need not exist."""
+        generation = _highest(files.names_in(spark, root), "generation=")
+        names = list(files.names_in(spark, f"{root}/generation={generation}"))
+        return cls(spark, root, generation, _highest(names, "_batch="), _FOLDING in names)
+
+    @property
+    def folder(self) -> str:
+        """Where the waiting batches are."""
+        return f"{self.root}/generation={self.generation}"
 
     def size_in_bytes(self) -> int:
-        """The size of their files."""
-        return files.size_in_bytes(self.spark, self._folder())
+        """The size of their files now."""
+        return files.size_in_bytes(self.spark, self.folder)
 
-    def read(self) -> DataFrame:
-        """Their rows. Batches that are added later do not show in the returned frame."""
-        return self.spark.read.schema(self.schema).parquet(self._folder())
+    def read(self, columns: Columns) -> DataFrame:
+        """Their rows, each with its `_batch`."""
+        return self.spark.read.schema(ddl({**columns, "_batch": "int"})).parquet(self.folder)
 
     def add(self, rows: DataFrame) -> None:
         """Write the next batch. Spark moves its folder into place when it is complete, and makes none for no rows."""
-        numbered = rows.withColumn("_batch", F.lit(max(self.batches(), default=0) + 1))
-        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("_batch").parquet(self._folder())
+        writer = rows.withColumn("_batch", F.lit(self.last_batch + 1)).write.partitionBy("_batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
 
     @contextmanager
     def folding(self) -> Iterator[None]:
         """Surrounds the write that copies the waiting batches into the table. If it succeeds, they are set aside."""
-        files.make_folder(self.spark, f"{self._folder()}/_folding")
+        files.make_folder(self.spark, f"{self.folder}/{_FOLDING}")
         yield
-        files.make_folder(self.spark, self._folder(ahead=1))
-
-    def is_being_folded(self) -> bool:
-        """Whether such a write was begun, so that the table may already hold copies of waiting rows."""
-        return files.exists(self.spark, f"{self._folder()}/_folding")
+        files.make_folder(self.spark, f"{self.root}/generation={self.generation + 1}")
 
-    def _folder(self, ahead: int = 0) -> str:
-        return f"{self.root}/generation={max(self._numbered(self.root, 'generation='), default=0) + ahead}"
 
-    def _numbered(self, folder: str, prefix: str) -> list[int]:
-        return [int(name.removeprefix(prefix)) for name in files.names_in(self.spark, folder, prefix)]
+def _highest(names: Iterable[str], prefix: str) -> int:
+    return max((int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)), default=0)

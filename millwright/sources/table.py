@@ -112,4 +112,4 @@ class Table:
         return {value for (value,) in rows.select(self.layout.partition).distinct().collect()}
 
     def _has_partitions(self) -> bool:
-        return any(files.names_in(self.spark, self.path, f"{self.layout.partition}="))
+        return any(name.startswith(f"{self.layout.partition}=") for name in files.names_in(self.spark, self.path))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep the tables of a store current.
 
-A job that promises to count a row however late it comes has state without a time limit. Such state is kept in the
-store's partitioned tables, where old days lie untouched, not in the executors. Spark's state store holds only what
-is bounded: the open hours under a watermark, and one counter row per batch.
+A job that promises to count a row however late it comes can forget nothing. Where that memory grows with the signals
+it is kept in the store's partitioned tables, in which old days lie untouched. Spark's state store holds the rest: the
+open hours under a watermark, one row per work order, and one row of counters per batch.
 """

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from millwright import schemas
 from millwright.checkpoint import Pinned, pin
 from millwright.functions.time import DAY, HOUR, hour_of, wall_clock
-from millwright.operators.events import EVENT_ORDER, VIBRATION, is_signal, is_urgent_order, readings, work_orders
+from millwright.operators.events import EVENT_ORDER, VIBRATION, is_signal, is_urgent_order, readings
 from millwright.operators.timeline import range_totals
 from millwright.operators.work_orders import STATE, latest_rows
 from millwright.session import side_by_side
-from millwright.sources.keyed import stored
 from millwright.sources.layouts import Layout, Size
 from millwright.sources.store import Store
 from millwright.streaming.runner import StreamJob
@@ -35,11 +34,12 @@ URGENT_ORDERS = _by_event_day(
 
 
 def order_states_job(store: Store, events: DataFrame) -> StreamJob:
-    """Keep `ORDER_STATES` current: each order's latest row. A row that comes late never overrides a newer one."""
+    """Keep `ORDER_STATES` current: each order's latest row. A row that comes late never overrides a newer one.
+
+    Spark's state store holds one row per order, so a micro-batch costs only as much as the orders that it names.
+    """
     states = store.table(ORDER_STATES)
-    is_later = F.struct(*EVENT_ORDER) > F.struct(*map(stored, EVENT_ORDER))
-    rows = work_orders(events).select("source", *ORDER_STATES.columns)
-    return StreamJob("order-states", store, rows, lambda batch, _: states.upsert(latest_rows(batch), when=is_later))
+    return StreamJob("order-states", store, latest_rows(events), lambda changed, _: states.put(changed), "update")
 
 
 def urgent_orders_job(store: Store, events: DataFrame) -> StreamJob:

@@ -136,7 +136,7 @@ def test_merging_keeps_a_first_sighting_that_rebuilding_forgets(spark, store):
     for seen, change in [("07:00", "backdated"), ("07:00", "kept"), ("09:00", "kept")]:
         merged = graph.merge_edges(store, events(spark, signal(seen)))
         assert_rows(merged.select("valid_from", "change_type"), [(at("07:00"), change)])
-    assert len(store.edges.staging.batches()) == 1
+    assert store.edges.staging().last_batch == 1
     graph.rebuild_edges(store, events(spark, signal("09:00")))
     assert_rows(store.edges.read().select("valid_from"), [(at("09:00"),)])
 

@@ -88,7 +88,7 @@ def test_compaction_moves_rows_between_days_drops_empty_days_and_spares_the_othe
     table.compact()
     assert day_folders(table) == ["02", "03", "04"]
     assert untouched <= data_files(table.path)
-    assert table.staging.batches() == []
+    assert table.staging().last_batch == 0
     assert_rows(spark.read.parquet(table.path).select("event_id", "value"), dict(a=2.0, b=1.0, c=1.0, d=1.0).items())
 
 
@@ -142,7 +142,7 @@ def test_any_series_of_writes_gives_what_a_dictionary_holds(spark, store, monkey
             table.upsert(batch, when=F.col("value") > stored("value"))
             expected |= {key: max(value, expected.get(key, value)) for key, value in values.items()}
         assert_holds(table, **expected)
-        assert len(table.staging.batches()) < keyed.MOST_STAGED_BATCHES
+        assert table.staging().last_batch < keyed.MOST_STAGED_BATCHES
 
 
 def test_replacing_and_deleting_reach_staged_rows_and_keep_those_with_an_unknown_condition(spark, table):
