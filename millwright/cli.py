@@ -102,24 +102,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(command: Command) -> argparse.ArgumentParser:
         sub = subcommands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
-        sub.set_defaults(command=command)
-        sub.add_argument("store", help="the store's folder, which is created if absent")
-        sub.add_argument("--expected-gb", type=int, help="how large the event table of a new store will get")
+        sub.set_defaults(command=command, may_create=False, expected_gb=None)
+        sub.add_argument("store", help="the store's folder")
         sub.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing some")
         return sub
 
-    for command in (compact, audit, reconcile, troubled_machines):
-        add(command)
-    add(import_snapshot).add_argument("snapshot")
-    add(expire).add_argument("--days", type=int, default=rollup.RETENTION_DAYS, help="whole days of signals to keep")
-    add(machine_context).add_argument("machine_id")
-
-    loading, watching = add(load), add(watch)
+    loading, watching, importing = add(load), add(watch), add(import_snapshot)
+    for sub in (loading, watching, importing):
+        sub.set_defaults(may_create=True)
+        sub.add_argument("--expected-gb", type=int, help="how large the event table will get, if the store is new")
     for sub in (loading, watching):
         sub.add_argument("feed", help="where the JSON-lines files are")
         sub.add_argument("--lateness", type=_in_units_of(HOUR), default=ALLOWED_LATENESS, metavar="HOURS")
     loading.add_argument("--load-id", help="names the load, so that repeating it does not double its dead letters")
     watching.add_argument("--every", type=_in_units_of(SECOND), metavar="SECONDS", help="keep looking for new files")
+    importing.add_argument("snapshot")
 
     ranking, quiet = add(top_machines), add(quiet_machines)
     for sub in (ranking, quiet):
@@ -127,14 +124,18 @@ def build_parser() -> argparse.ArgumentParser:
     ranking.add_argument("--metric", default=VIBRATION)
     ranking.add_argument("--hours", type=float, default=24)
     ranking.add_argument("--top", type=int, default=5)
+    add(troubled_machines)
+    add(machine_context).add_argument("machine_id")
+    querying = add(sql)
+    querying.add_argument("statement")
+    querying.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
+    for command in (audit, reconcile, compact):
+        add(command)
+    add(expire).add_argument("--days", type=int, default=rollup.RETENTION_DAYS, help="whole days of signals to keep")
     repairing = add(backfill)
     repairing.add_argument("start", type=_wall_clock)
     repairing.add_argument("end", type=_wall_clock)
-
-    querying = add(sql)
-    querying.add_argument("statement")
-    querying.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     return parser
 
 
@@ -151,8 +152,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("millwright").setLevel(logging.INFO)
+    spark = build_session()
+    if not options.may_create and not Store.exists(spark, options.store):
+        raise SystemExit(f"There is no store at {options.store}.")
     expected_bytes = options.expected_gb and options.expected_gb * 2**30
-    result = options.command(Store(build_session(), options.store, expected_bytes=expected_bytes), options)
+    result = options.command(Store(spark, options.store, expected_bytes=expected_bytes), options)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.time import DAY, HOUR, MICROSECOND, epoch_micros, hour_of
 from millwright.functions.values import is_finite
-from millwright.operators.events import TEMPERATURE, VIBRATION, current_hour, readings
+from millwright.operators.events import TEMPERATURE, VIBRATION, current_hour, readings, since
 from millwright.schemas import BUCKET_KEY
 
 # Below this standard deviation a series counts as constant, and distances from it mean nothing.
@@ -67,7 +67,7 @@ def joint_anomaly_scores(
     r = F.col("correlation")
     # Written as a sum of squares, the distance cannot come out below zero.
     score = x**2 + (y - r * x) ** 2 / (1 - r**2)
-    points = _hourly_points(events.where(F.col("event_ts") >= first_scored))
+    points = _hourly_points(since(events, first_scored))
     return points.join(models, "machine_id").select(*points.columns, "training_hours", score.alias("score"))
 
 

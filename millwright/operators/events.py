@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.time import hour_of, start_of_hour, wall_clock
 from millwright.functions.values import is_finite
-from millwright.schemas import METADATA, SIGNAL, WORK_ORDER
+from millwright.schemas import EVENT_DATES, METADATA, SIGNAL, WORK_ORDER
 
 VIBRATION = "vibration"
 TEMPERATURE = "temperature"
@@ -64,19 +64,18 @@ def current_hour(events: DataFrame, now: datetime | None = None) -> Column:
     return signals(events).agg(F.max("event_ts").alias("now")).select(hour_of("now")).scalar()
 
 
-def event_date(events: DataFrame) -> Column:
-    """The date of `event_ts`. On a stored table this is the partition column, so a filter on it skips folders."""
-    return F.col("event_date") if "event_date" in events.columns else F.to_date("event_ts")
+def date_of(events: DataFrame, time: str = "event_ts") -> Column:
+    """The date of one of the two times. On a stored table it is a column of its own, by which scans can skip."""
+    stored = [name for name, of in EVENT_DATES.items() if of == time and name in events.columns]
+    return F.col(stored[0]) if stored else F.to_date(time)
 
 
-def since(events: DataFrame, start: Column) -> DataFrame:
-    """The events from `start` on. On a stored table, earlier days are not opened."""
-    recent = events.where(F.col("event_ts") >= start)
-    return recent.where(F.col("event_date") >= F.to_date(start)) if "event_date" in events.columns else recent
+def since(events: DataFrame, start: Column, time: str = "event_ts") -> DataFrame:
+    """The events whose `time` is `start` or later. On a stored table, earlier days are not read."""
+    return events.where((F.col(time) >= start) & (date_of(events, time) >= F.to_date(start)))
 
 
 def between(events: DataFrame, first: datetime | Column, last: datetime | Column) -> DataFrame:
-    """The events from `first` to `last`, both included. On a stored table, other days are not opened."""
+    """The events from `first` to `last`, both included. On a stored table, other days are not read."""
     end = wall_clock(last)
-    in_range = since(events, wall_clock(first)).where(F.col("event_ts") <= end)
-    return in_range.where(F.col("event_date") <= F.to_date(end)) if "event_date" in events.columns else in_range
+    return since(events, wall_clock(first)).where((F.col("event_ts") <= end) & (date_of(events) <= F.to_date(end)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millwright import schemas
 from millwright.checkpoint import pin
 from millwright.functions.values import computed_once, names_where, or_zero
-from millwright.operators.skew import aggregate_wanted
+from millwright.operators.skew import thinned
 from millwright.operators.validation import RULES, is_valid, validate
 from millwright.sources.jsonl import with_json_object
 
@@ -70,12 +70,12 @@ def rule_failure_rates(feed: DataFrame) -> DataFrame:
 def duplicate_conflicts(feed: DataFrame) -> DataFrame:
     """For each event id that is sent more than once: its copies, distinct payloads, and the fields that differ.
 
-    Repeated ids are found from two columns first, so the wide comparison sees only them.
+    Repeated ids are found from two columns first, so that the wide comparison can usually skip the others.
     """
     rows = feed.where(F.col("event_id") != "")
     ids = rows.groupBy("event_id").agg(F.count("*").alias("copies"), F.count_distinct("batch_id").alias("batches"))
     repeated = pin(ids.where(F.col("copies") > 1))
-    payloads = aggregate_wanted(rows, repeated, ["event_id"], [F.count("*")], by=PAYLOAD)
+    payloads = thinned(rows, repeated, ["event_id"]).select("event_id", *PAYLOAD).distinct()
 
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millwright.checkpoint import Pinned, pin
 from millwright.functions.time import HOUR, hour_of, wall_clock
 from millwright.functions.units import standard_value
-from millwright.operators.events import event_date, signals
+from millwright.operators.events import date_of, signals, since
 from millwright.operators.skew import aggregate_wanted
 from millwright.schemas import BUCKET_KEY
 
@@ -55,7 +55,7 @@ def buckets_of(events: DataFrame) -> Pinned:
 
 def recompute(events: DataFrame, buckets: Pinned, measures: Sequence[Column] | None = None) -> DataFrame:
     """Aggregate all signals of the given `buckets_of` or `dirty_buckets`, reading only their days."""
-    on_days = events.where(event_date(events).isin(*buckets.facts["days"]))
+    on_days = events.where(date_of(events).isin(*buckets.facts["days"]))
     return aggregate_wanted(bucketed_signals(on_days), buckets, BUCKET_KEY, measures or bucket_measures())
 
 
@@ -65,7 +65,7 @@ def dirty_buckets(
     """The buckets, however old, with a signal ingested no more than `lateness` before the high-water mark.
 
     Its facts are their `days` and the `mark`. A `likely_mark` cannot change the result, but a good one lets the scan
-    skip all files with older signals, where otherwise every signal is read to find the mark.
+    skip what was ingested days ago, where otherwise every signal is read to find the mark.
     """
     if likely_mark is None:
         return _buckets_ingested_near(events, high_water_mark(events), lateness)
@@ -75,7 +75,7 @@ def dirty_buckets(
 
 def _buckets_ingested_near(events: DataFrame, mark: datetime | None, lateness: timedelta) -> Pinned:
     """Signals without a metric stay in, because they move the mark. As join keys they match nothing."""
-    recent = signals(events).where(F.col("ingestion_ts") >= wall_clock(mark) - lateness)
+    recent = since(signals(events), wall_clock(mark) - lateness, "ingestion_ts")
     latest = F.max("ingestion_ts").alias("latest")
     buckets = recent.withColumn("hour_start", hour_of("event_ts")).groupBy(*BUCKET_KEY).agg(latest)
     return pin(buckets, days=F.collect_set(F.to_date("hour_start")), mark=F.max("latest"))

@@ -5,13 +5,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.checkpoint import pin
-from millwright.operators.skew import aggregate_wanted, busy_keys
+from millwright.checkpoint import Pinned, pin
+from millwright.operators import skew
 
 # Maps the size of a group to a position in it, counted from 1.
 Position = Callable[[Column], Column]
 
 _BINS_PER_DOUBLING = 1024
+_BELOW_ANY_EXPONENT = -1100
+_PARTS = 4096
 
 
 def nearest_rank(percent: int) -> Position:
@@ -22,32 +24,38 @@ def nearest_rank(percent: int) -> Position:
 def values_at(rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]) -> DataFrame:
     """One row per group, with the values at the named positions of its ascending, finite values.
 
-    A first pass counts the values in logarithmic bins, each 0.07% wide, and finds the bin of every position. A
-    second pass ranks the distinct values of just those bins. Keys must not be null.
+    A first pass counts the values in logarithmic bins, each 0.07% wide, and finds the bin of every position. Further
+    passes narrow those ranges down to one value each: at once if a task can sort the range, else by cutting it into
+    equal parts. Keys must not be null.
     """
-    magnitude = F.floor((F.log2(F.abs(value)) + 1100) * _BINS_PER_DOUBLING)
-    signed_bin = F.when(F.col(value) > 0, magnitude).when(F.col(value) < 0, -magnitude).otherwise(0)
+    number, low, high = F.col(value), F.col("_low"), F.col("_high")
+    magnitude = F.floor((F.log2(F.abs(number)) - _BELOW_ANY_EXPONENT) * _BINS_PER_DOUBLING)
+    signed_bin = F.when(number > 0, magnitude).when(number < 0, -magnitude).otherwise(0)
     binned = rows.select(*keys, value, signed_bin.alias("_bin"))
-    count = F.count("*").alias("_count")
-
-    group = Window.partitionBy(*keys)
-    bins = binned.groupBy(*keys, "_bin").agg(count)
-    bins = bins.withColumns(
-        {"_size": F.sum("_count").over(group), "_below": F.sum("_count").over(group.orderBy("_bin")) - F.col("_count")}
-    )
-    offsets = [
-        F.struct(F.lit(name).alias("_name"), (position(F.col("_size")) - F.col("_below")).alias("_offset"))
+    extent = [F.count("*").alias("_count"), F.min(value).alias("_low"), F.max(value).alias("_high")]
+
+    bins = binned.groupBy(*keys, "_bin").agg(*extent)
+    bins = bins.withColumn("_size", F.sum("_count").over(Window.partitionBy(*keys)))
+    sought = [
+        F.struct(F.lit(name).alias("_name"), position(F.col("_size")).alias("_position"))
         for name, position in positions.items()
     ]
-    candidates = bins.select(*keys, "_bin", "_count", F.inline(F.array(*offsets)))
-    located = pin(candidates.where(F.col("_offset").between(1, F.col("_count"))).drop("_count"))
+    ranges = _ranges_holding_positions(bins.select("*", F.inline(F.array(*sought))), keys)
+
+    equal_part = F.floor((number - low) / (high - low) * _PARTS)
+    part = F.when((F.col("_count") > skew.BUSY_ROWS) & (low < high), equal_part).otherwise(number).alias("_part")
+    while ranges.facts["is_open"]:
+        inside = binned.join(ranges.lookup(), [*keys, "_bin"]).where(number.between(low, high))
+        ranges = _ranges_holding_positions(inside.groupBy(*keys, "_bin", "_name", "_position", part).agg(*extent), keys)
+    found = [F.min(F.when(F.col("_name") == name, low)).alias(name) for name in positions]
+    return ranges.frame.groupBy(*keys).agg(*found)
+
 
-    distinct_values = aggregate_wanted(binned, located, [*keys, "_bin"], [count], by=[value])
-    reached = F.sum("_count").over(Window.partitionBy(*keys, "_bin", "_name").orderBy(value)) >= F.col("_offset")
-    ranked = distinct_values.join(located.lookup(), [*keys, "_bin"]).withColumn("_reached", reached).where("_reached")
-    return ranked.groupBy(*keys).agg(
-        *(F.min(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in positions)
-    )
+def _ranges_holding_positions(ranges: DataFrame, keys: Sequence[str]) -> Pinned:
+    """For each position, the one range that it falls in. The position is then counted from that range's start."""
+    below = F.sum("_count").over(Window.partitionBy(*keys, "_name").orderBy("_low")) - F.col("_count")
+    relative = ranges.withColumn("_position", F.col("_position") - below)
+    return pin(relative.where("_position BETWEEN 1 AND _count"), is_open=F.expr("bool_or(_low < _high)"))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -55,7 +63,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     Ordinary groups use Spark's aggregate. Those under a busy first key use `values_at`.
     """
-    busy = busy_keys(rows, keys[0])
+    busy = skew.busy_keys(rows, keys[0])
     is_busy = F.col(keys[0]).isin(*busy)
     ordinary = rows.where(~is_busy).groupBy(*keys).agg(F.median(value).alias("median"))
     if not busy:

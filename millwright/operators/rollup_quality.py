@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwright.checkpoint import pin
 from millwright.functions.time import HOUR, hour_of
 from millwright.functions.values import any_of, is_true, or_zero
-from millwright.operators.events import signals
+from millwright.operators.events import signals, since
 from millwright.operators.hourly import bucketed_signals, rollup
 from millwright.operators.timeline import accumulate_overall
 from millwright.schemas import BUCKET_KEY, BUCKET_MEASURES
@@ -23,7 +23,7 @@ def reconcile(events: DataFrame, hourly: DataFrame) -> DataFrame:
     Hours before the first stored signal was ingested are skipped: their signals have expired.
     """
     first_hour = signals(events).agg(F.min("ingestion_ts").alias("first")).select(hour_of("first")).scalar()
-    truth = rollup(events.where(F.col("event_ts") >= first_hour)).alias("truth")
+    truth = rollup(since(events, first_hour)).alias("truth")
     kept = hourly.where(F.col("hour_start") >= first_hour).alias("kept")
 
     def differs(name: str) -> Column:

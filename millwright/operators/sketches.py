@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.values import or_none
-from millwright.operators.events import event_date, readings, signals
+from millwright.operators.events import date_of, readings, signals
 
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -30,7 +30,7 @@ def reporting_assets(events: DataFrame, precision: int = 14) -> DataFrame:
 
     daily = (
         signals(events)
-        .groupBy(or_none("factory_id").alias("factory_id"), event_date(events).alias("day"))
+        .groupBy(or_none("factory_id").alias("factory_id"), date_of(events).alias("day"))
         .agg(F.count("*").alias("signals"), *(sketch(column).alias(name) for name, column in counted.items()))
     )
     periods = daily.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))

@@ -1,7 +1,8 @@
 """Running aggregates, as-of joins and range totals over time series, none of which needs a whole series in one task.
 
 A plain window sends all rows of a key to one task. Here a busy key is cut into time slices instead: every slice is
-summarised, the summaries are accumulated, and each slice then starts from what the earlier ones add up to.
+summarised, the summaries are accumulated, and each slice then starts from what the earlier ones add up to. Only rows of
+one series at one instant can never be parted.
 """
 
 import math

@@ -31,6 +31,8 @@ EVENT: Columns = {
     "priority": "string",
 }
 EVENT_TIMES = ("event_ts", "ingestion_ts")
+# The stored event table also has the date of each time, so that filters can skip folders and row groups.
+EVENT_DATES = {"event_date": "event_ts", "ingestion_date": "ingestion_ts"}
 
 # An event as it is sent: its timestamps stay text until validation.
 MESSAGE: Columns = {**EVENT, **dict.fromkeys(EVENT_TIMES, "string")}

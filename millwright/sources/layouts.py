@@ -1,5 +1,6 @@
 """How each table of a store is keyed, partitioned and sorted."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import Enum
 
@@ -23,7 +24,8 @@ class Layout:
         columns: What the table is about.
         key: Names a row. A keyed table is bucketed by it, so that merging a batch never shuffles the table.
         partition: The column that gets one folder per value. A keyed table needs one, outside its key.
-        day_of: The timestamp whose date the partition column holds, if it is derived.
+        dates: Derived date columns, each with its timestamp. Spark skips Parquet row groups by a date, but not by a
+            timestamp without a zone. The partition column may be one of them.
         sort: The order within the files of a keyed table, which lets readers skip row groups. By default the key.
         origin: Optional columns that tell where a row came from.
         size: Decides how many buckets a keyed table gets.
@@ -33,7 +35,7 @@ class Layout:
     columns: Columns
     key: tuple[str, ...] = ()
     partition: str | None = None
-    day_of: str | None = None
+    dates: Mapping[str, str] = field(default_factory=dict)
     sort: tuple[str, ...] = ()
     origin: Columns = field(default_factory=dict)
     size: Size = Size.ASSETS
@@ -46,15 +48,15 @@ class Layout:
     @property
     def stored_columns(self) -> Columns:
         """All columns in the catalog's order, which puts the partition column last."""
-        columns = {**self.given_columns, **schemas.LOAD_STAMP}
+        columns = {**self.given_columns, **schemas.LOAD_STAMP, **dict.fromkeys(self.dates, "date")}
         if self.partition:
-            columns[self.partition] = "date" if self.day_of else columns.pop(self.partition)
+            columns[self.partition] = columns.pop(self.partition)
         return columns
 
     @property
     def partition_follows_key(self) -> bool:
         """Whether a key always stays in the same partition."""
-        return (self.day_of or self.partition) in self.key
+        return self.dates.get(self.partition, self.partition) in self.key
 
 
 RAW_EVENTS = Layout(
@@ -62,7 +64,7 @@ RAW_EVENTS = Layout(
     schemas.EVENT,
     key=("event_id",),
     partition="event_date",
-    day_of="event_ts",
+    dates=schemas.EVENT_DATES,
     sort=("source", "event_id"),
     origin={"seq_no": "bigint"},
     size=Size.EVENTS,
@@ -78,7 +80,7 @@ HOURLY = Layout(
     schemas.BUCKET,
     key=schemas.BUCKET_KEY,
     partition="day",
-    day_of="hour_start",
+    dates={"day": "hour_start"},
     size=Size.HOURS,
 )
 EDGES = Layout("context_edges", schemas.EDGE, key=("edge_id",), partition="relationship", sort=("target_node_id",))

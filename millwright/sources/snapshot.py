@@ -41,7 +41,8 @@ def import_tables(store: Store, folder: str, *layouts: Layout) -> None:
 
 def working_copy(spark: SparkSession, folder: str, *layouts: Layout) -> Store:
     """A new store in the shared folder, sized for the snapshot and holding copies of the given tables."""
-    largest = max(files.size_in_bytes(spark, table_path(folder, name)) for name in TABLES)
-    store = Store(spark, scratch_folder(spark, "store"), expected_bytes=largest)
+    shares = {**dict.fromkeys(TABLES, 1), **{layout.name: layout.size.value for layout in CORE_TABLES if layout.key}}
+    expected_bytes = max(files.size_in_bytes(spark, table_path(folder, name)) / share for name, share in shares.items())
+    store = Store(spark, scratch_folder(spark, "store"), expected_bytes=int(expected_bytes))
     import_tables(store, folder, *layouts)
     return store

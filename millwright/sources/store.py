@@ -16,6 +16,8 @@ LEAST_BUCKET_BYTES = 2**19
 MOST_BUCKET_BYTES = 2**30
 MOST_BUCKETS = 100_000
 
+_BUCKETS_FILE = "buckets.json"
+
 
 def buckets_for(size_in_bytes: float | None, cores: int) -> int:
     """A bucket count for a table of about that size: one per core, unless buckets would be too small or too large."""
@@ -42,6 +44,11 @@ class Store:
         self._tables: dict[str, Table] = {}
         self._opening = threading.Lock()
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether a store was started at `root`."""
+        return files.exists(spark, f"{root}/{_BUCKETS_FILE}")
+
     def table(self, layout: Layout) -> Table | KeyedTable:
         """The table of that layout, created empty if the store lacks it. It is keyed if the layout has a key."""
         with self._opening:
@@ -83,7 +90,7 @@ class Store:
 
     def _recorded_buckets(self, expected_bytes: int | None) -> dict[str, int]:
         """The bucket count for each size of table."""
-        path = f"{self.root}/buckets.json"
+        path = f"{self.root}/{_BUCKETS_FILE}"
         if not files.exists(self.spark, path):
             cores = self.spark.sparkContext.defaultParallelism
             counts = {size.name: buckets_for(expected_bytes and expected_bytes * size.value, cores) for size in Size}

@@ -78,9 +78,7 @@ class Table:
             raise ValueError(f"A batch for {layout.name} lacks the key column(s) {', '.join(absent)}.")
         values = dict.fromkeys(layout.stored_columns, "NULL")
         values["created_at"] = f"'{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'"
-        values.update({name: name for name in rows.columns})
-        if layout.day_of:
-            values[layout.partition] = layout.day_of
+        values.update({name: name for name in rows.columns}, **layout.dates)
         casts = [f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in layout.stored_columns.items()]
         return rows.selectExpr(*casts, *extras)
 

@@ -21,7 +21,7 @@ VIBRATION_HOURS = Layout(
     {"machine_id": "string", "hour_start": "timestamp_ntz", **_TOTALS},
     key=("machine_id", "hour_start"),
     partition="day",
-    day_of="hour_start",
+    dates={"day": "hour_start"},
     origin={"epoch": "bigint"},
     size=Size.HOURS,
 )
@@ -36,7 +36,7 @@ VIBRATION_LEADERS = Layout(
     },
     key=("window_end", "rank"),
     partition="day",
-    day_of="window_end",
+    dates={"day": "window_end"},
 )
 # A spell is a stretch in which a machine was never silent for too long; `resumed_ts` is when its next one began.
 ACTIVE_SPELLS = Layout(
@@ -50,7 +50,7 @@ ACTIVE_SPELLS = Layout(
     },
     key=("machine_id", "first_signal_ts"),
     partition="day",
-    day_of="first_signal_ts",
+    dates={"day": "first_signal_ts"},
 )
 
 

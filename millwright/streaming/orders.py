@@ -12,7 +12,7 @@ from millwright.operators.events import EVENT_ORDER, VIBRATION, is_signal, is_ur
 from millwright.operators.timeline import range_totals
 from millwright.operators.work_orders import STATE, latest_rows
 from millwright.session import side_by_side
-from millwright.sources.layouts import Layout, Size
+from millwright.sources.layouts import Layout
 from millwright.sources.store import Store
 from millwright.streaming.runner import StreamJob
 
@@ -20,17 +20,17 @@ _ORDER_FIELDS = ("event_id", "work_order_id", "machine_id", "event_ts")
 _MACHINE_HOUR = ["machine_id", "hour"]
 
 
-def _by_event_day(name: str, fields: tuple[str, ...], size: Size = Size.ASSETS, **computed: str) -> Layout:
-    """A table of event fields, keyed by the first."""
+def _by_event_day(name: str, fields: tuple[str, ...], key: tuple[str, ...] = (), **computed: str) -> Layout:
     columns = {**{field: schemas.EVENT[field] for field in fields}, **computed}
-    return Layout(name, columns, key=fields[:1], partition="day", day_of="event_ts", size=size)
+    return Layout(name, columns, key=key, partition="day", dates={"day": "event_ts"})
 
 
-ORDER_STATES = _by_event_day("order_states", ("work_order_id", *EVENT_ORDER, *STATE))
-VIBRATION_READINGS = _by_event_day("vibration_readings", ("event_id", "machine_id", "event_ts", "value"), Size.HOURS)
+ORDER_STATES = _by_event_day("order_states", ("work_order_id", *EVENT_ORDER, *STATE), ("work_order_id",))
 URGENT_ORDERS = _by_event_day(
-    "urgent_orders", _ORDER_FIELDS, readings="bigint", avg_vibration="double", max_vibration="double"
+    "urgent_orders", _ORDER_FIELDS, ("event_id",), readings="bigint", avg_vibration="double", max_vibration="double"
 )
+# Readings are only appended, so a repeated micro-batch stores them twice. The few that are used are deduplicated.
+VIBRATION_READINGS = _by_event_day("vibration_readings", ("event_id", "machine_id", "event_ts", "value"))
 
 
 def order_states_job(store: Store, events: DataFrame) -> StreamJob:
@@ -57,7 +57,7 @@ def urgent_orders_job(store: Store, events: DataFrame) -> StreamJob:
         outdated = _orders_near(orders.read(), new_readings, arrived.facts["earliest"])
         _, due = side_by_side(
             store.spark,
-            lambda: vibration.put(new_readings),
+            lambda: vibration.append(new_readings),
             lambda: pin(new_orders.union(outdated).distinct(), days=F.collect_set(F.to_date("event_ts"))),
         )
         if due.rows:
@@ -80,7 +80,7 @@ def _with_recent_vibration(orders: Pinned, vibration: DataFrame) -> DataFrame:
     days = [*orders.facts["days"], *(day - DAY for day in orders.facts["days"])]
     covered = _with_covered_hours(orders.lookup()).select(_MACHINE_HOUR)
     nearby = vibration.where(F.col("day").isin(days)).withColumn("hour", hour_of("event_ts"))
-    relevant = pin(nearby.join(covered, _MACHINE_HOUR, "left_semi").select("machine_id", "event_ts", "value"))
+    relevant = pin(nearby.join(covered, _MACHINE_HOUR, "left_semi").select(*VIBRATION_READINGS.columns).distinct())
 
     ranges = orders.frame.withColumns({"first_ts": F.col("event_ts") - HOUR, "last_ts": F.col("event_ts")})
     totals = range_totals(ranges, relevant.frame, "machine_id", HOUR)

@@ -80,3 +80,8 @@ def test_an_imported_snapshot_can_be_expired_and_compacted(run, small_snapshot):
 def test_a_failed_step_fails_the_command(run, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run("load", tmp_path / "absent.jsonl")
+
+
+def test_a_question_to_a_mistyped_store_is_not_answered_with_nothing(run):
+    with pytest.raises(SystemExit, match="no store"):
+        run("quiet-machines")

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin, scratch_folder, shared_folder
+from millwright.functions.time import wall_clock
 from millwright.operators import quantiles, skew
 from millwright.operators.dedup import newest_copies
 from millwright.operators.edges import derive_edges
+from millwright.operators.events import since
 from millwright.operators.machines import top_machines
 from millwright.operators.timeline import Timeline
 from millwright.sources.snapshot import read_table
@@ -39,10 +41,19 @@ def test_filters_and_column_choice_reach_the_files_through_staged_upserts(table,
     plan = plan_of(top_machines(table.read(), now=at("12:00")), "formatted")
     assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2025-03-29", plan)
     assert plan.count("EqualTo(metric,vibration)") == plan.count("GreaterThanOrEqual(event_ts,") == 2
+    assert "GreaterThanOrEqual(event_date,2025-03-29)" in plan
     assert "sensor_id" not in plan
     assert "TakeOrderedAndProject" in plan
 
 
+def test_signals_that_were_ingested_days_ago_are_not_even_scanned(spark, store):
+    store.raw_events.append(events(spark, signal("08:00"), *(signal("2025-03-01 08:00") for _ in range(9))))
+    recent = since(store.raw_events.read(), wall_clock(at("06:00")), "ingestion_ts")
+    assert len(recent.collect()) == 1
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_neither_reading_nor_matching_shuffles_the_table(spark, table, plan_of):
     """The only shuffles are the ones asked for, of the batch and the staged rows; Spark has to add none."""

@@ -1,6 +1,7 @@
 """The streaming jobs, fed a few rows at a time: late rows, replays, restarts and repeated micro-batches."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,10 +9,11 @@ import pytest
 
 from millwright import schemas
 from millwright.operators.work_orders import currently_troubled_machines
-from millwright.queries import sql
-from millwright.queries.streams import stream_hourly_bounded_lateness
+from millwright.queries import sql, streams
+from millwright.sources.playback import stream_table
+from millwright.sources.snapshot import read_table, table_path
 from millwright.streaming import feed, machines, orders, rollup
-from tests.compare import assert_rows, run_sql
+from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tests.rows import arrow_table, as_sent, at, messages, order, signal
 
 
@@ -34,7 +36,7 @@ def catch_up_with_repeats(job):
         job.apply(saved, epoch)
         job.apply(saved, epoch)
 
-    return type(job)(job.name, job.store, job.stream, apply_twice, job.output_mode).catch_up()
+    return replace(job, apply=apply_twice).catch_up()
 
 
 def test_ingest_ignores_outdated_copies_and_replayed_rows(store, tmp_path):
@@ -81,7 +83,7 @@ def test_under_a_watermark_every_timely_signal_counts(spark, request, snapshot):
             FROM {sql.SIGNALS})
         WHERE metric IS NOT NULL GROUP BY ALL""",
     )
-    counts = {row[:3]: row.sample_count for row in stream_hourly_bounded_lateness(spark, folder).collect()}
+    counts = {row[:3]: row.sample_count for row in streams.stream_hourly_bounded_lateness(spark, folder).collect()}
     assert all(timely <= counts.pop(tuple(bucket), 0) <= total for *bucket, timely, total in bounds)
     assert not counts
 
@@ -150,3 +152,31 @@ def test_readings_count_whether_they_arrive_before_or_after_their_order(store, t
     inbox.deliver(signal("2025-03-29 23:30", 4.0), signal("2025-03-29 23:29:59", 50.0))
     found = store.table(orders.URGENT_ORDERS).rows().drop("event_id", "machine_id", "event_ts")
     assert_rows(found, [("W-1", 2, 3.0, 4.0), (None, 0, None, None)])
+
+
+@pytest.mark.parametrize(
+    ("job", "result", "statement"),
+    [
+        (machines.quiet_alerts_job, machines.quiet_alerts, streams.STREAM_QUIET_ALERTS_SQL),
+        (
+            machines.vibration_leaders_job,
+            lambda store: store.table(machines.VIBRATION_LEADERS).rows(),
+            streams.STREAM_SLIDING_TOP_VIBRATION_SQL,
+        ),
+        (
+            orders.urgent_orders_job,
+            lambda store: store.table(orders.URGENT_ORDERS).rows(),
+            streams.STREAM_ORDERS_WITH_RECENT_VIBRATION_SQL,
+        ),
+    ],
+    ids=["alerts", "leaders", "orders"],
+)
+def test_a_table_streamed_in_place_and_in_no_order_gives_the_batch_result(
+    spark, store, tmp_path, awkward_snapshot, job, result, statement
+):
+    shuffled = read_table(spark, awkward_snapshot, "raw_events").repartition(4, "event_id")
+    shuffled.write.parquet(table_path(str(tmp_path), "raw_events"))
+    query = job(store, stream_table(spark, str(tmp_path), "raw_events", stretches=4)).catch_up()
+    assert len(query.recentProgress) == 4
+    assert str(tmp_path) in query.lastProgress["sources"][0]["description"]
+    assert_matches_sql(result(store), awkward_snapshot, statement)
