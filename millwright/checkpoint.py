@@ -58,7 +58,10 @@ class Pinned:
 
 
 def pin(frame: DataFrame, **facts: Column) -> Pinned:
-    """Checkpoint a frame of scalar columns, measuring its size and the aggregates in `facts` in the same pass."""
+    """Checkpoint a frame, measuring its size and the aggregates in `facts` in the same pass.
+
+    Nested columns count as one field each, so broadcast only the scalar columns of the result.
+    """
     shared_folder(frame.sparkSession)
     text_bytes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *text_bytes])

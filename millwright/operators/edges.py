@@ -9,7 +9,7 @@ from millwright import schemas
 from millwright.checkpoint import pin
 from millwright.functions.nodes import AFFECTS, BELONGS_TO, MONITORS, edge_id, node_id
 from millwright.functions.values import is_true
-from millwright.operators.timeline import Timeline
+from millwright.operators.timeline import Running, Timeline
 
 STATEMENT = ("source_node_id", "relationship", "target_node_id")
 
@@ -107,7 +107,7 @@ def with_validity(edges: DataFrame) -> DataFrame:
 
     starts = exclusive.select(*series, "valid_from").distinct().withColumn("valid_to", F.col("valid_from"))
     timeline = Timeline.of(exclusive, series, "valid_from")
-    ends = timeline.accumulate(starts, {"valid_to": F.min}, inclusive=False, reverse=True)
+    ends = timeline.accumulate(starts, {"valid_to": Running(F.min, later=True)}, inclusive=False)
     return (
         exclusive.join(ends, [*series, "valid_from"])
         .unionByName(edges.where(~is_exclusive), allowMissingColumns=True)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
+from millwright.functions.values import or_zero
 from millwright.operators.events import in_event_order
-from millwright.operators.timeline import Timeline
+from millwright.operators.timeline import Running, Timeline
 
 
 def state_versions(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
@@ -20,19 +21,19 @@ def state_versions(rows: DataFrame, key: str, attributes: Sequence[str]) -> Data
     stated = F.max(in_event_order(*attributes))
     instants = rows.groupBy(key, F.col("event_ts").alias("valid_from"))
     statements = instants.agg(stated.alias("own"), stated.alias("before"))
-    compared = timeline.accumulate(statements, {"before": F.max}, inclusive=False)
+    compared = timeline.accumulate(statements, {"before": Running(F.max)}, inclusive=False)
 
     state, state_before = (F.struct(*(f"{row}.{name}" for name in attributes)) for row in ("own", "before"))
     is_change = F.isnull("before") | (state != state_before)
     changes = compared.where(is_change).select(key, "valid_from", state.alias("state"))
     if timeline.busy:
-        # Accumulating over slices reads its input twice, which two more steps would multiply.
+        # Accumulating over slices reads its input twice, which a second step would double again.
         changes = pin(changes).frame
-    changes = changes.withColumns({"version": F.lit(1), "next": F.struct("valid_from", "state")})
-    numbered = timeline.accumulate(changes, {"version": F.sum})
-    return timeline.accumulate(numbered, {"next": F.min}, inclusive=False, reverse=True).select(
+    changes = changes.withColumns({"earlier": F.lit(1), "next": F.struct("valid_from", "state")})
+    neighbours = {"earlier": Running(F.sum), "next": Running(F.min, later=True)}
+    return timeline.accumulate(changes, neighbours, inclusive=False).select(
         key,
-        F.col("version").cast("int"),
+        (or_zero("earlier") + 1).cast("int").alias("version"),
         "valid_from",
         F.col("next.valid_from").alias("valid_to"),
         "state",

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.time import HOUR
+from millwright.functions.time import HOUR, wall_clock
 from millwright.functions.values import is_finite, is_true, or_none, or_zero
 from millwright.operators.events import VIBRATION, between, is_signal, now_of, readings, signals, since
 from millwright.operators.metadata import ATTRIBUTES, latest_metadata
@@ -51,7 +51,8 @@ def rank_by_vibration(averages: DataFrame, group: str, count: int) -> DataFrame:
 def quiet_machines(events: DataFrame, *, now: datetime | None = None, silence: timedelta = QUIET_AFTER) -> DataFrame:
     """Machines whose last signal is more than `silence` old, the most recently heard first."""
     last_heard = signals(events).groupBy("machine_id").agg(F.max("event_ts").alias("last_signal_ts"))
-    quiet = last_heard.where(F.col("last_signal_ts") < now_of(events, now) - silence)
+    moment = last_heard.agg(F.max("last_signal_ts")).scalar() if now is None else wall_clock(now)
+    quiet = last_heard.where(F.col("last_signal_ts") < moment - silence)
     return quiet.orderBy(F.desc("last_signal_ts"), "machine_id")
 
 

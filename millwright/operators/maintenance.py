@@ -8,7 +8,7 @@ from millwright.functions.time import hours_between
 from millwright.functions.values import or_none
 from millwright.operators.events import work_orders
 from millwright.operators.history import state_versions
-from millwright.operators.timeline import Timeline
+from millwright.operators.timeline import Running, Timeline
 from millwright.operators.work_orders import lifecycles
 
 
@@ -32,7 +32,7 @@ def reliability(events: DataFrame) -> DataFrame:
         )
     )
     timeline = Timeline.of(breakdowns, ["machine_id"], "opened_ts")
-    in_order = timeline.accumulate(outages, {"covered_until": F.max}, inclusive=False)
+    in_order = timeline.accumulate(outages, {"covered_until": Running(F.max)}, inclusive=False)
     uncovered_hours = hours_between(F.greatest(opened, "covered_until"), F.greatest("until", "covered_until"))
     return in_order.groupBy("machine_id").agg(
         F.sum("orders").alias("breakdowns"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.checkpoint import pin
 from millwright.operators.events import in_event_order, metadata, signals
 from millwright.operators.history import state_versions
 from millwright.operators.timeline import as_of_join
@@ -26,7 +27,7 @@ def metadata_history(events: DataFrame) -> DataFrame:
 def with_metadata_in_force(rows: DataFrame, events: DataFrame, *columns: str) -> DataFrame:
     """Add `columns` from the machine's latest metadata at or before each row's `event_ts`, and its `metadata_ts`."""
     facts = metadata(events).select("machine_id", "event_ts", in_event_order(*columns).alias("fact"))
-    joined = as_of_join(rows, facts, ["machine_id"], "event_ts")
+    joined = as_of_join(rows, pin(facts).frame, ["machine_id"], "event_ts")
     in_force = [f"fact.{name}" for name in columns]
     return joined.select(*rows.columns, *in_force, F.col("fact.event_ts").alias("metadata_ts"))
 

@@ -10,7 +10,7 @@ from millwright.functions.time import HOUR, hour_of
 from millwright.functions.values import any_of, is_true, or_zero
 from millwright.operators.events import signals, since
 from millwright.operators.hourly import bucketed_signals, rollup
-from millwright.operators.timeline import accumulate_overall
+from millwright.operators.timeline import Running, accumulate_overall
 from millwright.schemas import BUCKET_KEY, BUCKET_MEASURES
 
 AVERAGE_TOLERANCE = 1e-6
@@ -53,7 +53,7 @@ def lookback_misses(events: DataFrame, lookback_hours: Sequence[int] = LOOKBACK_
     """
     rows = bucketed_signals(events)
     loads = rows.groupBy("created_at").agg(F.max("ingestion_ts").alias("mark"))
-    marks = pin(accumulate_overall(loads, "created_at", {"mark": F.max}))
+    marks = pin(accumulate_overall(loads, "created_at", {"mark": Running(F.max)}))
     behind = F.col("mark") - F.col("ingestion_ts")
 
     def missed(hours: int) -> Column:

@@ -10,7 +10,7 @@ from millwright.functions.time import DAY, SECOND, hour_of, in_units, micros_bet
 from millwright.functions.values import is_true
 from millwright.operators.events import readings, signals
 from millwright.operators.skew import aggregate_wanted
-from millwright.operators.timeline import Timeline
+from millwright.operators.timeline import Running, Timeline
 
 
 def flatlines(events: DataFrame, min_readings: int = 10) -> DataFrame:
@@ -77,7 +77,7 @@ def reporting_gaps(events: DataFrame, gap_factor: int = 3) -> DataFrame:
     rows = signals(events).select("sensor_id", "event_ts").dropna()
     timeline = Timeline.of(rows, ["sensor_id"], "event_ts")
     times = timeline.distinct_times(rows).withColumn("previous", F.col("event_ts"))
-    steps = timeline.accumulate(times, {"previous": F.max}, inclusive=False).dropna()
+    steps = timeline.accumulate(times, {"previous": Running(F.max)}, inclusive=False).dropna()
     lengths = steps.groupBy("sensor_id", micros_between(F.col("previous"), F.col("event_ts")).alias("micros")).count()
 
     sensor = Window.partitionBy("sensor_id")

@@ -1,7 +1,7 @@
 """Running aggregates, as-of joins and range totals over time series, none of which needs a whole series in one task.
 
 A plain window sends all rows of a key to one task. Here a busy key is cut into time slices instead: every slice is
-summarised, the summaries are accumulated, and each slice then starts from what the earlier ones add up to. Only rows of
+summarised, the summaries are accumulated, and each slice then starts from what the others add up to. Only rows of
 one series at one instant can never be parted.
 """
 
@@ -9,15 +9,27 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millwright.functions.time import DAY, floor_time
 from millwright.operators.skew import busy_keys
 
 # An aggregate that can be applied to its own partial results: sum, min or max.
-Combiner = Callable[[str], Column]
+Combiner = Callable[[Column | str], Column]
+
+
+class Running(NamedTuple):
+    """How a column is accumulated: by `combine`, over the earlier rows of its series or else over the later ones."""
+
+    combine: Combiner
+    later: bool = False
+
+    def window(self, keys: Sequence[str], time: str) -> WindowSpec:
+        """Each group of `keys` in the order of accumulation. A row without a time comes first either way."""
+        return Window.partitionBy(*keys).orderBy(F.desc_nulls_first(time) if self.later else F.asc_nulls_first(time))
 
 
 @dataclass(frozen=True)
@@ -54,43 +66,37 @@ class Timeline:
         times = rows.select(*self.keys, self.time)
         return (times if self.busy else times.repartition(*self.keys)).distinct()
 
-    def accumulate(
-        self, rows: DataFrame, measures: Mapping[str, Combiner], *, inclusive: bool = True, reverse: bool = False
-    ) -> DataFrame:
-        """Replace each column in `measures` by its aggregate over the earlier rows of the same series.
+    def accumulate(self, rows: DataFrame, measures: Mapping[str, Running], *, inclusive: bool = True) -> DataFrame:
+        """Replace each column in `measures` by its running aggregate. Both directions share one shuffle.
 
         Args:
             inclusive: Whether rows at the row's own time count. If not, a series must not repeat a time.
-            reverse: Aggregate over the later rows instead.
         """
-        direction = F.desc if reverse else F.asc
-        sliced, order = self.sliced(rows), [direction(self.time)]
+        sliced = self.sliced(rows)
         if self.busy:
-            carried = self._carried_in(sliced, measures, direction)
-            sliced = sliced.unionByName(carried, allowMissingColumns=True)
-            order = [(F.desc_nulls_first if reverse else F.asc_nulls_first)(self.time)]
-
-        in_slice = Window.partitionBy(*self.slice_keys).orderBy(*order)
-        so_far = (
-            in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-            if inclusive
-            else in_slice.rowsBetween(Window.unboundedPreceding, -1)
-        )
-        running = sliced.withColumns({name: combine(name).over(so_far) for name, combine in measures.items()})
+            sliced = sliced.unionByName(self._carried_in(sliced, measures), allowMissingColumns=True)
+        running = sliced.withColumns(_running(measures, self.slice_keys, self.time, inclusive=inclusive))
         return running.where(F.col(self.time).isNotNull()).drop("_slice")
 
-    def _carried_in(self, sliced: DataFrame, measures: Mapping[str, Combiner], direction: Combiner) -> DataFrame:
-        """One row for each slice of a busy series, with the totals of the slices before it. It has no time."""
-        totals = [combine(name).alias(name) for name, combine in measures.items()]
-        before = Window.partitionBy(*self.keys).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    def _carried_in(self, sliced: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
+        """One row for each slice of a busy series, with the totals of the slices beyond it. It has no time."""
+        totals = [measure.combine(name).alias(name) for name, measure in measures.items()]
         summaries = sliced.where(self._is_busy()).groupBy(*self.slice_keys).agg(*totals)
-        return summaries.withColumns({name: combine(name).over(before) for name, combine in measures.items()})
+        return summaries.withColumns(_running(measures, self.keys, "_slice", inclusive=False))
 
     def _is_busy(self) -> Column:
         return F.col(self.keys[0]).isin(*self.busy)
 
 
-def accumulate_overall(rows: DataFrame, time: str, measures: Mapping[str, Combiner]) -> DataFrame:
+def _running(measures: Mapping[str, Running], keys: Sequence[str], time: str, *, inclusive: bool) -> dict[str, Column]:
+    def so_far(measure: Running) -> WindowSpec:
+        window, start = measure.window(keys, time), Window.unboundedPreceding
+        return window.rangeBetween(start, Window.currentRow) if inclusive else window.rowsBetween(start, -1)
+
+    return {name: measure.combine(name).over(so_far(measure)) for name, measure in measures.items()}
+
+
+def accumulate_overall(rows: DataFrame, time: str, measures: Mapping[str, Running]) -> DataFrame:
     """Running aggregates over all rows as one series, which is cut into days."""
     everything = Timeline(("_series",), time, busy=("all",), width=DAY)
     return everything.accumulate(rows.withColumn("_series", F.lit("all")), measures).drop("_series")
@@ -103,10 +109,11 @@ def as_of_join(
 
     `facts` has the keys, the time and a column `fact` that sorts by time first. With `forward`, the earliest fact at
     or after the row's time is taken. Both inputs are merged into one timeline, so no row meets more than one fact.
+    They are read more than once, so pin one that is costly to compute.
     """
     merged = rows.withColumn("_is_row", F.lit(True)).unionByName(facts, allowMissingColumns=True)
-    nearest = {"fact": F.min if forward else F.max}
-    return Timeline.of(merged, keys, time).accumulate(merged, nearest, reverse=forward).where("_is_row").drop("_is_row")
+    nearest = Running(F.min, later=True) if forward else Running(F.max)
+    return Timeline.of(merged, keys, time).accumulate(merged, {"fact": nearest}).where("_is_row").drop("_is_row")
 
 
 def range_totals(ranges: DataFrame, readings: DataFrame, key: str, span: timedelta) -> DataFrame:
@@ -115,29 +122,24 @@ def range_totals(ranges: DataFrame, readings: DataFrame, key: str, span: timedel
     `ranges` has distinct rows with `key`, `first_ts` and `last_ts`; both ends are included, and they lie `span` apart
     or one microsecond less. `readings` has `key`, `event_ts` and `value`.
 
-    With time cut into blocks of `span`, such a range is the end of one block plus the beginning of the next. Both
-    are running aggregates, so the work is linear even when thousands of ranges overlap.
+    With time cut into blocks of `span`, such a range has a head at the end of one block and a tail at the beginning
+    of the next. Both are running aggregates, so the work is linear even when thousands of ranges overlap.
     """
-    measures = {"readings": F.sum, "total": F.sum, "highest": F.max}
-    points = readings.select(
-        key,
-        "event_ts",
-        floor_time("event_ts", span).alias("_block"),
-        F.lit(1).alias("readings"),
-        F.col("value").alias("total"),
-        F.col("value").alias("highest"),
+    values = {"readings": F.lit(1), "total": F.col("value"), "highest": F.col("value")}
+    combiners = {"readings": F.sum, "total": F.sum, "highest": F.max}
+    parts = [(part, name) for part in ("head", "tail") for name in values]
+    points = readings.select(key, "event_ts", *(values[name].alias(f"{part}_{name}") for part, name in parts))
+    both_ends = F.stack(F.lit(2), F.lit(True), "first_ts", F.lit(False), "last_ts").alias("_is_head", "event_ts")
+    ends = ranges.select(key, F.struct(*ranges.columns).alias("_range"), both_ends)
+    merged = points.unionByName(ends, allowMissingColumns=True)
+
+    by_block = replace(Timeline.of(merged, [key], "event_ts"), keys=(key, "_block"))
+    running = by_block.accumulate(
+        merged.withColumn("_block", floor_time("event_ts", span)),
+        {f"{part}_{name}": Running(combiners[name], later=part == "head") for part, name in parts},
     )
-    named = ranges.select(key, "first_ts", "last_ts", F.struct(*ranges.columns).alias("_range"))
-    heads = named.withColumns({"event_ts": F.col("first_ts"), "_block": floor_time("first_ts", span)})
-    tails = named.withColumns({"event_ts": F.col("last_ts"), "_block": floor_time("last_ts", span)})
-    tails = tails.where(F.col("_block") > F.col("first_ts"))
-    by_key = Timeline.of(readings.select(key).union(ranges.select(key)), [key], "event_ts")
-    by_block = replace(by_key, keys=(key, "_block"))
-
-    def part(ends: DataFrame, reverse: bool) -> DataFrame:
-        merged = points.unionByName(ends.drop("first_ts", "last_ts"), allowMissingColumns=True)
-        return by_block.accumulate(merged, measures, reverse=reverse).where(F.col("_range").isNotNull())
-
-    parts = part(heads, reverse=True).unionByName(part(tails, reverse=False))
-    totals = parts.groupBy("_range").agg(*(combine(name).alias(name) for name, combine in measures.items()))
-    return totals.select("_range.*", *measures).fillna(0, "readings")
+    # A range that fills one block exactly is all head.
+    counted = running.where(F.col("_is_head") | (F.col("_block") > F.col("_range.first_ts")))
+    totals = [combine(F.expr(f"if(_is_head, head_{name}, tail_{name})")) for name, combine in combiners.items()]
+    summed = counted.groupBy("_range").agg(*totals).toDF("_range", *combiners)
+    return summed.select("_range.*", *combiners).fillna(0, "readings")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millwright.checkpoint import pin
 from millwright.functions.time import DAY, MICROSECOND, hours_between
 from millwright.functions.values import is_true, or_none, or_zero
-from millwright.operators.events import VIBRATION, in_event_order, is_urgent_order, readings, work_orders
+from millwright.operators.events import EVENT_ORDER, VIBRATION, in_event_order, is_urgent_order, readings, work_orders
 from millwright.operators.quantiles import exact_median
 from millwright.operators.timeline import as_of_join, range_totals
 
@@ -68,7 +68,8 @@ def latest_status(events: DataFrame) -> DataFrame:
 
 def lifecycles(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per `keys`: the first 'open' row's `opened_ts` and `priority`, and the first `closed_ts` from then on."""
-    rows = work_orders(events)
+    stated = work_orders(events).where(F.col("status").isin("open", "closed"))
+    rows = pin(stated.select(*keys, *EVENT_ORDER, "status", "priority")).frame
     first = F.min(in_event_order("priority")).alias("first")
     openings = rows.where(F.col("status") == "open").groupBy(*keys).agg(first)
     closings = rows.where(F.col("status") == "closed").select(*keys, "event_ts", F.col("event_ts").alias("fact"))
@@ -102,7 +103,8 @@ def daily_backlog(events: DataFrame) -> DataFrame:
     running sum over days and no order is repeated for each day that it lasts.
     """
     rows = work_orders(events).withColumn("day", F.to_date("event_ts"))
-    day_ends = rows.groupBy("work_order_id", "day").agg(F.max(in_event_order("status", "priority")).alias("state"))
+    last_state = F.max(in_event_order("status", "priority")).alias("state")
+    day_ends = pin(rows.groupBy("work_order_id", "day").agg(last_state)).frame
     stays = day_ends.withColumn("until", F.lead("day").over(Window.partitionBy("work_order_id").orderBy("day")))
     moves = stays.where(F.col("state.status").isin(*UNFINISHED)).select(
         or_none("state.priority").alias("priority"),
@@ -115,7 +117,7 @@ def daily_backlog(events: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("backlog"), F.sum(F.col("step") * F.col("started")).alias("in_progress"))
     )
 
-    days = rows.select("day").distinct()
+    days = day_ends.select("day").distinct()
     in_day_order = Window.partitionBy("priority").orderBy("day")
     levels = net.withColumns(
         {

@@ -14,7 +14,7 @@ from millwright.operators.dedup import newest_copies
 from millwright.operators.edges import derive_edges
 from millwright.operators.events import since
 from millwright.operators.machines import top_machines
-from millwright.operators.timeline import Timeline
+from millwright.operators.timeline import Running, Timeline
 from millwright.sources.snapshot import read_table
 from tests.compare import assert_rows
 from tests.rows import at, events, frame, signal
@@ -82,7 +82,7 @@ def test_a_key_with_half_the_rows_is_accumulated_by_many_tasks(spark):
         "TIMESTAMP_NTZ '2025-03-30' + id * INTERVAL 1 SECOND AS time",
         "1 AS position",
     )
-    numbered = Timeline.of(rows, ["key"], "time").accumulate(rows, {"position": F.sum})
+    numbered = Timeline.of(rows, ["key"], "time").accumulate(rows, {"position": Running(F.sum)})
     is_right = F.expr("position = id DIV if(key = 'hot', 2, 1000) + 1")
     tasks = numbered.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(is_right)).collect()
     assert sum(count for _, count in tasks) == size
