@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 MONITORS = "MONITORS"
 BELONGS_TO = "BELONGS_TO"
 AFFECTS = "AFFECTS"
+RELATIONSHIPS = (MONITORS, BELONGS_TO, AFFECTS)
 
 
 def node_id(node_type: Column | str, natural_id: Column) -> Column:

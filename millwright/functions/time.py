@@ -1,5 +1,6 @@
 """Wall-clock time arithmetic that never passes through the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -46,6 +47,16 @@ def start_of_hour(moment: datetime) -> datetime:
     return moment.replace(minute=0, second=0, microsecond=0)
 
 
+def day_numbers(time: Column | str) -> Column:
+    """An aggregate: the distinct days of `time`. As numbers they survive the trip through Python; odd dates may not."""
+    return F.collect_set(F.unix_date(F.to_date(time)))
+
+
+def is_on_days(day: Column, numbers: Iterable[int]) -> Column:
+    """Whether a date is one of these `day_numbers`, in a form by which scans skip folders and row groups."""
+    return day.isin([F.date_from_unix_date(F.lit(number)) for number in sorted(numbers)])
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """The exact number of microseconds from `start` to `end`."""
     return F.call_function("div", end - start, F.lit(MICROSECOND))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import Pinned, pin
-from millwright.functions.time import HOUR, hour_of, wall_clock
+from millwright.functions.time import HOUR, day_numbers, hour_of, is_on_days, wall_clock
 from millwright.functions.units import standard_value
 from millwright.operators.events import date_of, signals, since
 from millwright.operators.skew import aggregate_wanted
@@ -50,12 +50,12 @@ def high_water_mark(events: DataFrame) -> datetime | None:
 
 def buckets_of(events: DataFrame) -> Pinned:
     """The keys of the buckets that these events fall in, and as the fact `days` the dates of those buckets."""
-    return pin(bucketed_signals(events).select(*BUCKET_KEY).distinct(), days=F.collect_set(F.to_date("hour_start")))
+    return pin(bucketed_signals(events).select(*BUCKET_KEY).distinct(), days=day_numbers("hour_start"))
 
 
 def recompute(events: DataFrame, buckets: Pinned, measures: Sequence[Column] | None = None) -> DataFrame:
     """Aggregate all signals of the given `buckets_of` or `dirty_buckets`, reading only their days."""
-    on_days = events.where(date_of(events).isin(*buckets.facts["days"]))
+    on_days = events.where(is_on_days(date_of(events), buckets.facts["days"]))
     return aggregate_wanted(bucketed_signals(on_days), buckets, BUCKET_KEY, measures or bucket_measures())
 
 
@@ -78,7 +78,7 @@ def _buckets_ingested_near(events: DataFrame, mark: datetime | None, lateness: t
     recent = since(signals(events), wall_clock(mark) - lateness, "ingestion_ts")
     latest = F.max("ingestion_ts").alias("latest")
     buckets = recent.withColumn("hour_start", hour_of("event_ts")).groupBy(*BUCKET_KEY).agg(latest)
-    return pin(buckets, days=F.collect_set(F.to_date("hour_start")), mark=F.max("latest"))
+    return pin(buckets, days=day_numbers("hour_start"), mark=F.max("latest"))
 
 
 def dirty_bucket_report(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:

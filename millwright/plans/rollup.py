@@ -51,6 +51,8 @@ def refresh_all(store: Store, events: DataFrame) -> int:
 def backfill(store: Store, events: DataFrame, start: datetime, end: datetime) -> int:
     """Replace the hours from `start` up to `end` by what `events` give, and return the number of buckets written.
 
+    Stored buckets without signals are deleted, so the range should not reach back to signals that have expired.
+
     Raises:
         ValueError: If the range does not begin and end on the hour, which would cut buckets in two.
     """
@@ -100,6 +102,8 @@ def expire_signals(store: Store, days: int = RETENTION_DAYS) -> DataFrame:
 
     Age counts back from the date of the latest ingestion. Metadata and work orders never expire. Returns the
     `rows_expired` and `buckets_written` for each `event_date` that the store held.
+
+    Choose `days` above the longest delay: a signal that arrives after its hour has expired replaces that bucket.
     """
     events = store.raw_events.read()
     first_kept: date | None = events.agg(F.date_sub(F.to_date(F.max("ingestion_ts")), days)).first()[0]

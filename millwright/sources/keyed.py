@@ -91,6 +91,8 @@ class KeyedTable(Table):
     def put(self, rows: DataFrame, *, delete: Column | None = None, replaces: Column | None = None) -> int:
         """An `upsert` that does not search the table. Writing is cheaper; reading is dearer until compaction.
 
+        The first batch of an empty table is not staged, but goes straight into its partitions.
+
         Args:
             delete: Marks the rows that remove their key instead.
             replaces: Marks the rows whose key may be stored, if the caller knows. By default any may be.

@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import Enum
+from typing import NamedTuple
 
 from millwright import schemas
+from millwright.functions.nodes import RELATIONSHIPS
 from millwright.schemas import Columns
 
 
@@ -16,16 +18,27 @@ class Size(Enum):
     ASSETS = 1 / 16
 
 
+class Derived(NamedTuple):
+    """A column's type, and the SQL expression that is cast to it."""
+
+    kind: str
+    expression: str
+
+
+def day_of(time: str) -> Derived:
+    """The date of a timestamp. Spark skips Parquet row groups by a date, but not by a timestamp without a zone."""
+    return Derived("date", time)
+
+
 @dataclass(frozen=True)
 class Layout:
-    """The declaration of a table. Every table also has `created_at`, the time its row was last written.
+    """The declaration of a table. Every table also has `created_at`, when its row was last written, in UTC.
 
     Attributes:
         columns: What the table is about.
         key: Names a row. A keyed table is bucketed by it, so that merging a batch never shuffles the table.
         partition: The column that gets one folder per value. A keyed table needs one, outside its key.
-        dates: Derived date columns, each with its timestamp. Spark skips Parquet row groups by a date, but not by a
-            timestamp without a zone. The partition column may be one of them.
+        derived: Columns that the table computes from the others. The partition column may be one of them.
         sort: The order within the files of a keyed table, which lets readers skip row groups. By default the key.
         origin: Optional columns that tell where a row came from.
         size: Decides how many buckets a keyed table gets.
@@ -35,7 +48,7 @@ class Layout:
     columns: Columns
     key: tuple[str, ...] = ()
     partition: str | None = None
-    dates: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, Derived] = field(default_factory=dict)
     sort: tuple[str, ...] = ()
     origin: Columns = field(default_factory=dict)
     size: Size = Size.ASSETS
@@ -48,7 +61,8 @@ class Layout:
     @property
     def stored_columns(self) -> Columns:
         """All columns in the catalog's order, which puts the partition column last."""
-        columns = {**self.given_columns, **schemas.LOAD_STAMP, **dict.fromkeys(self.dates, "date")}
+        derived = {name: column.kind for name, column in self.derived.items()}
+        columns = {**self.given_columns, **schemas.LOAD_STAMP, **derived}
         if self.partition:
             columns[self.partition] = columns.pop(self.partition)
         return columns
@@ -56,7 +70,7 @@ class Layout:
     @property
     def partition_follows_key(self) -> bool:
         """Whether a key always stays in the same partition."""
-        return self.dates.get(self.partition, self.partition) in self.key
+        return self.derived.get(self.partition) in map(day_of, self.key)
 
 
 RAW_EVENTS = Layout(
@@ -64,7 +78,7 @@ RAW_EVENTS = Layout(
     schemas.EVENT,
     key=("event_id",),
     partition="event_date",
-    dates=schemas.EVENT_DATES,
+    derived={name: day_of(time) for name, time in schemas.EVENT_DATES.items()},
     sort=("source", "event_id"),
     origin={"seq_no": "bigint"},
     size=Size.EVENTS,
@@ -80,9 +94,17 @@ HOURLY = Layout(
     schemas.BUCKET,
     key=schemas.BUCKET_KEY,
     partition="day",
-    dates={"day": "hour_start"},
+    derived={"day": day_of("hour_start")},
     size=Size.HOURS,
 )
-EDGES = Layout("context_edges", schemas.EDGE, key=("edge_id",), partition="relationship", sort=("target_node_id",))
+# Arbitrary text cannot name a folder, so relationships from elsewhere share one.
+EDGES = Layout(
+    "context_edges",
+    schemas.EDGE,
+    key=("edge_id",),
+    partition="kind",
+    derived={"kind": Derived("string", f"if(relationship IN {RELATIONSHIPS}, relationship, 'OTHER')")},
+    sort=("target_node_id",),
+)
 
 CORE_TABLES = (RAW_EVENTS, DEAD_LETTERS, HOURLY, EDGES)

@@ -1,6 +1,5 @@
 """A Parquet table that is written by appending, or by replacing whole partitions."""
 
-from collections.abc import Set
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -47,7 +46,7 @@ class Table:
 
     def replace_where(self, condition: Column, rows: DataFrame) -> int:
         """Put `rows`, which all meet `condition`, in the place of the stored rows that do. Returns their number."""
-        added = pin(self._typed(rows.drop("created_at")), partitions=F.collect_set(self.layout.partition))
+        added = pin(self._typed(rows.drop("created_at")), partitions=F.collect_set(self._partition_name()))
         current = self._read_for_rewrite()
         partitions = self._partitions_of(current.where(condition)) | set(added.facts["partitions"])
         self._rewrite(partitions, current.where(~is_true(condition)).union(self._spread(added.frame)))
@@ -78,7 +77,8 @@ class Table:
             raise ValueError(f"A batch for {layout.name} lacks the key column(s) {', '.join(absent)}.")
         values = dict.fromkeys(layout.stored_columns, "NULL")
         values["created_at"] = f"'{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'"
-        values.update({name: name for name in rows.columns}, **layout.dates)
+        values |= {name: name for name in rows.columns}
+        values |= {name: column.expression for name, column in layout.derived.items()}
         casts = [f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in layout.stored_columns.items()]
         return rows.selectExpr(*casts, *extras)
 
@@ -91,23 +91,28 @@ class Table:
         self._spread(typed).observe(written, F.expr("count(*) AS rows")).write.insertInto(self.name, overwrite)
         return written.get["rows"]
 
-    def _rewrite(self, partitions: Set, rows: DataFrame) -> None:
+    def _rewrite(self, partitions: set[str], rows: DataFrame) -> None:
         """Make these partitions hold just their part of `rows`. Spark swaps them in after the last task is done."""
         if not partitions:
             return
         partition, filled = self.layout.partition, Observation()
-        chosen = rows.where(F.col(partition).isin(*partitions))
-        chosen.observe(filled, F.collect_set(partition).alias("values")).write.insertInto(self.name, overwrite=True)
+        chosen = rows.where(self._partition_name().isin(*partitions))
+        observed = chosen.observe(filled, F.collect_set(partition).cast("array<string>").alias("names"))
+        observed.write.insertInto(self.name, overwrite=True)
 
         # A dynamic overwrite skips partitions that are left without rows, so those are overwritten by name.
         blanks = ", ".join("NULL" for name in self.layout.stored_columns if name != partition)
-        for value in sorted(partitions - set(filled.get["values"])):
-            spec, args = f"PARTITION ({partition} = :value)", {"value": str(value)}
+        for value in sorted(partitions - set(filled.get["names"])):
+            spec, args = f"PARTITION ({partition} = :value)", {"value": value}
             self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {blanks} WHERE false", args=args)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}", args=args)
 
-    def _partitions_of(self, rows: DataFrame) -> set:
-        return {value for (value,) in rows.select(self.layout.partition).distinct().collect()}
+    def _partition_name(self) -> Column:
+        return F.col(self.layout.partition).cast("string")
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        names = rows.select(self.layout.partition).distinct().select(self._partition_name())
+        return {name for (name,) in names.collect()}
 
     def _has_partitions(self) -> bool:
         return any(name.startswith(f"{self.layout.partition}=") for name in files.names_in(self.spark, self.path))

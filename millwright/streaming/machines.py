@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import Pinned, pin
-from millwright.functions.time import DAY, EPOCH, HOUR, epoch_hours, floor_time, hour_of, wall_clock
+from millwright.functions.time import (
+    DAY,
+    EPOCH,
+    HOUR,
+    day_numbers,
+    epoch_hours,
+    floor_time,
+    hour_of,
+    is_on_days,
+    wall_clock,
+)
 from millwright.functions.values import is_true
 from millwright.operators.events import VIBRATION, readings, signals
 from millwright.operators.machines import QUIET_AFTER, rank_by_vibration
 from millwright.sources.keyed import stored
-from millwright.sources.layouts import Layout, Size
+from millwright.sources.layouts import Layout, Size, day_of
 from millwright.sources.store import Store
 from millwright.streaming.runner import StreamJob
 
@@ -21,7 +31,7 @@ VIBRATION_HOURS = Layout(
     {"machine_id": "string", "hour_start": "timestamp_ntz", **_TOTALS},
     key=("machine_id", "hour_start"),
     partition="day",
-    dates={"day": "hour_start"},
+    derived={"day": day_of("hour_start")},
     origin={"epoch": "bigint"},
     size=Size.HOURS,
 )
@@ -36,7 +46,7 @@ VIBRATION_LEADERS = Layout(
     },
     key=("window_end", "rank"),
     partition="day",
-    dates={"day": "window_end"},
+    derived={"day": day_of("window_end")},
 )
 # A spell is a stretch in which a machine was never silent for too long; `resumed_ts` is when its next one began.
 ACTIVE_SPELLS = Layout(
@@ -50,7 +60,7 @@ ACTIVE_SPELLS = Layout(
     },
     key=("machine_id", "first_signal_ts"),
     partition="day",
-    dates={"day": "first_signal_ts"},
+    derived={"day": day_of("first_signal_ts")},
 )
 
 
@@ -66,7 +76,7 @@ def vibration_leaders_job(store: Store, events: DataFrame, count: int = 5) -> St
         totals = [F.count("*").alias("readings"), F.sum("value").alias("total")]
         added = pin(
             batch.groupBy("machine_id", "hour_start").agg(*totals),
-            days=F.collect_set(F.to_date("hour_start")),
+            days=day_numbers("hour_start"),
             first=F.min("hour_start"),
             last=F.max("hour_start"),
         )
@@ -78,14 +88,14 @@ def vibration_leaders_job(store: Store, events: DataFrame, count: int = 5) -> St
             added.frame.withColumn("epoch", F.lit(epoch)),
             when=F.col("epoch") > stored("epoch"),
             update={**sums, "epoch": F.col("epoch")},
-            within=F.col("day").isin(*days),
+            within=is_on_days(F.col("day"), days),
         )
 
-        end, end_days = F.col("window_end"), days | {day + DAY for day in days}
+        end, end_days = F.col("window_end"), days | {day + 1 for day in days}
         first_end, last_end = wall_clock(added.facts["first"]) + HOUR, wall_clock(added.facts["last"]) + DAY
-        nearby = hours.read().where(F.col("day").isin(*end_days, *(day - DAY for day in days)))
-        periods = _period_averages(nearby).where(end.between(first_end, last_end) & F.to_date(end).isin(*end_days))
-        leaders.put(rank_by_vibration(periods, "window_end", count))
+        nearby = hours.read().where(is_on_days(F.col("day"), end_days | {day - 1 for day in days}))
+        is_affected = end.between(first_end, last_end) & is_on_days(F.to_date(end), end_days)
+        leaders.put(rank_by_vibration(_period_averages(nearby).where(is_affected), "window_end", count))
 
     vibration = readings(events, VIBRATION).select("machine_id", hour_of("event_ts").alias("hour_start"), "value")
     return StreamJob("vibration-leaders", store, vibration, apply)

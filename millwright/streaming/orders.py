@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from millwright import schemas
 from millwright.checkpoint import Pinned, pin
-from millwright.functions.time import DAY, HOUR, hour_of, wall_clock
+from millwright.functions.time import HOUR, day_numbers, hour_of, is_on_days, wall_clock
 from millwright.operators.events import EVENT_ORDER, VIBRATION, is_signal, is_urgent_order, readings
 from millwright.operators.timeline import range_totals
 from millwright.operators.work_orders import STATE, latest_rows
 from millwright.session import side_by_side
-from millwright.sources.layouts import Layout
+from millwright.sources.layouts import Layout, day_of
 from millwright.sources.store import Store
 from millwright.streaming.runner import StreamJob
 
@@ -22,7 +22,7 @@ _MACHINE_HOUR = ["machine_id", "hour"]
 
 def _by_event_day(name: str, fields: tuple[str, ...], key: tuple[str, ...] = (), **computed: str) -> Layout:
     columns = {**{field: schemas.EVENT[field] for field in fields}, **computed}
-    return Layout(name, columns, key=key, partition="day", dates={"day": "event_ts"})
+    return Layout(name, columns, key=key, partition="day", derived={"day": day_of("event_ts")})
 
 
 ORDER_STATES = _by_event_day("order_states", ("work_order_id", *EVENT_ORDER, *STATE), ("work_order_id",))
@@ -58,7 +58,7 @@ def urgent_orders_job(store: Store, events: DataFrame) -> StreamJob:
         _, due = side_by_side(
             store.spark,
             lambda: vibration.append(new_readings),
-            lambda: pin(new_orders.union(outdated).distinct(), days=F.collect_set(F.to_date("event_ts"))),
+            lambda: pin(new_orders.union(outdated).distinct(), days=day_numbers("event_ts")),
         )
         if due.rows:
             orders.put(_with_recent_vibration(due, vibration.read()))
@@ -77,9 +77,9 @@ def _orders_near(orders: DataFrame, new_readings: DataFrame, earliest: datetime
 
 
 def _with_recent_vibration(orders: Pinned, vibration: DataFrame) -> DataFrame:
-    days = [*orders.facts["days"], *(day - DAY for day in orders.facts["days"])]
+    days = {day - back for day in orders.facts["days"] for back in (0, 1)}
     covered = _with_covered_hours(orders.lookup()).select(_MACHINE_HOUR)
-    nearby = vibration.where(F.col("day").isin(days)).withColumn("hour", hour_of("event_ts"))
+    nearby = vibration.where(is_on_days(F.col("day"), days)).withColumn("hour", hour_of("event_ts"))
     relevant = pin(nearby.join(covered, _MACHINE_HOUR, "left_semi").select(*VIBRATION_READINGS.columns).distinct())
 
     ranges = orders.frame.withColumns({"first_ts": F.col("event_ts") - HOUR, "last_ts": F.col("event_ts")})

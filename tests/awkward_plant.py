@@ -33,7 +33,9 @@ FAULTS = [
     {"metric": ""},
     {"unit": "", "sensor_id": ""},
     {"event_ts": "2025-04-01 23:59:59.9999999+05:30"},
-    {"event_ts": "1969-12-31T23:30:00Z"},
+    {"event_ts": "0001-01-01T00:30:00Z"},
+    {"event_ts": "1582-10-10T12:00:00"},
+    {"event_ts": "9999-12-31T23:59:59"},
 ]
 ODD_LINES = [
     "",
@@ -57,7 +59,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     random = Random(20)
     stored = [_stored_event(random, f"e{number}") for number in range(2500)]
     stored += [signal(START + timedelta(hours=step // 2), 2.5, sensor_id="S-stuck") for step in range(31)]
-    stored += [signal("2000-01-01 00:10", ingested=START), signal(START, machine_id="", sensor_id="", metric="")]
+    stored += [signal("0001-01-01 00:10", ingested=START), order("0001-01-01 00:20", "W-old", ingested=START)]
+    stored += [signal(START, machine_id="", sensor_id="", metric="")]
     stored += [placement(START, machine_id="M-silent"), order(START, "W-alone", machine_id="M-unplaced")]
     for row in stored:
         row["created_at"] = row["ingestion_ts"].replace(minute=0) + timedelta(hours=random.choice([1, 1, 1, 4, 30]))
@@ -130,6 +133,7 @@ def _stored_edges(random: Random) -> list[dict]:
     links += [("factory:F-2", "BELONGS_TO", "region:0"), ("region:5", "FEEDS", "region:2")]
     links += [(f"region:{number}", "BELONGS_TO", f"region:{number + 1}") for number in range(5)]
     links += [("machine:loop", "BELONGS_TO", "machine:loop"), ("line:L-0", "FEEDS", "factory:F-1")]
+    links += [("line:L-0", relationship, "line:L-1") for relationship in ("", "monitors", "a/b=c " * 60)]
     return [
         {**edge(*link, START + timedelta(days=random.randrange(-4, 4))), "created_at": START}
         for link in dict.fromkeys(links)
