@@ -22,6 +22,9 @@ from millwright.streaming.feed import load_job
 Options = argparse.Namespace
 Command = Callable[[Store, Options], DataFrame]
 
+SHOWN_ROWS = 50
+OUTPUT_HELP = f"write the whole result to this new Parquet folder instead of showing {SHOWN_ROWS} rows"
+
 
 def load(store: Store, options: Options) -> DataFrame:
     """Ingest JSON-lines files, refresh the hourly rollup and rebuild the plant graph."""
@@ -104,7 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub = subcommands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         sub.set_defaults(command=command, may_create=False, expected_gb=None)
         sub.add_argument("store", help="the store's folder")
-        sub.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing some")
+        sub.add_argument("--output", help=OUTPUT_HELP)
         return sub
 
     loading, watching, importing = add(load), add(watch), add(import_snapshot)
@@ -147,6 +150,14 @@ def _wall_clock(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=None)
 
 
+def show_or_write(result: DataFrame, output: str | None) -> None:
+    """Print the first rows of a result, or write all of them to a folder that does not exist yet."""
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show or write its result."""
     options = build_parser().parse_args(arguments)
@@ -156,8 +167,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if not options.may_create and not Store.exists(spark, options.store):
         raise SystemExit(f"There is no store at {options.store}.")
     expected_bytes = options.expected_gb and options.expected_gb * 2**30
-    result = options.command(Store(spark, options.store, expected_bytes=expected_bytes), options)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(50, truncate=False)
+    store = Store(spark, options.store, expected_bytes=expected_bytes)
+    show_or_write(options.command(store, options), options.output)

@@ -16,7 +16,10 @@ MOST_CORRELATION = 0.999
 
 
 def hourly_outliers(hourly: DataFrame, threshold: float = 3.0, min_baseline_hours: int = 6) -> DataFrame:
-    """Buckets whose average is more than `threshold` standard deviations from those of the 24 hours before."""
+    """Buckets whose average is more than `threshold` standard deviations from those of the 24 hours before.
+
+    A series has one bucket per hour however many signals it sends, so no window grows with a busy machine.
+    """
     day_before = Window.partitionBy("machine_id", "metric").orderBy("clock").rangeBetween(-(DAY // MICROSECOND), -1)
     baselines = (
         hourly.where(is_finite("avg_value"))

@@ -61,10 +61,11 @@ def _ranges_holding_positions(ranges: DataFrame, keys: Sequence[str]) -> Pinned:
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group with its `median`, the mean of the middle two values for an even count.
 
-    Ordinary groups use Spark's aggregate. Those under a busy first key use `values_at`.
+    Ordinary groups use Spark's aggregate. Those under a busy first key use `values_at`, and so do all groups
+    if there are too many busy keys to list.
     """
     busy = skew.busy_keys(rows, keys[0])
-    is_busy = F.col(keys[0]).isin(*busy)
+    is_busy = F.col(keys[0]).isin(*busy) if len(busy) < skew.MOST_BUSY_KEYS else F.lit(True)
     ordinary = rows.where(~is_busy).groupBy(*keys).agg(F.median(value).alias("median"))
     if not busy:
         return ordinary

@@ -36,7 +36,10 @@ def latest_rows(events: DataFrame) -> DataFrame:
 
 
 def currently_troubled_machines(states: DataFrame) -> DataFrame:
-    """From `latest_rows`: machines with more than one high-priority order open right now, and those orders."""
+    """From `latest_rows`: machines with more than one high-priority order open right now, and those orders.
+
+    Only the ids that the result lists are gathered, after each order has been reduced to one row.
+    """
     urgent = states.where((F.col("status") == "open") & (F.col("priority") == "high"))
     machines = urgent.groupBy("machine_id").agg(
         F.count("*").alias("open_high_priority_count"),
@@ -100,7 +103,7 @@ def daily_backlog(events: DataFrame) -> DataFrame:
     """Unfinished orders per priority at the end of each day on which any order had a row.
 
     An order adds one on the day it enters a state and takes one away on the day it leaves, so the backlog is a
-    running sum over days and no order is repeated for each day that it lasts.
+    running sum over days and no order is repeated for each day that it lasts. Both windows see one row per day.
     """
     rows = work_orders(events).withColumn("day", F.to_date("event_ts"))
     last_state = F.max(in_event_order("status", "priority")).alias("state")

@@ -40,7 +40,7 @@ EDGES_INCREMENTAL_MERGE_SQL = f"SELECT * FROM {sql.merged_edges('raw_events')}"
 
 
 def edges_without_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored edges that no stored event supports any more."""
+    """Stored edges that no stored event supports any more: candidates for removal, as upserts never remove one."""
     return unsupported_edges(read_table(spark, folder, "context_edges"), read_table(spark, folder, "raw_events"))
 
 
@@ -139,7 +139,7 @@ FACTORY_ASSET_COUNTS_SQL = """
 
 
 def edge_counts_by_kind(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored graph summarised by relationship and node types."""
+    """The stored graph summarised by relationship and node types, to check a build at a glance."""
     return graph_profile.edge_kinds(read_table(spark, folder, "context_edges"))
 
 
@@ -163,7 +163,7 @@ GRAPH_NODE_DEGREES_SQL = f"""
 
 
 def graph_integrity_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Nodes that break the plant hierarchy."""
+    """Nodes with no parent or with several, which would make a context lookup empty or ambiguous."""
     return graph_profile.hierarchy_findings(read_table(spark, folder, "context_edges"))
 
 
@@ -187,7 +187,7 @@ GRAPH_INTEGRITY_FINDINGS_SQL = f"""
 
 
 def graph_reachability(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything that each node leads to, at any depth, with the fewest hops."""
+    """Everything that each node leads to, with the fewest hops, so that a question of any depth is one lookup."""
     return traversal.reachability(read_table(spark, folder, "context_edges"))
 
 
@@ -202,7 +202,7 @@ GRAPH_REACHABILITY_SQL = """
 
 
 def graph_connected_components(spark: SparkSession, folder: str) -> DataFrame:
-    """The island of the graph that each node lies on, with its size and number of factories."""
+    """Each node's island in the graph, which shows factories linked by moved assets and machines linked to none."""
     return traversal.connected_components(read_table(spark, folder, "context_edges"))
 
 

@@ -42,7 +42,7 @@ TOP_VIBRATION_PER_FACTORY_SQL = f"""
 
 
 def machines_gone_quiet(spark: SparkSession, folder: str) -> DataFrame:
-    """Machines that have sent signals, but none in the hour up to the latest signal of any machine."""
+    """Machines that may be down or cut off: they have sent signals, but none in the hour up to the plant's latest."""
     return machines.quiet_machines(read_table(spark, folder, "raw_events"))
 
 
@@ -137,7 +137,7 @@ SIGNALS_WITH_METADATA_AS_OF_SQL = f"""
 
 
 def signal_location_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    """Signals whose line tag contradicts the machine's metadata at that time."""
+    """Signals whose line tag contradicts the machine's metadata at that time, a sign of an outdated gateway."""
     return metadata.line_tag_mismatches(read_table(spark, folder, "raw_events"))
 
 

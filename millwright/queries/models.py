@@ -72,10 +72,10 @@ def time_to_failure_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def machine_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Six peer groups of machines, by their typical vibration and temperature."""
+    """Six groups of machines with similar vibration and temperature, so that each can be compared with its peers."""
     return peers.behaviour_clusters(read_table(spark, folder, "raw_events"))
 
 
 def machine_type_inference(spark: SparkSession, folder: str) -> DataFrame:
-    """Each machine's type as its signals suggest it, beside the type that its metadata states."""
+    """Each machine's type as its signals suggest it, to fill in missing metadata and to question the rest."""
     return peers.infer_machine_types(read_table(spark, folder, "raw_events"))

@@ -32,7 +32,7 @@ TABLE_CONSTRAINT_AUDIT_SQL = f"""
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """How fully each source fills each column of the event store."""
+    """How fully each source fills each column of the event store, to notice a field that senders stop filling."""
     return table_quality.column_profile(read_table(spark, folder, "raw_events"))
 
 
@@ -61,7 +61,7 @@ INGEST_LAG_BY_SOURCE_SQL = """
 
 
 def dead_letter_by_rule(spark: SparkSession, folder: str) -> DataFrame:
-    """Dead letters per day and failed rule."""
+    """Dead letters per day and failed rule, to see what senders get wrong and since when."""
     return dead_letters.rejects_by_rule(read_table(spark, folder, "dead_letter_events"))
 
 

@@ -41,7 +41,7 @@ HOURLY_DIRTY_BUCKETS_SQL = f"""
 
 
 def hourly_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """A new rollup table, divided by day, from all stored signals."""
+    """A new rollup table, divided by day, from all stored signals: for a cold start or after downtime."""
     store = working_copy(spark, folder)
     rollup.refresh_all(store, read_table(spark, folder, "raw_events"))
     return store.hourly.rows()

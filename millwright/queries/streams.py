@@ -77,7 +77,7 @@ STREAM_CONTEXT_EDGES_SQL = f"SELECT {sql.EDGE_FIELDS} FROM {sql.merged_edges(sql
 
 
 def stream_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Running counts of validation failures per batch and rule."""
+    """Running counts of validation failures per batch and rule, so that a faulty sender shows while it sends."""
     store = working_copy(spark, folder)
     fields = ("batch_id", "event_id", "ingestion_ts", *_SIGNAL_FIELDS)
     feed.reject_monitor_job(store, stream_table(spark, folder, "feed_events", fields)).catch_up()

@@ -1,28 +1,19 @@
 """Every ready-made query against the SQL statement beside it, on ordinary, awkward and empty tables."""
 
-import importlib
 import inspect
-import pkgutil
 
 import pytest
 
-from millwright import queries
+from millwright.queries import catalog
 from tests.compare import assert_matches_sql
 
 RANKINGS = {"top_vibration_machines", "machines_gone_quiet", "machines_with_open_high_orders"}
-
-
-def _queries_and_statements():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            takes_snapshot = list(inspect.signature(query).parameters)[:2] == ["spark", "folder"]
-            if takes_snapshot and query.__module__ == module.__name__ and not name.startswith("_"):
-                yield query, getattr(module, f"{name.upper()}_SQL", None)
-
-
-STATED = [pytest.param(query, sql, id=query.__name__) for query, sql in _queries_and_statements() if sql]
-UNSTATED = [query for query, sql in _queries_and_statements() if not sql]
+STATEMENTS = {
+    query: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
+    for name, query in catalog.all_queries().items()
+}
+STATED = [pytest.param(query, sql, id=query.__name__) for query, sql in STATEMENTS.items() if sql]
+UNSTATED = [query for query, sql in STATEMENTS.items() if not sql]
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED)
@@ -44,3 +35,8 @@ def test_empty_tables(spark, empty_snapshot, query, statement):
 @pytest.mark.parametrize("query", UNSTATED)
 def test_estimates_from_empty_tables_are_empty(spark, empty_snapshot, query):
     assert query(spark, empty_snapshot).collect() == []
+
+
+def test_a_query_can_be_run_by_name(spark, small_snapshot, tmp_path):
+    catalog.main(["top_vibration_machines", small_snapshot, "--output", str(tmp_path / "top")])
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 5
