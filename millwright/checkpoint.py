@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -70,3 +71,13 @@ def pin(frame: DataFrame, **facts: Column) -> Pinned:
     saved = frame.observe(observation, *size, *(fact.alias(name) for name, fact in facts.items())).checkpoint()
     seen = observation.get
     return Pinned(saved, seen["_rows"], seen["_bytes"] or 0, {name: seen[name] for name in facts})
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """The frame, computed once for all that use it inside the block. What a lost executor held is computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

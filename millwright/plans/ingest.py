@@ -2,8 +2,6 @@
 
 import logging
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -12,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millwright import schemas
+from millwright.checkpoint import cached
 from millwright.operators.dedup import newest_copies
 from millwright.operators.hourly import high_water_mark
 from millwright.operators.validation import accepted, rejected, validate
@@ -41,7 +40,7 @@ def ingest(store: Store, feed: DataFrame, load_id: str | None = None, *, newest_
         load_id: Names the load, which makes it safe to repeat; see `quarantine`.
         newest_wins: See `upsert_events`.
     """
-    with validated_once(feed) as validated:
+    with cached(validate(feed)) as validated:
         valid, rejects = accepted(validated), rejected(validated)
         written, dead, examples, mark = side_by_side(
             store.spark,
@@ -56,16 +55,6 @@ def ingest(store: Store, feed: DataFrame, load_id: str | None = None, *, newest_
     return IngestReport(written, dead, examples, mark)
 
 
-@contextmanager
-def validated_once(feed: DataFrame) -> Iterator[DataFrame]:
-    """The validated feed, cached so that its valid and its rejected rows come from one parse."""
-    validated = validate(feed).persist()
-    try:
-        yield validated
-    finally:
-        validated.unpersist()
-
-
 def upsert_events(store: Store, valid: DataFrame, *, newest_wins: bool = False) -> int:
     """Upsert the newest copy of each valid event, and return the number written.
 

@@ -1,5 +1,7 @@
 """The JSON-lines feed: one event per line, read with a declared schema so that no line can affect another."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from millwright import schemas
 from millwright.functions.values import computed_once
 
 _TEXT_FILES = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _NOT_BLANK = r"(?U)\S"
 
@@ -26,8 +28,9 @@ def stream_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _messages(text: DataFrame) -> DataFrame:
-    batch_id = "try_cast(substring_index(substring_index(_metadata.file_path, '/batch_id=', -1), '/', 1) AS bigint)"
-    return parse_lines(text.selectExpr(f"{batch_id} AS batch_id", "value AS json_line"))
+    path, marker = F.col("_metadata.file_path"), "/batch_id="
+    folder = F.when(path.contains(marker), F.substring_index(F.substring_index(path, marker, -1), "/", 1))
+    return parse_lines(text.select(folder.try_cast("bigint").alias("batch_id"), F.col("value").alias("json_line")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -49,13 +52,15 @@ def with_json_object(rows: DataFrame, text: Column, object_type: str) -> DataFra
     """Add `object`: `text` parsed as a struct or map of strings, or null unless it is exactly one JSON object.
 
     Spark's parser stops after the first value, so it would accept two lines that ran together and lose the second.
-    The text is therefore parsed as the first item of an array, whose second item must turn out to be its checksum.
+    The text is therefore parsed as the first item of an array, whose second must turn out to be a random seal. The
+    parser also steps over some broken strings, which only the corrupt-record field of the envelope gives away.
     """
-    checksum = F.crc32(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"event_id":"'), checksum, F.lit('"}]'))
-    parsed = rows.withColumn("items", computed_once(F.from_json(sealed, f"array<{object_type}>", _STRICT_JSON)))
-    is_whole = (F.size("items") == 2) & (F.get("items", 1)["event_id"] == checksum)
-    return parsed.withColumn("object", computed_once(F.when(is_whole, F.get("items", 0)))).drop("items")
+    seal = secrets.token_hex(8)
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"event_id":"{seal}"}}]}}'))
+    envelope = F.from_json(sealed, f"items array<{object_type}>, corrupt string", _STRICT_JSON)
+    is_whole = F.isnull("envelope.corrupt") & (F.get("envelope.items", 1)["event_id"] == seal)
+    parsed = rows.withColumn("envelope", computed_once(envelope))
+    return parsed.withColumn("object", computed_once(F.when(is_whole, F.get("envelope.items", 0)))).drop("envelope")
 
 
 def write_batch_files(lines: DataFrame, path: str) -> None:

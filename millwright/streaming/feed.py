@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright import schemas
+from millwright.checkpoint import cached
 from millwright.operators.edges import derive_edges
 from millwright.operators.feed_quality import rule_failure_rates
 from millwright.operators.hourly import ALLOWED_LATENESS
 from millwright.operators.validation import accepted, rejected, validate
 from millwright.plans import etl
 from millwright.plans.graph import merge_sightings
-from millwright.plans.ingest import quarantine, upsert_events, validated_once
+from millwright.plans.ingest import quarantine, upsert_events
 from millwright.session import side_by_side
 from millwright.sources.jsonl import stream_feed
 from millwright.sources.layouts import Layout
@@ -45,7 +46,7 @@ def ingest_job(store: Store, feed: DataFrame, name: str = "ingest") -> StreamJob
 
     def apply(batch: DataFrame, epoch: int) -> None:
         load_id = f"{name}-{epoch}"
-        with validated_once(batch) as validated:
+        with cached(validate(batch)) as validated:
             side_by_side(
                 store.spark,
                 lambda: upsert_events(store, accepted(validated), newest_wins=True),
@@ -85,7 +86,7 @@ def landing_job(store: Store, inbox: str) -> StreamJob:
     valid_lines, dead_lines = store.table(VALID_LINES), store.table(DEAD_LINES)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        with validated_once(batch.withColumn("epoch", F.lit(epoch))) as validated:
+        with cached(validate(batch).withColumn("epoch", F.lit(epoch))) as validated:
             side_by_side(
                 store.spark,
                 lambda: valid_lines.overwrite(accepted(validated)),

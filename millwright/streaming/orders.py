@@ -1,13 +1,11 @@
 """Live views of the work orders, from streams of validated events."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright import schemas
-from millwright.checkpoint import Pinned, pin
-from millwright.functions.time import HOUR, day_numbers, hour_of, is_on_days, wall_clock
+from millwright.checkpoint import Pinned, cached, pin
+from millwright.functions.time import HOUR, day_numbers, hour_of, is_on_days
 from millwright.operators.events import EVENT_ORDER, VIBRATION, is_signal, is_urgent_order, readings
 from millwright.operators.timeline import range_totals
 from millwright.operators.work_orders import STATE, latest_rows
@@ -51,15 +49,12 @@ def urgent_orders_job(store: Store, events: DataFrame) -> StreamJob:
     vibration, orders = store.table(VIBRATION_READINGS), store.table(URGENT_ORDERS)
 
     def apply(batch: DataFrame, _: int) -> None:
-        arrived = pin(batch, earliest=F.min("event_ts"))
-        new_readings = readings(arrived.frame, VIBRATION)
-        new_orders = arrived.frame.where(is_urgent_order()).select(*_ORDER_FIELDS)
-        outdated = _orders_near(orders.read(), new_readings, arrived.facts["earliest"])
-        _, due = side_by_side(
-            store.spark,
-            lambda: vibration.append(new_readings),
-            lambda: pin(new_orders.union(outdated).distinct(), days=day_numbers("event_ts")),
-        )
+        with cached(batch):
+            _, due = side_by_side(
+                store.spark,
+                lambda: vibration.append(readings(batch, VIBRATION)),
+                lambda: _orders_to_total(batch, orders.read()),
+            )
         if due.rows:
             orders.put(_with_recent_vibration(due, vibration.read()))
 
@@ -68,12 +63,15 @@ def urgent_orders_job(store: Store, events: DataFrame) -> StreamJob:
     return StreamJob("urgent-orders", store, relevant.select(*fields), apply)
 
 
-def _orders_near(orders: DataFrame, new_readings: DataFrame, earliest: datetime | None) -> DataFrame:
-    """The stored orders whose machine got a new reading in the order's clock hour or the one before."""
-    start = wall_clock(earliest)
-    recent = orders.where((F.col("day") >= F.to_date(start)) & (F.col("event_ts") >= start))
-    new_hours = new_readings.select("machine_id", hour_of("event_ts").alias("hour")).distinct()
-    return _with_covered_hours(recent).join(new_hours, _MACHINE_HOUR, "left_semi").select(*_ORDER_FIELDS)
+def _orders_to_total(batch: DataFrame, orders: DataFrame) -> Pinned:
+    """The batch's orders, and the stored ones whose machine got a reading in their clock hour or the one before."""
+    hours = readings(batch, VIBRATION).select("machine_id", hour_of("event_ts").alias("hour"))
+    new_hours = pin(hours.distinct(), days=day_numbers("hour"))
+    days = {day + ahead for day in new_hours.facts["days"] for ahead in (0, 1)}
+    nearby = _with_covered_hours(orders.where(is_on_days(F.col("day"), days)))
+    outdated = nearby.join(new_hours.lookup(), _MACHINE_HOUR, "left_semi").select(*_ORDER_FIELDS)
+    new_orders = batch.where(is_urgent_order()).select(*_ORDER_FIELDS)
+    return pin(new_orders.union(outdated).distinct(), days=day_numbers("event_ts"))
 
 
 def _with_recent_vibration(orders: Pinned, vibration: DataFrame) -> DataFrame:
