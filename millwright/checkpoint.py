@@ -1,6 +1,5 @@
 """Intermediate results that survive the loss of executors, kept in the cluster's shared checkpoint folder."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -21,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="millwright-")
     if context.getCheckpointDir() is None:

@@ -1,14 +1,11 @@
-"""Finding the ready-made queries by name, and running one from the command line."""
+"""Finding the ready-made queries by name."""
 
-import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.cli import OUTPUT_HELP, show_or_write
 from millwright.queries import etl, feed, graph, loading, machines, models, quality, rollup, streams, work_orders
-from millwright.session import build_session
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -23,16 +20,3 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query on a snapshot and show or write its result."""
-    parser = argparse.ArgumentParser(prog="python -m millwright.queries", description=main.__doc__)
-    subcommands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in all_queries().items():
-        sub = subcommands.add_parser(name, help=query.__doc__.splitlines()[0].replace("%", "%%"))
-        sub.set_defaults(query=query)
-        sub.add_argument("snapshot", help="a folder with one <table>.parquet for each table that the query reads")
-        sub.add_argument("--output", help=OUTPUT_HELP)
-    options = parser.parse_args(arguments)
-    show_or_write(options.query(build_session(), options.snapshot), options.output)

@@ -4,13 +4,14 @@ import inspect
 
 import pytest
 
-from millwright.queries import catalog
+from millwright.queries.__main__ import main
+from millwright.queries.catalog import all_queries
 from tests.compare import assert_matches_sql
 
 RANKINGS = {"top_vibration_machines", "machines_gone_quiet", "machines_with_open_high_orders"}
 STATEMENTS = {
     query: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
-    for name, query in catalog.all_queries().items()
+    for name, query in all_queries().items()
 }
 STATED = [pytest.param(query, sql, id=query.__name__) for query, sql in STATEMENTS.items() if sql]
 UNSTATED = [query for query, sql in STATEMENTS.items() if not sql]
@@ -38,5 +39,5 @@ def test_estimates_from_empty_tables_are_empty(spark, empty_snapshot, query):
 
 
 def test_a_query_can_be_run_by_name(spark, small_snapshot, tmp_path):
-    catalog.main(["top_vibration_machines", small_snapshot, "--output", str(tmp_path / "top")])
+    main(["top_vibration_machines", small_snapshot, "--output", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 5

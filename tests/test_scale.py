@@ -15,6 +15,7 @@ from millwright.operators.edges import derive_edges
 from millwright.operators.events import since
 from millwright.operators.machines import top_machines
 from millwright.operators.timeline import Running, Timeline
+from millwright.operators.traversal import reachability
 from millwright.sources.snapshot import read_table
 from tests.compare import assert_rows
 from tests.rows import at, events, frame, signal
@@ -117,6 +118,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(scratch_folder(spark, "test")).parent == shared
 
 
+def test_an_iterated_result_outlives_everything_that_executors_held(spark, awkward_snapshot):
+    pairs = reachability(read_table(spark, awkward_snapshot, "context_edges"))
+    expected = pairs.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_rdd in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+        cached_rdd.unpersist(True)
+    assert_rows(pairs.select("*"), expected)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
