@@ -58,12 +58,10 @@ class Pinned:
 
 
 def pin(frame: DataFrame, **facts: Column) -> Pinned:
-    """Checkpoint a frame, measuring its size and the aggregates in `facts` in the same pass.
-
-    Nested columns count as one field each, so broadcast only the scalar columns of the result.
-    """
+    """Checkpoint a frame, measuring its size and the aggregates in `facts` in the same pass."""
     shared_folder(frame.sparkSession)
-    text_bytes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
+    varying = [name for name, kind in frame.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    text_bytes = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying]
     row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *text_bytes])
     size = [F.expr("count(*) AS _rows"), F.expr(f"sum({row_bytes}) AS _bytes")]
     observation = Observation()

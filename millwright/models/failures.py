@@ -13,7 +13,7 @@ from millwright.functions.time import HOUR, hours_between, wall_clock
 from millwright.functions.values import is_true
 from millwright.models.features import WEAR_FEATURES, feature_vector, linear_score, vibration_wear
 from millwright.operators.events import is_urgent_order, now_of, work_orders
-from millwright.operators.timeline import as_of_join
+from millwright.operators.time_joins import as_of_join
 
 RISK_FEATURES = (*WEAR_FEATURES, "unattended_rise", "urgent_share")
 HOURS_LEFT = {"hours_left_p10": 0.1, "hours_left": 0.5, "hours_left_p90": 0.9}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millwright.checkpoint import pin
 from millwright.operators.events import in_event_order, metadata, signals
 from millwright.operators.history import state_versions
-from millwright.operators.timeline import as_of_join
+from millwright.operators.time_joins import as_of_join
 
 ATTRIBUTES = ("machine_type", "line_id", "factory_id")
 
@@ -40,9 +40,9 @@ def signals_in_context(events: DataFrame) -> DataFrame:
 
 def line_tag_mismatches(events: DataFrame) -> DataFrame:
     """Per machine and pair of lines, the signals tagged with one line while the metadata named the other."""
-    tagged = signals(events).select("machine_id", "event_ts", F.col("line_id").alias("signal_line_id")).dropna()
+    tagged = signals(events).selectExpr("event_id", "machine_id", "event_ts", "line_id AS signal_line_id")
     return (
-        with_metadata_in_force(tagged, events, "line_id")
+        with_metadata_in_force(tagged.dropna(subset="signal_line_id"), events, "line_id")
         .where(F.col("signal_line_id") != F.col("line_id"))
         .groupBy("machine_id", "signal_line_id", F.col("line_id").alias("metadata_line_id"))
         .agg(F.count("*").alias("signals"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))

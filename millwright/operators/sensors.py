@@ -21,7 +21,7 @@ def flatlines(events: DataFrame, min_readings: int = 10) -> DataFrame:
     """
     series = ["machine_id", "sensor_id", "metric"]
     rows = readings(events).dropna(subset="sensor_id").select(*series, "event_ts", "event_id", "value")
-    timeline = Timeline.of(rows, series, "event_ts")
+    timeline = Timeline.of(rows, series, "event_ts", tie="event_id")
 
     in_slice = Window.partitionBy(*timeline.slice_keys).orderBy("event_ts", "event_id")
     placed = timeline.sliced(rows).withColumns(

@@ -1,8 +1,7 @@
-"""Running aggregates, as-of joins and range totals over time series, none of which needs a whole series in one task.
+"""Running aggregates over time series that never need a whole series in one task.
 
 A plain window sends all rows of a key to one task. Here a busy key is cut into time slices instead: every slice is
-summarised, the summaries are accumulated, and each slice then starts from what the others add up to. Only rows of
-one series at one instant can never be parted.
+summarised, the summaries are accumulated, and each slice then starts from what the others add up to.
 """
 
 import math
@@ -11,56 +10,81 @@ from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millwright.checkpoint import Pinned, pin
 from millwright.functions.time import DAY, floor_time
 from millwright.operators.skew import busy_keys
 
-# An aggregate that can be applied to its own partial results: sum, min or max.
-Combiner = Callable[[Column | str], Column]
+# About this many rows of the busiest series are drawn as cut points. A slice that gets more than a few is crowded.
+_CUT_POINTS = 1024
+_FEW_CUT_POINTS = 8
 
 
 class Running(NamedTuple):
-    """How a column is accumulated: by `combine`, over the earlier rows of its series or else over the later ones."""
+    """How a column is accumulated: over the earlier rows of its series or else the `later` ones.
 
-    combine: Combiner
+    `combine` must be an aggregate that can be applied to its own partial results: sum, min or max.
+    """
+
+    combine: Callable[[Column | str], Column]
     later: bool = False
 
-    def window(self, keys: Sequence[str], time: str) -> WindowSpec:
-        """Each group of `keys` in the order of accumulation. A row without a time comes first either way."""
-        return Window.partitionBy(*keys).orderBy(F.desc_nulls_first(time) if self.later else F.asc_nulls_first(time))
+    def over(self, column: str, keys: Sequence[str], order: Sequence[str], *, inclusive: bool) -> Column:
+        """The running aggregate within each group of `keys`. A row with a null `order` comes first either way."""
+        direction = F.desc_nulls_first if self.later else F.asc_nulls_first
+        window, start = Window.partitionBy(*keys).orderBy(*map(direction, order)), Window.unboundedPreceding
+        return self.combine(column).over(window.rangeBetween(start, 0) if inclusive else window.rowsBetween(start, -1))
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Series named by `keys` and ordered by `time`. Those whose first key is in `busy` are cut every `width`."""
+    """How series are divided between tasks. It decides only where work is done, never what the result is.
+
+    Attributes:
+        keys: Name a series.
+        time: Orders it.
+        busy: The values of the first key whose series are cut into slices of `width`.
+        tie: Orders the rows of one instant, if a series can have many.
+        cuts: For each crowded slice, the points in that order at which it is cut again.
+    """
 
     keys: tuple[str, ...]
     time: str
     busy: tuple[str, ...]
     width: timedelta
+    tie: str | None = None
+    cuts: Pinned | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "Timeline":
+    def of(cls, rows: DataFrame, keys: Sequence[str], time: str, tie: str | None = None) -> "Timeline":
         """Fit the slices to `rows`: with n rows in the busiest series, a day has √n of them.
 
-        That keeps both the slices and the list of their summaries far shorter than the series.
+        That keeps both the slices and the list of their summaries far shorter than the series. With a `tie`, even a
+        burst or a stuck clock, which crowd one slice, are divided.
         """
         busy = busy_keys(rows, keys[0])
-        return cls(tuple(keys), time, tuple(busy), DAY / math.isqrt(max(busy.values(), default=1)))
-
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`: the start of the row's slice, or null in a series that is not cut."""
-        if not self.busy:
-            return rows.withColumn("_slice", F.lit(None).cast("timestamp_ntz"))
-        return rows.withColumn("_slice", F.when(self._is_busy(), floor_time(self.time, self.width)))
+        most_rows = max(busy.values(), default=1)
+        timeline = cls(tuple(keys), time, tuple(busy), DAY / math.isqrt(most_rows), tie)
+        return timeline._with_cuts(rows, max(most_rows // _CUT_POINTS, 1)) if busy and tie else timeline
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
         """The columns that name a slice."""
         return (*self.keys, "_slice") if self.busy else self.keys
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, which sorts as the slices follow each other. It is null in a series that is not cut."""
+        if not self.busy:
+            return rows.withColumn("_slice", F.lit(None).cast("timestamp_ntz"))
+        by_time = rows.withColumn("_slice", F.when(self._is_busy(), floor_time(self.time, self.width)))
+        if not self.cuts:
+            return by_time
+        part = F.when(F.isnotnull("_cuts"), _count_up_to("_cuts", F.struct(self.time, self.tie)))
+        with_cuts = by_time.join(self.cuts.lookup(), list(self.slice_keys), "left")
+        return with_cuts.select(*rows.columns, F.when(self._is_busy(), F.struct("_slice", part)).alias("_slice"))
+
     def distinct_times(self, rows: DataFrame) -> DataFrame:
         """The keys and times of `rows` without repeats. If no series is cut, one shuffle serves `accumulate` too."""
         times = rows.select(*self.keys, self.time)
@@ -70,76 +94,42 @@ class Timeline:
         """Replace each column in `measures` by its running aggregate. Both directions share one shuffle.
 
         Args:
-            inclusive: Whether rows at the row's own time count. If not, a series must not repeat a time.
+            inclusive: Whether rows at the row's own time count; with a `tie`, only those that it puts first are sure
+                to. If not, a series must not repeat a time.
         """
-        sliced = self.sliced(rows)
+        sliced, order = self.sliced(rows), [self.time, self.tie] if self.cuts else [self.time]
         if self.busy:
             sliced = sliced.unionByName(self._carried_in(sliced, measures), allowMissingColumns=True)
-        running = sliced.withColumns(_running(measures, self.slice_keys, self.time, inclusive=inclusive))
-        return running.where(F.col(self.time).isNotNull()).drop("_slice")
+        running = {name: how.over(name, self.slice_keys, order, inclusive=inclusive) for name, how in measures.items()}
+        return sliced.withColumns(running).where(F.col(self.time).isNotNull()).drop("_slice")
 
     def _carried_in(self, sliced: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
         """One row for each slice of a busy series, with the totals of the slices beyond it. It has no time."""
-        totals = [measure.combine(name).alias(name) for name, measure in measures.items()]
-        summaries = sliced.where(self._is_busy()).groupBy(*self.slice_keys).agg(*totals)
-        return summaries.withColumns(_running(measures, self.keys, "_slice", inclusive=False))
+        totals = [how.combine(name).alias(name) for name, how in measures.items()]
+        beyond = {name: how.over(name, self.keys, ["_slice"], inclusive=False) for name, how in measures.items()}
+        return sliced.where(self._is_busy()).groupBy(*self.slice_keys).agg(*totals).withColumns(beyond)
+
+    def _with_cuts(self, rows: DataFrame, rows_per_cut: int) -> "Timeline":
+        drawn = self.sliced(rows).where(self._is_busy() & (F.xxhash64(self.time, self.tie) % rows_per_cut == 0))
+        points = F.sort_array(F.collect_set(F.struct(self.time, self.tie))).alias("_cuts")
+        cuts = pin(drawn.groupBy(*self.slice_keys).agg(points).where(F.size("_cuts") > _FEW_CUT_POINTS))
+        return replace(self, cuts=cuts) if cuts.rows else self
 
     def _is_busy(self) -> Column:
         return F.col(self.keys[0]).isin(*self.busy)
 
 
-def _running(measures: Mapping[str, Running], keys: Sequence[str], time: str, *, inclusive: bool) -> dict[str, Column]:
-    def so_far(measure: Running) -> WindowSpec:
-        window, start = measure.window(keys, time), Window.unboundedPreceding
-        return window.rangeBetween(start, Window.currentRow) if inclusive else window.rowsBetween(start, -1)
+def _count_up_to(cuts: str, position: Column) -> Column:
+    """How many of the sorted cut points are at or before `position`, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, count + step - 1) <= position, count + step).otherwise(count)
 
-    return {name: measure.combine(name).over(so_far(measure)) for name, measure in measures.items()}
+    steps = [2**power for power in reversed(range(_CUT_POINTS.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def accumulate_overall(rows: DataFrame, time: str, measures: Mapping[str, Running]) -> DataFrame:
     """Running aggregates over all rows as one series, which is cut into days."""
     everything = Timeline(("_series",), time, busy=("all",), width=DAY)
     return everything.accumulate(rows.withColumn("_series", F.lit("all")), measures).drop("_series")
-
-
-def as_of_join(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, *, forward: bool = False
-) -> DataFrame:
-    """Give each row the `fact` of its series that is latest at or before its time, or null if there is none.
-
-    `facts` has the keys, the time and a column `fact` that sorts by time first. With `forward`, the earliest fact at
-    or after the row's time is taken. Both inputs are merged into one timeline, so no row meets more than one fact.
-    They are read more than once, so pin one that is costly to compute.
-    """
-    merged = rows.withColumn("_is_row", F.lit(True)).unionByName(facts, allowMissingColumns=True)
-    nearest = Running(F.min, later=True) if forward else Running(F.max)
-    return Timeline.of(merged, keys, time).accumulate(merged, {"fact": nearest}).where("_is_row").drop("_is_row")
-
-
-def range_totals(ranges: DataFrame, readings: DataFrame, key: str, span: timedelta) -> DataFrame:
-    """Add the number of `readings`, their `total` and their `highest` value to each range of a series.
-
-    `ranges` has distinct rows with `key`, `first_ts` and `last_ts`; both ends are included, and they lie `span` apart
-    or one microsecond less. `readings` has `key`, `event_ts` and `value`.
-
-    With time cut into blocks of `span`, such a range has a head at the end of one block and a tail at the beginning
-    of the next. Both are running aggregates, so the work is linear even when thousands of ranges overlap.
-    """
-    values = {"readings": F.lit(1), "total": F.col("value"), "highest": F.col("value")}
-    combiners = {"readings": F.sum, "total": F.sum, "highest": F.max}
-    parts = [(part, name) for part in ("head", "tail") for name in values]
-    points = readings.select(key, "event_ts", *(values[name].alias(f"{part}_{name}") for part, name in parts))
-    both_ends = F.stack(F.lit(2), F.lit(True), "first_ts", F.lit(False), "last_ts").alias("_is_head", "event_ts")
-    ends = ranges.select(key, F.struct(*ranges.columns).alias("_range"), both_ends)
-    merged = points.unionByName(ends, allowMissingColumns=True)
-
-    by_block = replace(Timeline.of(merged, [key], "event_ts"), keys=(key, "_block"))
-    running = by_block.accumulate(
-        merged.withColumn("_block", floor_time("event_ts", span)),
-        {f"{part}_{name}": Running(combiners[name], later=part == "head") for part, name in parts},
-    )
-    # A range that fills one block exactly is all head.
-    counted = running.where(F.col("_is_head") | (F.col("_block") > F.col("_range.first_ts")))
-    totals = [combine(F.expr(f"if(_is_head, head_{name}, tail_{name})")) for name, combine in combiners.items()]
-    summed = counted.groupBy("_range").agg(*totals).toDF("_range", *combiners)
-    return summed.select("_range.*", *combiners).fillna(0, "readings")

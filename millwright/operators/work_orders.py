@@ -11,7 +11,7 @@ from millwright.functions.time import DAY, MICROSECOND, hours_between
 from millwright.functions.values import is_true, or_none, or_zero
 from millwright.operators.events import EVENT_ORDER, VIBRATION, in_event_order, is_urgent_order, readings, work_orders
 from millwright.operators.quantiles import exact_median
-from millwright.operators.timeline import as_of_join, range_totals
+from millwright.operators.time_joins import as_of_join, range_totals
 
 STATE = ("machine_id", "status", "priority")
 UNFINISHED = ("open", "in_progress")
@@ -75,7 +75,7 @@ def lifecycles(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows = pin(stated.select(*keys, *EVENT_ORDER, "status", "priority")).frame
     first = F.min(in_event_order("priority")).alias("first")
     openings = rows.where(F.col("status") == "open").groupBy(*keys).agg(first)
-    closings = rows.where(F.col("status") == "closed").select(*keys, "event_ts", F.col("event_ts").alias("fact"))
+    closings = rows.where(F.col("status") == "closed").withColumn("fact", F.col("event_ts"))
     matched = as_of_join(
         openings.select(*keys, "first.event_ts", "first.priority"), closings, keys, "event_ts", forward=True
     )

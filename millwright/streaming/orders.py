@@ -7,7 +7,7 @@ from millwright import schemas
 from millwright.checkpoint import Pinned, cached, pin
 from millwright.functions.time import HOUR, day_numbers, hour_of, is_on_days
 from millwright.operators.events import EVENT_ORDER, VIBRATION, is_signal, is_urgent_order, readings
-from millwright.operators.timeline import range_totals
+from millwright.operators.time_joins import range_totals
 from millwright.operators.work_orders import STATE, latest_rows
 from millwright.session import side_by_side
 from millwright.sources.layouts import Layout, day_of

@@ -62,6 +62,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     stored += [signal("0001-01-01 00:10", ingested=START), order("0001-01-01 00:20", "W-old", ingested=START)]
     stored += [signal(START, machine_id="", sensor_id="", metric="")]
     stored += [placement(START, machine_id="M-silent"), order(START, "W-alone", machine_id="M-unplaced")]
+    stored += _stuck_clock(random, START + timedelta(days=3, hours=5))
     for row in stored:
         row["created_at"] = row["ingestion_ts"].replace(minute=0) + timedelta(hours=random.choice([1, 1, 1, 4, 30]))
 
@@ -95,6 +96,17 @@ def _stored_event(random: Random, event_id: str, first_hour: int = 0, hours: int
     return signal(time, value, unit=unit, **series, **place, **common)
 
 
+def _stuck_clock(random: Random, time: datetime) -> list[dict]:
+    """Runs of equal readings, all at one instant, with metadata and orders at that instant and a range's length off."""
+    values = [value for value in (1.0, 2.0, 2.0, 3.0, 1.0) for _ in range(random.randrange(7, 14))]
+    rows = [signal(time, value, sensor_id="S-frozen", line_id="L-2") for value in values]
+    rows += [placement(time, line_id) for line_id in ("L-2", "L-1")]
+    for hours in (-24, 0, 1, 24):
+        rows += [order(time + timedelta(hours=hours), f"W-at-{hours}", status) for status in ("open", "closed")]
+    rows += [order(time, "W-at-0", "closed") for _ in range(12)]
+    return rows
+
+
 def _message(random: Random) -> dict:
     """Ids repeat and overlap the stored ones, so most messages correct another, often across days and sources."""
     row = _stored_event(random, f"e{random.randrange(2300, 2800)}", STORED_HOURS - 8, 16)

@@ -30,6 +30,14 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def unmerged_tasks(spark):
+    """Keeps Spark from merging the tasks of a shuffle, which it does only because test data is small."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def table(spark, store):
     """An event table with settled rows and a staged correction."""
@@ -75,19 +83,21 @@ def test_copies_are_thinned_out_before_the_shuffle(spark, small_snapshot, plan_o
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_key_with_half_the_rows_is_accumulated_by_many_tasks(spark):
+@pytest.mark.usefixtures("unmerged_tasks")
+@pytest.mark.parametrize("seconds_apart", [1, 0], ids=["running clock", "stuck clock"])
+def test_a_key_with_half_the_rows_is_accumulated_by_many_tasks(spark, seconds_apart):
     size = 4 * skew.BUSY_ROWS
     rows = spark.range(size).selectExpr(
         "id",
         "if(id % 2 = 0, 'hot', string(id % 1000)) AS key",
-        "TIMESTAMP_NTZ '2025-03-30' + id * INTERVAL 1 SECOND AS time",
+        f"TIMESTAMP_NTZ '2025-03-30' + id * INTERVAL {seconds_apart} SECOND AS time",
         "1 AS position",
     )
-    numbered = Timeline.of(rows, ["key"], "time").accumulate(rows, {"position": Running(F.sum)})
+    numbered = Timeline.of(rows, ["key"], "time", tie="id").accumulate(rows, {"position": Running(F.sum)})
     is_right = F.expr("position = id DIV if(key = 'hot', 2, 1000) + 1")
     tasks = numbered.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(is_right)).collect()
     assert sum(count for _, count in tasks) == size
-    assert max(count for _, count in tasks) < 0.4 * size
+    assert max(count for _, count in tasks) < 0.2 * size
 
 
 @pytest.mark.usefixtures("at_scale")
@@ -107,6 +117,7 @@ def test_binned_quantiles_equal_those_of_a_full_sort(spark):
 def test_only_what_is_measured_small_is_broadcast(spark):
     assert pin(spark.range(1000).selectExpr("string(id) AS text")).is_small
     assert not pin(spark.range(1000).selectExpr("repeat('x', 20000) AS text")).is_small
+    assert not pin(spark.range(1000).selectExpr("array(repeat('x', 20000)) AS texts")).is_small
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
