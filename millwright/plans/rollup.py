@@ -75,14 +75,12 @@ def load_with_rollup(store: Store, winners: DataFrame, when: Column | None = Non
     Args:
         when: Whether an incoming event replaces the `stored` one. By default it always does.
     """
-    old_fields = [stored(name) for name in _BUCKET_FIELDS]
-    changes = pin(store.raw_events.match(winners, when).select(*winners.columns, "is_stored", *old_fields))
-    arriving = changes.frame.select(*winners.columns)
-    leaving = changes.frame.select(*old_fields).toDF(*_BUCKET_FIELDS)
-
-    touched = hourly.buckets_of(changes.frame.select(*_BUCKET_FIELDS).unionByName(leaving))
-    staying = store.raw_events.read().join(changes.lookup("event_id"), "event_id", "left_anti")
-    updated = staying.unionByName(arriving.withColumn("event_date", F.to_date("event_ts")), allowMissingColumns=True)
+    events, old_fields = store.raw_events.read(), [stored(name) for name in _BUCKET_FIELDS]
+    changes = pin(store.raw_events.match(winners, when).select(*events.columns, "is_stored", *old_fields))
+    touched = hourly.buckets_of(changes.frame.select(*_BUCKET_FIELDS).union(changes.frame.select(*old_fields)))
+
+    staying = events.join(changes.lookup("event_id"), "event_id", "left_anti")
+    updated = staying.unionByName(changes.frame.select(*events.columns))
     action = F.when(F.isnull("sample_count"), "delete").otherwise("upsert")
     recomputed = touched.frame.join(hourly.recompute(updated, touched), list(BUCKET_KEY), "left")
     refreshed = pin(recomputed.withColumns({"sample_count": or_zero("sample_count"), "action": action})).frame

@@ -80,7 +80,7 @@ class KeyedTable(Table):
         """
         if self._is_empty():
             return self.overwrite(rows)
-        pairs, is_stored = self.match(self._typed(rows), when, within), F.col("is_stored")
+        pairs, is_stored = self.match(rows, when, within), F.col("is_stored")
         if update is not None:
             names = [name for name in self.layout.given_columns if name not in self._key]
             pairs = pairs.withColumns(
@@ -113,9 +113,9 @@ class KeyedTable(Table):
             self.compact()
         return written.get["rows"]
 
-    def match(self, batch: DataFrame, when: Column | None = None, within: Column | None = None) -> DataFrame:
+    def match(self, rows: DataFrame, when: Column | None = None, within: Column | None = None) -> DataFrame:
         """The rows of a batch that `upsert` would apply, with whether their key `is_stored`, and its `stored` row."""
-        staging, settled = self.staging(), self._read_files()
+        batch, staging, settled = self._typed(rows), self.staging(), self._read_files()
         candidates = settled if within is None else settled.where(within)
         pairs = self._spread(batch).join(_prefixed(candidates, "settled_", self._key), self._key, "left")
         value = "settled_{0}"

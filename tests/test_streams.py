@@ -10,6 +10,7 @@ import pytest
 from millwright import schemas
 from millwright.operators.work_orders import currently_troubled_machines
 from millwright.queries import sql, streams
+from millwright.sources.jsonl import parse_lines
 from millwright.sources.playback import stream_table
 from millwright.sources.snapshot import read_table, table_path
 from millwright.streaming import feed, machines, orders, rollup
@@ -64,6 +65,14 @@ def test_a_correction_takes_back_a_maximum_and_can_empty_an_hour(store, tmp_path
     assert_rows(store.hourly.rows(), [("M-1", "vibration", at("05:00"), 3, 2.0, 1.0, 3.0, at("05:30"))])
 
 
+@pytest.mark.parametrize("job", [feed.ingest_job, rollup.exact_rollup_job])
+def test_a_stream_of_json_text_needs_no_feed_positions(store, tmp_path, job):
+    inbox = Inbox(store, tmp_path, lambda store, lines: job(store, parse_lines(lines)), {"json_line": "string"})
+    for value, ingested in [(2.0, "09:00"), (1.0, "08:30")]:
+        inbox.deliver({"json_line": json.dumps(as_sent(signal("08:00", value, event_id="a", ingested=ingested)))})
+    assert_rows(store.raw_events.read().select("value"), [(2.0,)])
+
+
 def test_a_closed_hour_keeps_no_state_and_takes_no_more_signals(store, tmp_path):
     inbox = Inbox(store, tmp_path, rollup.watermarked_rollup_job)
     inbox.deliver(signal("02:10"), signal("04:10"), signal("06:00"))
