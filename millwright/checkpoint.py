@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from millwright.session import fits_broadcast
 
 _BYTES_PER_FIELD = 16
+_VARYING_KINDS = ("string", "binary", "array", "map", "struct")
+_NUMBER_ARRAYS = ("array<int>", "array<bigint>", "array<float>", "array<double>")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,9 +62,8 @@ class Pinned:
 def pin(frame: DataFrame, **facts: Column) -> Pinned:
     """Checkpoint a frame, measuring its size and the aggregates in `facts` in the same pass."""
     shared_folder(frame.sparkSession)
-    varying = [name for name, kind in frame.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
-    text_bytes = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *text_bytes])
+    varying = [_varying_bytes(name, kind) for name, kind in frame.dtypes if kind.startswith(_VARYING_KINDS)]
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *varying])
     size = [F.expr("count(*) AS _rows"), F.expr(f"sum({row_bytes}) AS _bytes")]
     observation = Observation()
     saved = frame.observe(observation, *size, *(fact.alias(name) for name, fact in facts.items())).checkpoint()
@@ -70,6 +71,11 @@ def pin(frame: DataFrame, **facts: Column) -> Pinned:
     return Pinned(saved, seen["_rows"], seen["_bytes"] or 0, {name: seen[name] for name in facts})
 
 
+def _varying_bytes(name: str, kind: str) -> str:
+    size = f"8L * array_size(`{name}`)" if kind in _NUMBER_ARRAYS else f"octet_length(string(`{name}`))"
+    return f"coalesce({size}, 0)"
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """The frame, computed once for all that use it inside the block. What a lost executor held is computed again."""

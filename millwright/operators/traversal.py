@@ -56,7 +56,7 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every node with its undirected component: the least node id in it, its size and its number of factories."""
-    members = _component_labels(edges).frame
+    members = component_labels(edges.select("source_node_id", "target_node_id")).frame
     components = members.groupBy("label").agg(
         F.min("node_id").alias("component_id"),
         F.count("*").alias("component_size"),
@@ -65,14 +65,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.join(pin(components).lookup(), "label").drop("label")
 
 
-def _component_labels(edges: DataFrame) -> Pinned:
-    """A `label` per node that is equal exactly within a component, found by contraction.
+def component_labels(pairs: DataFrame) -> Pinned:
+    """For each `node_id` in two columns of linked nodes, a `label` that is equal exactly within a component.
 
     Each pass merges every node into the first of itself and its neighbours and carries on with the smaller graph.
     After the passes by id, "first" is decided by a new hash each time, which shrinks any graph geometrically, long
     chains too (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    graph = edges.select(F.col("source_node_id").alias("a"), F.col("target_node_id").alias("b"))
+    graph = pairs.toDF("a", "b")
     merges: list[Pinned] = []
     for step in count():
         first = F.min(F.least(_ranked("node_id", step), _ranked("neighbour", step)))
