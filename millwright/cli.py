@@ -54,13 +54,6 @@ def expire(store: Store, options: Options) -> DataFrame:
     return rollup.expire_signals(store, options.days).orderBy("event_date")
 
 
-def compact(store: Store, _: Options) -> DataFrame:
-    """Fold all staged upserts into the tables, so that any Parquet reader sees the current rows."""
-    for table in (store.raw_events, store.hourly, store.edges):
-        table.compact()
-    return etl.table_report(store)
-
-
 def audit(store: Store, _: Options) -> DataFrame:
     """Count violations of the tables' keys, required columns and source values."""
     keyed = (store.raw_events, store.hourly, store.edges)
@@ -105,7 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(command: Command) -> argparse.ArgumentParser:
         sub = subcommands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
-        sub.set_defaults(command=command, may_create=False, expected_gb=None)
+        sub.set_defaults(command=command, may_create=False)
         sub.add_argument("store", help="the store's folder")
         sub.add_argument("--output", help=OUTPUT_HELP)
         return sub
@@ -113,7 +106,6 @@ def build_parser() -> argparse.ArgumentParser:
     loading, watching, importing = add(load), add(watch), add(import_snapshot)
     for sub in (loading, watching, importing):
         sub.set_defaults(may_create=True)
-        sub.add_argument("--expected-gb", type=int, help="how large the event table will get, if the store is new")
     for sub in (loading, watching):
         sub.add_argument("feed", help="where the JSON-lines files are")
         sub.add_argument("--lateness", type=_in_units_of(HOUR), default=ALLOWED_LATENESS, metavar="HOURS")
@@ -133,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     querying.add_argument("statement")
     querying.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
-    for command in (audit, reconcile, compact):
+    for command in (audit, reconcile):
         add(command)
     add(expire).add_argument("--days", type=int, default=rollup.RETENTION_DAYS, help="whole days of signals to keep")
     repairing = add(backfill)
@@ -166,6 +158,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if not options.may_create and not Store.exists(spark, options.store):
         raise SystemExit(f"There is no store at {options.store}.")
-    expected_bytes = options.expected_gb and options.expected_gb * 2**30
-    store = Store(spark, options.store, expected_bytes=expected_bytes)
-    show_or_write(options.command(store, options), options.output)
+    show_or_write(options.command(Store(spark, options.store), options), options.output)

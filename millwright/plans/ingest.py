@@ -4,7 +4,6 @@ import logging
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -65,13 +64,9 @@ def upsert_events(store: Store, valid: DataFrame, *, newest_wins: bool = False)
 
 
 def upsert_backlog(store: Store, feed: DataFrame, *, newest_wins: bool = False) -> int:
-    """Upsert the valid rows of each waiting batch in turn, and return the number of events written.
-
-    Nothing reads the table in between, so unless `newest_wins` it is not searched either.
-    """
-    valid, table = accepted(validate(feed)), store.raw_events
-    write = partial(table.upsert, when=is_newer()) if newest_wins else table.put
-    return sum(write(newest_copies(valid.where(F.col("batch_id") == batch_id))) for batch_id in batch_ids(feed))
+    """Upsert the valid rows of each waiting batch in turn, and return the number of events written."""
+    waiting = batches(feed).values()
+    return sum(upsert_events(store, accepted(validate(batch)), newest_wins=newest_wins) for batch in waiting)
 
 
 def is_newer() -> Column:

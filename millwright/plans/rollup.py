@@ -76,7 +76,7 @@ def load_with_rollup(store: Store, winners: DataFrame, when: Column | None = Non
         when: Whether an incoming event replaces the `stored` one. By default it always does.
     """
     events, old_fields = store.raw_events.read(), [stored(name) for name in _BUCKET_FIELDS]
-    changes = pin(store.raw_events.match(winners, when).select(*events.columns, "is_stored", *old_fields))
+    changes = pin(store.raw_events.match(winners, when).select(*events.columns, stored("event_date"), *old_fields))
     touched = hourly.buckets_of(changes.frame.select(*_BUCKET_FIELDS).union(changes.frame.select(*old_fields)))
 
     staying = events.join(changes.lookup("event_id"), "event_id", "left_anti")
@@ -86,7 +86,7 @@ def load_with_rollup(store: Store, winners: DataFrame, when: Column | None = Non
     refreshed = pin(recomputed.withColumns({"sample_count": or_zero("sample_count"), "action": action})).frame
 
     store.hourly.put(refreshed, delete=F.col("action") == "delete")
-    store.raw_events.put(changes.frame, replaces=F.col("is_stored"))
+    store.raw_events.put(changes.frame, stored_in=stored("event_date"))
     return refreshed
 
 

@@ -42,20 +42,10 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small settings file."""
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
-
-
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small settings file, failing if it exists."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()

@@ -1,30 +1,18 @@
 """A table with one row per key, kept by upserts.
 
-Parquet has no MERGE, and a few scattered corrections would make every load rewrite days of data. An upsert
-therefore only stages its batch beside the table's settled rows. Reading leaves out what staged rows replace, with an
-anti-join, and compaction rewrites the affected partitions once for many batches.
+Parquet has no MERGE. A write therefore rewrites the partitions that hold a replaced key, and appends its rows to the
+others. When it returns, the table's folder is the table: any Parquet reader sees the current rows, once each.
 """
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import Pinned, pin
 from millwright.functions.values import is_true
-from millwright.sources.layouts import Layout
-from millwright.sources.staging import Staging
 from millwright.sources.table import Table
 
-log = logging.getLogger(__name__)
-
-# An upsert compacts its table once this many batches are staged, or this many bytes for each bucket.
-MOST_STAGED_BATCHES = 24
-MOST_STAGED_BYTES = 256 * 2**20
-# Up to this many bytes of keys for each bucket are joined through a hash table; more are sorted, which can spill.
-MOST_HASHED_BYTES = 128 * 2**20
-
 
 def stored(column: str) -> Column:
     """A column of the row that the table holds for a batch row's key; see `KeyedTable.upsert`."""
@@ -32,163 +20,76 @@ def stored(column: str) -> Column:
 
 
 class KeyedTable(Table):
-    """A table that is bucketed by its key, so that no join with a batch ever shuffles it."""
-
-    def __init__(self, spark: SparkSession, layout: Layout, database: str, root: str, buckets: int):
-        super().__init__(spark, layout, database, root)
-        self.buckets = buckets
-        self._staging_root = f"{root}/staged/{layout.name}"
-        self._staged_columns = {**layout.stored_columns, "_delete": "boolean", "_replaces": "boolean"}
-        self._key = list(layout.key)
-
-    def staging(self) -> Staging:
-        """The batches that wait for compaction."""
-        return Staging.open(self.spark, self._staging_root)
-
-    def read(self) -> DataFrame:
-        """The table as it is now. The frame is not affected by later upserts, and is readable until compaction."""
-        staging, settled = self.staging(), self._read_files()
-        if not staging.last_batch:
-            return settled
-        staged = staging.read(self._staged_columns)
-        replacing = self._keys_of(staged if staging.is_being_folded else staged.where("_replaces"))
-        if replacing.rows:
-            keys = replacing.lookup() if replacing.is_small else self._by_bucket(replacing)
-            settled = self._not_replaced(settled, keys)
-            staged = self._not_replaced(staged, keys) if staging.last_batch > 1 else staged
-        return settled.union(self._live(staged))
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        *,
-        when: Column | None = None,
-        update: Mapping[str, Column] | None = None,
-        within: Column | None = None,
-    ) -> int:
-        """Merge a batch that has one row per key, and return the number of rows added or replaced.
+    """A partitioned table whose writes keep its key unique. A write that was interrupted is mended by repeating it."""
 
-        The table is searched for the batch's keys, and only the rows that take effect are written.
+    def upsert(self, rows: DataFrame, *, when: Column | None = None, update: Mapping[str, Column] | None = None) -> int:
+        """Merge a batch that has one row per key, and return the number of rows added or replaced.
 
         Args:
             when: Whether a row of the batch replaces the `stored` one. By default it always does.
             update: Sets just these columns of a stored row. By default the row is replaced whole.
-            within: A condition on stored rows that every match is known to meet, to narrow the search.
 
         Raises:
             ValueError: If the batch lacks a key column.
         """
-        if self._is_empty():
-            return self.overwrite(rows)
-        pairs, is_stored = self.match(rows, when, within), F.col("is_stored")
+        if (when is None and update is None) or not self._partitions():
+            return self.put(rows)
+        pairs, is_stored = self.match(rows, when), F.col("is_stored")
         if update is not None:
-            names = [name for name in self.layout.given_columns if name not in self._key]
+            names = [name for name in self.layout.given_columns if name not in self.layout.key]
             pairs = pairs.withColumns(
                 {name: F.when(is_stored, update.get(name, stored(name))).otherwise(F.col(name)) for name in names}
             )
-        return self.put(pairs.hint("rebalance"), replaces=is_stored)
-
-    def put(self, rows: DataFrame, *, delete: Column | None = None, replaces: Column | None = None) -> int:
-        """An `upsert` that does not search the table. Writing is cheaper; reading is dearer until compaction.
+        return self.put(pairs, stored_in=stored(self.layout.partition))
 
-        The first batch of an empty table is not staged, but goes straight into its partitions.
+    def put(self, rows: DataFrame, *, delete: Column | None = None, stored_in: Column | None = None) -> int:
+        """Make each row of a batch the table's row for its key, and return their number.
 
         Args:
             delete: Marks the rows that remove their key instead.
-            replaces: Marks the rows whose key may be stored, if the caller knows. By default any may be.
+            stored_in: The partition that holds each row's key, or null, if `match` has told. It spares a search.
         """
-        flags = {
-            "_delete": F.lit(False) if delete is None else is_true(delete),
-            "_replaces": F.lit(True) if replaces is None else replaces,
-        }
-        flagged = rows.withColumns(flags).drop("created_at")
-        if self._is_empty():
+        flagged = rows.withColumn("_delete", F.lit(False) if delete is None else is_true(delete))
+        existing = self._partitions()
+        if not existing:
             return self.overwrite(flagged.where("NOT _delete"))
 
-        staging, written = self.staging(), Observation()
-        counts = [F.expr("count(*) AS changes"), F.expr("count_if(NOT _delete) AS rows")]
-        staging.add(self._typed(flagged, *flags).observe(written, *counts))
-        is_long = staging.last_batch + 1 >= MOST_STAGED_BATCHES
-        if written.get["changes"] and (is_long or staging.size_in_bytes() >= MOST_STAGED_BYTES * self.buckets):
-            self.compact()
-        return written.get["rows"]
-
-    def match(self, rows: DataFrame, when: Column | None = None, within: Column | None = None) -> DataFrame:
+        flagged = flagged.withColumn("_stored_in", F.lit(stored_in).cast("string")).drop("created_at")
+        batch = pin(
+            self._typed(flagged, "_delete", "_stored_in"),
+            named=F.collect_set(self._partition_name()),
+            filled=F.collect_set(F.when(~F.col("_delete"), self._partition_name())),
+            holding=F.collect_set("_stored_in"),
+            written=F.count_if(~F.col("_delete")),
+        )
+        if not batch.rows:
+            return 0
+        holding = self._partitions_of(self._stored_rows(batch)) if stored_in is None else set(batch.facts["holding"])
+        filled, added = set(batch.facts["filled"]), batch.frame.drop("_delete", "_stored_in")
+
+        # After a broadcast join the kept rows are still in the tasks that read their files, and need not move.
+        kept = self.read().join(batch.lookup(*self.layout.key), list(self.layout.key), "left_anti")
+        merged = self._spread(added).unionByName(kept) if batch.is_small else self._spread(added.unionByName(kept))
+        self._rewrite(holding | (filled - existing), merged)
+        if growing := (filled & existing) - holding:
+            super()._insert(added.where(self._is_in(growing)), overwrite=False)
+        return batch.facts["written"]
+
+    def match(self, rows: DataFrame, when: Column | None = None) -> DataFrame:
         """The rows of a batch that `upsert` would apply, with whether their key `is_stored`, and its `stored` row."""
-        batch, staging, settled = self._typed(rows), self.staging(), self._read_files()
-        candidates = settled if within is None else settled.where(within)
-        pairs = self._spread(batch).join(_prefixed(candidates, "settled_", self._key), self._key, "left")
-        value = "settled_{0}"
-        if staging.last_batch:
-            is_latest = F.expr(f"_batch = max(_batch) OVER (PARTITION BY {', '.join(self._key)})")
-            staged = self._spread(staging.read(self._staged_columns)).withColumn("is_latest", is_latest)
-            latest = _prefixed(staged.where("is_latest"), "staged_", self._key)
-            pairs = pairs.join(latest.hint("merge"), self._key, "left")
-            value = "CASE WHEN staged__batch IS NULL THEN settled_{0} WHEN NOT staged__delete THEN staged_{0} END"
-
-        columns = [f"{value.format(name)} AS stored_{name}" for name in settled.columns if name not in self._key]
-        is_stored = f"{value.format(self.layout.partition)} IS NOT NULL AS is_stored"
-        pairs = pairs.selectExpr(*batch.columns, *columns, is_stored)
+        batch, key = pin(self._typed(rows), named=F.collect_set(self._partition_name())), list(self.layout.key)
+        found = self._stored_rows(batch)
+        found = found.toDF(*(name if name in key else f"stored_{name}" for name in found.columns))
+        pairs = batch.frame.join(found, key, "left").withColumn("is_stored", stored(self.layout.partition).isNotNull())
         return pairs if when is None else pairs.where(~F.col("is_stored") | when)
 
-    def compact(self) -> None:
-        """Fold the staged batches into the partitions that they change, leaving all others untouched.
-
-        The batches stay in force until the end, so the table reads the same if this is interrupted between steps.
-        Working bucket by bucket also gathers each bucket's settled files into one per partition.
-        """
-        staging, partition = self.staging(), self.layout.partition
-        if not staging.last_batch:
-            return
-        settled, staged = self._read_files(), staging.read(self._staged_columns)
-        keys = self._by_bucket(self._keys_of(staged))
-        changed = staged.select(partition)
-        if not self.layout.partition_follows_key:
-            changed = changed.union(settled.join(keys, self._same_key(), "left_semi").select(partition))
-        partitions = self._partitions_of(changed)
-
-        latest = self._live(self._not_replaced(self._spread(staged), keys))
-        with staging.folding():
-            self._rewrite(partitions, self._not_replaced(settled, keys).union(latest))
-        log.info("Compacted %d partitions of %s.", len(partitions), self.layout.name)
-
-    def _keys_of(self, staged: DataFrame) -> Pinned:
-        return pin(_prefixed(staged.select(*self._key, "_batch"), "staged_"))
-
-    def _by_bucket(self, keys: Pinned) -> DataFrame:
-        strategy = "shuffle_hash" if keys.size_in_bytes <= MOST_HASHED_BYTES * self.buckets else "merge"
-        return keys.frame.repartition(self.buckets, *(f"staged_{name}" for name in self._key)).hint(strategy)
-
-    def _same_key(self) -> Column:
-        return F.expr(" AND ".join(f"{name} = staged_{name}" for name in self._key))
-
-    def _not_replaced(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """The rows whose key no later batch names. Unlike ranking them, this lets filters reach the files."""
-        is_later = F.expr("staged__batch > _batch" if "_batch" in rows.columns else "true")
-        return rows.join(keys, self._same_key() & is_later, "left_anti")
-
-    def _live(self, staged: DataFrame) -> DataFrame:
-        return staged.where("NOT _delete").drop("_delete", "_replaces", "_batch")
-
-    def _is_empty(self) -> bool:
-        return not self._has_partitions() and not self.staging().last_batch
-
-    def _declaration(self) -> str:
-        key, order = ", ".join(self._key), ", ".join(self.layout.sort or self._key)
-        return f"{super()._declaration()} CLUSTERED BY ({key}) SORTED BY ({order}) INTO {self.buckets} BUCKETS"
-
-    def _read_for_rewrite(self) -> DataFrame:
-        self.compact()
-        return self._read_files()
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.buckets, *self._key)
+    def _stored_rows(self, batch: Pinned) -> DataFrame:
+        """The rows that have a key of the batch. If keys cannot move, only the batch's own partitions are read."""
+        table = self.read()
+        searched = table.where(self._is_in(batch.facts["named"])) if self.layout.partition_follows_key else table
+        return searched.join(batch.lookup(*self.layout.key), list(self.layout.key), "left_semi")
 
     def _insert(self, typed: DataFrame, *, overwrite: bool) -> int:
-        if not self._is_empty():
+        if self._partitions():
             raise ValueError(f"{self.layout.name} has rows, so only an upsert can keep its keys unique.")
         return super()._insert(typed, overwrite=overwrite)
-
-
-def _prefixed(rows: DataFrame, prefix: str, except_for: Sequence[str] = ()) -> DataFrame:
-    return rows.toDF(*(name if name in except_for else prefix + name for name in rows.columns))

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from enum import Enum
 from typing import NamedTuple
 
 from millwright import schemas
@@ -10,14 +9,6 @@ from millwright.functions.nodes import RELATIONSHIPS
 from millwright.schemas import Columns
 
 
-class Size(Enum):
-    """Roughly how large a table gets, compared with the event table."""
-
-    EVENTS = 1
-    HOURS = 1 / 4
-    ASSETS = 1 / 16
-
-
 class Derived(NamedTuple):
     """A column's type, and the SQL expression that is cast to it."""
 
@@ -36,12 +27,11 @@ class Layout:
 
     Attributes:
         columns: What the table is about.
-        key: Names a row. A keyed table is bucketed by it, so that merging a batch never shuffles the table.
+        key: Names a row. A table that has one is kept by upserts.
         partition: The column that gets one folder per value. A keyed table needs one, outside its key.
         derived: Columns that the table computes from the others. The partition column may be one of them.
         sort: The order within the files of a keyed table, which lets readers skip row groups. By default the key.
         origin: Optional columns that tell where a row came from.
-        size: Decides how many buckets a keyed table gets.
     """
 
     name: str
@@ -51,7 +41,6 @@ class Layout:
     derived: Mapping[str, Derived] = field(default_factory=dict)
     sort: tuple[str, ...] = ()
     origin: Columns = field(default_factory=dict)
-    size: Size = Size.ASSETS
 
     @property
     def given_columns(self) -> Columns:
@@ -81,7 +70,6 @@ RAW_EVENTS = Layout(
     derived={name: day_of(time) for name, time in schemas.EVENT_DATES.items()},
     sort=("source", "event_id"),
     origin={"seq_no": "bigint"},
-    size=Size.EVENTS,
 )
 DEAD_LETTERS = Layout(
     "dead_letter_events",
@@ -89,13 +77,14 @@ DEAD_LETTERS = Layout(
     partition="load_id",
     origin={"seq_no": "bigint", "load_id": "string"},
 )
+# In a bucket whose signals have expired, `saved_until` is when the last of them had been loaded.
 HOURLY = Layout(
     "machine_signal_hourly",
     schemas.BUCKET,
     key=schemas.BUCKET_KEY,
     partition="day",
     derived={"day": day_of("hour_start")},
-    size=Size.HOURS,
+    origin={"saved_until": "timestamp_ntz"},
 )
 # Arbitrary text cannot name a folder, so relationships from elsewhere share one.
 EDGES = Layout(

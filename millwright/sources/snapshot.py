@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from millwright import schemas
 from millwright.checkpoint import scratch_folder
 from millwright.session import side_by_side
-from millwright.sources import files
 from millwright.sources.layouts import CORE_TABLES, DEAD_LETTERS, Layout
 from millwright.sources.store import Store
 
@@ -40,9 +39,7 @@ def import_tables(store: Store, folder: str, *layouts: Layout) -> None:
 
 
 def working_copy(spark: SparkSession, folder: str, *layouts: Layout) -> Store:
-    """A new store in the shared folder, sized for the snapshot and holding copies of the given tables."""
-    shares = {**dict.fromkeys(TABLES, 1), **{layout.name: layout.size.value for layout in CORE_TABLES if layout.key}}
-    expected_bytes = max(files.size_in_bytes(spark, table_path(folder, name)) / share for name, share in shares.items())
-    store = Store(spark, scratch_folder(spark, "store"), expected_bytes=int(expected_bytes))
+    """A new store in the shared folder, holding copies of the given tables."""
+    store = Store(spark, scratch_folder(spark, "store"))
     import_tables(store, folder, *layouts)
     return store

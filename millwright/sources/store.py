@@ -1,60 +1,41 @@
 """A store: one folder of Parquet tables, registered as one database in Spark's catalog."""
 
 import hashlib
-import json
-import math
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.sources import files, layouts
 from millwright.sources.keyed import KeyedTable
-from millwright.sources.layouts import Layout, Size
+from millwright.sources.layouts import Layout
 from millwright.sources.table import Table
 
-LEAST_BUCKET_BYTES = 2**19
-MOST_BUCKET_BYTES = 2**30
-MOST_BUCKETS = 100_000
-
-_BUCKETS_FILE = "buckets.json"
-
-
-def buckets_for(size_in_bytes: float | None, cores: int) -> int:
-    """A bucket count for a table of about that size: one per core, unless buckets would be too small or too large."""
-    if size_in_bytes is None:
-        return cores
-    worth_having = min(cores, math.ceil(size_in_bytes / LEAST_BUCKET_BYTES))
-    return min(max(1, worth_having, math.ceil(size_in_bytes / MOST_BUCKET_BYTES)), MOST_BUCKETS)
-
 
 class Store:
-    """Opens the store at `root`, or starts one. The folder alone is enough to open it again from a new session.
+    """Opens the store at `root`, or starts one. The folder alone is enough to open it again from a new session."""
 
-    Args:
-        expected_bytes: The size that the event table of a new store is expected to reach. It decides how many
-            buckets the keyed tables get and is recorded in the folder, because those counts must never change.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, *, expected_bytes: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.database = f"millwright_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root", args={"root": self.root})
-        self._buckets = self._recorded_buckets(expected_bytes)
         self._tables: dict[str, Table] = {}
         self._opening = threading.Lock()
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
-        """Whether a store was started at `root`."""
-        return files.exists(spark, f"{root}/{_BUCKETS_FILE}")
+        """Whether `root` holds one of the four tables that every load updates."""
+        return any(files.exists(spark, f"{root}/{layout.name}") for layout in layouts.CORE_TABLES)
+
+    def has(self, layout: Layout) -> bool:
+        """Whether the table of that layout was created."""
+        return files.exists(self.spark, f"{self.root}/{layout.name}")
 
     def table(self, layout: Layout) -> Table | KeyedTable:
         """The table of that layout, created empty if the store lacks it. It is keyed if the layout has a key."""
         with self._opening:
             if layout.name not in self._tables:
-                place = (self.spark, layout, self.database, self.root)
-                table = KeyedTable(*place, self._buckets[layout.size.name]) if layout.key else Table(*place)
+                table = (KeyedTable if layout.key else Table)(self.spark, layout, self.database, self.root)
                 table.create()
                 self._tables[layout.name] = table
         return self._tables[layout.name]
@@ -87,12 +68,3 @@ class Store:
     def edges(self) -> KeyedTable:
         """The plant graph."""
         return self.table(layouts.EDGES)
-
-    def _recorded_buckets(self, expected_bytes: int | None) -> dict[str, int]:
-        """The bucket count for each size of table."""
-        path = f"{self.root}/{_BUCKETS_FILE}"
-        if not files.exists(self.spark, path):
-            cores = self.spark.sparkContext.defaultParallelism
-            counts = {size.name: buckets_for(expected_bytes and expected_bytes * size.value, cores) for size in Size}
-            files.write_new_text(self.spark, path, json.dumps(counts))
-        return json.loads(files.read_text(self.spark, path))

@@ -1,6 +1,8 @@
 """A Parquet table that is written by appending, or by replacing whole partitions."""
 
+from collections.abc import Iterable
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +27,13 @@ class Table:
         """Declare the table where the catalog lacks it, keeping whatever its folder holds."""
         files.make_folder(self.spark, self.path)
         self.spark.sql(self._declaration(), args={"path": self.path})
-        if self._has_partitions():
+        if self._partitions():
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
-        """Every column of the table, bookkeeping included."""
-        return self._read_files()
+        """Every column of the table, bookkeeping included. The frame is readable until the next write."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
 
     def rows(self) -> DataFrame:
         """The table without its bookkeeping columns."""
@@ -47,14 +50,14 @@ class Table:
     def replace_where(self, condition: Column, rows: DataFrame) -> int:
         """Put `rows`, which all meet `condition`, in the place of the stored rows that do. Returns their number."""
         added = pin(self._typed(rows.drop("created_at")), partitions=F.collect_set(self._partition_name()))
-        current = self._read_for_rewrite()
+        current = self.read()
         partitions = self._partitions_of(current.where(condition)) | set(added.facts["partitions"])
         self._rewrite(partitions, current.where(~is_true(condition)).union(self._spread(added.frame)))
         return added.rows
 
     def delete_where(self, condition: Column) -> None:
         """Take the rows that meet `condition` out of the table, rewriting only the partitions that have some."""
-        current = self._read_for_rewrite()
+        current = self.read()
         self._rewrite(self._partitions_of(current.where(condition)), current.where(~is_true(condition)))
 
     def _declaration(self) -> str:
@@ -63,13 +66,6 @@ class Table:
             CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.layout.stored_columns)})
             USING parquet OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :path {partitioning}"""
 
-    def _read_files(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
-    def _read_for_rewrite(self) -> DataFrame:
-        return self._read_files()
-
     def _typed(self, rows: DataFrame, *extras: str) -> DataFrame:
         """The stored columns in their declared order and types. Absent ones are null, or derived where they can be."""
         layout = self.layout
@@ -86,9 +82,14 @@ class Table:
         """The rows in evenly filled tasks per partition, so that a write makes few, large files."""
         return rows.hint("rebalance", self.layout.partition) if self.layout.partition else rows
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        order = self.layout.sort or self.layout.key
+        return rows.sortWithinPartitions(self.layout.partition, *order) if order else rows
+
     def _insert(self, typed: DataFrame, *, overwrite: bool) -> int:
         written = Observation()
-        self._spread(typed).observe(written, F.expr("count(*) AS rows")).write.insertInto(self.name, overwrite)
+        counted = self._spread(typed).observe(written, F.expr("count(*) AS rows"))
+        self._sorted(counted).write.insertInto(self.name, overwrite)
         return written.get["rows"]
 
     def _rewrite(self, partitions: set[str], rows: DataFrame) -> None:
@@ -96,9 +97,9 @@ class Table:
         if not partitions:
             return
         partition, filled = self.layout.partition, Observation()
-        chosen = rows.where(self._partition_name().isin(*partitions))
+        chosen = rows.where(self._is_in(partitions))
         observed = chosen.observe(filled, F.collect_set(partition).cast("array<string>").alias("names"))
-        observed.write.insertInto(self.name, overwrite=True)
+        self._sorted(observed).write.insertInto(self.name, overwrite=True)
 
         # A dynamic overwrite skips partitions that are left without rows, so those are overwritten by name.
         blanks = ", ".join("NULL" for name in self.layout.stored_columns if name != partition)
@@ -110,9 +111,14 @@ class Table:
     def _partition_name(self) -> Column:
         return F.col(self.layout.partition).cast("string")
 
+    def _is_in(self, partitions: Iterable[str]) -> Column:
+        return self._partition_name().isin(sorted(partitions))
+
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         names = rows.select(self.layout.partition).distinct().select(self._partition_name())
         return {name for (name,) in names.collect()}
 
-    def _has_partitions(self) -> bool:
-        return any(name.startswith(f"{self.layout.partition}=") for name in files.names_in(self.spark, self.path))
+    def _partitions(self) -> set[str]:
+        prefix = f"{self.layout.partition}="
+        names = files.names_in(self.spark, self.path)
+        return {unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}

@@ -6,8 +6,6 @@ from pyspark.sql import SparkSession
 
 from millwright.operators import skew
 from millwright.session import build_session
-from millwright.sources import keyed
-from millwright.sources import store as stores
 from millwright.sources.store import Store
 from tests.awkward_plant import awkward_tables
 from tests.rows import write_snapshot
@@ -32,29 +30,50 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> Store:
-    """An empty store whose event table has three buckets, unlike any shuffle of the session."""
-    return Store(spark, str(tmp_path / "store"), expected_bytes=3 * stores.LEAST_BUCKET_BYTES)
+    return Store(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture
 def at_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Sends small data down the paths meant for large data: no broadcasts, busy keys, frequent compaction."""
+    """Sends small data down the paths meant for large data: no broadcasts, and busy keys."""
     monkeypatch.setattr(skew, "BUSY_ROWS", 8)
-    monkeypatch.setattr(keyed, "MOST_STAGED_BATCHES", 3)
-    monkeypatch.setattr(stores, "LEAST_BUCKET_BYTES", 2**15)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def unmerged_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keeps Spark from merging the tasks of a shuffle, which it does only because test data is small."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows, mode="simple"):
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture(scope="session")
+def test_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def small_snapshot() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def small_snapshot(test_data: str) -> str:
+    return f"{test_data}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_snapshot() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def large_snapshot(test_data: str) -> str:
+    return f"{test_data}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -134,9 +134,10 @@ def test_each_edge_is_stored_once_from_its_earliest_sighting(spark, store):
 def test_merging_keeps_a_first_sighting_that_rebuilding_forgets(spark, store):
     graph.rebuild_edges(store, events(spark, signal("08:00")))
     for seen, change in [("07:00", "backdated"), ("07:00", "kept"), ("09:00", "kept")]:
+        files = data_files(store.edges.path)
         merged = graph.merge_edges(store, events(spark, signal(seen)))
         assert_rows(merged.select("valid_from", "change_type"), [(at("07:00"), change)])
-    assert store.edges.staging().last_batch == 1
+        assert (data_files(store.edges.path) == files) == (change == "kept")
     graph.rebuild_edges(store, events(spark, signal("09:00")))
     assert_rows(store.edges.read().select("valid_from"), [(at("09:00"),)])
 

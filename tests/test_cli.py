@@ -71,10 +71,11 @@ def test_a_watched_plant_can_be_checked_and_repaired(run, inbox):
     assert run("audit").where("violations > 0").isEmpty()
 
 
-def test_an_imported_snapshot_can_be_expired_and_compacted(run, small_snapshot):
+def test_an_imported_snapshot_can_be_expired(run, small_snapshot):
     imported = dict(run("import-snapshot", small_snapshot).collect())
     expired = sum(row.rows_expired for row in run("expire", "--days", 2).collect())
-    assert 0 < dict(run("compact").collect())["raw_events"] == imported["raw_events"] - expired < imported["raw_events"]
+    assert 0 < run("sql", "SELECT * FROM {raw_events}").count() == imported["raw_events"] - expired
+    assert expired
 
 
 def test_a_failed_step_fails_the_command(run, tmp_path):

@@ -21,36 +21,18 @@ from tests.compare import assert_rows
 from tests.rows import at, events, frame, signal
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows, mode="simple"):
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.fixture
-def unmerged_tasks(spark):
-    """Keeps Spark from merging the tasks of a shuffle, which it does only because test data is small."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.fixture
 def table(spark, store):
-    """An event table with settled rows and a staged correction."""
+    """An event table that has taken a correction."""
     store.raw_events.append(events(spark, signal("2025-03-01 08:00", event_id="a"), signal("08:00")))
     store.raw_events.upsert(events(spark, signal("09:00", event_id="a")))
     return store.raw_events
 
 
-def test_filters_and_column_choice_reach_the_files_through_staged_upserts(table, plan_of):
+def test_filters_and_column_choice_reach_the_files(table, plan_of):
     plan = plan_of(top_machines(table.read(), now=at("12:00")), "formatted")
     assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2025-03-29", plan)
-    assert plan.count("EqualTo(metric,vibration)") == plan.count("GreaterThanOrEqual(event_ts,") == 2
-    assert "GreaterThanOrEqual(event_date,2025-03-29)" in plan
+    assert plan.count("EqualTo(metric,vibration)") == plan.count("GreaterThanOrEqual(event_ts,") == 1
     assert "sensor_id" not in plan
     assert "TakeOrderedAndProject" in plan
 
@@ -63,14 +45,10 @@ def test_signals_that_were_ingested_days_ago_are_not_even_scanned(spark, store):
     assert scan.metrics().apply("numOutputRows").value() == 1
 
 
-@pytest.mark.usefixtures("at_scale")
-def test_neither_reading_nor_matching_shuffles_the_table(spark, table, plan_of):
-    """The only shuffles are the ones asked for, of the batch and the staged rows; Spark has to add none."""
-    for rows in (table.read(), table.match(events(spark, signal("10:00")))):
-        plan = plan_of(rows)
-        assert "Bucketed: true" in plan
-        assert "ENSURE_REQUIREMENTS" not in plan
-        assert "Broadcast" not in plan
+def test_a_small_batch_is_matched_without_shuffling_the_table(spark, table, plan_of):
+    plan = plan_of(table.match(events(spark, signal("10:00"))))
+    assert "Exchange" not in plan[re.search("BroadcastHashJoin.*LeftSemi", plan).end() : plan.index("FileScan")]
+    assert "Join" not in plan_of(table.read())
 
 
 def test_all_edges_come_from_one_scan_and_one_shuffle(spark, small_snapshot, plan_of):

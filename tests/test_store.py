@@ -1,18 +1,18 @@
-"""Tables and stores: upserts, compaction, range replacement, and what failures leave behind."""
+"""Tables and stores: upserts, range replacement, and what failures leave behind."""
 
 from datetime import date, datetime
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from millwright import schemas
-from millwright.sources import keyed
 from millwright.sources.keyed import KeyedTable, stored
-from millwright.sources.store import MOST_BUCKETS, Store, buckets_for
+from millwright.sources.store import Store
 from tests.compare import assert_rows
 from tests.rows import data_files, events, frame, order, signal
 
@@ -22,7 +22,11 @@ def on_day(day, event_id, value=1.0, **fields):
 
 
 def assert_holds(table, **values):
-    assert_rows(table.read().select("event_id", "value"), values.items())
+    """The catalog and a plain reader of every file below the store both find just these events."""
+    root = Path(table.path.removeprefix("file:")).parent
+    assert_rows(table.spark.table(table.name).select("event_id", "value"), values.items())
+    on_disk = [row for name in data_files(str(root)) for row in pq.ParquetFile(root / name).read().to_pylist()]
+    assert sorted((row["event_id"], row["value"]) for row in on_disk if "value" in row) == sorted(values.items())
 
 
 def day_folders(table):
@@ -45,13 +49,13 @@ def test_an_upsert_replaces_whole_rows_and_stamps_them(spark, table):
     assert rows["b"].created_at == stamps["b"]
 
 
-def test_an_upsert_rewrites_no_file_and_leaves_earlier_reads_as_they_were(spark, table):
+def test_new_keys_are_appended_and_a_refused_row_rewrites_nothing(spark, table):
     files = data_files(table.path)
-    table.upsert(events(spark, on_day(1, "a", 2.0)))
-    earlier = table.read()
-    table.upsert(events(spark, on_day(1, "a", 3.0)))
-    assert data_files(table.path) == files
-    assert_rows(earlier.where("event_id = 'a'").select("value"), [(2.0,)])
+    table.upsert(events(spark, on_day(1, "d"), on_day(4, "e")))
+    assert table.upsert(events(spark, on_day(1, "a", 0.5)), when=F.col("value") > stored("value")) == 0
+    assert len(data_files(table.path) - files) == 2
+    assert files < data_files(table.path)
+    assert_holds(table, a=1.0, b=1.0, c=1.0, d=1.0, e=1.0)
 
 
 def test_a_conditional_update_changes_only_what_it_names(spark, table):
@@ -82,19 +86,18 @@ def test_a_batch_takes_the_declared_types(spark, table):
     assert_holds(table, a=7.0, b=1.0, c=1.0)
 
 
-def test_compaction_moves_rows_between_days_drops_empty_days_and_spares_the_others(spark, table):
-    untouched = {name for name in data_files(table.path) if "2025-03-03" in name}
+def test_an_upsert_moves_rows_between_days_drops_empty_days_and_spares_the_others(spark, table):
+    untouched = {name for name in data_files(table.path) if "2025-03-01" not in name}
     table.upsert(events(spark, on_day(2, "a", 2.0), on_day(4, "d")))
-    table.compact()
     assert day_folders(table) == ["02", "03", "04"]
     assert untouched <= data_files(table.path)
-    assert table.staging().last_batch == 0
     assert_rows(spark.read.parquet(table.path).select("event_id", "value"), dict(a=2.0, b=1.0, c=1.0, d=1.0).items())
 
 
-def test_an_interrupted_compaction_doubles_nothing_and_can_be_repeated(spark, table, monkeypatch):
-    table.upsert(events(spark, on_day(2, "a", 2.0), on_day(4, "d")))
-    rewrite = table._rewrite
+@pytest.mark.parametrize("only_higher", [False, True])
+def test_an_interrupted_upsert_is_mended_by_repeating_it(spark, table, monkeypatch, only_higher):
+    batch, rewrite = events(spark, on_day(2, "a", 2.0), on_day(4, "d")), table._rewrite
+    when = F.col("value") > stored("value") if only_higher else None
 
     def rewrite_and_fail(*arguments):
         rewrite(*arguments)
@@ -102,11 +105,10 @@ def test_an_interrupted_compaction_doubles_nothing_and_can_be_repeated(spark, ta
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(table, "_rewrite", rewrite_and_fail)
-        table.compact()
-    assert_holds(table, a=2.0, b=1.0, c=1.0, d=1.0)
-    table.upsert(events(spark, on_day(5, "d", 3.0)))
-    table.compact()
-    assert_holds(table, a=2.0, b=1.0, c=1.0, d=3.0)
+        table.upsert(batch, when=when)
+    for _ in range(2):
+        table.upsert(batch, when=when)
+        assert_holds(table, a=2.0, b=1.0, c=1.0, d=1.0)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -127,11 +129,11 @@ def test_tasks_that_are_lost_halfway_and_repeated_write_and_count_once(spark, ta
     assert_holds(table, a=2.0, b=1.0, c=1.0, d=1.0)
 
 
-@pytest.mark.parametrize("most_hashed_bytes", [0, keyed.MOST_HASHED_BYTES])
-@pytest.mark.usefixtures("at_scale")
-def test_any_series_of_writes_gives_what_a_dictionary_holds(spark, store, monkeypatch, most_hashed_bytes):
-    monkeypatch.setattr(keyed, "MOST_HASHED_BYTES", most_hashed_bytes)
-    random, table, expected = Random(most_hashed_bytes), store.raw_events, {}
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_any_series_of_writes_gives_what_a_dictionary_holds(spark, store, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("at_scale")
+    random, table, expected = Random(broadcast), store.raw_events, {}
     for step in range(8):
         values = {key: float(random.randrange(-3, 9)) for key in random.sample("abcdefghij", 6)}
         batch = events(spark, *(on_day(random.randint(1, 4), *item) for item in values.items()))
@@ -142,10 +144,9 @@ def test_any_series_of_writes_gives_what_a_dictionary_holds(spark, store, monkey
             table.upsert(batch, when=F.col("value") > stored("value"))
             expected |= {key: max(value, expected.get(key, value)) for key, value in values.items()}
         assert_holds(table, **expected)
-        assert table.staging().last_batch < keyed.MOST_STAGED_BATCHES
 
 
-def test_replacing_and_deleting_reach_staged_rows_and_keep_those_with_an_unknown_condition(spark, table):
+def test_replacing_and_deleting_keep_the_rows_with_an_unknown_condition(spark, table):
     table.upsert(events(spark, on_day(3, "d", 5.0), on_day(3, "e", None)))
     assert table.replace_where(F.col("value") > 2, events(spark, on_day(7, "f", 3.0))) == 1
     assert_holds(table, a=1.0, b=1.0, c=1.0, e=None, f=3.0)
@@ -162,21 +163,13 @@ def test_the_folder_alone_reopens_a_store(spark, store, table):
     for name in (table.name, store.dead_letters.name):
         spark.sql(f"DROP TABLE {name}")
 
-    reopened = Store(spark, store.root, expected_bytes=2**40)
-    assert reopened.raw_events.buckets == table.buckets
+    reopened = Store(spark, store.root)
     assert_holds(reopened.raw_events, a=2.0, b=1.0, c=1.0)
     assert_rows(reopened.dead_letters.read().select("load_id"), [("007/a b=c",)])
 
 
-def test_sql_sees_staged_rows_and_binds_values(spark, store, table):
+def test_sql_sees_upserted_rows_and_binds_values(spark, store, table):
     table.upsert(events(spark, order("08:00", "W-1", event_id="a", machine_id="' OR '' = '")))
     statement = "SELECT event_id FROM {raw_events} WHERE machine_id = :machine"
     assert_rows(store.sql(statement, {"machine": "' OR '' = '"}), [("a",)])
     assert_rows(store.sql(statement, {"machine": "M-1"}), [("b",), ("c",)])
-
-
-@pytest.mark.parametrize(
-    ("size", "buckets"), [(None, 16), (0, 1), (2**20, 2), (2**30, 16), (2**40, 1024), (2**50, MOST_BUCKETS)]
-)
-def test_bucket_counts_follow_the_size(size, buckets):
-    assert buckets_for(size, cores=16) == buckets
