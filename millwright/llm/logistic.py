@@ -30,14 +30,14 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def fit_logistic(entries: Entries, labels: np.ndarray, used: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """The weights with the least log loss on the `used` rows plus an L2 penalty per column, found by L-BFGS."""
+def fit_logistic(entries: Entries, labels: np.ndarray, costs: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """The weights with the least log loss, weighted by the rows' `costs`, plus an L2 penalty per column; by L-BFGS."""
 
     def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
         logits = entries.times(weights, len(labels))
-        errors = used * (sigmoid(logits) - labels)
+        errors = costs * (sigmoid(logits) - labels)
         slope = np.bincount(entries.column, entries.value * errors[entries.row], minlength=len(weights))
-        loss = used @ (np.logaddexp(0, logits) - labels * logits)
+        loss = costs @ (np.logaddexp(0, logits) - labels * logits)
         return loss + penalties @ weights**2 / 2, slope + penalties * weights
 
     weights, history = np.zeros(len(penalties)), deque(maxlen=_REMEMBERED_STEPS)

@@ -26,8 +26,8 @@ from millwright.llm.words import ALPHANUMERIC, Words, split_words
 # A word also counts as its beginnings of these lengths, which carry over to inflected forms that no label covers.
 STEM_LENGTHS = (4, 6)
 MOST_TERMS = 2000
-# The G statistic that a term must reach to enter a model; chance reaches it once in a thousand times.
-LEAST_EVIDENCE = 10.8
+# The G statistic that a term must reach to enter a model; chance reaches it once in a hundred times.
+LEAST_EVIDENCE = 6.6
 TERM_PENALTY = 0.01
 CHAIN_PENALTY = 1.0
 BIAS_PENALTY = 0.01
@@ -195,7 +195,9 @@ def _fit_link(entries: Entries, term_count: int, earlier: np.ndarray, flags: np.
     row, column = np.nonzero(extra)
     features = Entries(*map(np.concatenate, zip(sparse, (row, len(chosen) + column, extra[row, column]))))
     penalties = np.repeat([TERM_PENALTY, CHAIN_PENALTY, BIAS_PENALTY], [len(chosen), earlier.shape[1], 1])
-    fitted = fit_logistic(features, flags, used, penalties)
+    # Both classes count alike, or a model with few examples would give a rare category the benefit of every doubt.
+    odds = max((~flags & used).sum() / (flags & used).sum(), 1)
+    fitted = fit_logistic(features, flags, used * np.where(flags, odds, 1), penalties)
     weights[chosen] = fitted[: len(chosen)] * ratios
     return Link(weights, fitted[len(chosen) : -1], fitted[-1])
 
