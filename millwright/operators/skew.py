@@ -22,17 +22,12 @@ def busy_keys(rows: DataFrame, key: str) -> dict[str, int]:
 
 
 def thinned(rows: DataFrame, wanted: Pinned, on: Sequence[str]) -> DataFrame:
-    """The rows that match `wanted` if it is small enough to broadcast. Otherwise all rows, to avoid shuffling them."""
-    return rows.join(wanted.lookup(*on), list(on), "left_semi") if wanted.is_small else rows
+    """The rows that match `wanted`. If that is too large to broadcast, adaptive execution splits hot keys."""
+    return rows.join(wanted.lookup(*on), list(on), "left_semi")
 
 
 def aggregate_wanted(
     rows: DataFrame, wanted: Pinned, on: Sequence[str], measures: Sequence[Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Aggregate by `on` and `by`, for those values of `on` that occur in `wanted`. Each must have few values of `by`.
-
-    A small `wanted` is broadcast and thins the rows out first. A large one is joined after the aggregation, so a
-    hot group is reduced where it is read and never crosses the shuffle row by row.
-    """
-    groups = thinned(rows, wanted, on).groupBy(*on, *by).agg(*measures)
-    return groups if wanted.is_small else groups.join(wanted.lookup(*on), list(on), "left_semi")
+    """Aggregate by `on` and `by` just the rows whose values of `on` occur in `wanted`."""
+    return thinned(rows, wanted, on).groupBy(*on, *by).agg(*measures)

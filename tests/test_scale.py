@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin, scratch_folder, shared_folder
 from millwright.functions.time import wall_clock
-from millwright.operators import quantiles, skew
+from millwright.operators import hourly, quantiles, skew
 from millwright.operators.dedup import newest_copies
 from millwright.operators.edges import derive_edges
 from millwright.operators.events import since
@@ -51,6 +51,13 @@ def test_a_small_batch_is_matched_without_shuffling_the_table(spark, table, plan
     assert "Join" not in plan_of(table.read())
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_only_dirty_buckets_are_aggregated_even_without_a_broadcast(table, plan_of):
+    plan = plan_of(hourly.recompute(table.read(), hourly.dirty_buckets(table.read())))
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi") < plan.index("FileScan")
+    assert "Broadcast" not in plan
+
+
 def test_all_edges_come_from_one_scan_and_one_shuffle(spark, small_snapshot, plan_of):
     plan = plan_of(derive_edges(read_table(spark, small_snapshot, "raw_events")))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
