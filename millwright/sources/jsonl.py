@@ -53,14 +53,16 @@ def with_json_object(rows: DataFrame, text: Column, object_type: str) -> DataFra
 
     Spark's parser stops after the first value, so it would accept two lines that ran together and lose the second.
     The text is therefore parsed as the first item of an array, whose second must turn out to be a random seal. The
-    parser also steps over some broken strings, which only the corrupt-record field of the envelope gives away.
+    array's name is random too, so no text can close it and open another. The parser also steps over some broken
+    strings, which only the corrupt-record field of the envelope gives away.
     """
-    seal = secrets.token_hex(8)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"event_id":"{seal}"}}]}}'))
-    envelope = F.from_json(sealed, f"items array<{object_type}>, corrupt string", _STRICT_JSON)
-    is_whole = F.isnull("envelope.corrupt") & (F.get("envelope.items", 1)["event_id"] == seal)
+    seal, items = secrets.token_hex(8), f"items_{secrets.token_hex(8)}"
+    sealed = F.concat(F.lit(f'{{"{items}":['), text, F.lit(f',{{"event_id":"{seal}"}}]}}'))
+    envelope = F.from_json(sealed, f"{items} array<{object_type}>, corrupt string", _STRICT_JSON)
+    first, second = (F.get(f"envelope.{items}", place) for place in (0, 1))
+    is_whole = F.isnull("envelope.corrupt") & (second["event_id"] == seal)
     parsed = rows.withColumn("envelope", computed_once(envelope))
-    return parsed.withColumn("object", computed_once(F.when(is_whole, F.get("envelope.items", 0)))).drop("envelope")
+    return parsed.withColumn("object", computed_once(F.when(is_whole, first))).drop("envelope")
 
 
 def write_batch_files(lines: DataFrame, path: str) -> None:

@@ -41,7 +41,8 @@ def load_job(store: Store, feed: DataFrame, lateness: timedelta = ALLOWED_LATENE
 def ingest_job(store: Store, feed: DataFrame, name: str = "ingest") -> StreamJob:
     """Upsert valid events, the newest copy winning, and quarantine each invalid row once.
 
-    Copies are recognised against the event store itself, so it doesn't matter how far apart they arrive.
+    Copies are recognised against the event store itself, so it doesn't matter how far apart they arrive. Feeds that
+    share a store take turns, each under its own `name`.
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -50,18 +51,19 @@ def ingest_job(store: Store, feed: DataFrame, name: str = "ingest") -> StreamJob
             side_by_side(
                 store.spark,
                 lambda: upsert_events(store, accepted(validated), newest_wins=True),
-                lambda: quarantine(store, _not_yet_quarantined(store, rejected(validated), load_id), load_id),
+                lambda: quarantine(store, _not_yet_quarantined(store, rejected(validated), name, load_id), load_id),
             )
 
     return StreamJob(name, store, feed, apply)
 
 
-def _not_yet_quarantined(store: Store, rejects: DataFrame, load_id: str) -> DataFrame:
-    """Leave out rows that a broker delivers again: their feed position is among the dead letters of another load."""
+def _not_yet_quarantined(store: Store, rejects: DataFrame, name: str, load_id: str) -> DataFrame:
+    """Leave out rows that a broker delivers again: another load of the same job has rejected their feed position."""
     if "seq_no" not in rejects.columns:
         return rejects
     could_match = F.col("seq_no") >= rejects.agg(F.min("seq_no")).scalar()
-    known = store.dead_letters.read().where(could_match & (F.col("load_id") != load_id))
+    is_same_job = F.regexp_extract("load_id", r"(?s)\A(.*)-\d+\z", 1) == name
+    known = store.dead_letters.read().where(could_match & is_same_job & (F.col("load_id") != load_id))
     return rejects.select("seq_no", *schemas.DEAD_LETTER).distinct().join(known, "seq_no", "left_anti")
 
 

@@ -83,7 +83,7 @@ def test_across_batches_the_last_load_wins_even_with_an_older_copy(spark):
 
 def test_only_one_whole_json_object_is_well_formed(spark):
     broken = ['{"event_id": "a"', '{"event_id": "a"}{}', '{"event_id": "a"} x', "{}]", "[{}]", "null", "{'unit': 'C'}"]
-    broken += [r'{"unit": "\u00"}', '{"value": NaN}', '{"unit": "C",}', "{}]}"]
+    broken += [r'{"unit": "\u00"}', '{"value": NaN}', '{"unit": "C",}', "{}]}", '],"items":[{"event_id":"y"}']
     lines = parsed(spark, "", " \t", "{}", ' {"event_id": "007"} ', '{"event_id": 12, "Unit": "C"}', *broken)
     expected = [(None, None, False), ("007", None, False), ("12", None, False), *[(None, None, True)] * len(broken)]
     assert_rows(lines.select("event_id", "unit", "malformed"), expected)

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -23,7 +24,7 @@ class Inbox:
 
     def __init__(self, store, folder: Path, job, columns=schemas.EVENT):
         self.store, self.folder, self.job, self.columns = store, folder / "inbox", job, columns
-        self.folder.mkdir()
+        self.folder.mkdir(parents=True)
 
     def deliver(self, *rows):
         pq.write_table(arrow_table(self.columns, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
@@ -57,6 +58,13 @@ def test_ingest_ignores_outdated_copies_and_replayed_rows(store, tmp_path):
     assert store.dead_letters.read().count() == 1
 
 
+def test_two_feeds_with_equal_positions_keep_all_their_dead_letters(store, tmp_path):
+    for name in ("north", "north-0"):
+        inbox = Inbox(store, tmp_path / name, partial(feed.ingest_job, name=name), schemas.BROKER_FEED)
+        inbox.deliver(*messages([signal("08:00", None, event_id=name)]))
+    assert_rows(store.dead_letters.read().select("event_id", "seq_no"), [("north", 1), ("north-0", 1)])
+
+
 def test_a_correction_takes_back_a_maximum_and_can_empty_an_hour(store, tmp_path):
     inbox = Inbox(store, tmp_path, rollup.exact_rollup_job, schemas.BROKER_FEED)
     inbox.deliver(*messages([signal("05:10", 99.0, event_id="a"), signal("05:20", 2.0), signal("06:10", event_id="b")]))
