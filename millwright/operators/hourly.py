@@ -32,6 +32,18 @@ def bucket_measures() -> list[Column]:
     ]
 
 
+def merged_measures() -> list[Column]:
+    """The `bucket_measures` of several buckets together. Averages are weighted by their sample counts."""
+    weight = F.when(F.col("avg_value").isNotNull(), F.col("sample_count"))
+    return [
+        F.sum("sample_count").alias("sample_count"),
+        F.try_divide(F.sum(F.col("avg_value") * weight), F.sum(weight)).alias("avg_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.max("last_event_ts").alias("last_event_ts"),
+    ]
+
+
 def rollup(events: DataFrame) -> DataFrame:
     """Every bucket that has a signal."""
     return bucketed_signals(events).groupBy(*BUCKET_KEY).agg(*bucket_measures())
@@ -91,13 +103,6 @@ def dirty_bucket_report(events: DataFrame, lateness: timedelta = ALLOWED_LATENES
 
 
 def daily_rollup(hourly: DataFrame) -> DataFrame:
-    """Hourly buckets merged per day. Averages are weighted by their sample counts."""
-    weight = F.when(F.col("avg_value").isNotNull(), F.col("sample_count"))
-    return hourly.groupBy("machine_id", "metric", F.to_date("hour_start").alias("day")).agg(
-        F.count("*").alias("hour_count"),
-        F.sum("sample_count").alias("sample_count"),
-        F.try_divide(F.sum(F.col("avg_value") * weight), F.sum(weight)).alias("avg_value"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        F.max("last_event_ts").alias("last_event_ts"),
-    )
+    """Hourly buckets merged per day."""
+    days = hourly.groupBy("machine_id", "metric", F.to_date("hour_start").alias("day"))
+    return days.agg(F.count("*").alias("hour_count"), *merged_measures())

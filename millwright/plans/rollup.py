@@ -1,18 +1,20 @@
 """Keeping the hourly rollup right: routinely, after downtime, and while old signals expire."""
 
 import logging
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright import schemas
-from millwright.checkpoint import pin
-from millwright.functions.time import MICROSECOND, start_of_hour, wall_clock
-from millwright.functions.values import or_zero
+from millwright.checkpoint import Pinned, pin
+from millwright.functions.time import MICROSECOND, day_numbers, is_on_days, start_of_hour, wall_clock
+from millwright.functions.values import is_true, or_zero
 from millwright.operators import hourly
-from millwright.operators.events import between
+from millwright.operators.events import between, date_of
+from millwright.operators.skew import thinned
 from millwright.schemas import BUCKET_KEY
+from millwright.session import side_by_side
 from millwright.sources.keyed import stored
 from millwright.sources.layouts import Layout
 from millwright.sources.store import Store
@@ -25,6 +27,10 @@ DAILY = Layout(
     partition="day",
 )
 RETENTION_DAYS = 3
+# Signals before the latest of these days have expired, and the rollup is all that is left of them.
+CUTOFFS = Layout("retention_cutoffs", {"first_kept": "date"})
+# Eight bytes for each expired signal, by which a copy that is sent again is told from a signal that is just late.
+EXPIRED_IDS = Layout("expired_ids", {"id_hash": "bigint", "event_date": "date"}, partition="event_date")
 
 _BUCKET_FIELDS = ("source", "machine_id", "metric", "event_ts")
 
@@ -37,27 +43,33 @@ def refresh_recent(
     The window is measured in ingestion time, so a late signal reopens its hour however old that is. Signals that
     were ingested before the window but loaded only now are missed; `refresh_all` and `backfill` repair that.
     """
-    dirty = hourly.dirty_buckets(events, lateness, likely_mark)
-    upserted = store.hourly.put(hourly.recompute(events, dirty)) if dirty.rows else 0
+    return refresh_buckets(store, events, hourly.dirty_buckets(events, lateness, likely_mark))
+
+
+def refresh_buckets(store: Store, events: DataFrame, dirty: Pinned) -> int:
+    """Recompute those of the `hourly.dirty_buckets` that have not expired, and return their number."""
+    upserted = store.hourly.put(hourly.recompute(_unexpired(store, events), dirty)) if dirty.rows else 0
     log.info("Upserted %d hourly buckets.", upserted)
     return upserted
 
 
 def refresh_all(store: Store, events: DataFrame) -> int:
     """Upsert every bucket of `events`, and return their number. Buckets whose signals have expired stay."""
-    return store.hourly.put(hourly.rollup(events))
+    return store.hourly.put(hourly.rollup(_unexpired(store, events)))
 
 
 def backfill(store: Store, events: DataFrame, start: datetime, end: datetime) -> int:
     """Replace the hours from `start` up to `end` by what `events` give, and return the number of buckets written.
 
-    Stored buckets without signals are deleted, so the range should not reach back to signals that have expired.
+    Stored buckets without signals are deleted. Hours whose signals `expire_signals` has taken are left alone.
 
     Raises:
         ValueError: If the range does not begin and end on the hour, which would cut buckets in two.
     """
     if any(bound != start_of_hour(bound) for bound in (start, end)):
         raise ValueError("A backfill must begin and end on the hour.")
+    if cutoff := first_kept_day(store):
+        start = max(start, datetime.combine(cutoff, time()))
 
     in_hours = (F.col("hour_start") >= wall_clock(start)) & (F.col("hour_start") < wall_clock(end))
     on_days = F.col("day").between(start.date(), end.date())
@@ -65,7 +77,9 @@ def backfill(store: Store, events: DataFrame, start: datetime, end: datetime) ->
     return store.hourly.replace_where(on_days & in_hours, buckets)
 
 
-def load_with_rollup(store: Store, winners: DataFrame, when: Column | None = None) -> DataFrame:
+def load_with_rollup(
+    store: Store, winners: DataFrame, when: Column | None = None, sightings: DataFrame | None = None
+) -> DataFrame:
     """Upsert events, one per id, and refresh exactly the buckets that they enter or leave, however late they are.
 
     Returns those buckets with the `action` taken, 'upsert' or 'delete'. The rollup is written first, from the events
@@ -74,10 +88,12 @@ def load_with_rollup(store: Store, winners: DataFrame, when: Column | None = Non
 
     Args:
         when: Whether an incoming event replaces the `stored` one. By default it always does.
+        sightings: All copies that came, if the buckets of those that lose are to be refreshed too.
     """
     events, old_fields = store.raw_events.read(), [stored(name) for name in _BUCKET_FIELDS]
     changes = pin(store.raw_events.match(winners, when).select(*events.columns, stored("event_date"), *old_fields))
-    touched = hourly.buckets_of(changes.frame.select(*_BUCKET_FIELDS).union(changes.frame.select(*old_fields)))
+    entering = (changes.frame if sightings is None else sightings).select(*_BUCKET_FIELDS)
+    touched = hourly.buckets_of(_unexpired(store, entering.union(changes.frame.select(*old_fields))))
 
     staying = events.join(changes.lookup("event_id"), "event_id", "left_anti")
     updated = staying.unionByName(changes.frame.select(*events.columns))
@@ -101,16 +117,64 @@ def expire_signals(store: Store, days: int = RETENTION_DAYS) -> DataFrame:
     Age counts back from the date of the latest ingestion. Metadata and work orders never expire. Returns the
     `rows_expired` and `buckets_written` for each `event_date` that the store held.
 
-    Choose `days` above the longest delay: a signal that arrives after its hour has expired replaces that bucket.
+    The cutoff is recorded, and no refresh touches the hours before it again. A signal that still comes for one waits
+    in the event store until the next expiry adds it to its bucket. It counts once, however often it is sent and
+    wherever an expiry is interrupted; so a correction of an expired signal changes nothing.
     """
-    events = store.raw_events.read()
-    first_kept: date | None = events.agg(F.date_sub(F.to_date(F.max("ingestion_ts")), days)).first()[0]
+    events, recorded = store.raw_events.read(), first_kept_day(store)
+    due = F.date_sub(F.to_date(F.max("ingestion_ts")), days)
+    first_kept: date | None = events.agg(F.greatest(due, F.lit(recorded))).first()[0]
     expires = (F.col("source") == schemas.SIGNAL) & (F.col("event_date") < F.lit(first_kept))
 
-    buckets = pin(hourly.rollup(events.where(expires))).frame
-    expired = pin(events.groupBy("event_date").agg(F.count_if(expires).alias("rows_expired"))).frame
+    unseen = events.where(expires).withColumn("id_hash", F.xxhash64("event_id"))
+    if recorded:
+        unseen = _without_expired_ids(store, unseen)
+    buckets, expired = side_by_side(
+        store.spark,
+        lambda: pin(_saved_buckets(store, unseen, recorded)).frame,
+        lambda: pin(events.groupBy("event_date").agg(F.count_if(expires).alias("rows_expired"))).frame,
+    )
+
+    # Each step makes the one before it harmless to repeat.
     store.hourly.put(buckets)
+    if first_kept != recorded:
+        store.table(CUTOFFS).append(store.spark.range(0, 1, 1, 1).select(F.lit(first_kept).alias("first_kept")))
+    store.table(EXPIRED_IDS).append(unseen.select(*EXPIRED_IDS.columns))
     store.raw_events.delete_where(expires)
 
     written = buckets.groupBy(F.to_date("hour_start").alias("event_date")).agg(F.count("*").alias("buckets_written"))
     return expired.join(written, "event_date", "left").fillna(0)
+
+
+def first_kept_day(store: Store) -> date | None:
+    """The day before which the store's signals have expired, if any have."""
+    return store.table(CUTOFFS).read().agg(F.max("first_kept")).first()[0] if store.has(CUTOFFS) else None
+
+
+def _unexpired(store: Store, events: DataFrame) -> DataFrame:
+    cutoff = first_kept_day(store)
+    return events.where(date_of(events) >= cutoff) if cutoff else events
+
+
+def _without_expired_ids(store: Store, signals: DataFrame) -> DataFrame:
+    days = signals.agg(day_numbers("event_date")).first()[0]
+    known = store.table(EXPIRED_IDS).read().where(is_on_days(F.col("event_date"), days))
+    return signals.join(known, list(EXPIRED_IDS.columns), "left_anti")
+
+
+def _saved_buckets(store: Store, signals: DataFrame, recorded: date | None) -> DataFrame:
+    """The buckets of expiring signals. Before the `recorded` cutoff they are added to what the rollup has saved."""
+    key, bucketed = list(BUCKET_KEY), hourly.bucketed_signals(signals)
+    measures = [*hourly.bucket_measures(), F.max("created_at").alias("saved_until")]
+    if not recorded:
+        return bucketed.groupBy(*key).agg(*measures)
+
+    is_late = F.col("event_date") < recorded
+    late = hourly.buckets_of(signals.where(is_late))
+    saved = store.hourly.read().where(is_on_days(F.col("day"), late.facts["days"]))
+    saved = pin(thinned(saved, late, key).select(*schemas.BUCKET, "saved_until"))
+    unsaved = bucketed.where(is_late).join(saved.lookup(*key, "saved_until"), key, "left")
+    added = unsaved.where(~is_true(F.col("created_at") <= F.col("saved_until"))).groupBy(*key).agg(*measures)
+    merged = saved.frame.unionByName(added).groupBy(*key)
+    merged = merged.agg(*hourly.merged_measures(), F.max("saved_until").alias("saved_until"))
+    return bucketed.where(~is_late).groupBy(*key).agg(*measures).unionByName(merged)

@@ -8,7 +8,7 @@ from millwright.functions.time import HOUR
 from millwright.plans import etl, graph, rollup
 from millwright.plans.ingest import batches, ingest
 from millwright.plans.replay import ingest_with_repairs
-from millwright.sources.layouts import CORE_TABLES
+from millwright.sources.layouts import CORE_TABLES, RAW_EVENTS
 from millwright.sources.snapshot import read_table, working_copy
 from millwright.sources.store import Store
 from tests.compare import assert_rows
@@ -110,6 +110,29 @@ def test_expired_signals_live_on_in_the_rollup(spark, store):
     assert_counts(store, {"2025-03-28 23:00": 1})
 
 
+@pytest.mark.parametrize("interrupted", [None, (rollup.EXPIRED_IDS, "append"), (RAW_EVENTS, "delete_where")])
+def test_a_late_signal_joins_its_expired_hour_exactly_once(spark, store, monkeypatch, interrupted):
+    hour = "2025-03-20 08:00"
+    timely, late = [signal(hour) for _ in range(10)], signal("2025-03-20 08:30", 12.0, ingested="08:00")
+    ingest(store, feed(spark, *timely, order("08:00", "W-1")))
+    rollup.expire_signals(store)
+    etl.run(store, feed(spark, late))
+    rollup.backfill(store, store.raw_events.read(), at(hour), at("00:00"))
+    assert_counts(store, {hour: 10})
+
+    if interrupted:
+        layout, step = interrupted
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(store.table(layout), step, fail)
+            rollup.expire_signals(store)
+    else:
+        rollup.expire_signals(store)
+        rollup.load_with_rollup(store, events(spark, late, timely[0]))
+    rollup.expire_signals(store)
+    assert_rows(store.hourly.rows(), [("M-1", "vibration", at(hour), 11, 2.0, 1.0, 12.0, late["event_ts"])])
+    assert_rows(spark.read.parquet(store.raw_events.path).select("source"), [("cmms_work_order",)])
+
+
 def test_each_edge_is_stored_once_from_its_earliest_sighting(spark, store):
     stored = events(
         spark,
