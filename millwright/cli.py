@@ -7,13 +7,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from millwright.functions.time import HOUR, SECOND
+from millwright.functions.time import HOUR, SECOND, utc_now
 from millwright.operators import context, machines, rollup_quality, table_quality, work_orders
 from millwright.operators.events import VIBRATION
 from millwright.operators.hourly import ALLOWED_LATENESS
-from millwright.plans import etl, rollup
+from millwright.plans import etl, rollup, run_log
 from millwright.session import build_session
-from millwright.sources.jsonl import stream_feed
+from millwright.sources.jsonl import STRETCH_BYTES, stream_feed
 from millwright.sources.layouts import CORE_TABLES
 from millwright.sources.snapshot import import_tables
 from millwright.sources.store import Store
@@ -33,7 +33,8 @@ def load(store: Store, options: Options) -> DataFrame:
 
 def watch(store: Store, options: Options) -> DataFrame:
     """Load the JSON-lines files that appear in a folder, each exactly once."""
-    load_job(store, stream_feed(store.spark, options.feed), options.lateness).start(options.every).awaitTermination()
+    feed = stream_feed(store.spark, options.feed, options.stretch_bytes)
+    load_job(store, feed, options.lateness, options.name).start(options.every).awaitTermination()
     return etl.table_report(store)
 
 
@@ -54,6 +55,16 @@ def expire(store: Store, options: Options) -> DataFrame:
     return rollup.expire_signals(store, options.days).orderBy("event_date")
 
 
+def runs(store: Store, _: Options) -> DataFrame:
+    """List the finished loads, newest first, with their row counts and lag."""
+    return store.table(run_log.RUN_LOG).read().orderBy("created_at", ascending=False)
+
+
+def stalls(store: Store, options: Options) -> DataFrame:
+    """List the times when a source loaded nothing for too long, by the real clock."""
+    return table_quality.load_stalls(store.raw_events.read(), silence=options.silence).orderBy("source", "last_load_at")
+
+
 def audit(store: Store, _: Options) -> DataFrame:
     """Count violations of the tables' keys, required columns and source values."""
     keyed = (store.raw_events, store.hourly, store.edges)
@@ -111,11 +122,13 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--lateness", type=_in_units_of(HOUR), default=ALLOWED_LATENESS, metavar="HOURS")
     loading.add_argument("--load-id", help="names the load, so that repeating it does not double its dead letters")
     watching.add_argument("--every", type=_in_units_of(SECOND), metavar="SECONDS", help="keep looking for new files")
+    watching.add_argument("--name", default="load", help="tells apart several feeds of one store")
+    watching.add_argument("--stretch-bytes", type=int, default=STRETCH_BYTES, help="the most to load in one step")
     importing.add_argument("snapshot")
 
     ranking, quiet = add(top_machines), add(quiet_machines)
     for sub in (ranking, quiet):
-        sub.add_argument("--now", type=_wall_clock, help="by default the time of the latest signal")
+        sub.add_argument("--now", type=_wall_clock, help="a time, or 'clock' for UTC; by default the latest signal's")
     ranking.add_argument("--metric", default=VIBRATION)
     ranking.add_argument("--hours", type=float, default=24)
     ranking.add_argument("--top", type=int, default=5)
@@ -125,8 +138,9 @@ def build_parser() -> argparse.ArgumentParser:
     querying.add_argument("statement")
     querying.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
-    for command in (audit, reconcile):
+    for command in (audit, reconcile, runs):
         add(command)
+    add(stalls).add_argument("--silence", type=_in_units_of(HOUR), default=ALLOWED_LATENESS, metavar="HOURS")
     add(expire).add_argument("--days", type=int, default=rollup.RETENTION_DAYS, help="whole days of signals to keep")
     repairing = add(backfill)
     repairing.add_argument("start", type=_wall_clock)
@@ -139,7 +153,7 @@ def _in_units_of(unit: timedelta) -> Callable[[str], timedelta]:
 
 
 def _wall_clock(text: str) -> datetime:
-    return datetime.fromisoformat(text).replace(tzinfo=None)
+    return utc_now() if text == "clock" else datetime.fromisoformat(text).replace(tzinfo=None)
 
 
 def show_or_write(result: DataFrame, output: str | None) -> None:

@@ -1,7 +1,7 @@
 """Wall-clock time arithmetic that never passes through the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def parse_timestamp(text: Column | str) -> Column:
     return F.regexp_extract(text, _TIMESTAMP, 1).try_cast("timestamp_ntz")
 
 
+def utc_now() -> datetime:
+    """The real clock, as the wall-clock time in UTC."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def wall_clock(moment: datetime | Column | None) -> Column:
     """A zone-less timestamp literal. A column is passed through."""
     if isinstance(moment, Column):

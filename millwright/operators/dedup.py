@@ -1,11 +1,15 @@
 """Choosing one copy of each event."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright import schemas
 from millwright.operators.validation import accepted, rejected, validate
 
+_CONTENT = [name for name in schemas.EVENT if name not in ("event_id", "ingestion_ts")]
+
 
 def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The newest valid copy of each event, and the rejected rows with their reasons.
@@ -29,8 +33,13 @@ def last_loaded_copies(valid: DataFrame) -> DataFrame:
     return _first_copies(valid, ["batch_id DESC", *_newest_first(valid)])
 
 
+def tie_rank(field: Callable[[str], Column]) -> Column:
+    """A struct that is least for the copy that wins a tie among lines."""
+    return F.struct(*(part for name in _CONTENT for part in (field(name).isNull(), field(name).alias(name))))
+
+
 def _newest_first(valid: DataFrame) -> list[str]:
-    content = [f"{name} NULLS LAST" for name in schemas.EVENT if name not in ("event_id", "ingestion_ts")]
+    content = [f"{name} NULLS LAST" for name in _CONTENT]
     return ["ingestion_ts DESC", *(["seq_no"] if "seq_no" in valid.columns else content)]
 
 

@@ -55,9 +55,13 @@ def standardised_rollup(events: DataFrame) -> DataFrame:
     return rollup(standardised.dropna(subset="value"))
 
 
-def high_water_mark(events: DataFrame) -> datetime | None:
-    """When the last signal was ingested. It comes from the data, so a repeated run sees the same mark."""
-    return signals(events).agg(F.max("ingestion_ts")).first()[0]
+def high_water_mark(events: DataFrame, likely_mark: datetime | None = None) -> datetime | None:
+    """When the last signal was ingested. It comes from the data, so a repeated run sees the same mark.
+
+    With a `likely_mark`, signals that were ingested earlier are read only if there are no others.
+    """
+    recent = signals(since(events, wall_clock(likely_mark), "ingestion_ts") if likely_mark else events)
+    return recent.agg(F.max("ingestion_ts")).first()[0] or (likely_mark and high_water_mark(events))
 
 
 def buckets_of(events: DataFrame) -> Pinned:

@@ -1,18 +1,20 @@
 """Audits and profiles of the stored tables. Parquet enforces no constraints, so they are checked instead."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright import schemas
-from millwright.functions.time import MICROSECOND, SECOND, in_units, micros_between
+from millwright.checkpoint import pin
+from millwright.functions.time import MICROSECOND, SECOND, hours_between, in_units, micros_between, utc_now, wall_clock
 from millwright.functions.values import any_of, or_zero
 from millwright.operators.hourly import ALLOWED_LATENESS
 from millwright.operators.quantiles import nearest_rank, values_at
+from millwright.operators.timeline import Running, Timeline
 
 
 @dataclass(frozen=True)
@@ -102,3 +104,41 @@ def ingest_lag(events: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> Dat
     figures = ("min_lag", "avg_lag", "max_lag", "p50_lag", "p99_lag")
     seconds = [in_units(F.col(name), SECOND).alias(name) for name in figures]
     return totals.join(percentiles, group).select(*group, "events", *seconds, "late_events", "early_events")
+
+
+def load_stalls(events: DataFrame, *, now: datetime | None = None, silence: timedelta = ALLOWED_LATENESS) -> DataFrame:
+    """Per source, each load that no other followed within `silence`, and the load that ended the stall, if one has.
+
+    Only load stamps and `now` count, by default the real clock, so a feed that has stopped altogether is noticed.
+    """
+    moment = wall_clock(now or utc_now())
+    loads = events.where(F.col("created_at") <= moment).groupBy("source", "created_at")
+    loads = pin(loads.agg(F.struct("created_at", F.count("*").alias("rows")).alias("next"))).frame
+    timeline = Timeline.of(loads, ["source"], "created_at")
+    followed = timeline.accumulate(loads, {"next": Running(F.min, later=True)}, inclusive=False)
+    last, resumed = F.col("created_at"), F.col("next.created_at")
+    return followed.where(F.coalesce(resumed, moment) > last + silence).select(
+        "source",
+        last.alias("last_load_at"),
+        resumed.alias("resumed_at"),
+        hours_between(last, resumed).alias("stalled_hours"),
+        or_zero("next.rows").alias("catch_up_rows"),
+    )
+
+
+def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """The `rows_after`, those added and removed by `key`, and the kept keys whose `compared` columns differ."""
+    content = F.struct(F.lit(0), *compared).alias("content")
+    old, new = (rows.select(*key, content) for rows in (before, after))
+    both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    counts = both.groupBy(*key).agg(
+        F.count_if("is_new").alias("new"),
+        F.count_if(~F.col("is_new")).alias("old"),
+        (F.min("content") != F.max("content")).alias("differs"),
+    )
+    return counts.agg(
+        or_zero(F.sum("new")).alias("rows_after"),
+        or_zero(F.expr("sum(greatest(new - old, 0))")).alias("rows_added"),
+        or_zero(F.expr("sum(greatest(old - new, 0))")).alias("rows_removed"),
+        F.count_if("differs").alias("rows_changed"),
+    )

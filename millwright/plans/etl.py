@@ -1,6 +1,7 @@
 """The whole job: ingest a feed, refresh the hourly rollup, rebuild the plant graph. A failed step fails the run."""
 
 import logging
+import uuid
 from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
@@ -8,20 +9,28 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright import schemas
+from millwright.checkpoint import cached, pin
+from millwright.operators import hourly
+from millwright.operators.dedup import newest_copies
+from millwright.operators.edges import derive_edges
 from millwright.operators.hourly import ALLOWED_LATENESS
-from millwright.plans.graph import rebuild_edges
-from millwright.plans.ingest import ingest
-from millwright.plans.rollup import refresh_recent
+from millwright.operators.table_quality import row_changes
+from millwright.operators.validation import accepted, rejected, validate
+from millwright.plans import run_log
+from millwright.plans.graph import merge_sightings, rebuild_edges
+from millwright.plans.ingest import ingest, is_newer, is_newer_line, quarantine
+from millwright.plans.rollup import load_with_rollup, refresh_buckets
 from millwright.session import side_by_side
 from millwright.sources.jsonl import read_feed
-from millwright.sources.layouts import CORE_TABLES, DEAD_LETTERS, EDGES, HOURLY, RAW_EVENTS, Layout
+from millwright.sources.layouts import DEAD_LETTERS, EDGES, HOURLY, RAW_EVENTS
 from millwright.sources.store import Store
 from millwright.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# One row per finished load, with the number of rows that it wrote to each table.
-LOAD_LOG = Layout("load_log", {"load_id": "string", **{layout.name: "bigint" for layout in CORE_TABLES}})
+# What must differ for a kept key to count as changed.
+_COMPARED = {RAW_EVENTS.name: tuple(schemas.EVENT), HOURLY.name: ("sample_count",), EDGES.name: ("valid_from",)}
 
 
 def run_files(
@@ -36,32 +45,58 @@ def run(
 ) -> dict[str, int]:
     """Load one feed into the four tables, creating them where absent. Returns the rows written to each.
 
-    A run with a `load_id` can be repeated after a failure at any point. It enters the load log as its last step.
+    Every run enters the run log as its last step. One with a `load_id` can be repeated after a failure at any point.
     """
+    load_id = load_id or uuid.uuid4().hex
     store.core_tables()
     report = ingest(store, feed, load_id)
     events = store.raw_events.read()
-    buckets, edges = side_by_side(
+    dirty = hourly.dirty_buckets(events, lateness, report.high_water_mark)
+    buckets, edges, lags = side_by_side(
         store.spark,
-        lambda: refresh_recent(store, events, lateness, likely_mark=report.high_water_mark),
+        lambda: refresh_buckets(store, events, dirty),
         lambda: rebuild_edges(store, events),
+        lambda: run_log.lag_figures(report.winners, dirty.facts["mark"], lateness),
     )
-    written = {
+    counts = {"rows_read": report.rows_read, "dead_rows": report.dead_letters, "events_written": report.events_written}
+    run_log.record(store, load_id, {**counts, "buckets_written": buckets, "edges_written": edges, **lags})
+    return {
         RAW_EVENTS.name: report.events_written,
         DEAD_LETTERS.name: report.dead_letters,
         HOURLY.name: buckets,
         EDGES.name: edges,
     }
-    if load_id:
-        entry = {name: F.lit(value) for name, value in {"load_id": load_id, **written}.items()}
-        store.table(LOAD_LOG).append(store.spark.range(0, 1, 1, 1).withColumns(entry))
-    return written
+
+
+def run_increment(store: Store, feed: DataFrame, load_id: str, lateness: timedelta = ALLOWED_LATENESS) -> None:
+    """Bring the four tables up to date with one stretch of a feed. The order and cut of the stretches don't matter.
+
+    The newest copy of an event wins. Just the buckets that the stretch touches are recomputed, however late it is, and
+    edges come from its own rows; `lateness` only decides what the run log calls late. A logged load is not repeated.
+    """
+    if run_log.finished(store, [load_id]):
+        return
+    store.core_tables()
+    beats_stored = is_newer() if "seq_no" in feed.columns else is_newer_line()
+    with cached(validate(feed)) as validated:
+        valid = accepted(validated)
+        winners = pin(newest_copies(valid))
+        refreshed, edges, dead, read = side_by_side(
+            store.spark,
+            lambda: load_with_rollup(store, winners.frame, beats_stored, sightings=valid).count(),
+            lambda: merge_sightings(store, derive_edges(valid)),
+            lambda: quarantine(store, rejected(validated), load_id),
+            validated.count,
+        )
+    mark = hourly.high_water_mark(store.raw_events.read(), hourly.high_water_mark(winners.frame))
+    counts = {"rows_read": read, "dead_rows": dead, "events_written": winners.rows}
+    lags = run_log.lag_figures(winners.frame, mark, lateness)
+    run_log.record(store, load_id, {**counts, "buckets_written": refreshed, "edges_written": edges, **lags})
 
 
 def run_pending(store: Store, loads: Mapping[str, DataFrame], lateness: timedelta = ALLOWED_LATENESS) -> list[str]:
-    """`run` each of the loads, in order, that the load log does not show as finished. Returns their ids."""
-    logged = store.table(LOAD_LOG).read().where(F.col("load_id").isin(*loads))
-    finished = {row.load_id for row in logged.select("load_id").collect()}
+    """`run` each of the loads, in order, that the run log does not show as finished. Returns their ids."""
+    finished = run_log.finished(store, loads)
     pending = [load_id for load_id in loads if load_id not in finished]
     for load_id in pending:
         log.info("Loading %s.", load_id)
@@ -80,6 +115,17 @@ def table_report(store: Store, **figures: Mapping[str, int]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(row, store.core_tables()))
 
 
+def change_report(store: Store, earlier: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each of the four tables, with the `row_changes` since it held its entry in `earlier`."""
+
+    def row(table: Table) -> DataFrame:
+        name, layout = table.layout.name, table.layout
+        changes = row_changes(earlier[name], table.read(), layout.key or list(layout.columns), _COMPARED.get(name, ()))
+        return changes.select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(row, store.core_tables()))
+
+
 def row_counts(store: Store) -> dict[str, int]:
     """The number of rows that each of the four tables holds now."""
     return dict(table_report(store).collect())

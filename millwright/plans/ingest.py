@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millwright import schemas
-from millwright.checkpoint import cached
-from millwright.operators.dedup import newest_copies
-from millwright.operators.hourly import high_water_mark
+from millwright.checkpoint import cached, pin
+from millwright.operators.dedup import newest_copies, tie_rank
+from millwright.operators.events import is_signal
 from millwright.operators.validation import accepted, rejected, validate
 from millwright.session import side_by_side
 from millwright.sources.keyed import stored
@@ -20,16 +20,19 @@ from millwright.sources.store import Store
 log = logging.getLogger(__name__)
 
 SHOWN_DEAD_LETTERS = 5
+BATCH_LOAD = "batch-"
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What one load wrote, a few of its dead letters to look at, and when its last valid signal was ingested."""
+    """What one load read and wrote, a few of its dead letters to look at, and when its last signal was ingested."""
 
+    rows_read: int
     events_written: int
     dead_letters: int
     first_dead_letters: list[Row]
     high_water_mark: datetime | None
+    winners: DataFrame
 
 
 def ingest(store: Store, feed: DataFrame, load_id: str | None = None, *, newest_wins: bool = False) -> IngestReport:
@@ -40,18 +43,19 @@ def ingest(store: Store, feed: DataFrame, load_id: str | None = None, *, newest_
         newest_wins: See `upsert_events`.
     """
     with cached(validate(feed)) as validated:
-        valid, rejects = accepted(validated), rejected(validated)
-        written, dead, examples, mark = side_by_side(
+        rejects, last_signal = rejected(validated), F.max(F.when(is_signal(), F.col("ingestion_ts")))
+        winners = pin(newest_copies(accepted(validated)), mark=last_signal)
+        written, dead, examples, read = side_by_side(
             store.spark,
-            lambda: upsert_events(store, valid, newest_wins=newest_wins),
+            lambda: store.raw_events.upsert(winners.frame, when=is_newer() if newest_wins else None),
             lambda: quarantine(store, rejects, load_id),
             lambda: rejects.select(*schemas.DEAD_LETTER).take(SHOWN_DEAD_LETTERS),
-            lambda: high_water_mark(valid),
+            validated.count,
         )
     log.info("Wrote %d valid events and %d dead letters.", written, dead)
     for letter in examples:
         log.info("Dead letter: event %r of machine %r: %s", *letter)
-    return IngestReport(written, dead, examples, mark)
+    return IngestReport(read, written, dead, examples, winners.facts["mark"], winners.frame)
 
 
 def upsert_events(store: Store, valid: DataFrame, *, newest_wins: bool = False) -> int:
@@ -78,6 +82,12 @@ def is_newer() -> Column:
     return (F.col("ingestion_ts") > stored("ingestion_ts")) | (is_tied & (F.col("seq_no") < stored("seq_no")))
 
 
+def is_newer_line() -> Column:
+    """`is_newer` for lines of files, which have no position: a tie goes to the least content, as within one load."""
+    is_tied = F.col("ingestion_ts") == stored("ingestion_ts")
+    return (F.col("ingestion_ts") > stored("ingestion_ts")) | (is_tied & (tie_rank(F.col) < tie_rank(stored)))
+
+
 def quarantine(store: Store, rejects: DataFrame, load_id: str | None = None) -> int:
     """Add rejected rows to the dead letters, and return their number. Without rejects no file is written.
 
@@ -89,7 +99,7 @@ def quarantine(store: Store, rejects: DataFrame, load_id: str | None = None) ->
 
 def batches(feed: DataFrame) -> dict[str, DataFrame]:
     """The feed's batches in ascending order, each under the id of its load."""
-    return {f"batch-{batch_id}": feed.where(F.col("batch_id") == batch_id) for batch_id in batch_ids(feed)}
+    return {f"{BATCH_LOAD}{batch_id}": feed.where(F.col("batch_id") == batch_id) for batch_id in batch_ids(feed)}
 
 
 def batch_ids(feed: DataFrame) -> list[int]:

@@ -1,9 +1,11 @@
 """The whole job: once, for the first time, on a schedule, and restarted after a stop."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.plans import etl
-from millwright.plans.ingest import batches, ingest
+from millwright.plans.ingest import BATCH_LOAD, batches, ingest
+from millwright.plans.run_log import RUN_LOG
 from millwright.queries import sql
 from millwright.sources.layouts import CORE_TABLES
 from millwright.sources.playback import feed_files
@@ -73,6 +75,36 @@ _RUNS = f"""
 ETL_SCHEDULED_LOADS_SQL = f"{_RUNS} SELECT * FROM hourly"
 
 
+def etl_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The run log after one run per batch of the broker feed: row counts, high-water mark and lag, for alerting."""
+    store = working_copy(spark, folder, *CORE_TABLES)
+    etl.run_pending(store, batches(read_table(spark, folder, "feed_events")))
+    batch_id = F.substr("load_id", F.lit(len(BATCH_LOAD) + 1)).cast("bigint").alias("batch_id")
+    return store.table(RUN_LOG).rows().select(batch_id, "*").drop("load_id", "edges_written")
+
+
+ETL_RUN_METRICS_SQL = f"""
+    {_RUNS},
+    lags AS (SELECT *, (epoch_us(ingestion_ts) - epoch_us(event_ts)) / 1e6 AS lag FROM states WHERE batch_id = run),
+    ranked AS (
+        SELECT *,
+            100 * row_number() OVER (PARTITION BY run ORDER BY lag) >= 99 * count(*) OVER (PARTITION BY run) AS top
+        FROM lags LEFT JOIN (SELECT DISTINCT run, mark FROM marked) USING (run)),
+    figures AS (
+        SELECT batch_id, count(*) AS events, avg(lag) AS avg_lag, max(lag) AS max_lag, min(lag) FILTER (top) AS p99_lag,
+            count(*) FILTER (lag > 7200) AS late,
+            count(*) FILTER (source = 'machine_signal' AND ingestion_ts < mark - INTERVAL 2 HOUR) AS behind
+        FROM ranked GROUP BY ALL)
+    SELECT batch_id, rows_read, dead_rows, coalesce(events, 0) AS events_written,
+        (SELECT max(mark) FROM marked WHERE run = loads.batch_id) AS high_water_mark,
+        (SELECT count(*) FROM dirty WHERE run = loads.batch_id) AS buckets_written,
+        avg_lag, max_lag, p99_lag, coalesce(late, 0) AS late_events, coalesce(behind, 0) AS signals_behind
+    FROM (
+        SELECT batch_id, count(*) AS rows_read, count(*) FILTER (reason <> '') AS dead_rows
+        FROM {sql.VALIDATED_FEED} GROUP BY ALL) AS loads
+    LEFT JOIN figures USING (batch_id)"""
+
+
 def etl_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A restart drill: the last load stops right after its ingest step, and a fresh start finishes the work.
 

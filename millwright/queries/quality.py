@@ -60,6 +60,21 @@ INGEST_LAG_BY_SOURCE_SQL = """
     FROM (SELECT *, (epoch_us(ingestion_ts) - epoch_us(event_ts)) / 1e6 AS lag FROM raw_events) GROUP BY ALL"""
 
 
+def feed_stall_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each time that a source loaded nothing for over two hours, and by the real clock whether it still doesn't."""
+    return table_quality.load_stalls(read_table(spark, folder, "raw_events"))
+
+
+FEED_STALL_ALERTS_SQL = """
+    WITH clock AS (SELECT make_timestamp(epoch_us(now())))
+    SELECT source, created_at AS last_load_at, lead(created_at) OVER loads AS resumed_at,
+        (epoch_us(resumed_at) - epoch_us(created_at)) / 3.6e9 AS stalled_hours,
+        lead(loaded, 1, 0) OVER loads AS catch_up_rows
+    FROM (SELECT source, created_at, count(*) AS loaded FROM raw_events WHERE created_at <= (FROM clock) GROUP BY ALL)
+    WINDOW loads AS (PARTITION BY source ORDER BY created_at)
+    QUALIFY coalesce(resumed_at, (FROM clock)) > created_at + INTERVAL 2 HOUR"""
+
+
 def dead_letter_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters per day and failed rule, to see what senders get wrong and since when."""
     return dead_letters.rejects_by_rule(read_table(spark, folder, "dead_letter_events"))

@@ -5,18 +5,51 @@ from pyspark.sql import functions as F
 
 from millwright.checkpoint import scratch_folder
 from millwright.operators.work_orders import currently_troubled_machines
+from millwright.plans.etl import change_report
 from millwright.plans.ingest import batch_ids
 from millwright.queries import sql
 from millwright.queries.loading import RAW_UPSERT_NEWEST_WINS_SQL
-from millwright.sources.jsonl import write_batch_files
-from millwright.sources.layouts import DEAD_LETTERS, EDGES, RAW_EVENTS
-from millwright.sources.playback import in_ingestion_order, stream_table
+from millwright.sources.jsonl import STRETCH_BYTES, stream_feed, write_batch_files
+from millwright.sources.layouts import CORE_TABLES, DEAD_LETTERS, EDGES, RAW_EVENTS
+from millwright.sources.playback import feed_files, in_ingestion_order, stream_table, stretch_bytes
 from millwright.sources.snapshot import read_table, working_copy
 from millwright.streaming import feed, machines, orders, rollup
 
 _SIGNAL_FIELDS = ("source", "machine_id", "event_ts", "metric", "value")
 
 
+def stream_etl_all_tables(spark: SparkSession, folder: str, most_bytes: int = STRETCH_BYTES) -> DataFrame:
+    """How each of the four tables changed when the whole job ran as a stream over the JSON-lines files."""
+    store, inbox = working_copy(spark, folder, *CORE_TABLES), feed_files(spark, folder)
+    feed.load_job(store, stream_feed(spark, inbox, stretch_bytes(spark, inbox, most_bytes))).catch_up()
+    return change_report(store, {layout.name: read_table(spark, folder, layout.name) for layout in CORE_TABLES})
+
+
+STREAM_ETL_ALL_TABLES_SQL = f"""
+    WITH valid AS (SELECT {sql.EVENT_FIELDS} FROM {sql.VALIDATED_LINES} WHERE reason = ''),
+    dead AS (SELECT count(*) AS added FROM {sql.VALIDATED_LINES} WHERE reason <> ''),
+    held AS (SELECT {sql.EVENT_FIELDS} FROM raw_events),
+    events AS {sql.first_per("(FROM held UNION ALL FROM valid)", "event_id", f"ingestion_ts DESC, {sql.EVENT_FIELDS}")},
+    replaced AS (FROM held EXCEPT FROM events),
+    touched AS (
+        SELECT old.sample_count AS was, new.sample_count AS becomes
+        FROM (SELECT {sql.BUCKET} FROM {sql.buckets("(FROM valid UNION ALL FROM replaced)")})
+        LEFT JOIN machine_signal_hourly AS old USING ({sql.BUCKET})
+        LEFT JOIN {sql.buckets("events")} AS new USING ({sql.BUCKET})),
+    changes(table_name, rows_before, rows_added, rows_removed, rows_changed) AS (
+        SELECT 'raw_events', count(*), (SELECT count(*) FROM events) - count(*), 0, (SELECT count(*) FROM replaced)
+        FROM held
+        UNION ALL SELECT 'dead_letter_events', count(*), (FROM dead), 0, 0 FROM dead_letter_events
+        UNION ALL SELECT 'machine_signal_hourly', (SELECT count(*) FROM machine_signal_hourly),
+            count(becomes) FILTER (was IS NULL), count(was) FILTER (becomes IS NULL), count(*) FILTER (was <> becomes)
+        FROM touched
+        UNION ALL SELECT 'context_edges', (SELECT count(*) FROM context_edges),
+            count(*) FILTER (change_type = 'added'), 0, count(*) FILTER (change_type = 'backdated')
+        FROM {sql.merged_edges("valid")})
+    SELECT table_name, rows_before + rows_added - rows_removed AS rows_after, rows_added, rows_removed, rows_changed
+    FROM changes"""
+
+
 def stream_ingest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The event store after the broker feed was validated, quarantined and upserted as a stream."""
     store = working_copy(spark, folder, RAW_EVENTS, DEAD_LETTERS)

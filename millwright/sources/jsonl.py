@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from millwright import schemas
 from millwright.functions.values import computed_once
 
+STRETCH_BYTES = 2**30
+
 _TEXT_FILES = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -22,9 +24,9 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return _messages(spark.read.options(**_TEXT_FILES).text(path))
 
 
-def stream_feed(spark: SparkSession, path: str) -> DataFrame:
-    """`read_feed` as a stream of the files that appear below `path`."""
-    return _messages(spark.readStream.options(**_TEXT_FILES).text(path))
+def stream_feed(spark: SparkSession, path: str, most_bytes: int = STRETCH_BYTES) -> DataFrame:
+    """`read_feed` as a stream of the files that appear below `path`: per micro-batch `most_bytes`, or else one file."""
+    return _messages(spark.readStream.options(**_TEXT_FILES, maxBytesPerTrigger=most_bytes).text(path))
 
 
 def _messages(text: DataFrame) -> DataFrame:

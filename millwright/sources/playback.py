@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from millwright.checkpoint import scratch_folder
 from millwright.functions.time import wall_clock
-from millwright.sources.jsonl import write_batch_files
+from millwright.sources import files
+from millwright.sources.jsonl import STRETCH_BYTES, write_batch_files
 from millwright.sources.snapshot import read_table, table_path
 
 STRETCHES = 3
@@ -22,20 +23,25 @@ def feed_files(spark: SparkSession, folder: str) -> str:
     return inbox
 
 
+def stretch_bytes(spark: SparkSession, path: str, most_bytes: int = STRETCH_BYTES) -> int:
+    """The size of a micro-batch. A small recording is still cut in about three, so that it is a trial of a stream."""
+    return min(most_bytes, 1 + files.size_in_bytes(spark, path) * 2 // 5)
+
+
 def stream_table(
-    spark: SparkSession, folder: str, name: str, columns: Sequence[str] = ("*",), stretches: int = STRETCHES
+    spark: SparkSession, folder: str, name: str, columns: Sequence[str] = ("*",), most_bytes: int = STRETCH_BYTES
 ) -> DataFrame:
-    """A snapshot's table as a stream that arrives in about `stretches` micro-batches, in no promised order.
+    """A snapshot's table as a stream in no promised order, with `stretch_bytes` or else one file per micro-batch.
 
     A table of many files is streamed where it lies. Only one with too few files is first written out in pieces.
     """
     path, table = table_path(folder, name), read_table(spark, folder, name).select(*columns)
-    if len(table.inputFiles()) < max(stretches, 2):
+    if len(table.inputFiles()) < STRETCHES:
+        pieces = 4 * max(STRETCHES, files.size_in_bytes(spark, path) // most_bytes)
         path = scratch_folder(spark, "playback")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / (4 * stretches))).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    files_per_stretch = max(math.ceil(len(table.inputFiles()) / stretches), 1)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_stretch).parquet(path)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(path)
+    limit = stretch_bytes(spark, path, most_bytes)
+    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", limit).parquet(path)
 
 
 def in_ingestion_order(events: DataFrame, stretches: int = STRETCHES) -> list[DataFrame]:

@@ -1,13 +1,13 @@
 """A Parquet table that is written by appending, or by replacing whole partitions."""
 
 from collections.abc import Iterable
-from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
+from millwright.functions.time import utc_now
 from millwright.functions.values import is_true
 from millwright.schemas import ddl
 from millwright.sources import files
@@ -72,7 +72,7 @@ class Table:
         if absent := [name for name in layout.key if name not in rows.columns]:
             raise ValueError(f"A batch for {layout.name} lacks the key column(s) {', '.join(absent)}.")
         values = dict.fromkeys(layout.stored_columns, "NULL")
-        values["created_at"] = f"'{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'"
+        values["created_at"] = f"'{utc_now():%Y-%m-%d %H:%M:%S.%f}'"
         values |= {name: name for name in rows.columns}
         values |= {name: column.expression for name, column in layout.derived.items()}
         casts = [f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in layout.stored_columns.items()]

@@ -33,9 +33,13 @@ RULE_FAILURES = Layout(
 )
 
 
-def load_job(store: Store, feed: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> StreamJob:
-    """Run the whole batch job on every micro-batch: ingest, hourly rollup and plant graph."""
-    return StreamJob("load", store, feed, lambda batch, epoch: etl.run(store, batch, f"load-{epoch}", lateness))
+def load_job(store: Store, feed: DataFrame, lateness: timedelta = ALLOWED_LATENESS, name: str = "load") -> StreamJob:
+    """Keep all four tables and the run log current. Feeds that share a store take turns, each under its own `name`."""
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        etl.run_increment(store, batch, f"{name}-{epoch}", lateness)
+
+    return StreamJob(name, store, feed, apply)
 
 
 def ingest_job(store: Store, feed: DataFrame, name: str = "ingest") -> StreamJob:

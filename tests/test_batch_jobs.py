@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from millwright.functions.time import HOUR
-from millwright.plans import etl, graph, rollup
+from millwright.plans import etl, graph, rollup, run_log
 from millwright.plans.ingest import batches, ingest
 from millwright.plans.replay import ingest_with_repairs
 from millwright.sources.layouts import CORE_TABLES, RAW_EVENTS
@@ -50,6 +50,18 @@ def test_a_late_signal_is_folded_into_its_hour(spark, store):
     assert written == {"raw_events": 1, "dead_letter_events": 0, "machine_signal_hourly": 1, "context_edges": 1}
 
 
+def test_every_run_logs_its_counts_and_lag_once(spark, store):
+    rows = [signal("12:00:01.5", ingested="12:00"), signal("08:00", ingested="10:00"), signal("08:00", None)]
+    rows += [signal("07:00", ingested="09:00:01.5")] * 2
+    for _ in range(2):
+        etl.run(store, feed(spark, *rows), "named")
+    etl.run(store, feed(spark, signal("13:00", None)))
+    assert_rows(
+        store.table(run_log.RUN_LOG).rows().drop("load_id"),
+        [(5, 1, 3, at("12:00"), 2, 1, 4800.0, 7201.5, 7201.5, 1, 1), (1, 1, 0, at("12:00"), 2, 1, *[None] * 3, 0, 0)],
+    )
+
+
 def test_the_lateness_window_includes_its_start_and_only_signals_move_it(spark, store):
     stored = events(
         spark,
@@ -173,7 +185,7 @@ def test_a_restart_after_a_failed_step_gives_the_tables_of_an_undisturbed_run(sp
 
     etl.run(stopped, loads["batch-2"], "batch-2")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(etl, "refresh_recent", fail)
+        patch.setattr(etl, "refresh_buckets", fail)
         etl.run_pending(stopped, loads)
     restarted = Store(spark, stopped.root)
     assert etl.run_pending(restarted, loads) == ["batch-9", "batch-10"]

@@ -55,6 +55,9 @@ def test_a_loaded_plant_answers_questions(run, inbox):
     assert_rows(run("troubled-machines"), [("M-1", 2)])
     assert_rows(run("quiet-machines", "--now", at("11:20")), [("M-2", at("07:15"))])
     assert_rows(run("quiet-machines", "--now", at("11:21")), [("M-1", at("10:20")), ("M-2", at("07:15"))])
+    assert_rows(run("quiet-machines", "--now", "clock").select("machine_id"), [("M-1",), ("M-2",)])
+    assert_rows(run("runs").select("rows_read", "dead_rows", "max_lag"), [(10, 1, 1200.0)])
+    assert (run("stalls").count(), run("stalls", "--silence", 0).count()) == (0, 3)
     assert_rows(
         run("machine-context", "M-1").select("node_id"),
         [("line:L-1",), ("factory:F-1",), ("sensor:S-1",), ("workorder:W-1",), ("workorder:W-2",)],
@@ -62,9 +65,13 @@ def test_a_loaded_plant_answers_questions(run, inbox):
     assert_rows(run("sql", "SELECT value FROM {raw_events} WHERE event_id = :id", "--bind", "id", "resent"), [(4.0,)])
 
 
-def test_a_watched_plant_can_be_checked_and_repaired(run, inbox):
+def test_a_watched_plant_is_loaded_once_with_all_its_hours(run, inbox):
     for _ in range(2):
-        assert_rows(run("watch", inbox), sizes(8, 1, 2, 9))
+        assert_rows(run("watch", inbox), sizes(8, 1, 3, 9))
+
+
+def test_a_loaded_plant_can_be_checked_and_repaired(run, inbox):
+    run("load", inbox)
     assert_rows(run("reconcile").select("machine_id", "finding"), [("M-2", "missing")])
     assert_rows(run("backfill", at("00:00"), at("12:00")), sizes(8, 1, 3, 9))
     assert run("reconcile").isEmpty()

@@ -10,13 +10,14 @@ import pytest
 
 from millwright import schemas
 from millwright.operators.work_orders import currently_troubled_machines
+from millwright.plans.run_log import RUN_LOG
 from millwright.queries import sql, streams
-from millwright.sources.jsonl import parse_lines
+from millwright.sources.jsonl import parse_lines, stream_feed
 from millwright.sources.playback import stream_table
 from millwright.sources.snapshot import read_table, table_path
 from millwright.streaming import feed, machines, orders, rollup
 from tests.compare import assert_matches_sql, assert_rows, run_sql
-from tests.rows import arrow_table, as_sent, at, messages, order, signal
+from tests.rows import arrow_table, as_sent, at, data_files, events, messages, order, signal
 
 
 class Inbox:
@@ -116,6 +117,24 @@ def test_the_folder_watcher_reads_no_file_twice(store, tmp_path):
     assert_rows(feed.landing_report(store), [(1, 2, 1, 1, 0), (2, 0, 0, 1, 1)])
 
 
+def test_the_whole_job_takes_bounded_stretches_and_derives_nothing_from_history(spark, store, tmp_path):
+    store.raw_events.append(events(spark, signal("01:00", sensor_id="old"), signal("02:00", 9.0, event_id="moved")))
+    (tmp_path / "inbox").mkdir()
+    for value in (3.0, 2.0, 4.0, None):
+        line = json.dumps(as_sent(signal("08:00", value, event_id="moved")))
+        (tmp_path / "inbox" / f"{value}.jsonl").write_text(line)
+    job = feed.load_job(store, stream_feed(spark, str(tmp_path / "inbox"), most_bytes=500))
+    job.catch_up()
+    assert_rows(store.table(RUN_LOG).read().select("rows_read", "max_lag"), [(2, 0.0)] * 2)
+    assert_rows(store.hourly.read().select("hour_start", "avg_value"), [(at("08:00"), 2.0)])
+    assert_rows(store.edges.read().select("source_node_id", "valid_from"), [("sensor:S-1", at("08:00"))])
+    assert store.dead_letters.read().count() == 1
+
+    files = data_files(store.root)
+    job.apply(events(spark, signal("08:00")), 1)
+    assert data_files(store.root) == files
+
+
 def test_a_late_sighting_backdates_its_edge(store, tmp_path):
     inbox = Inbox(store, tmp_path, feed.edge_job, schemas.BROKER_FEED)
     for rows in ([signal("08:00")], [signal("07:00"), signal("01:00", None)], [signal("09:00")]):
@@ -193,7 +212,7 @@ def test_a_table_streamed_in_place_and_in_no_order_gives_the_batch_result(
 ):
     shuffled = read_table(spark, awkward_snapshot, "raw_events").repartition(4, "event_id")
     shuffled.write.parquet(table_path(str(tmp_path), "raw_events"))
-    query = job(store, stream_table(spark, str(tmp_path), "raw_events", stretches=4)).catch_up()
+    query = job(store, stream_table(spark, str(tmp_path), "raw_events", most_bytes=1)).catch_up()
     assert len(query.recentProgress) == 4
     assert str(tmp_path) in query.lastProgress["sources"][0]["description"]
     assert_matches_sql(result(store), awkward_snapshot, statement)
