@@ -1,6 +1,5 @@
 """Telling from its signals what kind of machine something is."""
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +12,11 @@ from millwright.operators.metadata import latest_metadata
 from millwright.operators.quantiles import exact_median
 
 _SEED = 7
-# The classifier's vocabulary is the most common types and metrics, which keeps free text and typos out of it.
-_MOST_TYPES = 32
-_MOST_METRICS = 16
-_NOT_MEASURED = -1e9
-# Declaring the classes spares MLlib a pass, and its two-class model, which cannot be sent to executors after a `pin`.
-_LABEL_RANGE = {"ml_attr": {"type": "nominal", "num_vals": _MOST_TYPES}}
+# How likely a metric is for a type that has never shown it, compared with a perfect match.
+_STRAY_METRIC = 1e-6
+# Even a metric that every known machine of a type has may be missing in the next.
+_MOST_PRESENCE = 0.9
+_LEAST_SPREAD = 1e-3
 
 
 def behaviour_clusters(events: DataFrame, clusters: int = 6) -> DataFrame:
@@ -44,48 +42,50 @@ def behaviour_clusters(events: DataFrame, clusters: int = 6) -> DataFrame:
 
 
 def infer_machine_types(events: DataFrame) -> DataFrame:
-    """Predict every reporting machine's type from the typical values of its metrics, with a random forest.
+    """Give every reporting machine the type whose centroid is nearest to the typical values of its metrics.
 
-    A quarter of the machines, chosen by a hash of the id, is `held_out` of training, so that comparing
-    `predicted_type` with `known_type` there shows how far the predictions can be trusted.
+    Machines, centroids and scores are rows, so any number of types and metrics take part. A quarter of the machines,
+    chosen by a hash of the id, is `held_out` of training, so that comparing `predicted_type` with `known_type` there
+    shows how far the predictions can be trusted. A machine with no known metric gets the most common type.
     """
-    typical = pin(
-        signals(events)
-        .groupBy("machine_id", F.lower("metric").alias("metric"))
-        .agg(F.percentile_approx(F.when(is_finite("value"), F.col("value")), 0.5, 100).alias("typical"))
-    ).frame
-    features = {
-        f"metric_{index}": F.coalesce(_of_metric("typical", metric), F.lit(_NOT_MEASURED))
-        for index, metric in enumerate(_most_common(typical.dropna(), "metric", _MOST_METRICS))
-    }
-    features["metrics"] = F.count("typical")
-    profiles = typical.groupBy("machine_id").agg(*(feature.alias(name) for name, feature in features.items()))
+    level = F.asinh(F.percentile_approx(F.when(is_finite("value"), F.col("value")), 0.5, 100)).alias("level")
+    levels = pin(signals(events).groupBy("machine_id", F.lower("metric").alias("metric")).agg(level)).frame
     stated = latest_metadata(events.dropna(subset="machine_type"), "machine_type")
-    labelled = profiles.join(stated, "machine_id", "left").select(
-        *profiles.columns,
-        F.lower(F.trim("machine_type")).alias("known_type"),
-        (F.md5("machine_id") < "4").alias("held_out"),
-    )
-    machines = pin(labelled).frame.withColumn("features", feature_vector(list(features)))
-
-    training = machines.where(~F.col("held_out")).dropna(subset="known_type")
-    types = _most_common(training, "known_type", _MOST_TYPES)
-    type_names = F.lit(types).cast("array<string>")
-    if len(types) > 1:
-        label = F.array_position(type_names, F.col("known_type")) - 1.0
-        examples = training.select("features", label.alias("label", metadata=_LABEL_RANGE))
-        forest = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=2, seed=_SEED)
-        predicted = forest.fit(examples.where(F.col("label") >= 0)).transform(machines)
-    else:
-        predicted = machines.withColumn("prediction", F.lit(0))
-    predicted_type = F.get(type_names, F.col("prediction").cast("int")).alias("predicted_type")
-    return predicted.select("machine_id", "known_type", "held_out", predicted_type)
+    reporting = levels.select("machine_id").distinct().join(stated, "machine_id", "left")
+    known_type, held_out = F.lower(F.trim("machine_type")), F.md5("machine_id") < "4"
+    machines = pin(reporting.select("machine_id", known_type.alias("known_type"), held_out.alias("held_out"))).frame
+
+    training = machines.where("NOT held_out AND known_type IS NOT NULL").selectExpr("machine_id", "known_type AS type")
+    types = training.groupBy("type").agg(F.count("*").alias("members"))
+    measured = levels.dropna()
+    centroids = pin(_centroids(measured.join(training, "machine_id"), types))
+    commonest = types.agg(F.max(F.struct("members", "type"))["type"]).scalar()
+
+    # A Student kernel has heavy tails, so one faulty sensor or foreign unit cannot outvote the other metrics.
+    closeness = F.pow(1 + F.pow((F.col("level") - F.col("centre")) / F.col("spread"), 2) / 3, -2)
+    evidence = F.log1p(closeness * F.col("presence") / (1 - F.col("presence")) / _STRAY_METRIC)
+    compared = measured.join(centroids.lookup(), "metric").groupBy("machine_id", "type")
+    scores = compared.agg((F.max("prior") + F.sum(evidence)).alias("score"))
+    nearest = scores.groupBy("machine_id").agg(F.max(F.struct("score", "type"))["type"].alias("nearest"))
+    predicted = machines.join(nearest, "machine_id", "left")
+    return predicted.select(*machines.columns, F.coalesce("nearest", commonest).alias("predicted_type"))
+
+
+def _centroids(examples: DataFrame, types: DataFrame) -> DataFrame:
+    """Per type and metric: the `centre`, the `presence`, the metric's `spread` within types, and the type's `prior`.
+
+    The prior is the log chance of a machine of the type that has none of its metrics.
+    """
+    centre, holders = F.percentile_approx("level", 0.5).alias("centre"), F.count("*").alias("holders")
+    centres = examples.groupBy("type", "metric").agg(centre, holders).join(types, "type")
+    centres = pin(centres.withColumn("presence", _MOST_PRESENCE * F.col("holders") / F.col("members")))
+    deviations = examples.join(centres.lookup().where("holders > 1"), ["type", "metric"]).groupBy("metric")
+    spreads = deviations.agg(F.percentile_approx(F.abs(F.col("level") - F.col("centre")), 0.75).alias("spread"))
+    prior = F.log(F.max("members")) + F.sum(F.log1p(-F.col("presence")))
+    described = centres.frame.join(centres.frame.groupBy("type").agg(prior.alias("prior")), "type")
+    return described.join(spreads, "metric", "left").withColumn("spread", F.greatest("spread", F.lit(_LEAST_SPREAD)))
 
 
 def _of_metric(column: str, metric: str) -> Column:
     """Picks `column` from the one row of a machine's group that has this metric."""
     return F.max(F.when(F.col("metric") == metric, F.col(column)))
-
-
-def _most_common(rows: DataFrame, column: str, most: int) -> list[str]:
-    return [value for value, _ in rows.groupBy(column).count().orderBy(F.desc("count"), column).take(most)]

@@ -139,6 +139,19 @@ def test_types_are_inferred_for_machines_that_training_never_saw(spark, large_sn
     assert np.mean(hits) >= 0.65
 
 
+def test_sixty_types_are_told_apart_also_by_rare_metrics_alone(spark):
+    random, rows = np.random.default_rng(0), []
+    for number in range(720):
+        kind, machine = number % 60, {"machine_id": f"M-{number}"}
+        levels = {f"common-{metric}": 10.0 * (1 + min(kind, 30)) for metric in range(16)}
+        levels |= {f"rare-{kind // 2}": 5.0 + kind % 2} if kind >= 30 else {}
+        rows.append(placement("07:00", machine_type=f"type-{kind}", **machine))
+        rows += [signal("08:00", random.normal(level, 0.1), metric=name, **machine) for name, level in levels.items()]
+    held_out = peers.infer_machine_types(events(spark, *rows)).where("held_out").collect()
+    assert len({row.predicted_type for row in held_out}) >= 55
+    assert np.mean([row.predicted_type == row.known_type for row in held_out]) >= 0.95
+
+
 def test_two_types_and_odd_rows_give_a_known_type_to_every_machine(spark, awkward_snapshot):
     machines = models.machine_type_inference(spark, awkward_snapshot).collect()
     assert [(len(machines),)] == run_sql(awkward_snapshot, f"SELECT count(DISTINCT machine_id) FROM {sql.SIGNALS}")
