@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.checkpoint import pin
 from millwright.operators.events import in_event_order, metadata, signals
 from millwright.operators.history import state_versions
-from millwright.operators.time_joins import as_of_join
+from millwright.operators.time_joins import as_of_lookup
 
 ATTRIBUTES = ("machine_type", "line_id", "factory_id")
 
@@ -27,7 +26,7 @@ def metadata_history(events: DataFrame) -> DataFrame:
 def with_metadata_in_force(rows: DataFrame, events: DataFrame, *columns: str) -> DataFrame:
     """Add `columns` from the machine's latest metadata at or before each row's `event_ts`, and its `metadata_ts`."""
     facts = metadata(events).select("machine_id", "event_ts", in_event_order(*columns).alias("fact"))
-    joined = as_of_join(rows, pin(facts).frame, ["machine_id"], "event_ts")
+    joined = as_of_lookup(rows, facts, "machine_id", "event_ts")
     in_force = [f"fact.{name}" for name in columns]
     return joined.select(*rows.columns, *in_force, F.col("fact.event_ts").alias("metadata_ts"))
 
@@ -40,7 +39,7 @@ def signals_in_context(events: DataFrame) -> DataFrame:
 
 def line_tag_mismatches(events: DataFrame) -> DataFrame:
     """Per machine and pair of lines, the signals tagged with one line while the metadata named the other."""
-    tagged = signals(events).selectExpr("event_id", "machine_id", "event_ts", "line_id AS signal_line_id")
+    tagged = signals(events).selectExpr("machine_id", "event_ts", "line_id AS signal_line_id")
     return (
         with_metadata_in_force(tagged.dropna(subset="signal_line_id"), events, "line_id")
         .where(F.col("signal_line_id") != F.col("line_id"))

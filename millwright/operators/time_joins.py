@@ -1,14 +1,48 @@
-"""As-of and range joins that form no pairs: both inputs are merged into one `Timeline` and accumulated."""
+"""As-of and range joins whose work stays linear, and divided between tasks, even for a series with most rows."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.time import floor_time
+from millwright.checkpoint import pin
+from millwright.functions.time import epoch_micros, floor_time
 from millwright.operators.timeline import Running, Timeline
 
+# A key with more facts than this has its time cut into periods, so that a row is compared with only a few of them.
+FEW_FACTS = 128
+_PERIOD_BITS = 10
+
+
+def as_of_lookup(rows: DataFrame, facts: DataFrame, key: str, time: str) -> DataFrame:
+    """The result of a backward `as_of_join`, for facts that are far fewer than the rows. The rows are read once.
+
+    Facts become validity ranges, which are joined to the rows. While the ranges can be broadcast, the rows are neither
+    shuffled nor sorted. Beyond that, periods spread a key with many facts, and adaptive execution any other hot key.
+    """
+    instants = pin(facts.groupBy(key, time).agg(F.max("fact").alias("fact"))).frame
+    micros = epoch_micros(F.col(time))
+    # Every cut is the time of a fact, so no range crosses one. The sketch holds doubles, which are exact below 2⁵³.
+    shares = F.expr(f"array({', '.join(str(cut / 2**_PERIOD_BITS) for cut in range(1, 2**_PERIOD_BITS))})")
+    quantiles = F.array_distinct(F.percentile_approx(F.when(F.abs(micros) < 2**53, micros), shares))
+    cuts = pin(instants.groupBy(key).agg(F.when(F.count("*") > FEW_FACTS, quantiles).alias("_cuts")).dropna())
+
+    def with_period(side: DataFrame) -> DataFrame:
+        side, passed = side.withColumn("_period", F.lit(0)), F.col("_period")
+        if cuts.rows:
+            side = side.join(cuts.lookup(), key, "left")
+            for step in (2**power for power in reversed(range(_PERIOD_BITS))):
+                is_past = F.get("_cuts", passed + step - 1) <= micros
+                side = side.withColumn("_period", F.when(is_past, passed + step).otherwise(passed))
+        return side.drop("_cuts")
+
+    until = F.lead(time).over(Window.partitionBy(key, "_period").orderBy(time))
+    ranges = with_period(instants).select(key, "_period", time, until, "fact")
+    ranges = pin(ranges.toDF("_key", "_in_period", "_from", "_until", "fact"))
+    applies = f"{key} = _key AND _period = _in_period AND {time} >= _from AND ({time} < _until OR _until IS NULL)"
+    return with_period(rows).join(ranges.lookup(), F.expr(applies), "left").select(*rows.columns, "fact")
+
 
 def as_of_join(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], time: str, *, forward: bool = False

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from millwright.operators import skew
+from millwright.operators import skew, time_joins
 from millwright.session import build_session
 from millwright.sources.store import Store
 from tests.awkward_plant import awkward_tables
@@ -37,6 +37,7 @@ def store(spark: SparkSession, tmp_path) -> Store:
 def at_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Sends small data down the paths meant for large data: no broadcasts, and busy keys."""
     monkeypatch.setattr(skew, "BUSY_ROWS", 8)
+    monkeypatch.setattr(time_joins, "FEW_FACTS", 1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

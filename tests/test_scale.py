@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin, scratch_folder, shared_folder
 from millwright.functions.time import wall_clock
-from millwright.operators import hourly, quantiles, skew
+from millwright.operators import hourly, metadata, quantiles, skew
 from millwright.operators.dedup import newest_copies
 from millwright.operators.edges import derive_edges
 from millwright.operators.events import since
 from millwright.operators.machines import top_machines
+from millwright.operators.time_joins import as_of_lookup
 from millwright.operators.timeline import Running, Timeline
 from millwright.operators.traversal import reachability
 from millwright.sources.snapshot import read_table
@@ -63,6 +64,24 @@ def test_all_edges_come_from_one_scan_and_one_shuffle(spark, small_snapshot, pla
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+@pytest.mark.parametrize("report", [metadata.signals_in_context, metadata.line_tag_mismatches])
+def test_signals_are_read_once_and_not_sorted_to_get_their_metadata(spark, small_snapshot, plan_of, report):
+    plan = plan_of(report(read_table(spark, small_snapshot, "raw_events")))
+    assert (plan.count("FileScan"), plan.count("Sort")) == (1, 0)
+
+
+@pytest.mark.usefixtures("at_scale", "unmerged_tasks")
+def test_a_key_with_half_the_rows_is_looked_up_by_many_tasks(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id", "if(id % 2 = 0, 'hot', string(id)) AS key", "TIMESTAMP_NTZ '2025-03-30' + id * INTERVAL 1 SECOND AS time"
+    )
+    found = as_of_lookup(rows, rows.where("id % 10 = 0").withColumnRenamed("id", "fact"), "key", "time")
+    is_right = F.expr("fact <=> if(key = 'hot', id - id % 10, NULL)")
+    tasks = found.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count_if(is_right)).collect()
+    assert sum(count for _, count in tasks) == 40_000
+    assert max(count for _, count in tasks) < 8_000
+
+
 def test_copies_are_thinned_out_before_the_shuffle(spark, small_snapshot, plan_of):
     plan = plan_of(newest_copies(read_table(spark, small_snapshot, "raw_events")))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
