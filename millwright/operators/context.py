@@ -4,13 +4,13 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
 from millwright.functions.nodes import AFFECTS, BELONGS_TO, MONITORS, has_type, is_edge, natural_id, node_id
 from millwright.functions.time import wall_clock
-from millwright.operators.events import work_orders
+from millwright.operators.events import in_event_order, metadata, signals, work_orders
 from millwright.operators.work_orders import UNFINISHED, latest_rows
 
 
@@ -55,29 +55,60 @@ def _context_items(edges: DataFrame, events: DataFrame, is_wanted: Callable[[Col
 def machine_contexts_as_of(edges: DataFrame, events: DataFrame, moment: datetime | None = None) -> DataFrame:
     """One row per machine as it stood at `moment`, or stands now: its line, factory, sensors and unfinished orders.
 
-    The graph keeps every link that was ever seen. Here a sensor, machine or line follows only its newest one, the
-    greatest target on a tie, and an order counts by its latest row.
+    A machine's line and a line's factory come from the latest metadata that names them, and a sensor's machine from its
+    latest signal. A sensor has been replaced if another began on its machine and metric after that signal. An order
+    counts by its latest row. The stored graph, with its newest link, stands in only where no event speaks: for a
+    silent sensor, that is as long as no sensor of its machine has been heard.
     """
     if moment is not None:
         edges = edges.where(F.col("valid_from") <= wall_clock(moment))
         events = events.where(F.col("event_ts") <= wall_clock(moment))
-    lines = _newest_links(edges, is_edge(BELONGS_TO, "line"), "machine", "line")
-    sensors = _newest_links(edges, is_edge(MONITORS), "sensor", "machine")
-    unfinished = latest_rows(events).where(F.col("status").isin(*UNFINISHED))
-    orders = unfinished.select(node_id("machine", F.col("machine_id")).alias("machine"), "work_order_id")
-    machines = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (lines, sensors, orders))
-        .where(has_type(F.col("machine"), "machine"))
-        .groupBy("machine")
-        .agg(
-            F.max("line").alias("line"),
-            F.count("sensor").alias("sensors"),
-            F.count("work_order_id").alias("unfinished_orders"),
-        )
+    statements = pin(
+        events.groupBy("source", "machine_id", "sensor_id", F.lower("metric").alias("metric"), "line_id", "factory_id")
+        .agg(F.min("event_ts").alias("first_ts"), F.max(in_event_order()).alias("latest"))
+        .select("*", "latest.*")
+    ).frame
+    placed = metadata(statements)
+    parts = [
+        statements.select("machine_id").distinct(),
+        _present_parents(edges, placed, "machine", "line"),
+        _stated_parents(placed, "machine", "factory").withColumnRenamed("factory_id", "own_factory_id"),
+        _sensor_states(edges, signals(statements).dropna(subset="sensor_id")),
+        latest_rows(events).where(F.col("status").isin(*UNFINISHED)).select("machine_id", "work_order_id"),
+    ]
+    sensors = F.when(F.count("is_in_use") > 0, F.count_if("is_in_use")).otherwise(F.count("sensor_id"))
+    machines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("machine_id")
+    machines = machines.agg(
+        *(F.max(name).alias(name) for name in ("line_id", "own_factory_id")),
+        sensors.alias("sensors"),
+        F.count("work_order_id").alias("unfinished_orders"),
     )
-    factories = pin(_newest_links(edges, is_edge(BELONGS_TO, "factory"), "line", "factory"))
-    places = [natural_id(kind, kind).alias(f"{kind}_id") for kind in ("machine", "line", "factory")]
-    return machines.join(factories.lookup(), "line", "left").select(*places, "sensors", "unfinished_orders")
+    located = machines.join(pin(_present_parents(edges, placed, "line", "factory")).lookup(), "line_id", "left")
+    factory = F.coalesce("factory_id", "own_factory_id").alias("factory_id")
+    return located.select("machine_id", "line_id", factory, "sensors", "unfinished_orders")
+
+
+def _present_parents(edges: DataFrame, placed: DataFrame, child: str, parent: str) -> DataFrame:
+    stored = _newest_links(edges, is_edge(BELONGS_TO, parent), child, parent).toDF(f"{child}_id", "stored")
+    both = _stated_parents(placed, child, parent).join(stored, f"{child}_id", "full")
+    return both.select(f"{child}_id", F.coalesce(f"{parent}_id", "stored").alias(f"{parent}_id"))
+
+
+def _stated_parents(placed: DataFrame, child: str, parent: str) -> DataFrame:
+    child_id, parent_id = f"{child}_id", f"{parent}_id"
+    latest = F.max(in_event_order(parent_id))[parent_id]
+    return placed.dropna(subset=[child_id, parent_id]).groupBy(child_id).agg(latest.alias(parent_id))
+
+
+def _sensor_states(edges: DataFrame, heard: DataFrame) -> DataFrame:
+    """Each sensor's present machine, and whether it `is_in_use`, which is null for one that only the graph knows."""
+    stints = heard.groupBy("sensor_id", "machine_id", "metric")
+    stints = stints.agg(F.min("first_ts").alias("first_ts"), F.max("latest").alias("latest"))
+    newest_start = F.max("first_ts").over(Window.partitionBy("machine_id", "metric"))
+    stints = stints.withColumn("is_in_use", F.col("latest.event_ts") >= newest_start)
+    states = stints.groupBy("sensor_id").agg(F.max(F.struct("latest", "machine_id", "is_in_use")).alias("state"))
+    both = states.join(_newest_links(edges, is_edge(MONITORS), "sensor", "machine"), "sensor_id", "full")
+    return both.select("sensor_id", F.coalesce("state.machine_id", "machine_id").alias("machine_id"), "state.is_in_use")
 
 
 def factory_assets(edges: DataFrame) -> DataFrame:
@@ -104,4 +135,6 @@ def _links(edges: DataFrame, chosen: Column, source: str, target: str) -> DataFr
 
 def _newest_links(edges: DataFrame, chosen: Column, source: str, target: str) -> DataFrame:
     newest = F.max(F.struct("valid_from", "target_node_id"))["target_node_id"]
-    return edges.where(chosen).groupBy(F.col("source_node_id").alias(source)).agg(newest.alias(target))
+    is_typed = has_type(F.col("source_node_id"), source) & has_type(F.col("target_node_id"), target)
+    links = edges.where(chosen & is_typed).groupBy(natural_id("source_node_id", source).alias(f"{source}_id"))
+    return links.agg(natural_id(newest, target).alias(f"{target}_id"))

@@ -103,22 +103,47 @@ def machine_context_current(spark: SparkSession, folder: str) -> DataFrame:
     return context.machine_contexts_as_of(edges, read_table(spark, folder, "raw_events"))
 
 
+def _stored_parents(child: str, relationship: str, parent: str) -> str:
+    return f"""(
+        SELECT source_node_id[{len(child) + 2}:] AS {child}_id,
+            last(target_node_id[{len(parent) + 2}:] ORDER BY valid_from, target_node_id) AS {parent}_id
+        FROM context_edges WHERE relationship = '{relationship}'
+            AND starts_with(source_node_id, '{child}:') AND starts_with(target_node_id, '{parent}:')
+        GROUP BY ALL)"""
+
+
+def _stated_parents(child: str, parent: str) -> str:
+    return f"""(
+        SELECT {child}_id, first({parent}_id ORDER BY {sql.LATEST_FIRST}) AS {parent}_id
+        FROM {sql.METADATA} WHERE {child}_id || {parent}_id IS NOT NULL GROUP BY ALL)"""
+
+
+def _present_parents(child: str, parent: str) -> str:
+    stored = _stored_parents(child, "BELONGS_TO", parent)
+    return sql.upserted(stored, _stated_parents(child, parent), f"{child}_id", f"{child}_id, {parent}_id")
+
+
 MACHINE_CONTEXT_CURRENT_SQL = f"""
-    WITH links AS (
-        SELECT source_node_id AS child, if(relationship = 'MONITORS', 'monitored', target_node_type) AS kind,
-            last(target_node_id ORDER BY valid_from, target_node_id) AS parent
-        FROM context_edges WHERE relationship IN ('MONITORS', 'BELONGS_TO') GROUP BY ALL),
-    lines AS (SELECT child AS machine, parent AS line FROM links WHERE kind = 'line'),
-    factories AS (SELECT child AS line, parent AS factory FROM links WHERE kind = 'factory'),
-    watched AS (SELECT parent AS machine, count(*) AS sensors FROM links WHERE kind = 'monitored' GROUP BY ALL),
+    WITH sent AS (SELECT * REPLACE (lower(metric) AS metric) FROM {sql.SIGNALS} WHERE sensor_id IS NOT NULL),
+    starts AS (SELECT machine_id, metric, min(event_ts) AS began FROM sent GROUP BY machine_id, metric, sensor_id),
+    heard AS (
+        SELECT machine_id, count(*) FILTER (NOT EXISTS (
+            FROM starts WHERE machine_id = s.machine_id AND metric IS NOT DISTINCT FROM s.metric AND began > s.event_ts
+        )) AS in_use
+        FROM {sql.first_per("sent", "sensor_id", sql.LATEST_FIRST)} AS s GROUP BY machine_id),
+    silent AS (
+        SELECT machine_id, count(*) AS linked
+        FROM {_stored_parents("sensor", "MONITORS", "machine")} ANTI JOIN sent USING (sensor_id) GROUP BY ALL),
     pending AS (
-        SELECT 'machine:' || machine_id AS machine, count(*) AS orders
-        FROM {sql.first_per(sql.ORDERS, "work_order_id", sql.LATEST_FIRST)}
+        SELECT machine_id, count(*) AS orders FROM {sql.first_per(sql.ORDERS, "work_order_id", sql.LATEST_FIRST)}
         WHERE status IN ('open', 'in_progress') GROUP BY ALL)
-    SELECT machine[9:] AS machine_id, line[6:] AS line_id, factory[9:] AS factory_id,
-        coalesce(sensors, 0) AS sensors, coalesce(orders, 0) AS unfinished_orders
-    FROM lines FULL JOIN watched USING (machine) FULL JOIN pending USING (machine) LEFT JOIN factories USING (line)
-    WHERE starts_with(machine, 'machine:')"""
+    SELECT machine_id, line_id, coalesce(of_line.factory_id, own.factory_id) AS factory_id,
+        coalesce(in_use, linked, 0) AS sensors, coalesce(orders, 0) AS unfinished_orders
+    FROM (SELECT DISTINCT machine_id FROM raw_events)
+    FULL JOIN {_present_parents("machine", "line")} USING (machine_id) FULL JOIN silent USING (machine_id)
+    LEFT JOIN heard USING (machine_id) LEFT JOIN pending USING (machine_id)
+    LEFT JOIN {_stated_parents("machine", "factory")} AS own USING (machine_id)
+    LEFT JOIN {_present_parents("line", "factory")} AS of_line USING (line_id)"""
 
 
 def factory_asset_counts(spark: SparkSession, folder: str) -> DataFrame:
