@@ -1,9 +1,9 @@
 """Predicting breakdowns from vibration. A breakdown shows in the feed as an open high-priority work order."""
 
+import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from millwright.checkpoint import pin
 from millwright.functions.time import HOUR, hours_between, wall_clock
 from millwright.functions.values import is_true
 from millwright.models.features import WEAR_FEATURES, feature_vector, linear_score, vibration_wear
-from millwright.operators.events import is_urgent_order, now_of, work_orders
+from millwright.operators.events import is_urgent_order, now_of
+from millwright.operators.maintenance import breakdowns_of
 from millwright.operators.time_joins import as_of_join
 
 RISK_FEATURES = (*WEAR_FEATURES, "unattended_rise", "urgent_share")
@@ -65,42 +66,32 @@ def _daily_examples(events: DataFrame) -> DataFrame:
 
 
 def hours_to_breakdown(events: DataFrame, *, now: datetime | None = None) -> DataFrame:
-    """For each machine, the hours from its last hour of vibration readings (`as_of`) to its next breakdown.
+    """For each machine, the hours from now to its next breakdown, judged by its last hour of vibration (`as_of`).
 
     Every past machine-hour is an example for a Weibull survival regression; those that no breakdown has followed yet
-    count as censored, not as healthy for ever. `hours_left` is the median of the estimate, with its 10th and 90th
-    percentiles beside it. They are null if there has been no breakdown to learn from. With `now`, later events are
-    ignored, which allows a backtest.
+    count as censored, not as healthy for ever. A machine that has been silent since `as_of` is taken to have lasted
+    until now. `hours_left` is the median of the estimate, with its 10th and 90th percentiles beside it. They are null
+    if there has been no breakdown to learn from. With `now`, later events are ignored, which allows a backtest.
     """
     if now is not None:
         events = events.where(F.col("event_ts") <= wall_clock(now))
     wear = vibration_wear(events).withColumn("as_of", F.col("hour_start") + HOUR)
     is_last = F.col("as_of") == F.max("as_of").over(Window.partitionBy("machine_id"))
     hours = pin(wear.withColumn("is_last", is_last)).frame
-    breakdowns = (
-        work_orders(events.where(is_urgent_order()))
-        .groupBy("machine_id", "work_order_id")
-        .agg(F.min("event_ts").alias("as_of"))
-        .select("machine_id", "as_of", F.col("as_of").alias("fact"))
-    )
+    breakdowns = pin(breakdowns_of(events).selectExpr("machine_id", "opened_ts AS as_of", "opened_ts AS fact")).frame
     survived = hours_between(F.col("as_of"), F.coalesce("fact", now_of(events, now)))
     outcomes = as_of_join(hours, breakdowns, ["machine_id"], "as_of", forward=True).select(
         *WEAR_FEATURES, survived.alias("survived"), F.isnotnull("fact").cast("double").alias("broke_down")
     )
     examples = pin(outcomes.where(F.col("survived") > 0), breakdowns=F.sum("broke_down"))
 
-    machines = hours.where("is_last").withColumn("features", feature_vector(WEAR_FEATURES))
+    estimates = dict.fromkeys(HOURS_LEFT, F.lit(None).cast("double"))
     if examples.facts["breakdowns"]:
-        regression = AFTSurvivalRegression(
-            labelCol="survived",
-            censorCol="broke_down",
-            quantileProbabilities=list(HOURS_LEFT.values()),
-            quantilesCol="quantiles",
-            tol=1e-4,
-        )
+        regression = AFTSurvivalRegression(labelCol="survived", censorCol="broke_down", tol=1e-4)
         model = regression.fit(examples.frame.withColumn("features", feature_vector(WEAR_FEATURES)))
-        estimated = model.transform(machines).withColumn("quantiles", vector_to_array(F.col("quantiles")))
-    else:
-        estimated = machines.withColumn("quantiles", F.lit(None).cast("array<double>"))
-    estimates = [F.get("quantiles", index).alias(name) for index, name in enumerate(HOURS_LEFT)]
-    return estimated.select("machine_id", "as_of", F.exp("rise").alias("vibration_ratio"), *estimates)
+        life, shape = F.exp(linear_score(model, WEAR_FEATURES)), 1 / model.scale
+        lasted = F.greatest(hours_between(F.col("as_of"), now_of(events, now)), F.lit(0.0))
+        for name, share in HOURS_LEFT.items():
+            estimates[name] = life * F.pow(F.pow(lasted / life, shape) - math.log1p(-share), 1 / shape) - lasted
+    machines = hours.where("is_last").withColumns(estimates)
+    return machines.select("machine_id", "as_of", "vibration_ratio", *HOURS_LEFT)

@@ -4,13 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import AFTSurvivalRegressionModel, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.time import epoch_hours, hour_of
-from millwright.functions.units import standard_value
 from millwright.operators.events import VIBRATION, readings
+from millwright.operators.units import standard_signals
+
+LinearModel = AFTSurvivalRegressionModel | LinearRegressionModel | LogisticRegressionModel
 
 WEAR_FEATURES = ("rise", "climb", "relief")
 
@@ -23,11 +25,13 @@ def vibration_wear(events: DataFrame) -> DataFrame:
     - `rise`: how far the recent level is above the calmest level of the past week.
     - `climb`: how far it is above the level 8 to 24 hours earlier.
     - `relief`: how far it has fallen from the past day's peak, as it does after a repair.
+
+    The signs are clipped for fitting. `vibration_ratio` is the rise as a plain factor, however large.
     """
     hours = (
-        readings(events, VIBRATION)
+        readings(standard_signals(events.where(F.col("metric") == VIBRATION)), VIBRATION)
         .groupBy("machine_id", hour_of("event_ts").alias("hour_start"))
-        .agg(F.avg(F.log(standard_value())).alias("level"))
+        .agg(F.avg(F.log("standard_value")).alias("level"))
         .withColumn("hour", epoch_hours(F.col("hour_start")))
     )
     history = Window.partitionBy("machine_id").orderBy("hour")
@@ -40,7 +44,7 @@ def vibration_wear(events: DataFrame) -> DataFrame:
         "relief": F.max(recent).over(history.rangeBetween(-24, 0)) - recent,
     }
     features = [clipped(signs[name], 1.0).alias(name) for name in WEAR_FEATURES]
-    return smoothed.select("machine_id", "hour_start", *features)
+    return smoothed.select("machine_id", "hour_start", *features, F.exp(signs["rise"]).alias("vibration_ratio"))
 
 
 def array_median(values: Column) -> Column:
@@ -60,7 +64,7 @@ def feature_vector(names: Sequence[str]) -> Column:
     return array_to_vector(F.array(*(F.col(name).cast("double") for name in names)))
 
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel, names: Sequence[str]) -> Column:
+def linear_score(model: LinearModel, names: Sequence[str]) -> Column:
     """A fitted model's weighted sum of the named features, as a plain expression that needs no vectors."""
     terms = (F.col(name) * weight for name, weight in zip(names, model.coefficients.toArray().tolist(), strict=True))
     return sum(terms, F.lit(model.intercept))

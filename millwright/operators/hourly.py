@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from millwright.checkpoint import Pinned, pin
 from millwright.functions.time import HOUR, day_numbers, hour_of, is_on_days, wall_clock
-from millwright.functions.units import standard_value
 from millwright.operators.events import date_of, signals, since
 from millwright.operators.skew import aggregate_wanted
+from millwright.operators.units import standard_signals
 from millwright.schemas import BUCKET_KEY
 
 ALLOWED_LATENESS = 2 * HOUR
@@ -51,8 +51,8 @@ def rollup(events: DataFrame) -> DataFrame:
 
 def standardised_rollup(events: DataFrame) -> DataFrame:
     """A `rollup` whose buckets can be compared: standard units, metric names in lower case, and no fault codes."""
-    standardised = events.withColumns({"metric": F.lower(F.trim("metric")), "value": standard_value()})
-    return rollup(standardised.dropna(subset="value"))
+    standardised = standard_signals(events.withColumn("metric", F.lower(F.trim("metric"))))
+    return rollup(standardised.withColumn("value", F.col("standard_value")).dropna(subset="value"))
 
 
 def high_water_mark(events: DataFrame, likely_mark: datetime | None = None) -> datetime | None:

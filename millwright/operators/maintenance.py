@@ -6,27 +6,44 @@ from pyspark.sql import functions as F
 from millwright.checkpoint import pin
 from millwright.functions.time import hours_between
 from millwright.functions.values import or_none
-from millwright.operators.events import work_orders
+from millwright.operators.events import is_urgent_order, work_orders
 from millwright.operators.history import state_versions
+from millwright.operators.time_joins import as_of_join
 from millwright.operators.timeline import Running, Timeline
-from millwright.operators.work_orders import lifecycles
+from millwright.operators.work_orders import FINISHED
+
+
+def breakdowns_of(events: DataFrame) -> DataFrame:
+    """Each breakdown's order, machine, `opened_ts` and `ended_ts`, which is null while it lasts, and `repaired_ts`.
+
+    A breakdown begins when an order is stated as open with high priority, whether it is new, raised or reopened. It
+    ends when the order is next closed, which is a repair, or cancelled. Restatements in between begin nothing.
+    """
+    is_finished = F.col("status").isin(*FINISHED)
+    telling = work_orders(events).where(is_urgent_order() | is_finished)
+    rows = pin(telling.select("work_order_id", "machine_id", "event_ts", "status").distinct()).frame
+    endings = rows.where(is_finished).withColumn("fact", F.struct("event_ts", "status"))
+    ended = as_of_join(rows.where(~is_finished), endings, ["work_order_id"], "event_ts", forward=True)
+    first = ended.groupBy("work_order_id", "machine_id", "fact").agg(F.min("event_ts").alias("opened_ts"))
+    end, is_repair = F.col("fact.event_ts"), F.col("fact.status") == "closed"
+    return first.withColumns({"ended_ts": end, "repaired_ts": F.when(is_repair, end)}).drop("fact")
 
 
 def reliability(events: DataFrame) -> DataFrame:
     """Per machine that broke down: the mean hours between breakdowns and to repair, and its hours of downtime.
 
-    A breakdown is an order that was opened with high priority. The machine is down until the order closes, or else
-    until the latest work-order event of the plant. Time that several orders cover counts once.
+    One of the `breakdowns_of` that has not ended lasts until the latest work-order event of the plant. Time that
+    several cover counts once.
     """
-    breakdowns = pin(lifecycles(events, ["work_order_id", "machine_id"]).where(F.col("priority") == "high")).frame
+    breakdowns = pin(breakdowns_of(events)).frame
     opened, now = F.col("opened_ts"), work_orders(events).agg(F.max("event_ts")).scalar()
     outages = (
-        breakdowns.withColumn("until", F.coalesce("closed_ts", now))
+        breakdowns.withColumn("until", F.coalesce("ended_ts", now))
         .groupBy("machine_id", "opened_ts")
         .agg(
             F.count("*").alias("orders"),
-            F.count("closed_ts").alias("repairs"),
-            F.sum(hours_between(opened, F.col("closed_ts"))).alias("repair_hours"),
+            F.count("repaired_ts").alias("repairs"),
+            F.sum(hours_between(opened, F.col("repaired_ts"))).alias("repair_hours"),
             F.max("until").alias("until"),
             F.max("until").alias("covered_until"),
         )

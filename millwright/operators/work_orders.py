@@ -15,6 +15,7 @@ from millwright.operators.time_joins import as_of_join, range_totals
 
 STATE = ("machine_id", "status", "priority")
 UNFINISHED = ("open", "in_progress")
+FINISHED = ("closed", "cancelled")
 
 
 def urgent_order_counts(events: DataFrame) -> DataFrame:

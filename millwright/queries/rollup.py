@@ -56,12 +56,14 @@ def hourly_standard_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HOURLY_STANDARD_UNITS_SQL = f"""
-    WITH standardised AS (
-        SELECT * REPLACE (
-            lower(trim(metric)) AS metric,
-            CASE unit WHEN 'in/s' THEN value * 25.4 WHEN '°F' THEN (value - 32) / 1.8
-                WHEN 'psi' THEN value * 0.0689475729 ELSE value END AS value)
-        FROM {sql.READINGS} WHERE value <> -999)
+    WITH named AS (SELECT * REPLACE (lower(trim(metric)) AS metric) FROM {sql.SIGNALS}),
+    stated AS {sql.first_per("(FROM named WHERE unit IS NOT NULL)", "sensor_id, metric, event_ts", sql.LATEST_FIRST)},
+    standardised AS (
+        SELECT s.* REPLACE (
+            CASE coalesce(s.unit, stated.unit) WHEN 'in/s' THEN s.value * 25.4 WHEN '°F' THEN (s.value - 32) / 1.8
+                WHEN 'psi' THEN s.value * 0.0689475729 ELSE s.value END AS value)
+        FROM named AS s ASOF LEFT JOIN stated USING (sensor_id, metric, event_ts)
+        WHERE isfinite(s.value) AND s.value <> -999)
     SELECT {sql.BUCKET_FIELDS} FROM {sql.buckets("standardised")}"""
 
 

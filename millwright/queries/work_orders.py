@@ -111,13 +111,16 @@ def machine_reliability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MACHINE_RELIABILITY_SQL = f"""
-    WITH opened AS (
-        SELECT work_order_id, machine_id, min(event_ts) AS opened_ts FROM {sql.ORDERS} WHERE status = 'open'
-        GROUP BY ALL HAVING last(priority ORDER BY {sql.LATEST_FIRST}) = 'high'),
+    WITH urgent AS (
+        SELECT work_order_id, machine_id, event_ts, (
+            SELECT min({{'moment': epoch_us(e.event_ts), 'status': e.status}}) FROM {sql.ORDERS} AS e
+            WHERE e.work_order_id = o.work_order_id AND e.status IN ('closed', 'cancelled') AND e.event_ts >= o.event_ts
+        ) AS ending
+        FROM {sql.URGENT} AS o WHERE work_order_id IS NOT NULL),
     outages AS (
-        SELECT work_order_id, machine_id, epoch_us(opened_ts) AS began,
-            epoch_us(min(event_ts) FILTER (status = 'closed' AND event_ts >= opened_ts)) AS ended
-        FROM opened JOIN {sql.ORDERS} USING (work_order_id, machine_id) GROUP BY ALL),
+        SELECT work_order_id, machine_id, epoch_us(min(event_ts)) AS began, ending.moment AS ended,
+            if(ending.status = 'closed', ending.moment, NULL) AS mended
+        FROM urgent GROUP BY work_order_id, machine_id, ending),
     steps AS (
         SELECT machine_id, unnest([1, -1]) AS step,
             unnest([began, coalesce(ended, (SELECT epoch_us(max(event_ts)) FROM {sql.ORDERS}))]) AS moment
@@ -126,7 +129,7 @@ MACHINE_RELIABILITY_SQL = f"""
         SELECT machine_id, sum(step) OVER history > 0 AS is_down, lead(moment) OVER history - moment AS micros
         FROM steps WINDOW history AS (PARTITION BY machine_id ORDER BY moment)),
     downtime AS (SELECT machine_id, sum(if(is_down, micros, 0)) / 3.6e9 AS downtime_hours FROM stretches GROUP BY ALL)
-    SELECT machine_id, count(*) AS breakdowns, count(ended) AS repaired,
+    SELECT machine_id, count(*) AS breakdowns, count(mended) AS repaired,
         (max(began) - min(began)) / 3.6e9 / nullif(count(*) - 1, 0) AS mean_hours_between,
-        avg(ended - began) / 3.6e9 AS mean_hours_to_repair, downtime_hours
+        avg(mended - began) / 3.6e9 AS mean_hours_to_repair, downtime_hours
     FROM outages JOIN downtime USING (machine_id) GROUP BY ALL"""

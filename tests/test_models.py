@@ -13,7 +13,7 @@ from millwright.models import failures, forecast, peers
 from millwright.queries import models, sql
 from millwright.sources.snapshot import read_table
 from tests.compare import assert_matches_sql, assert_rows, run_sql
-from tests.rows import events, placement, signal
+from tests.rows import events, order, placement, signal
 
 RISK_EXAMPLES = f"""
     SELECT machine_id, day, EXISTS (
@@ -82,6 +82,32 @@ def test_machines_given_less_time_break_down_sooner(spark, large_snapshot):
     assert area_under_curve([-row.hours_left for row in estimates], labels) >= 0.65
 
 
+def test_the_interval_counts_from_now_and_holds_four_in_five_later_breakdowns(spark):
+    random, start, rows, waits = np.random.default_rng(1), datetime(2025, 1, 1), [], {}
+    now_hour = 1000
+    for number in range(400):
+        machine = {"machine_id": f"M-{number}"}
+        broke_at = np.cumsum(random.exponential(100, 40))
+        waits[machine["machine_id"]] = broke_at[broke_at > now_hour][0] - now_hour
+        silent_hours = 60 * (number % 2)
+        rows += [order(start + hour * HOUR, f"W-{number}-{hour}", **machine) for hour in broke_at]
+        rows += [signal(start + hour * HOUR, **machine) for hour in range(now_hour - 1 - silent_hours, 0, -50)]
+    estimates = failures.hours_to_breakdown(events(spark, *rows), now=start + now_hour * HOUR).collect()
+    for name, share in failures.HOURS_LEFT.items():
+        assert np.mean([waits[row.machine_id] < row[name] for row in estimates]) == pytest.approx(share, abs=0.06)
+
+
+def test_a_silent_machine_has_used_up_some_of_its_time_and_no_ratio_is_capped(spark):
+    start, rows = datetime(2025, 1, 1), []
+    for machine, last_hour in {"heard": 905, "silent": 845, "rough": 905}.items():
+        rows += [order(start + hour * HOUR, f"{machine}-{hour}", machine_id=machine) for hour in range(0, 900, 100)]
+        rows += [signal(start + hour * HOUR, machine_id=machine) for hour in range(5, last_hour + 1, 10)]
+    rows += [signal(start + hour * HOUR, 9.0, machine_id="rough") for hour in (906, 907, 908)]
+    found = {row.machine_id: row for row in failures.hours_to_breakdown(events(spark, *rows)).collect()}
+    assert 0 < found["silent"].hours_left < found["heard"].hours_left / 2
+    assert found["rough"].vibration_ratio == pytest.approx(9)
+
+
 def test_time_estimates_from_odd_rows_are_ordered_and_finite(spark, awkward_snapshot):
     estimates = models.time_to_failure_model(spark, awkward_snapshot).collect()
     assert [(len(estimates),)] == run_sql(awkward_snapshot, f"SELECT count(DISTINCT machine_id) FROM {sql.VIBRATION}")
