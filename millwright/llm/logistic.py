@@ -31,7 +31,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(entries: Entries, labels: np.ndarray, costs: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """The weights with the least log loss, weighted by the rows' `costs`, plus an L2 penalty per column; by L-BFGS."""
+    """By L-BFGS, the weights with the least log loss times each row's cost, plus an L2 penalty per column."""
 
     def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
         logits = entries.times(weights, len(labels))

@@ -1,6 +1,7 @@
 """Each operator with production settings on a corpus: a folder with one `<table>.parquet` for each table.
 
-The results are digests, one small row per document, vector or piece, by which a run can be audited.
+The results are digests, one small row per document, vector or piece, by which a run can be audited. Where plain SQL
+can state one, the statement stands next to its query, in DuckDB's dialect, and the tests hold the query to it.
 """
 
 import os
@@ -78,6 +79,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return best.withColumn("score", F.col("score").try_cast("long"))
 
 
+NEAREST_VECTORS_SQL = """
+    WITH whole AS (
+        SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS components
+        FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+    scored AS (
+        SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.components, c.components)::BIGINT AS score
+        FROM whole AS q JOIN whole AS c ON q.vec_id % 20 = 0 AND q.vec_id <> c.vec_id)
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+    FROM scored QUALIFY rank <= 20"""
+
+
 def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's near copies under its own label, at a cosine of 0.98, and whether it is the one that stays."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.98, within="label")
@@ -129,5 +141,19 @@ def repeated_line_losses(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
 
 
+REPEATED_LINE_LOSSES_SQL = r"""
+    WITH lines AS (
+        SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+    keyed AS (
+        SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+        FROM lines),
+    judged AS (SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped FROM keyed)
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    FROM judged GROUP BY doc_id"""
+
+
 def _listed(labels: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
