@@ -27,6 +27,7 @@ from millwright.llm.batches import (
     text_runs,
     whole_groups,
 )
+from millwright.llm.frames import in_small_batches
 
 _PART = ["conv_id", "block", "overflow"]
 _FORMATTED = "conv_id long, block long, overflow long, text string, loss_spans array<struct<start long, end long>>"
@@ -115,7 +116,7 @@ def format_conversations(
         for batch, first_turns in whole_groups(batches, _PART):
             yield _assembled(batch, first_turns, template, learned_role)
 
-    return ordered.mapInArrow(assemble, _FORMATTED)
+    return in_small_batches(ordered).mapInArrow(assemble, _FORMATTED)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:

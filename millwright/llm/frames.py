@@ -9,6 +9,9 @@ from pyspark.sql.types import NumericType, StringType
 
 from millwright.checkpoint import Pinned
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
 
 def named(name: str) -> Column:
     """The column of that name, which may hold dots and backticks."""
@@ -56,3 +59,10 @@ def constant_array(values: Iterable[float], kind: str) -> Column:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session divides a shuffle into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows. Unless the session sets a size, Python now gets 4 MB at a time, where Spark would send 64."""
+    if texts.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return texts

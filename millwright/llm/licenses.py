@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.batches import lists_from, owners, spans, text_runs
-from millwright.llm.frames import restored, set_aside
+from millwright.llm.frames import in_small_batches, restored, set_aside
 from millwright.llm.license_templates import TEMPLATES, Template
 from millwright.llm.words import ALPHANUMERIC, split_words
 
@@ -161,7 +161,7 @@ def inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
                 holders += np.bincount(np.unique(owners(offsets)[known] * size + words[known]) % size, minlength=size)
         yield pa.record_batch({"word": np.arange(size), "holders": holders, "rows": np.full(size, rows)})
 
-    counts = docs.select("text").mapInArrow(count, "word long, holders long, rows long")
+    counts = in_small_batches(docs).select("text").mapInArrow(count, "word long, holders long, rows long")
     rarity = 1 + F.log((1 + F.sum("rows")) / (1 + F.sum("holders")))
     found = dict(counts.groupBy("word").agg(rarity).collect())
     return np.array([found.get(word, 1.0) for word in range(size)])

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.batches import lists_from, offsets_of, owners, text_runs
+from millwright.llm.frames import in_small_batches
 from millwright.llm.tokens import TOKEN, Encoder
 from millwright.sources import files
 
@@ -146,7 +147,7 @@ def pack_documents(
 
     place = F.lit(0) if position is None else F.coalesce(position, F.lit(0))
     columns = [F.col("doc_id").cast("long"), place.cast("long"), F.make_valid_utf8("text")]
-    return docs.select(*columns).toDF("doc_id", "position", "text").mapInArrow(pack, SEQUENCES)
+    return in_small_batches(docs).select(*columns).toDF("doc_id", "position", "text").mapInArrow(pack, SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

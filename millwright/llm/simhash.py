@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from millwright.checkpoint import pin
 from millwright.llm.batches import bytes_of, offsets_of, owners, spans, text_runs, whole_groups
-from millwright.llm.frames import aliased, restored, row_hash, set_aside, wide_hash
+from millwright.llm.frames import aliased, in_small_batches, restored, row_hash, set_aside, wide_hash
 from millwright.llm.gray_index import link_within
 from millwright.llm.linking import in_tiles, tile_by_tile, with_component_id
 from millwright.llm.words import NOT_SPACE, split_words
@@ -97,7 +97,7 @@ def _with_components(prints: DataFrame, name: str, max_distance: int) -> DataFra
     """Adds `component_id`, the least value of the column `name` among linked fingerprints."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}.")
-    prints = pin(prints).frame
+    prints = pin(in_small_batches(prints)).frame
     nodes = pin(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(name).alias("least_id")))
     masks = block_masks(nodes.rows, max_distance)
     cells = F.array(*(F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks))

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from millwright.checkpoint import pin
 from millwright.functions.values import any_of
 from millwright.llm.batches import owners, text_runs
-from millwright.llm.frames import bounded_sample, named, restored, set_aside
+from millwright.llm.frames import bounded_sample, in_small_batches, named, restored, set_aside
 from millwright.llm.logistic import Entries, fit_logistic, sigmoid
-from millwright.llm.words import ALPHANUMERIC, Words, split_words
+from millwright.llm.words import ALPHANUMERIC, split_words
 
 # A word also counts as its beginnings of these lengths, which carry over to inflected forms that no label covers.
 STEM_LENGTHS = (4, 6)
@@ -55,10 +55,9 @@ class Chain:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column of probabilities per category."""
-        words = _lowered_words(texts)
-        numbered = words.values.dictionary_encode()
+        numbered, offsets = _numbered_words(texts)
         terms = [pc.index_in(form, self.vocabulary).fill_null(-1).to_numpy() for form in _forms(numbered.dictionary)]
-        entries, found = _term_entries(numbered.indices.to_numpy(), words.offsets, terms), np.empty((len(texts), 0))
+        entries, found = _term_entries(numbered, offsets, terms, 0), np.empty((len(texts), 0))
         for link in self.links:
             found = np.column_stack([found, link.probabilities(entries, found)])
         return found
@@ -138,15 +137,16 @@ def _scored(docs: DataFrame, chain: Chain) -> DataFrame:
         found = np.concatenate([chain.predict(texts[run]) for run in text_runs(texts)])
         return pa.StructArray.from_arrays(list(found.T), chain.categories)
 
-    return set_aside(docs, probabilities=predicted(F.make_valid_utf8("text")))
+    return set_aside(in_small_batches(docs), probabilities=predicted(F.make_valid_utf8("text")))
 
 
 def _is_toxic(chain: Chain, rejected: Sequence[str], threshold: float) -> Column:
     return any_of(F.col("probabilities")[name] > threshold for name in rejected or chain.categories)
 
 
-def _lowered_words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
+def _numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
+    return words.values.dictionary_encode(), words.offsets
 
 
 def _forms(words: pa.Array) -> list[pa.Array]:
@@ -156,11 +156,11 @@ def _forms(words: pa.Array) -> list[pa.Array]:
     return [words, *(pc.if_else(pc.greater_equal(lengths, length), stem, None) for length, stem in stems.items())]
 
 
-def _term_entries(words: np.ndarray, offsets: np.ndarray, terms: Sequence[np.ndarray], first_row: int = 0) -> Entries:
+def _term_entries(words: pa.Array, offsets: np.ndarray, terms: Sequence[np.ndarray], first_row: int) -> Entries:
     """Each text's term counts over the root of its length, given each distinct word's `terms`, or -1 for none."""
     rows, cells = owners(offsets), []
     for term_of_word in terms:
-        term = term_of_word[words]
+        term = term_of_word[words.indices.to_numpy()]
         cells.append(rows[term >= 0] << 32 | term[term >= 0])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     row = (cells >> 32).astype(np.int32)
@@ -170,15 +170,21 @@ def _term_entries(words: np.ndarray, offsets: np.ndarray, terms: Sequence[np.nda
 
 def _sample_entries(texts: pa.Array) -> tuple[pa.Array, Entries]:
     """The terms of all texts, and their entries. Terms of a single text are left out, as they can show nothing."""
+    vocabulary, parts = _entries_by_run(texts)
+    is_shared = sum(np.bincount(part.column, minlength=len(vocabulary)) for part in parts) > 1
+    parts = [part.where(is_shared[part.column]) for part in parts]
+    return vocabulary, Entries(*map(np.concatenate, zip(*parts)))
+
+
+def _entries_by_run(texts: pa.Array) -> tuple[pa.Array, list[Entries]]:
     runs = list(text_runs(texts)) or [slice(0, 0)]
-    words = [_lowered_words(texts[run]) for run in runs]
-    numbered = pa.concat_arrays([some.values for some in words]).dictionary_encode()
-    all_terms = pa.concat_arrays(_forms(numbered.dictionary)).dictionary_encode()
-    terms = all_terms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), len(numbered.dictionary))
-    numbers = np.split(numbered.indices.to_numpy(), np.cumsum([len(some.values) for some in words]))
-    parts = [_term_entries(own, some.offsets, terms, run.start) for own, some, run in zip(numbers, words, runs)]
-    entries = Entries(*map(np.concatenate, zip(*parts)))
-    return all_terms.dictionary, entries.where((np.bincount(entries.column) > 1)[entries.column])
+    numbered, offsets = zip(*(_numbered_words(texts[run]) for run in runs))
+    numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
+    words = numbered[0].dictionary
+    all_terms = pa.concat_arrays(_forms(words)).dictionary_encode()
+    terms = all_terms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), len(words))
+    parts = [_term_entries(*some, terms, run.start) for *some, run in zip(numbered, offsets, runs)]
+    return all_terms.dictionary, parts
 
 
 def _fit_link(entries: Entries, term_count: int, earlier: np.ndarray, flags: np.ndarray, used: np.ndarray) -> Link:
