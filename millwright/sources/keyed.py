@@ -65,7 +65,7 @@ class KeyedTable(Table):
         if not batch.rows:
             return 0
         holding = self._partitions_of(self._stored_rows(batch)) if stored_in is None else set(batch.facts["holding"])
-        filled, added = set(batch.facts["filled"]), batch.frame.drop("_delete", "_stored_in")
+        filled, added = set(batch.facts["filled"]), batch.frame.where("NOT _delete").drop("_delete", "_stored_in")
 
         # After a broadcast join the kept rows are still in the tasks that read their files, and need not move.
         kept = self.read().join(batch.lookup(*self.layout.key), list(self.layout.key), "left_anti")

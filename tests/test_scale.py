@@ -55,7 +55,7 @@ def test_a_small_batch_is_matched_without_shuffling_the_table(spark, table, plan
 @pytest.mark.usefixtures("at_scale")
 def test_only_dirty_buckets_are_aggregated_even_without_a_broadcast(table, plan_of):
     plan = plan_of(hourly.recompute(table.read(), hourly.dirty_buckets(table.read())))
-    assert plan.rindex("Aggregate") < plan.index("LeftSemi") < plan.index("FileScan")
+    assert plan.rindex("partial_avg") < plan.index("LeftSemi") < plan.index("FileScan")
     assert "Broadcast" not in plan
 
 
