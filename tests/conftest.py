@@ -51,6 +51,12 @@ def unmerged_tasks(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path):
+    """Runs a ready-made query on a snapshot of the given events and other tables."""
+    return lambda query, *events, **tables: query(spark, write_snapshot(tmp_path, raw_events=events, **tables))
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows, mode="simple"):

@@ -62,6 +62,12 @@ def edge(source: str, relationship: str, target: str, valid_from: str | datetime
     }
 
 
+def bucket(hour: str | datetime, value: float | None = 1.0, count: int = 1, **fields) -> dict:
+    key = {"machine_id": "M-1", "metric": "vibration", "hour_start": at(hour)}
+    values = dict.fromkeys(("avg_value", "min_value", "max_value"), value)
+    return {**key, "sample_count": count, **values, "last_event_ts": at(hour), **fields}
+
+
 def as_sent(row: dict) -> dict:
     """An event with its timestamps as text."""
     return {name: value.isoformat() if isinstance(value, datetime) else value for name, value in row.items()}

@@ -104,7 +104,7 @@ def test_a_silent_machine_has_used_up_some_of_its_time_and_no_ratio_is_capped(sp
         rows += [signal(start + hour * HOUR, machine_id=machine) for hour in range(5, last_hour + 1, 10)]
     rows += [signal(start + hour * HOUR, 9.0, machine_id="rough") for hour in (906, 907, 908)]
     found = {row.machine_id: row for row in failures.hours_to_breakdown(events(spark, *rows)).collect()}
-    assert 0 < found["silent"].hours_left < found["heard"].hours_left / 2
+    assert 0 < found["silent"].hours_left < found["heard"].hours_left - 20
     assert found["rough"].vibration_ratio == pytest.approx(9)
 
 

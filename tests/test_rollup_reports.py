@@ -1,8 +1,11 @@
 """Rollups and the reports on them, on rows whose results were worked out by hand."""
 
+from datetime import date
+
 from millwright.operators import hourly
+from millwright.queries import rollup
 from tests.compare import assert_rows
-from tests.rows import at, events, signal
+from tests.rows import at, bucket, events, order, signal
 
 
 def test_a_reading_without_a_unit_is_in_the_one_that_its_sensor_last_stated(spark):
@@ -11,3 +14,30 @@ def test_a_reading_without_a_unit_is_in_the_one_that_its_sensor_last_stated(spar
     rows += [signal("03:10", sensor_id="S-2"), signal("03:20", metric="Vibration "), signal("06:00", -999.0)]
     found = hourly.standardised_rollup(events(spark, *rows)).select("hour_start", "avg_value")
     assert_rows(found, zip(map(at, units), [1.0, 25.4, (25.4 + 1 + 25.4) / 3, 1.0, 1.0]))
+
+
+def test_a_dirty_bucket_counts_its_recent_signals_and_all_of_them(answer):
+    rows = [signal("01:10"), signal("01:20", None, ingested="10:00"), signal("09:59"), signal("12:00", metric=None)]
+    found = answer(rollup.hourly_dirty_buckets, *rows, order("23:00", "W-1"))
+    assert_rows(found, [("M-1", "vibration", at("01:00"), 1, 2, at("12:00"), at("10:00"))])
+
+
+def test_reconciling_tolerates_rounding_and_ignores_the_hours_before_the_first_ingestion(answer):
+    stored = [bucket("00:00"), bucket("01:00", avg_value=1.0000005), bucket("02:00", avg_value=1.00001), bucket("05:00")]
+    found = answer(rollup.hourly_reconcile, *map(signal, ("01:00", "02:00", "03:00")), machine_signal_hourly=stored)
+    expected = [(at("02:00"), "stale", 1, 1), (at("03:00"), "missing", None, 1), (at("05:00"), "orphan", 1, None)]
+    assert_rows(found.drop("machine_id", "metric"), expected)
+
+
+def test_a_lookback_misses_what_lies_strictly_before_its_start(answer):
+    times = [("08:00", "08:00"), ("07:00", "07:00"), ("07:30", "11:00"), ("12:00", "12:00")]
+    rows = [signal(time, ingested=ingested, created_at=at("13:00")) for time, ingested in times]
+    missed = {1: (2, 1), 2: (2, 1), 4: (1, 0), 8: (0, 0), 24: (0, 0), 48: (0, 0)}
+    expected = [(hours, 4, signals, 3, buckets) for hours, (signals, buckets) in missed.items()]
+    assert_rows(answer(rollup.lookback_miss_rates, *rows), expected)
+
+
+def test_a_daily_average_weighs_the_hours_that_have_one(answer):
+    stored = [bucket("00:00", 1.0, 3), bucket("12:00", None, 10), bucket("23:00", 5.0)]
+    found = answer(rollup.hourly_to_daily_rollup, machine_signal_hourly=stored)
+    assert_rows(found, [("M-1", "vibration", date(2025, 3, 30), 3, 14, 2.0, 1.0, 5.0, at("23:00"))])

@@ -1,8 +1,11 @@
 """Reports on work orders, on rows whose results were worked out by hand."""
 
+from datetime import date
+
 from millwright.operators import maintenance
+from millwright.queries import work_orders
 from tests.compare import assert_rows
-from tests.rows import events, order
+from tests.rows import at, events, order, signal
 
 
 def test_outages_follow_cancelled_reopened_raised_and_overlapping_orders(spark):
@@ -23,3 +26,59 @@ def test_outages_follow_cancelled_reopened_raised_and_overlapping_orders(spark):
         maintenance.reliability(events(spark, *rows)),
         [("cancelled", 1, 0, None, None, 1.0), ("reopened", 2, 2, 4.0, 5.5, 11.0), ("raised", 2, 1, 2.0, 2.0, 19.0)],
     )
+
+
+def test_a_troubled_machine_has_two_distinct_orders_that_were_ever_exactly_open_and_high(answer):
+    rows = [order("01:00", "W-1"), order("01:00", "W-2"), order("02:00", "W-2", "closed")]
+    others = [("W-1", "open"), ("W-1", "open"), (None, "open"), ("W-3", "Open"), ("W-4", "open ")]
+    rows += [order("01:00", *other, machine_id="M-2") for other in others]
+    assert_rows(answer(work_orders.machines_with_open_high_orders, *rows), [("M-1", 2)])
+
+
+def test_the_latest_status_goes_by_event_time_then_ingestion(answer):
+    found = answer(
+        work_orders.work_order_latest_status,
+        order("03:00", "W-1", "closed", machine_id="M-2"),
+        order("01:00", "W-1", ingested="09:00"),
+        order("02:00", "W-2", None, ingested="02:01", priority=None),
+        order("02:00", "W-2", "in_progress"),
+        order("02:00", None),
+    )
+    closed = ("W-1", "M-2", "closed", "high", at("03:00"), False, at("01:00"), 2)
+    assert_rows(found, [closed, ("W-2", "M-1", None, None, at("02:00"), False, None, 2)])
+
+
+def test_time_to_close_runs_from_the_first_opening_to_the_next_closing(answer):
+    rows = [order("01:00", name) for name in ("W-1", "W-2", "W-3")] + [order("01:00", "W-4", priority=None)]
+    rows += [order(time, "W-1", "closed") for time in ("00:30", "04:30", "09:00")]
+    rows += [order("01:00", "W-2", "closed"), order("02:00", "W-3", "cancelled"), order("02:00", "W-5", "closed")]
+    expected = [("high", 3, 2, 1.75, 1.75, 3.5), ("(none)", 1, 0, None, None, None)]
+    assert_rows(answer(work_orders.work_order_time_to_close, *rows), expected)
+
+
+def test_the_backlog_carries_orders_over_the_days_that_have_rows(answer):
+    found = answer(
+        work_orders.work_order_daily_backlog,
+        order("2025-03-01 08:00", "W-1"),
+        order("2025-03-01 09:00", "W-2", priority=None),
+        order("2025-03-03 23:59", "W-2", "in_progress"),
+        order("2025-03-04 00:00", "W-1", "closed"),
+    )
+    days = [(1, "high", 1, 0), (1, "(none)", 1, 0), (3, "high", 2, 1), (4, "high", 1, 1)]
+    assert_rows(found, [(date(2025, 3, day), *counts) for day, *counts in days])
+
+
+def test_vibration_around_an_order_includes_the_far_ends_of_its_days_only(answer):
+    values = {"2025-03-29 07:59": 99.0, "2025-03-29 08:00": 2.0, "07:59": 4.0, "08:00": 99.0, "10:00": 99.0}
+    values |= {"2025-03-31 10:00": 5.0, "2025-03-31 10:01": 99.0, "11:00": float("inf")}
+    orders = [order("08:00", "W-1"), order("10:00", "W-1", "closed"), order("08:00", "W-1", machine_id="M-2")]
+    assert_rows(
+        answer(work_orders.vibration_around_work_orders, *orders, *(signal(*item) for item in values.items())),
+        [("W-1", "M-1", at("08:00"), at("10:00"), 2, 3.0, 1, 5.0), ("W-1", "M-2", at("08:00"), None, 0, None, 0, None)],
+    )
+
+
+def test_a_restatement_is_no_transition(answer):
+    life = {"01:00": "open", "02:00": "open", "03:00": None, "04:00": "open", "08:00": None}
+    found = answer(work_orders.work_order_transitions, *(order(time, "W-1", status) for time, status in life.items()))
+    assert_rows(found, [("open", "(none)", 2, 1, 3.0, 4.0), ("(none)", "open", 1, 1, 1.0, 1.0)])
