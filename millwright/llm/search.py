@@ -105,8 +105,11 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Each row in one of its side's groups, and once for every group of the other side."""
-    group = F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int")
+    """Each checkpointed row in one of its side's groups, and once for every group of the other side.
+
+    Rows are dealt by their place in the checkpoint, which a repeated task finds again and no repeated id can crowd.
+    """
+    group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(own_count)).cast("int")
     return rows.withColumn(own, group).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
 
 
