@@ -119,7 +119,7 @@ def expire_signals(store: Store, days: int = RETENTION_DAYS) -> DataFrame:
 
     The cutoff is recorded, and no refresh touches the hours before it again. A signal that still comes for one waits
     in the event store until the next expiry adds it to its bucket. It counts once, however often it is sent and
-    wherever an expiry is interrupted; so a correction of an expired signal changes nothing.
+    wherever an expiry is interrupted. What a signal has added to an expired hour cannot be corrected any more.
     """
     events, recorded = store.raw_events.read(), first_kept_day(store)
     due = F.date_sub(F.to_date(F.max("ingestion_ts")), days)
