@@ -25,7 +25,6 @@ from millwright.llm.words import ALPHANUMERIC, split_words
 
 # A word also counts as its beginnings of these lengths, which carry over to inflected forms that no label covers.
 STEM_LENGTHS = (4, 6)
-MOST_TERMS = 2000
 # The G statistic that a term must reach to enter a model; chance reaches it once in a hundred times.
 LEAST_EVIDENCE = 6.6
 TERM_PENALTY = 0.01
@@ -47,7 +46,7 @@ class Link(NamedTuple):
 
 @dataclass(frozen=True)
 class Chain:
-    """A fitted chain. It holds at most `MOST_TERMS` terms per category."""
+    """A fitted chain. Its terms all come from the sample, whose bounds therefore limit its size."""
 
     categories: tuple[str, ...]
     vocabulary: pa.Array
@@ -74,9 +73,10 @@ def train_chain(
 ) -> Chain:
     """Fit a chain for the 0/1 columns `categories` of `labels`, in that order, on the texts with their `doc_id`.
 
-    At most `sample_rows` labelled texts of together `sample_bytes` are used, each whole, drawn by a hash. Equal texts
-    count once. Where the labels of a text disagree, 1 wins. A null label teaches nothing about its category, and a row
-    with a null `doc_id` or text nothing at all. A category that has no example of a 1 is never predicted.
+    At most `sample_rows` labelled texts of together `sample_bytes` are drawn by a hash. Each is used whole, so one of
+    over a quarter of those bytes is passed over. Equal texts count once. Where the labels of a text disagree, 1 wins.
+    A null label teaches nothing about its category, and a row with a null `doc_id` or text nothing at all. A category
+    that has no example of a 1 is never predicted.
     """
     flags = [f"flag_{number}" for number in range(len(categories))]
     given = labels.select("doc_id", *(named(name).cast("boolean") for name in categories)).toDF("doc_id", *flags)
@@ -220,6 +220,6 @@ def _telling_terms(entries: Entries, term_count: int, *classes: np.ndarray) -> t
     holders = holders[:, terms]
     expected = holders.sum(axis=0) * totals / totals.sum()
     evidence = 2 * (holders * np.log(np.maximum(holders, 1) / expected)).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[: min(MOST_TERMS, np.count_nonzero(evidence >= LEAST_EVIDENCE))]
-    rates = holders[:, best] / totals + 1 / totals[0]
-    return terms[best], np.log(rates[0] / rates[1])
+    is_telling = evidence >= LEAST_EVIDENCE
+    rates = holders[:, is_telling] / totals + 1 / totals[0]
+    return terms[is_telling], np.log(rates[0] / rates[1])
