@@ -8,7 +8,9 @@ online, so every task packs what it reads as it tokenises it, and nothing is shu
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -136,10 +138,10 @@ def pack_documents(
     if min(capacity, most_open, least_gap) < 1:
         raise ValueError("capacity, most_open and least_gap must be positive.")
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(files.read_text(spark, _address(tokenizer_file)))
+    tokenizer = spark.sparkContext.broadcast({"definition": files.read_text(spark, _address(tokenizer_file))})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = fill_windows(_tokenised(batches, definition.value, end_id), capacity, most_open, least_gap)
+        windows = fill_windows(_tokenised(batches, _encoder(tokenizer.value), end_id), capacity, most_open, least_gap)
         next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         while some := list(islice(windows, _SEQUENCES_PER_BATCH)):
             yield _sequences(some, next_id)
@@ -163,17 +165,24 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 
 
 def _address(path: str) -> str:
-    return f"file://{path}" if path.startswith("/") else path
+    return path if urlparse(path).scheme else f"file://{Path(path).absolute()}"
 
 
-def _tokenised(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Piece]:
-    encoder, end = None, np.array(end_id, TOKEN).tobytes()
+def _encoder(broadcast: dict) -> Encoder:
+    """A worker keeps a broadcast value for as long as its tasks use it, so they can share one encoder through it."""
+    if "encoder" not in broadcast:
+        broadcast["encoder"] = Encoder(broadcast["definition"])
+    return broadcast["encoder"]
+
+
+def _tokenised(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
+    end = np.array(end_id, TOKEN).tobytes()
     for batch in batches:
-        encoder = encoder or Encoder(definition)
         for run in text_runs(batch["text"]):
             doc_ids, positions, texts = batch[run].columns
             for doc_id, position, ids in zip(doc_ids.to_pylist(), positions.to_pylist(), encoder.encode(texts)):
                 yield Piece(doc_id, position, len(ids) // TOKEN.itemsize + 1, 0, ids + end)
+        pa.default_memory_pool().release_unused()
 
 
 def _sequences(windows: list[list[Piece]], first_id: int) -> pa.RecordBatch:

@@ -1,5 +1,6 @@
 """Token ids for many texts, from a tokenizer file of the `tokenizers` library."""
 
+import os
 import string
 from collections.abc import Callable, Sequence
 from itertools import chain, pairwise
@@ -22,6 +23,23 @@ _PROBE = f"Two words{WHITE_SPACE}It's 12, (so)... " + " ".join(f"{letter}n. a{le
 _TEXTS_PER_CALL = 256
 
 
+class WordCache:
+    """The ids of the words seen so far, as two columns. A full one keeps its older half, which has the common words."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """Each word's ids, with `encode` called for the new ones."""
+        if len(self._words) > MOST_CACHED_WORDS:
+            self._words, self._ids = self._words[: MOST_CACHED_WORDS // 2], self._ids[: MOST_CACHED_WORDS // 2]
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new_ids = pa.array(encode(numbered.dictionary[known:].to_pylist()), pa.large_binary())
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(numbered.indices[known:])
+
+
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
@@ -30,14 +48,15 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread would hold a heap and a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab() if suffix else {}
         self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)], TOKEN)
-        self._known_stems: dict[str, bytes] = {}
-        self._known_rests: dict[str, bytes] = {}
+        self._stems, self._rests = WordCache(), WordCache()
         self.goes_by_word = bool(suffix) and self._by_word(pa.array([_PROBE])) == self._one_by_one([_PROBE])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -51,8 +70,7 @@ class Encoder:
         is_plain = pc.match_substring_regex(distinct, f"^[{_LETTERS}]+[{_STOPS}]?$")
         stems = pc.if_else(is_plain, pc.utf8_lower(pc.utf8_rtrim(distinct, _STOPS)), "")
         rests = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LETTERS), distinct)
-        stem_ids = _looked_up(stems, self._known_stems, self._in_sentences)
-        rest_ids = _looked_up(rests, self._known_rests, self._one_by_one)
+        stem_ids, rest_ids = self._stems.ids_of(stems, self._in_sentences), self._rests.ids_of(rests, self._one_by_one)
         word_ids = pc.binary_join_element_wise(stem_ids, rest_ids, pa.scalar(b"", pa.large_binary()))
         data, offsets = bytes_of(word_ids.take(numbered.indices))
         return [data[start:stop].tobytes() for start, stop in pairwise(offsets[words.offsets])]
@@ -71,16 +89,5 @@ class Encoder:
         return [ids[start:stop] for start, stop in pairwise([0, *ends.tolist()])]
 
 
-def _looked_up(words: pa.Array, known: dict[str, bytes], encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
-    if len(known) > MOST_CACHED_WORDS:
-        known.clear()
-    known[""] = b""
-    numbered = words.dictionary_encode()
-    distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-    new = [word for word in distinct if word not in known]
-    known.update(zip(new, encode(new), strict=True))
-    return pa.array([known[word] for word in distinct], pa.large_binary()).take(numbered.indices)
-
-
 def _portions(texts: Sequence[str]) -> list[Sequence[str]]:
     return [texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL)]

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from millwright.llm import queries
+from millwright.llm import queries, tokens
 from millwright.llm.packing import OpenWindows, Piece, fill_windows, pack_documents, pieces_of
 from millwright.llm.tokens import TOKEN, Encoder
 from tests.llm.corpus import ODD_DOCUMENTS, documents, with_clashes
@@ -42,7 +42,8 @@ def assert_gapless(pieces, capacity):
 
 
 @pytest.mark.parametrize(("name", "by_word"), [(queries.TOKENIZER, True), ("byte_bpe_50k.json", False)])
-def test_the_encoder_gives_the_ids_of_the_tokenizer(name, by_word):
+def test_the_encoder_gives_the_ids_of_the_tokenizer(monkeypatch, name, by_word):
+    monkeypatch.setattr(tokens, "MOST_CACHED_WORDS", 10)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text()
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     assert encoder.goes_by_word == by_word
