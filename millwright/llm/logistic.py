@@ -1,6 +1,7 @@
 """Logistic regression on a small sparse matrix. A chain needs many fits, each too small to be worth Spark jobs."""
 
 from collections import deque
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,11 @@ class Entries(NamedTuple):
     column: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable["Entries"]) -> "Entries":
+        """The cells of all parts."""
+        return cls(*map(np.concatenate, zip(*parts)))
+
     def where(self, keep: np.ndarray) -> "Entries":
         """Some of the cells."""
         return Entries(self.row[keep], self.column[keep], self.value[keep])

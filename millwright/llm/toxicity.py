@@ -8,6 +8,7 @@ fitted on a bounded sample and then applied where the texts are read, without a
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -39,9 +40,9 @@ class Link(NamedTuple):
     earlier: np.ndarray
     bias: float
 
-    def probabilities(self, entries: Entries, earlier: np.ndarray) -> np.ndarray:
+    def probabilities(self, parts: Sequence[Entries], earlier: np.ndarray) -> np.ndarray:
         """For each row of `earlier`, the probability of the category."""
-        return sigmoid(entries.times(self.terms, len(earlier)) + earlier @ self.earlier + self.bias)
+        return sigmoid(sum(part.times(self.terms, len(earlier)) for part in parts) + earlier @ self.earlier + self.bias)
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Chain:
         terms = [pc.index_in(form, self.vocabulary).fill_null(-1).to_numpy() for form in _forms(numbered.dictionary)]
         entries, found = _term_entries(numbered, offsets, terms, 0), np.empty((len(texts), 0))
         for link in self.links:
-            found = np.column_stack([found, link.probabilities(entries, found)])
+            found = np.column_stack([found, link.probabilities([entries], found)])
         return found
 
 
@@ -78,37 +79,21 @@ def train_chain(
     A null label teaches nothing about its category, and a row with a null `doc_id` or text nothing at all. A category
     that has no example of a 1 is never predicted.
     """
-    flags = [f"flag_{number}" for number in range(len(categories))]
-    given = labels.select("doc_id", *(named(name).cast("boolean") for name in categories)).toDF("doc_id", *flags)
-    strongest = [F.max(flag).alias(flag) for flag in flags]
-    known = given.dropna(subset="doc_id").dropna("all", subset=flags).groupBy("doc_id").agg(*strongest)
-    chosen = bounded_sample(pin(known.withColumn("draw", F.xxhash64("doc_id"))), "draw", sample_rows)
-
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    usable = labelled.where(F.octet_length("text") <= sample_bytes // 4)
-    examples = usable.groupBy(F.make_valid_utf8("text").alias("text")).agg(*strongest)
-    examples = pin(examples.withColumn("draw", F.xxhash64("text"))).frame
-    sizes = examples.select("draw", F.octet_length("text")).orderBy("draw").limit(sample_rows).collect()
-    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), sample_bytes, side="right")
-    sample = examples.where(F.col("draw") <= sizes[fitting - 1].draw if fitting else F.lit(False)).toArrow()
-
-    sample = sample.sort_by("draw")
-    answers = np.column_stack([sample[flag].cast(pa.float64()).to_numpy() for flag in flags])
-    return fit_chain(sample["text"].combine_chunks(), answers, categories, folds)
+    return fit_chain(*_labelled_sample(docs, labels, categories, sample_rows, sample_bytes), categories, folds)
 
 
 def fit_chain(texts: pa.Array, answers: np.ndarray, categories: Sequence[str], folds: int) -> Chain:
     """The chain for texts in random order, with one column of 0, 1 or NaN per category in `answers`."""
-    vocabulary, entries = _sample_entries(texts)
+    vocabulary, parts = _sample_entries(texts)
     fold, earlier, links = np.arange(len(texts)) % folds, np.empty((len(texts), 0)), []
     for answer in answers.T:
         is_known, flags = ~np.isnan(answer), answer == 1
-        links.append(_fit_link(entries, len(vocabulary), earlier, flags, is_known))
+        links.append(_fit_link(parts, len(vocabulary), earlier, flags, is_known))
         if len(links) < len(categories):
             held_out = np.zeros(len(texts))
             for number in range(folds):
-                link = _fit_link(entries, len(vocabulary), earlier, flags, is_known & (fold != number))
-                held_out[fold == number] = link.probabilities(entries, earlier)[fold == number]
+                link = _fit_link(parts, len(vocabulary), earlier, flags, is_known & (fold != number))
+                held_out[fold == number] = link.probabilities(parts, earlier)[fold == number]
             earlier = np.column_stack([earlier, held_out])
     used = np.flatnonzero(np.any([link.terms for link in links], axis=0))
     compact = tuple(link._replace(terms=link.terms[used]) for link in links)
@@ -131,6 +116,28 @@ def drop_toxic(docs: DataFrame, chain: Chain, rejected: Sequence[str] = (), thre
     return restored(_scored(docs, chain).where(~_is_toxic(chain, rejected, threshold)))
 
 
+def _labelled_sample(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample_rows: int, sample_bytes: int
+) -> tuple[pa.Array, np.ndarray]:
+    flags = [f"flag_{number}" for number in range(len(categories))]
+    given = labels.select("doc_id", *(named(name).cast("boolean") for name in categories)).toDF("doc_id", *flags)
+    strongest = [F.max(flag).alias(flag) for flag in flags]
+    known = given.dropna(subset="doc_id").dropna("all", subset=flags).groupBy("doc_id").agg(*strongest)
+    chosen = bounded_sample(pin(known.withColumn("draw", F.xxhash64("doc_id"))), "draw", sample_rows)
+
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    usable = labelled.where(F.octet_length("text") <= sample_bytes // 4)
+    examples = usable.groupBy(F.make_valid_utf8("text").alias("text")).agg(*strongest)
+    examples = pin(examples.withColumn("draw", F.xxhash64("text"))).frame
+    sizes = examples.select("draw", F.octet_length("text")).orderBy("draw").limit(sample_rows).collect()
+    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), sample_bytes, side="right")
+    sample = examples.where(F.col("draw") <= sizes[fitting - 1].draw if fitting else F.lit(False)).toArrow()
+
+    sample = sample.sort_by("draw")
+    answers = np.column_stack([sample[flag].cast(pa.float64()).to_numpy() for flag in flags])
+    return sample["text"].combine_chunks(), answers
+
+
 def _scored(docs: DataFrame, chain: Chain) -> DataFrame:
     @F.arrow_udf(", ".join(f"`{name}` double" for name in chain.categories))
     def predicted(texts: pa.Array) -> pa.Array:
@@ -168,15 +175,8 @@ def _term_entries(words: pa.Array, offsets: np.ndarray, terms: Sequence[np.ndarr
     return Entries(first_row + row, cells.astype(np.int32), values.astype(np.float32))
 
 
-def _sample_entries(texts: pa.Array) -> tuple[pa.Array, Entries]:
-    """The terms of all texts, and their entries. Terms of a single text are left out, as they can show nothing."""
-    vocabulary, parts = _entries_by_run(texts)
-    is_shared = sum(np.bincount(part.column, minlength=len(vocabulary)) for part in parts) > 1
-    parts = [part.where(is_shared[part.column]) for part in parts]
-    return vocabulary, Entries(*map(np.concatenate, zip(*parts)))
-
-
-def _entries_by_run(texts: pa.Array) -> tuple[pa.Array, list[Entries]]:
+def _sample_entries(texts: pa.Array) -> tuple[pa.Array, list[Entries]]:
+    """The terms of all texts, and the entries of each run of texts, which are kept apart to keep copies small."""
     runs = list(text_runs(texts)) or [slice(0, 0)]
     numbered, offsets = zip(*(_numbered_words(texts[run]) for run in runs))
     numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
@@ -187,19 +187,19 @@ def _entries_by_run(texts: pa.Array) -> tuple[pa.Array, list[Entries]]:
     return all_terms.dictionary, parts
 
 
-def _fit_link(entries: Entries, term_count: int, earlier: np.ndarray, flags: np.ndarray, used: np.ndarray) -> Link:
+def _fit_link(parts: list[Entries], term_count: int, earlier: np.ndarray, flags: np.ndarray, used: np.ndarray) -> Link:
     weights = np.zeros(term_count)
     if not (flags & used).any():
         return Link(weights, np.zeros(earlier.shape[1]), -np.inf)
-    chosen, ratios = _telling_terms(entries, term_count, flags & used, ~flags & used)
+    chosen, ratios = _telling_terms(parts, term_count, flags & used, ~flags & used)
     column_of = np.full(term_count, -1, np.int32)
     column_of[chosen] = np.arange(len(chosen))
-    row, term, value = entries.where((column_of >= 0)[entries.column])
+    row, term, value = Entries.joined(part.where((column_of >= 0)[part.column]) for part in parts)
     sparse = Entries(row, column_of[term], value * ratios[column_of[term]])
 
     extra = np.column_stack([earlier, np.ones(len(flags))])
     row, column = np.nonzero(extra)
-    features = Entries(*map(np.concatenate, zip(sparse, (row, len(chosen) + column, extra[row, column]))))
+    features = Entries.joined([sparse, Entries(row, len(chosen) + column, extra[row, column])])
     penalties = np.repeat([TERM_PENALTY, CHAIN_PENALTY, BIAS_PENALTY], [len(chosen), earlier.shape[1], 1])
     # Both classes count alike, or a model with few examples would give a rare category the benefit of every doubt.
     odds = max((~flags & used).sum() / (flags & used).sum(), 1)
@@ -208,15 +208,17 @@ def _fit_link(entries: Entries, term_count: int, earlier: np.ndarray, flags: np.
     return Link(weights, fitted[len(chosen) : -1], fitted[-1])
 
 
-def _telling_terms(entries: Entries, term_count: int, *classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(parts: list[Entries], term_count: int, *classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The terms that most surely lean to the first of two classes of rows, and the log ratios of their rates.
 
     Scaling a term by that ratio penalises it less the more it tells (Wang and Manning, "Baselines and bigrams", ACL
     2012), which keeps common words from outweighing rare ones in long texts.
     """
-    holders = np.array([np.bincount(entries.column[rows[entries.row]], minlength=term_count) for rows in classes])
+    holders = np.zeros((len(classes), term_count), np.int64)
+    for (counts, rows), part in product(zip(holders, classes), parts):
+        np.add.at(counts, part.column[rows[part.row]], 1)
     totals = holders.sum(axis=1, keepdims=True) + 1
-    terms = np.flatnonzero(holders[0] * totals[1] > holders[1] * totals[0])
+    terms = np.flatnonzero((holders[0] > 1) & (holders[0] * totals[1] > holders[1] * totals[0]))
     holders = holders[:, terms]
     expected = holders.sum(axis=0) * totals / totals.sum()
     evidence = 2 * (holders * np.log(np.maximum(holders, 1) / expected)).sum(axis=0)
