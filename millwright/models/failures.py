@@ -2,23 +2,31 @@
 
 import math
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import AFTSurvivalRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
-from millwright.functions.time import HOUR, hours_between, wall_clock
-from millwright.functions.values import is_true
+from millwright.functions.time import DAY, HOUR, hour_of, hours_between, wall_clock
+from millwright.functions.values import is_true, or_zero
 from millwright.models.features import WEAR_FEATURES, feature_vector, linear_score, vibration_wear
 from millwright.operators.events import is_urgent_order, now_of
 from millwright.operators.maintenance import breakdowns_of
-from millwright.operators.time_joins import as_of_join
 
 RISK_FEATURES = (*WEAR_FEATURES, "unattended_rise", "urgent_share")
+LIFE_FEATURES = (*WEAR_FEATURES, "unattended_rise", "is_new")
 HOURS_LEFT = {"hours_left_p10": 0.1, "hours_left": 0.5, "hours_left_p90": 0.9}
 
+# Wear is measured against a machine's past, so it says little at first; and a rise that got an order will be mended.
+_NEW_FOR = DAY
+_ATTENDED_FOR = 2 * DAY
+# An example is censored after this long, or one reading from a reset clock would seem to have lasted for decades.
+_FOLLOWED_FOR = 10 * DAY
+_SPAN_EDGES = (0.0, 6.0, 12.0, 24.0, 48.0, 96.0, math.inf)
+
 
 def next_day_risk(events: DataFrame, *, first_scored: int = 3, last_scored: int = 2) -> DataFrame:
     """The probability that a machine gets an urgent order on the day after each scored day, and whether it did.
@@ -68,30 +76,71 @@ def _daily_examples(events: DataFrame) -> DataFrame:
 def hours_to_breakdown(events: DataFrame, *, now: datetime | None = None) -> DataFrame:
     """For each machine, the hours from now to its next breakdown, judged by its last hour of vibration (`as_of`).
 
-    Every past machine-hour is an example for a Weibull survival regression; those that no breakdown has followed yet
-    count as censored, not as healthy for ever. A machine that has been silent since `as_of` is taken to have lasted
-    until now. `hours_left` is the median of the estimate, with its 10th and 90th percentiles beside it. They are null
-    if there has been no breakdown to learn from. With `now`, later events are ignored, which allows a backtest.
+    Every past machine-hour is an example for a survival regression; those that no breakdown has followed yet count as
+    censored, not as healthy for ever. It sorts machines into strata of risk, and a life table tells how the hazard of
+    each stratum really ran over the following hours. A machine that has been silent since `as_of` is taken to have
+    lasted until now.
+
+    `hours_left` is the median of the estimate, with its 10th and 90th percentiles beside it. They are null if there has
+    been no breakdown to learn from. With `now`, later events are ignored, which allows a backtest.
     """
     if now is not None:
         events = events.where(F.col("event_ts") <= wall_clock(now))
+    mean_life = F.expr("try_divide(sum(greatest(survived, 0)), count_if(broke_down = 1 AND survived > 0))")
+    hours = pin(_hourly_examples(events, now_of(events, now)), mean_life=mean_life)
+    examples, machines = hours.frame.where("survived > 0"), hours.frame.where("is_last")
+    described = ["machine_id", "as_of", "vibration_ratio"]
+    if not hours.facts["mean_life"]:
+        return machines.select(*described, *(F.lit(None).cast("double").alias(name) for name in HOURS_LEFT))
+
+    regression = AFTSurvivalRegression(labelCol="survived", censorCol="broke_down", tol=1e-4)
+    model = regression.fit(examples.withColumn("features", feature_vector(LIFE_FEATURES)))
+    stratum = F.floor(linear_score(model, LIFE_FEATURES) / model.scale)
+    hazards = _hazards(machines, examples, stratum, hours.facts["mean_life"])
+
+    start, hazard = F.greatest("span_start", "lasted"), F.col("hazard")
+    ahead = hazards.where("span_end > lasted").withColumn("risk", hazard * (F.col("span_end") - start))
+    earlier = Window.partitionBy("machine_id").orderBy("span_start").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = ahead.withColumn("risk_before", or_zero(F.sum("risk").over(earlier)))
+
+    def percentile(share: float) -> Column:
+        missing = -math.log1p(-share) - F.col("risk_before")
+        return F.min_by(start + missing / hazard - F.col("lasted"), F.when(missing > 0, missing))
+
+    return ahead.groupBy(*described).agg(*(percentile(share).alias(name) for name, share in HOURS_LEFT.items()))
+
+
+def _hourly_examples(events: DataFrame, now: Column) -> DataFrame:
+    """Per machine and hour with vibration: its `LIFE_FEATURES`, the hours that it `survived`, and those until now."""
     wear = vibration_wear(events).withColumn("as_of", F.col("hour_start") + HOUR)
-    is_last = F.col("as_of") == F.max("as_of").over(Window.partitionBy("machine_id"))
-    hours = pin(wear.withColumn("is_last", is_last)).frame
-    breakdowns = pin(breakdowns_of(events).selectExpr("machine_id", "opened_ts AS as_of", "opened_ts AS fact")).frame
-    survived = hours_between(F.col("as_of"), F.coalesce("fact", now_of(events, now)))
-    outcomes = as_of_join(hours, breakdowns, ["machine_id"], "as_of", forward=True).select(
-        *WEAR_FEATURES, survived.alias("survived"), F.isnotnull("fact").cast("double").alias("broke_down")
-    )
-    examples = pin(outcomes.where(F.col("survived") > 0), breakdowns=F.sum("broke_down"))
-
-    estimates = dict.fromkeys(HOURS_LEFT, F.lit(None).cast("double"))
-    if examples.facts["breakdowns"]:
-        regression = AFTSurvivalRegression(labelCol="survived", censorCol="broke_down", tol=1e-4)
-        model = regression.fit(examples.frame.withColumn("features", feature_vector(WEAR_FEATURES)))
-        life, shape = F.exp(linear_score(model, WEAR_FEATURES)), 1 / model.scale
-        lasted = F.greatest(hours_between(F.col("as_of"), now_of(events, now)), F.lit(0.0))
-        for name, share in HOURS_LEFT.items():
-            estimates[name] = life * F.pow(F.pow(lasted / life, shape) - math.log1p(-share), 1 / shape) - lasted
-    machines = hours.where("is_last").withColumns(estimates)
-    return machines.select("machine_id", "as_of", "vibration_ratio", *HOURS_LEFT)
+    by_hour = breakdowns_of(events).groupBy("machine_id", hour_of("opened_ts").alias("hour_start"))
+    hours = wear.join(by_hour.agg(F.min("opened_ts").alias("opened_ts")), ["machine_id", "hour_start"], "full")
+
+    machine, as_of = Window.partitionBy("machine_id"), F.col("as_of")
+    later = machine.orderBy(F.desc("hour_start")).rowsBetween(Window.unboundedPreceding, -1)
+    next_breakdown, horizon = F.min("opened_ts").over(later), as_of + _FOLLOWED_FOR
+    is_attended = F.max("opened_ts").over(machine.orderBy("hour_start")) > as_of - _ATTENDED_FOR
+    return hours.withColumns(
+        {
+            "unattended_rise": F.when(is_attended, 0.0).otherwise(F.col("rise")),
+            "is_new": (as_of < F.min(as_of).over(machine) + _NEW_FOR).cast("double"),
+            "is_last": as_of == F.max(as_of).over(machine),
+            "survived": hours_between(as_of, F.least(F.coalesce(next_breakdown, now), horizon)),
+            "broke_down": is_true(next_breakdown <= horizon).cast("double"),
+            "lasted": F.greatest(hours_between(as_of, now), F.lit(0.0)),
+        }
+    ).dropna(subset="as_of")
+
+
+def _hazards(machines: DataFrame, examples: DataFrame, stratum: Column, mean_life: float) -> DataFrame:
+    """Each machine's breakdowns per hour in each span of time after `as_of`, as the examples of its stratum had them.
+
+    Where those are few, the plant's own rate of one per `mean_life` hours prevails.
+    """
+    spans = F.inline(F.array(*(F.struct(*map(F.lit, span)) for span in pairwise(_SPAN_EDGES))))
+    by_span, cell = ["*", stratum.alias("stratum"), spans.alias("span_start", "span_end")], ["stratum", "span_start"]
+    exposure = F.sum(F.least("survived", "span_end") - F.col("span_start"))
+    seen = F.count_if(F.expr("broke_down = 1 AND survived <= span_end"))
+    cells = examples.select(by_span).where("survived > span_start").groupBy(cell)
+    table = pin(cells.agg(((seen + 1) / (exposure + mean_life)).alias("hazard")))
+    return machines.select(by_span).join(table.lookup(), cell, "left").fillna(1 / mean_life, "hazard")

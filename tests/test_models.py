@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.time import DAY, HOUR, start_of_hour, wall_clock
 from millwright.models import failures, forecast, peers
+from millwright.operators.maintenance import breakdowns_of
 from millwright.queries import models, sql
 from millwright.sources.snapshot import read_table
 from tests.compare import assert_matches_sql, assert_rows, run_sql
@@ -82,6 +83,16 @@ def test_machines_given_less_time_break_down_sooner(spark, large_snapshot):
     assert area_under_curve([-row.hours_left for row in estimates], labels) >= 0.65
 
 
+def test_the_estimates_roughly_hold_for_the_plant_s_last_four_days(spark, large_snapshot):
+    stored, now = read_table(spark, large_snapshot, "raw_events"), latest_signal(large_snapshot) - 4 * DAY
+    later = breakdowns_of(stored).where(F.col("opened_ts") > wall_clock(now)).groupBy("machine_id")
+    waits = {machine: (first - now) / HOUR for machine, first in later.agg(F.min("opened_ts")).collect()}
+    estimates = failures.hours_to_breakdown(stored, now=now).collect()
+    for name, (least, most) in zip(failures.HOURS_LEFT, [(0.04, 0.16), (0.4, 0.6), (0.7, 0.97)]):
+        decided = [waits.get(row.machine_id, math.inf) < row[name] for row in estimates if row[name] <= 96]
+        assert least <= np.mean(decided) <= most
+
+
 def test_the_interval_counts_from_now_and_holds_four_in_five_later_breakdowns(spark):
     random, start, rows, waits = np.random.default_rng(1), datetime(2025, 1, 1), [], {}
     now_hour = 1000
