@@ -41,13 +41,14 @@ class Pinned:
 
     frame: DataFrame
     rows: int
-    size_in_bytes: int
+    column_bytes: Mapping[str, int]
     facts: Mapping[str, Any]
 
-    @property
-    def is_small(self) -> bool:
-        """Whether the measured size is within the session's broadcast threshold."""
-        return fits_broadcast(self.frame.sparkSession, self.size_in_bytes)
+    def is_small(self, *columns: str | Column) -> bool:
+        """Whether the measured size of the named columns, or else of all, is within the broadcast threshold."""
+        is_named = columns and all(isinstance(column, str) for column in columns)
+        size = sum(self.column_bytes[name] for name in (columns if is_named else self.column_bytes))
+        return fits_broadcast(self.frame.sparkSession, size)
 
     def lookup(self, *columns: str | Column) -> DataFrame:
         """The rows as one side of a join: broadcast if measured small, otherwise shuffled.
@@ -56,24 +57,25 @@ class Pinned:
         on the other side.
         """
         side = self.frame.select(*columns) if columns else self.frame
-        return F.broadcast(side) if self.is_small else side
+        return F.broadcast(side) if self.is_small(*columns) else side
 
 
 def pin(frame: DataFrame, **facts: Column) -> Pinned:
     """Checkpoint a frame, measuring its size and the aggregates in `facts` in the same pass."""
     shared_folder(frame.sparkSession)
-    varying = [_varying_bytes(name, kind) for name, kind in frame.dtypes if kind.startswith(_VARYING_KINDS)]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(frame.columns)}L", *varying])
-    size = [F.expr("count(*) AS _rows"), F.expr(f"sum({row_bytes}) AS _bytes")]
+    varying = {name: _varying_bytes(name, kind) for name, kind in frame.dtypes if kind.startswith(_VARYING_KINDS)}
+    size = [F.expr("count(*) AS _rows"), F.expr(f"array({', '.join([*varying.values(), '0L'])}) AS _bytes")]
     observation = Observation()
     saved = frame.observe(observation, *size, *(fact.alias(name) for name, fact in facts.items())).checkpoint()
     seen = observation.get
-    return Pinned(saved, seen["_rows"], seen["_bytes"] or 0, {name: seen[name] for name in facts})
+    extra = dict(zip(varying, seen["_bytes"]))
+    column_bytes = {name: _BYTES_PER_FIELD * seen["_rows"] + extra.get(name, 0) for name in frame.columns}
+    return Pinned(saved, seen["_rows"], column_bytes, {name: seen[name] for name in facts})
 
 
 def _varying_bytes(name: str, kind: str) -> str:
     size = f"8L * array_size(`{name}`)" if kind in _NUMBER_ARRAYS else f"octet_length(string(`{name}`))"
-    return f"coalesce({size}, 0)"
+    return f"coalesce(sum({size}), 0L)"
 
 
 @contextmanager

@@ -51,13 +51,16 @@ def run(
     store.core_tables()
     report = ingest(store, feed, load_id)
     events = store.raw_events.read()
-    dirty = hourly.dirty_buckets(events, lateness, report.high_water_mark)
-    buckets, edges, lags = side_by_side(
-        store.spark,
-        lambda: refresh_buckets(store, events, dirty),
-        lambda: rebuild_edges(store, events),
-        lambda: run_log.lag_figures(report.winners, dirty.facts["mark"], lateness),
-    )
+
+    def roll_up() -> list:
+        dirty = hourly.dirty_buckets(events, lateness, report.high_water_mark)
+        return side_by_side(
+            store.spark,
+            lambda: refresh_buckets(store, events, dirty),
+            lambda: run_log.lag_figures(report.winners, dirty.facts["mark"], lateness),
+        )
+
+    (buckets, lags), edges = side_by_side(store.spark, roll_up, lambda: rebuild_edges(store, events))
     counts = {"rows_read": report.rows_read, "dead_rows": report.dead_letters, "events_written": report.events_written}
     run_log.record(store, load_id, {**counts, "buckets_written": buckets, "edges_written": edges, **lags})
     return {

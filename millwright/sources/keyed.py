@@ -68,8 +68,9 @@ class KeyedTable(Table):
         filled, added = set(batch.facts["filled"]), batch.frame.where("NOT _delete").drop("_delete", "_stored_in")
 
         # After a broadcast join the kept rows are still in the tasks that read their files, and need not move.
-        kept = self.read().join(batch.lookup(*self.layout.key), list(self.layout.key), "left_anti")
-        merged = self._spread(added).unionByName(kept) if batch.is_small else self._spread(added.unionByName(kept))
+        key = list(self.layout.key)
+        kept = self.read().join(batch.lookup(*key), key, "left_anti").select(*added.columns)
+        merged = kept.union(self._spread(added)) if batch.is_small(*key) else self._spread(kept.union(added))
         self._rewrite(holding | (filled - existing), merged)
         if growing := (filled & existing) - holding:
             super()._insert(added.where(self._is_in(growing)), overwrite=False)
@@ -79,6 +80,9 @@ class KeyedTable(Table):
         """The rows of a batch that `upsert` would apply, with whether their key `is_stored`, and its `stored` row."""
         batch, key = pin(self._typed(rows), named=F.collect_set(self._partition_name())), list(self.layout.key)
         found = self._stored_rows(batch)
+        if not batch.is_small(*key):
+            # Finding the partitions by key first keeps the other columns of all the rest out of the shuffle.
+            found = found.where(self._is_in(self._partitions_of(found)))
         found = found.toDF(*(name if name in key else f"stored_{name}" for name in found.columns))
         pairs = batch.frame.join(found, key, "left").withColumn("is_stored", stored(self.layout.partition).isNotNull())
         return pairs if when is None else pairs.where(~F.col("is_stored") | when)

@@ -82,14 +82,16 @@ class Table:
         """The rows in evenly filled tasks per partition, so that a write makes few, large files."""
         return rows.hint("rebalance", self.layout.partition) if self.layout.partition else rows
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
+    def _write(self, rows: DataFrame, *, overwrite: bool) -> None:
         order = self.layout.sort or self.layout.key
-        return rows.sortWithinPartitions(self.layout.partition, *order) if order else rows
+        in_order = rows.sortWithinPartitions(self.layout.partition, *order) if order else rows
+        in_order.write.insertInto(self.name, overwrite)
+        # A stream writes through a clone of the session, which would leave this one with its old list of files.
+        self.spark.catalog.refreshTable(self.name)
 
     def _insert(self, typed: DataFrame, *, overwrite: bool) -> int:
         written = Observation()
-        counted = self._spread(typed).observe(written, F.expr("count(*) AS rows"))
-        self._sorted(counted).write.insertInto(self.name, overwrite)
+        self._write(self._spread(typed).observe(written, F.expr("count(*) AS rows")), overwrite=overwrite)
         return written.get["rows"]
 
     def _rewrite(self, partitions: set[str], rows: DataFrame) -> None:
@@ -99,7 +101,7 @@ class Table:
         partition, filled = self.layout.partition, Observation()
         chosen = rows.where(self._is_in(partitions))
         observed = chosen.observe(filled, F.collect_set(partition).cast("array<string>").alias("names"))
-        self._sorted(observed).write.insertInto(self.name, overwrite=True)
+        self._write(observed, overwrite=True)
 
         # A dynamic overwrite skips partitions that are left without rows, so those are overwritten by name.
         blanks = ", ".join("NULL" for name in self.layout.stored_columns if name != partition)

@@ -119,9 +119,10 @@ def test_binned_quantiles_equal_those_of_a_full_sort(spark):
 
 
 def test_only_what_is_measured_small_is_broadcast(spark):
-    assert pin(spark.range(1000).selectExpr("string(id) AS text")).is_small
-    assert not pin(spark.range(1000).selectExpr("repeat('x', 20000) AS text")).is_small
-    assert not pin(spark.range(1000).selectExpr("array(repeat('x', 20000)) AS texts")).is_small
+    assert pin(spark.range(1000).selectExpr("string(id) AS text")).is_small()
+    assert not pin(spark.range(1000).selectExpr("repeat('x', 20000) AS text")).is_small()
+    assert not pin(spark.range(1000).selectExpr("array(repeat('x', 20000)) AS texts")).is_small()
+    assert pin(spark.range(1000).selectExpr("id", "repeat('x', 20000) AS text")).is_small("id")
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

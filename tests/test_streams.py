@@ -57,6 +57,8 @@ def test_ingest_ignores_outdated_copies_and_replayed_rows(store, tmp_path):
     inbox.deliver(outdated, tied)
     assert_rows(store.raw_events.read().select("value"), [(1.0,)])
     assert store.dead_letters.read().count() == 1
+    inbox.deliver(*messages([signal("08:00", 4.0)]))
+    assert_rows(store.spark.table(store.raw_events.name).select("value"), [(1.0,), (4.0,)])
 
 
 def test_two_feeds_with_equal_positions_keep_all_their_dead_letters(store, tmp_path):
