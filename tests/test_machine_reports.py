@@ -31,7 +31,7 @@ def test_a_signal_exactly_an_hour_ago_keeps_a_machine_from_being_quiet(answer):
 
 
 def test_a_history_includes_both_ends_and_keeps_nulls(answer):
-    rows = [signal(time, value, machine_id="M-70") for time, value in [(JUST_EARLIER, 1), (DAY_BEFORE, 2), ("12:00", None)]]
+    rows = [signal(*reading, machine_id="M-70") for reading in [(JUST_EARLIER, 1), (DAY_BEFORE, 2), ("12:00", None)]]
     assert_rows(answer(machines.signal_history_lookup, *rows, signal("12:00")).select("value"), [(2.0,), (None,)])
 
 

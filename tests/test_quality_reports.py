@@ -68,8 +68,8 @@ def test_copies_conflict_as_written_and_not_by_their_ingestion(answer):
 def test_drift_lists_top_level_keys_with_their_json_types(answer):
     lines = ['{"value": "1", "Unit": {"value": 1}}', '{"value": null}', '{"value": 1', ' {"value":"x"}']
     found = answer(feed.feed_schema_drift, feed_lines=[{"batch_id": n, "json_line": x} for n, x in enumerate(lines)])
-    expected = [("value", "string", 2, 0, 3, True), ("value", "null", 1, 1, 1, True), ("Unit", "object", 1, 0, 0, False)]
-    assert_rows(found, expected)
+    values = [("value", "string", 2, 0, 3, True), ("value", "null", 1, 1, 1, True)]
+    assert_rows(found, [*values, ("Unit", "object", 1, 0, 0, False)])
 
 
 def test_a_summary_accounts_for_every_row_of_each_batch(answer):

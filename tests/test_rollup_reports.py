@@ -23,7 +23,8 @@ def test_a_dirty_bucket_counts_its_recent_signals_and_all_of_them(answer):
 
 
 def test_reconciling_tolerates_rounding_and_ignores_the_hours_before_the_first_ingestion(answer):
-    stored = [bucket("00:00"), bucket("01:00", avg_value=1.0000005), bucket("02:00", avg_value=1.00001), bucket("05:00")]
+    averages = {"00:00": 1.0, "01:00": 1.0000005, "02:00": 1.00001, "05:00": 1.0}
+    stored = [bucket(hour, avg_value=average) for hour, average in averages.items()]
     found = answer(rollup.hourly_reconcile, *map(signal, ("01:00", "02:00", "03:00")), machine_signal_hourly=stored)
     expected = [(at("02:00"), "stale", 1, 1), (at("03:00"), "missing", None, 1), (at("05:00"), "orphan", 1, None)]
     assert_rows(found.drop("machine_id", "metric"), expected)
