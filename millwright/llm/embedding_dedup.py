@@ -5,13 +5,14 @@ vectors are candidates in the first table in which they share a bucket, if their
 only codes; a vector is fetched just for the buckets in which it has a candidate.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millwright.checkpoint import pin
 from millwright.functions.values import or_zero
@@ -21,7 +22,8 @@ from millwright.llm.linking import in_tiles, meeting_rows, merged, tile_by_tile,
 from millwright.llm.quantiser import Quantiser, fit_quantiser
 from millwright.llm.vectors import is_finite_vector, matrix_of, unit_rows
 
-SLICE_ROWS = 2048
+LEAST_SLICE_ROWS = 32
+MOST_SLICE_ROWS = 2048
 
 _BUCKET = ["scope", "table", "key"]
 _DIGEST = ["high", "low"]
@@ -83,12 +85,15 @@ def _search(nodes: DataFrame, quantiser: Quantiser, threshold: float) -> DataFra
     coded = pin(nodes.select("node", "scope", encoded("embedding").alias("code"))).frame
     width = quantiser.key_type.itemsize
     keys = F.array(*(F.substring("code", table * width + 1, width) for table in range(quantiser.tables)))
-    tiles = in_tiles(coded.select("*", F.posexplode(keys).alias("table", "key")), _BUCKET, SLICE_ROWS)
+    filed = coded.select("*", F.posexplode(keys).alias("table", "key"))
+    retrieved = _map_tiles(filed, partial(_retrieve, quantiser), filed.schema).distinct()
+    with_vectors = pin(retrieved.join(nodes.select("node", "embedding", "copies"), "node")).frame
+    return _map_tiles(with_vectors, partial(_rerank, quantiser, threshold), "node long, root long, partners long")
 
-    retrieved = tile_by_tile(tiles, _BUCKET).mapInArrow(partial(_retrieve, quantiser), tiles.schema)
-    with_vectors = retrieved.join(nodes.select("node", "embedding", "copies"), "node")
-    rerank = partial(_rerank, quantiser, threshold)
-    return tile_by_tile(with_vectors, _BUCKET).mapInArrow(rerank, "node long, root long, partners long")
+
+def _map_tiles(members: DataFrame, work: Callable, columns: StructType | str) -> DataFrame:
+    tiles = in_tiles(members, _BUCKET, LEAST_SLICE_ROWS, MOST_SLICE_ROWS)
+    return tile_by_tile(tiles, _BUCKET).mapInArrow(work, columns)
 
 
 def _candidates(rows: pa.RecordBatch, offsets: np.ndarray, quantiser: Quantiser) -> Iterator[tuple[np.ndarray, ...]]:
@@ -106,7 +111,7 @@ def _retrieve(quantiser: Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterat
         has_candidate = np.zeros(rows.num_rows, bool)
         for left, right in _candidates(rows, offsets, quantiser):
             has_candidate[left] = has_candidate[right] = True
-        yield rows.filter(has_candidate)
+        yield rows.drop_columns(["tile", "side"]).filter(has_candidate)
 
 
 def _rerank(quantiser: Quantiser, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

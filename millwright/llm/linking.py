@@ -4,6 +4,7 @@ Rows that may be similar meet in cells. A task compares the rows of a cell and r
 it linked, so a group of n near copies costs n links. Joins then merge the forests of all cells.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -12,20 +13,23 @@ from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
 from millwright.llm.batches import owners, runs_within, spans
+from millwright.llm.frames import shuffle_partitions
 from millwright.operators.traversal import component_labels
 
 
-def in_tiles(members: DataFrame, cell: Sequence[str], slice_rows: int) -> DataFrame:
+def in_tiles(members: DataFrame, cell: Sequence[str], least_rows: int, most_rows: int) -> DataFrame:
     """Divide crowded cells so that any two of a cell's members, told apart by `node`, meet in exactly one `tile`.
 
-    A cell is hashed into slices of about `slice_rows`. A tile holds either one slice, with `side` 0, or two that are
-    to be compared with each other, with sides -1 and 1.
+    A cell is hashed into slices. A tile holds either one slice, with `side` 0, or two that are to be compared with each
+    other, with sides -1 and 1. Within the bounds on a slice's rows, a tile has one task's share of all comparisons.
     """
-    sizes = members.groupBy(*cell).agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    crowded = pin(sizes.where("slices > 1"))
-    if not crowded.rows:
+    sizes = members.groupBy(*cell).count().where(F.col("count") > least_rows)
+    sizes = pin(sizes, largest=F.max("count"), pairs=F.sum(F.pow("count", 2) / 2))
+    slice_rows = min(max(math.sqrt((sizes.facts["pairs"] or 0) / shuffle_partitions(members)), least_rows), most_rows)
+    if (sizes.facts["largest"] or 0) <= slice_rows:
         return members.withColumns({"tile": F.lit(0).cast("long"), "side": F.lit(0)})
 
+    crowded = pin(sizes.frame.select(*cell, F.ceil(F.col("count") / slice_rows).alias("slices")).where("slices > 1"))
     slices = F.coalesce("slices", F.lit(1))
     own, other = F.pmod(F.xxhash64("node"), slices), F.col("other")
     meetings = members.join(crowded.lookup(), list(cell), "left")

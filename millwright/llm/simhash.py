@@ -101,7 +101,7 @@ def _with_components(prints: DataFrame, name: str, max_distance: int) -> DataFra
     nodes = pin(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(name).alias("least_id")))
     masks = block_masks(nodes.rows, max_distance)
     cells = F.array(*(F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks))
-    tiles = in_tiles(nodes.frame.select("node", F.explode(cells).alias("cell")), ["cell"], SLICE_ROWS)
+    tiles = in_tiles(nodes.frame.select("node", F.explode(cells).alias("cell")), ["cell"], SLICE_ROWS, SLICE_ROWS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in whole_groups(batches, ["cell", "tile"]):

@@ -41,7 +41,7 @@ def test_pairs_right_at_the_threshold_are_retrieved(rows, dimensions, shift):
 
 @pytest.mark.usefixtures("at_scale")
 def test_pairs_chains_and_a_crowd_of_copies_get_the_links_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "SLICE_ROWS", 40)
+    monkeypatch.setattr(embedding_dedup, "MOST_SLICE_ROWS", 40)
     random = np.random.default_rng(2)
     strangers = unit_rows(random.standard_normal((300, 64)))
     chain = [strangers[:40]]
