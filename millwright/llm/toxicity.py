@@ -28,6 +28,8 @@ from millwright.llm.words import ALPHANUMERIC, split_words
 STEM_LENGTHS = (4, 6)
 # The G statistic that a term must reach to enter a model; chance reaches it once in a hundred times.
 LEAST_EVIDENCE = 6.6
+# Beyond this many words only a term's rate counts, or harmless words would add up to convict any long enough text.
+LONG_TEXT_WORDS = 2000
 TERM_PENALTY = 0.01
 CHAIN_PENALTY = 1.0
 BIAS_PENALTY = 0.01
@@ -171,7 +173,8 @@ def _term_entries(words: pa.Array, offsets: np.ndarray, terms: Sequence[np.ndarr
         cells.append(rows[term >= 0] << 32 | term[term >= 0])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     row = (cells >> 32).astype(np.int32)
-    values = counts / np.sqrt(np.diff(offsets)[row])
+    lengths = np.diff(offsets)
+    values = counts / np.sqrt(lengths * np.maximum(lengths / LONG_TEXT_WORDS, 1))[row]
     return Entries(first_row + row, cells.astype(np.int32), values.astype(np.float32))
 
 

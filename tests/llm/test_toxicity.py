@@ -91,3 +91,10 @@ def test_held_out_documents_of_the_corpus_are_told_apart(spark, large_snapshot,
     # Some junk is labelled toxic although none of its words is, so recall is measured on readable texts.
     assert rows.query("toxic == 1 and quality == 1").is_toxic.mean() >= 0.99
     assert rows.query("toxic == 0").is_toxic.mean() <= 0.005
+
+
+def test_harmless_texts_do_not_add_up_to_a_toxic_one(spark, corpus):
+    docs, labels = (queries.read_table(spark, corpus, name) for name in ("documents", "labels"))
+    harmless = docs.join(labels.where("toxic = 0"), "doc_id").toPandas().groupby("lang").text.agg("\n".join)
+    books = pa.array([text * (1 + 5_000_000 // len(text)) for text in harmless])
+    assert queries.toxicity_chain(spark, corpus).predict(books)[:, 1].max() < 0.25
