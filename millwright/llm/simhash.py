@@ -22,7 +22,7 @@ from millwright.llm.linking import in_tiles, tile_by_tile, with_component_id
 from millwright.llm.words import NOT_SPACE, split_words
 
 BITS = 64
-SLICE_ROWS = 50_000
+SLICE_ROWS = 16_384
 # More blocks must agree once evenly spread fingerprints would put more than this many in a cell.
 CELL_ROWS = 4096
 
