@@ -46,7 +46,7 @@ class Curriculum:
 
 
 def in_turn(*schedules: Schedule) -> ScheduleRule:
-    """The rule that deals these schedules out to the sources, round and round."""
+    """The rule that deals these schedules out to the sources, starting again after the last."""
     return lambda sources: dict(zip(sources, cycle(schedules)))
 
 

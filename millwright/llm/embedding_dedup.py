@@ -67,9 +67,9 @@ def near_duplicate_vectors(
     degrees = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     components = with_component_id(nodes.frame, found.where("node != root").select("node", "root"))
     n_links = F.col("copies") - 1 + or_zero("partners")
-    verdicts = pin(components.join(degrees, "node", "left").select(*_DIGEST, n_links.alias("n_links"), "component_id"))
+    outcomes = pin(components.join(degrees, "node", "left").select(*_DIGEST, n_links.alias("n_links"), "component_id"))
 
-    joined = keyed.join(verdicts.lookup(), _DIGEST, "left")
+    joined = keyed.join(outcomes.lookup(), _DIGEST, "left")
     filled = joined.withColumns({"n_links": or_zero("n_links"), "component_id": F.coalesce("component_id", "vec_id")})
     return filled.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
 

@@ -70,9 +70,9 @@ def drop_near_duplicates(
     identity = wide_hash("doc_id", "text")
     rank = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", *aliased(identity))
     prints = docs.select(rank.alias("rank"), fingerprint(F.col("text"), shingle_words, seed).alias("fingerprint"))
-    verdicts = _with_components(prints, "rank", max_distance).groupBy("rank.high", "rank.low")
-    verdicts = verdicts.agg(F.expr("count(*) AS copies"), F.expr("any(rank <=> component_id) AS is_first"))
-    contested = pin(verdicts.where("copies > 1 OR NOT is_first"), repeated=F.count_if("is_first"))
+    outcomes = _with_components(prints, "rank", max_distance).groupBy("rank.high", "rank.low")
+    outcomes = outcomes.agg(F.expr("count(*) AS copies"), F.expr("any(rank <=> component_id) AS is_first"))
+    contested = pin(outcomes.where("copies > 1 OR NOT is_first"), repeated=F.count_if("is_first"))
 
     rows = set_aside(docs, tie=row_hash(docs), **identity)
     kept = rows.join(contested.lookup(), [*identity], "left_anti").select("row")

@@ -47,7 +47,8 @@ def test_hostile_and_odd_turns_come_back_exactly(spark, template):
     assert_rows(read_back(formatted, template).drop("formatted_chars"), digests(rows))
     texts = [row.text for row in formatted.collect()]
     assert max(text.count(template.turn_end) for text in texts) == 4
-    assert ["".join(texts).count(control) for control in template.controls][2:4] in ([len(rows)], [len(rows), 0])
+    counts = ["".join(texts).count(control) for control in template.controls]
+    assert counts == [len(rows)] * 3 + [0] * len(template.reserved)
 
 
 @pytest.mark.usefixtures("unmerged_tasks")

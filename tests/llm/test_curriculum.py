@@ -35,7 +35,8 @@ def test_the_sources_follow_their_schedules_through_training(spark):
 
 @pytest.mark.usefixtures("at_scale", "unmerged_tasks")
 def test_one_large_source_is_shared_by_many_tasks_and_reruns_agree(spark, monkeypatch):
-    docs, plan = documents(spark, [(number, "a b", "hot") for number in range(4000)]), Curriculum({"hot": (1, 2)}, 1.5, 2)
+    docs = documents(spark, [(number, "a b", "hot") for number in range(4000)])
+    plan = Curriculum({"hot": (1, 2)}, volume=1.5, max_epochs=2)
     first = plan_mix(docs, plan).select("doc_id", "positions", F.spark_partition_id()).collect()
     assert max(Counter(task for *_, task in first).values()) < 1200
     assert Counter(len(row.positions) for row in first) == {1: 2000, 2: 2000}

@@ -36,7 +36,8 @@ def test_pairs_right_at_the_threshold_are_retrieved(rows, dimensions, shift):
     points = unit_rows(random.standard_normal((1500, dimensions)) + shift)
     quantiser = fit_quantiser(points[:500], rows, threshold=0.98, recall=0.999)
     differences = quantiser.encode(points[500:]) ^ quantiser.encode(turned(points[500:], 0.98, random))
-    assert np.mean((differences == 0).any(axis=1) & (np.bitwise_count(differences).sum(axis=1) <= quantiser.radius)) > 0.97
+    is_close = np.bitwise_count(differences).sum(axis=1) <= quantiser.radius
+    assert np.mean((differences == 0).any(axis=1) & is_close) > 0.97
 
 
 @pytest.mark.usefixtures("at_scale")

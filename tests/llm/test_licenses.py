@@ -70,8 +70,8 @@ def test_odd_texts_and_scrambled_phrases_give_every_place(spark, tmp_path):
 
 def test_extra_columns_pass_and_no_documents_give_no_rows(spark):
     docs = with_clashes(documents(spark, [(None, "See CC BY-SA.")]))
-    notice = (2, [("cc-by-sa", TEMPLATES.index(("cc-by-sa", "{CC BY-SA}")), 1, 1.0)])
-    assert [tuple(row) for row in scan_licenses(docs).collect()] == [(*docs.drop("n_words").first(), 4, notice[1])]
+    notice = ("cc-by-sa", TEMPLATES.index(("cc-by-sa", "{CC BY-SA}")), 1, 1.0)
+    assert_rows(scan_licenses(docs), [(*docs.drop("n_words").first(), 4, [notice])])
     assert scan_licenses(documents(spark, [])).collect() == []
 
 

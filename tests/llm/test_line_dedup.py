@@ -42,7 +42,8 @@ def test_a_line_over_a_higher_threshold_can_go_everywhere(spark):
 def test_a_text_of_very_many_lines_is_rebuilt_without_python(spark, plan_of):
     lines = [f"line number {number}" for number in range(60_000)]
     cleaned = drop_repeated_lines(documents(spark, enumerate(map("\n".join, [lines[::2], lines]))), counted=True)
-    assert_rows(cleaned.where("doc_id = 1").select("text", "n_lines", "n_dropped"), [("\n".join(lines[1::2]), 60_000, 30_000)])
+    second = cleaned.where("doc_id = 1").select("text", "n_lines", "n_dropped")
+    assert_rows(second, [("\n".join(lines[1::2]), 60_000, 30_000)])
     assert "Python" not in plan_of(cleaned)
 
 

@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from operator import length_hint
 from pathlib import Path
 from random import Random
 
@@ -72,10 +73,10 @@ def test_each_placement_leaves_the_least_sum_of_squares():
 
 @pytest.mark.parametrize(("least_gap", "sequences", "pieces"), [(10, 100, 100), (1, 60, 140)])
 def test_sizes_that_never_fit_together_are_cut_only_if_allowed_and_never_pile_up(least_gap, sequences, pieces):
-    stream = (piece(number, 6) for number in range(100))
+    stream = iter([piece(number, 6) for number in range(100)])
     windows = fill_windows(stream, capacity=10, most_open=5, least_gap=least_gap)
     packed = [next(windows)]
-    assert stream.gi_frame.f_locals["number"] == 4
+    assert length_hint(stream) == 95
     packed += windows
     assert (len(packed), sum(map(len, packed))) == (sequences, pieces)
 

@@ -25,8 +25,8 @@ def test_every_stage_takes_effect(spark, corpus, tmp_path):
     harmless, cleaned, distinct, mixed, pieces = stage_by_stage(spark, docs, corpus, tmp_path).values()
 
     kept = {row.doc_id for row in harmless}
-    verdicts = Counter((row.toxic, row.doc_id in kept) for row in labels.collect())
-    assert verdicts[1, True] <= 0.05 * verdicts[1, False] and verdicts[0, False] <= 0.01 * verdicts[0, True]
+    outcomes = Counter((row.toxic, row.doc_id in kept) for row in labels.collect())
+    assert outcomes[1, True] <= 0.05 * outcomes[1, False] and outcomes[0, False] <= 0.01 * outcomes[0, True]
 
     assert {row.doc_id for row in cleaned} == kept
     assert all(row.n_chars == len(row.text) for row in cleaned)

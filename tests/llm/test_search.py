@@ -18,7 +18,7 @@ def test_blocks_and_shards_give_the_ranking_of_all_products(spark, monkeypatch,
     points[::3] = points[0]
     rows, expected = vectors(spark, enumerate(points.tolist())), []
     for query in range(0, len(points), 10):
-        best = sorted((-score, other) for other, score in enumerate((points @ points[query]).tolist()) if other != query)
+        best = sorted((-score, other) for other, score in enumerate(points @ points[query]) if other != query)
         expected += [(query, rank, other, float(-score)) for rank, (score, other) in enumerate(best[:7], 1)]
     assert_rows(search.top_inner_products(rows.where("vec_id % 10 = 0"), rows, 7), expected)
 
