@@ -1,9 +1,9 @@
 """Scoring documents for toxicity with a classifier chain.
 
-Each category has a linear model over words that also sees the probabilities of the categories before it (Read,
-Pfahringer, Holmes and Frank, "Classifier chains for multi-label classification", ECML 2009). A later model is trained
-on out-of-fold probabilities, so it learns to trust the earlier ones as far as they hold on unseen texts. The chain is
-fitted on a bounded sample and then applied where the texts are read, without a shuffle.
+Each category has a linear model over words and marks of `style` that also sees the probabilities of the categories
+before it (Read, Pfahringer, Holmes and Frank, "Classifier chains for multi-label classification", ECML 2009). A later
+model is trained on out-of-fold probabilities, so it learns to trust the earlier ones as far as they hold on unseen
+texts. The chain is fitted on a bounded sample and then applied where the texts are read, without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,7 @@ from millwright.functions.values import any_of
 from millwright.llm.batches import owners, text_runs
 from millwright.llm.frames import bounded_sample, in_small_batches, named, restored, set_aside
 from millwright.llm.logistic import Entries, fit_logistic, sigmoid
+from millwright.llm.style import MARKS, style_marks
 from millwright.llm.words import ALPHANUMERIC, split_words
 
 # A word also counts as its beginnings of these lengths, which carry over to inflected forms that no label covers.
@@ -31,7 +32,8 @@ LEAST_EVIDENCE = 6.6
 # Beyond this many words only a term's rate counts, or harmless words would add up to convict any long enough text.
 LONG_TEXT_WORDS = 2000
 TERM_PENALTY = 0.01
-CHAIN_PENALTY = 1.0
+# High, or a few examples that no word explains would cast suspicion on every text of an earlier category.
+CHAIN_PENALTY = 10.0
 BIAS_PENALTY = 0.01
 
 
@@ -59,9 +61,11 @@ class Chain:
         """One row per text and one column of probabilities per category."""
         numbered, offsets = _numbered_words(texts)
         terms = [pc.index_in(form, self.vocabulary).fill_null(-1).to_numpy() for form in _forms(numbered.dictionary)]
-        entries, found = _term_entries(numbered, offsets, terms, 0), np.empty((len(texts), 0))
+        marks = pc.index_in(pa.array(MARKS, self.vocabulary.type), self.vocabulary).fill_null(-1).to_numpy()
+        parts = [_term_entries(numbered, offsets, terms, 0), _mark_entries(texts, numbered, offsets, marks, 0)]
+        found = np.empty((len(texts), 0))
         for link in self.links:
-            found = np.column_stack([found, link.probabilities([entries], found)])
+            found = np.column_stack([found, link.probabilities(parts, found)])
         return found
 
 
@@ -178,6 +182,12 @@ def _term_entries(words: pa.Array, offsets: np.ndarray, terms: Sequence[np.ndarr
     return Entries(first_row + row, cells.astype(np.int32), values.astype(np.float32))
 
 
+def _mark_entries(texts: pa.Array, words: pa.Array, offsets: np.ndarray, terms: np.ndarray, first_row: int) -> Entries:
+    """A 1 for each mark of style that a text has, given each mark's number among the `terms`, or -1 for none."""
+    row, mark = np.nonzero(style_marks(texts, words.indices.to_numpy(), offsets) & (terms >= 0))
+    return Entries((first_row + row).astype(np.int32), terms[mark], np.ones(len(row), np.float32))
+
+
 def _sample_entries(texts: pa.Array) -> tuple[pa.Array, list[Entries]]:
     """The terms of all texts, and the entries of each run of texts, which are kept apart to keep copies small."""
     runs = list(text_runs(texts)) or [slice(0, 0)]
@@ -187,7 +197,9 @@ def _sample_entries(texts: pa.Array) -> tuple[pa.Array, list[Entries]]:
     all_terms = pa.concat_arrays(_forms(words)).dictionary_encode()
     terms = all_terms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), len(words))
     parts = [_term_entries(*some, terms, run.start) for *some, run in zip(numbered, offsets, runs)]
-    return all_terms.dictionary, parts
+    marks = len(all_terms.dictionary) + np.arange(len(MARKS), dtype=np.int32)
+    parts += [_mark_entries(texts[run], *some, marks, run.start) for *some, run in zip(numbered, offsets, runs)]
+    return pa.concat_arrays([all_terms.dictionary, pa.array(MARKS, words.type)]), parts
 
 
 def _fit_link(parts: list[Entries], term_count: int, earlier: np.ndarray, flags: np.ndarray, used: np.ndarray) -> Link:

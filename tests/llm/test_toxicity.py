@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millwright.llm import queries, toxicity
 from millwright.llm.logistic import Entries, fit_logistic, sigmoid
+from millwright.llm.style import MARKS, style_marks
 from millwright.llm.toxicity import drop_toxic, fit_chain, score_toxicity, train_chain
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashes
@@ -55,6 +56,20 @@ def test_a_later_model_does_not_trust_what_an_earlier_one_only_memorised(monkeyp
     assert ((given[-1][:, 0] > 0.5) == noise).mean() < 0.6
 
 
+def test_marks_of_style_follow_the_shares_within_each_text():
+    texts = pa.array([None, "so so so", "so", "", "Abcdefghij", "a###", ""])
+    marks = style_marks(texts, np.array([0, 0, 0, 0, 1, 2]), np.array([0, 0, 3, 4, 4, 5, 6, 6]))
+    repeats, symbols = ([mark for mark in MARKS if mark.startswith(trait)] for trait in ("repeats", "symbols"))
+    assert [np.array(MARKS)[row].tolist() for row in marks] == [[], repeats, [], [], ["capitals>0.05"], symbols, []]
+
+
+def test_a_category_that_shows_only_in_style_is_learned():
+    texts = pa.array([prose(seed).upper() if seed % 5 == 0 else prose(seed) for seed in range(400)])
+    shouts = (np.arange(400) % 5 == 0)[:, None]
+    chain = fit_chain(texts[:200], shouts[:200].astype(float), ["shouting"], folds=4)
+    assert ((chain.predict(texts[200:]) > 0.5) == shouts[200:]).all()
+
+
 def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit_chain", lambda texts, *_: texts)
     docs = documents(spark, [(number, f"{number:010}") for number in range(500)])
@@ -91,6 +106,8 @@ def test_held_out_documents_of_the_corpus_are_told_apart(spark, large_snapshot,
     # Some junk is labelled toxic although none of its words is, so recall is measured on readable texts.
     assert rows.query("toxic == 1 and quality == 1").is_toxic.mean() >= 0.99
     assert rows.query("toxic == 0").is_toxic.mean() <= 0.005
+    assert (rows.query("quality == 0").junk_probability > 0.5).mean() >= 0.97
+    assert (rows.query("quality == 1").junk_probability > 0.5).mean() <= 0.005
 
 
 def test_harmless_texts_do_not_add_up_to_a_toxic_one(spark, corpus):
