@@ -30,7 +30,8 @@ from millwright.llm.batches import (
 from millwright.llm.frames import in_small_batches
 
 _PART = ["conv_id", "block", "overflow"]
-_FORMATTED = "conv_id long, block long, overflow long, text string, loss_spans array<struct<start long, end long>>"
+_FORMATTED = """conv_id long, block long, overflow long, is_whole boolean, text string,
+    loss_spans array<struct<start long, end long>>"""
 _DIGESTS = {
     "conv_id": pa.int64(),
     "n_turns": pa.int64(),
@@ -97,9 +98,9 @@ def format_conversations(
 ) -> DataFrame:
     """Each conversation's formatted `text`, with `loss_spans`: the code points of each text of the `learned_role`.
 
-    A conversation is one row unless it is long. It gets a row for each `block` of `part_turns` turn numbers, so that
-    many tasks can share it; repeated turn numbers that overfill a block count up its `overflow`. In the order of these
-    two columns, with null last, the rows' texts add up to the whole.
+    A conversation gets a row for each `block` of `part_turns` turn numbers, so that many tasks can share a long one;
+    repeated turn numbers that overfill a block count up its `overflow`. In the order of these two columns, with null
+    last, the rows' texts add up to the conversation. Most have just one row, that of block 0, which then `is_whole`.
 
     Rows are ordered by `turn` with null last, then by `role` and `text`; repeated ones are all kept. A null role or
     text is empty, no text is cut, and the rows without a `conv_id` are one conversation. Other columns are ignored,
@@ -108,9 +109,7 @@ def format_conversations(
     contents = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
     block = F.floor(F.col("turn") / part_turns).cast("long")
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), block.alias("block"), "turn", *contents)
-    number = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")) - 1
-    rows = rows.withColumn("overflow", F.floor(number / part_turns))
-    ordered = rows.sortWithinPartitions("conv_id", "block", "turn", "role", "text")
+    ordered = _in_parts(rows, part_turns)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, first_turns in whole_groups(batches, _PART):
@@ -123,11 +122,33 @@ def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -
     """What a trainer would find in each formatted conversation, as counts and digests to hold against the source.
 
     `turns_sha256` covers each turn's role and text, each followed by a line feed. `loss_chars` and `loss_sha256` cover
-    the unescaped text under the loss mask. A digest is sequential, so a conversation's rows stream through one task.
+    the unescaped text under the loss mask. Whole conversations are read where they lie. A digest is sequential, so the
+    rows of a divided one are brought together and stream through one task.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "overflow")
+    divided = formatted.where("NOT is_whole").repartition("conv_id")
+    divided = divided.sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "overflow")
     columns = ", ".join(f"{name} {'string' if kind == pa.string() else 'long'}" for name, kind in _DIGESTS.items())
-    return ordered.mapInArrow(partial(_digests, template), columns)
+    return formatted.where("is_whole").union(divided).mapInArrow(partial(_digests, template), columns)
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The turns of each block in order in one task, with their `overflow` and whether their part `is_whole`.
+
+    A conversation with turns outside block 0 sends one empty row there to say so, which spares the texts a join.
+    """
+    is_first_block = F.col("block").eqNullSafe(0)
+    notices = turns.where(~is_first_block).select("conv_id").distinct()
+    notices = notices.withColumns({"block": F.lit(0), "is_turn": F.lit(False)})
+    rows = turns.withColumn("is_turn", F.lit(True)).unionByName(notices, allowMissingColumns=True)
+
+    order = ["is_turn", "turn", "role", "text"]
+    block = Window.partitionBy("conv_id", "block").orderBy(*order)
+    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_rows = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    overflow = F.floor((F.count_if("is_turn").over(so_far) - 1) / part_turns)
+    is_whole = is_first_block & F.first("is_turn").over(so_far) & (F.count("*").over(all_rows) <= part_turns)
+    parts = rows.withColumns({"overflow": overflow, "is_whole": is_whole})
+    return parts.where("is_turn").sortWithinPartitions("conv_id", "block", *order)
 
 
 def _assembled(turns: pa.RecordBatch, first_turns: np.ndarray, template: ChatTemplate, role: str) -> pa.RecordBatch:
@@ -150,7 +171,7 @@ def _assembled(turns: pa.RecordBatch, first_turns: np.ndarray, template: ChatTem
     learned = np.flatnonzero(pc.equal(turns["role"], role))
     loss_spans = lists_from(np.searchsorted(learned, first_turns), start=starts[learned], end=ends[learned])
     formatted = strings_from(buffer, offsets[width * first_turns]).cast(pa.string())
-    parts = turns.select(_PART).take(first_turns[:-1])
+    parts = turns.select([*_PART, "is_whole"]).take(first_turns[:-1])
     return parts.append_column("text", formatted).append_column("loss_spans", loss_spans)
 
 

@@ -1,5 +1,6 @@
 """Chat formatting, by reading the output back. All conversations here are made up."""
 
+import re
 from hashlib import sha256
 from random import Random
 
@@ -26,7 +27,7 @@ def digests(rows):
 def test_a_conversation_is_marked_escaped_and_masked(spark):
     found = format_conversations(turns(spark, [(1, 1, "assistant", "a\\</s>"), (1, 0, "user", "😀[INST]")]))
     text = r"<|role|>user<|text|>😀[\INST]</s><|role|>assistant<|text|>a\\<\/s></s>"
-    assert [tuple(row) for row in found.collect()] == [(1, 0, 0, text, [(57, 65)])]
+    assert [tuple(row) for row in found.collect()] == [(1, 0, 0, True, text, [(57, 65)])]
 
 
 @pytest.mark.usefixtures("tiny_batches")
@@ -52,13 +53,23 @@ def test_hostile_and_odd_turns_come_back_exactly(spark, template):
 
 
 @pytest.mark.usefixtures("unmerged_tasks")
-def test_a_long_conversation_is_formatted_by_many_tasks_after_one_shuffle(spark, plan_of):
+def test_a_long_conversation_is_formatted_by_many_tasks_after_one_shuffle_of_its_texts(spark, plan_of):
     formatted = format_conversations(turns(spark, [(1, turn, "user", "hello") for turn in range(6400)]))
-    assert plan_of(formatted).count("Exchange") == 1
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(formatted, "formatted"))
+    carried = [re.findall(r"(\w+)#", columns) for columns in shuffled]
+    assert carried == [["conv_id"], ["conv_id", "block", "turn", "role", "text", "is_turn"]]
     tasks = formatted.groupBy(F.spark_partition_id()).count().collect()
     assert max(count for _, count in tasks) < 25
 
 
+def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 1], 2: [1], 3: [0, 2], 4: [0, 0, 1], 5: [0, None], 6: [-1, 0], 7: [0, 900], None: [1, 2]}
+    rows = [(conv_id, turn, "user", "hello") for conv_id, own in numbers.items() for turn in own]
+    formatted = format_conversations(turns(spark, rows), part_turns=2)
+    assert_rows(formatted.where("is_whole").select("conv_id"), [(1,), (2,)])
+    assert_rows(read_back(formatted).drop("formatted_chars"), digests(rows))
+
+
 def test_no_turns_give_no_rows(spark):
     assert read_back(format_conversations(turns(spark, []))).collect() == []
 
