@@ -2,7 +2,8 @@
 
 Every distinct vector gets a binary code from a `quantiser`, and is filed in one table under each substring of it. Two
 vectors are candidates in the first table in which they share a bucket, if their whole codes are close. The tables hold
-only codes; a vector is fetched just for the buckets in which it has a candidate.
+only 64 bits of each code. The rest of it is fetched just for the buckets in which those find a neighbour, and the
+vector just for the buckets in which it has a candidate.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,20 +78,44 @@ def near_duplicate_vectors(
 def _search(nodes: DataFrame, quantiser: Quantiser, threshold: float) -> DataFrame:
     """For each tile in which a node has links, its `root` there and the number of rows that are its `partners`."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("code binary, sketch long")
     def encoded(vectors: pa.Array) -> pa.Array:
-        codes = quantiser.encode(unit_rows(matrix_of(vectors, len(quantiser.mean))))
-        return pa.array([code.tobytes() for code in codes], pa.binary())
-
-    coded = pin(nodes.select("node", "scope", encoded("embedding").alias("code"))).frame
-    width = quantiser.key_type.itemsize
-    keys = F.array(*(F.substring("code", table * width + 1, width) for table in range(quantiser.tables)))
-    filed = coded.select("*", F.posexplode(keys).alias("table", "key"))
+        points = unit_rows(matrix_of(vectors, len(quantiser.mean)))
+        codes = pa.array([code.tobytes() for code in quantiser.encode(points)], pa.binary())
+        return pa.StructArray.from_arrays([codes, quantiser.sketch(points).view(np.int64)], ["code", "sketch"])
+
+    coded = pin(nodes.withColumn("bits", encoded("embedding")).select("node", "scope", "bits.*")).frame
+    everywhere = _filed(coded, F.sequence(F.lit(0), F.lit(quantiser.tables - 1)), quantiser)
+    promising = pin(_promising_tables(everywhere, quantiser.sketch_radius))
+    filed = _filed(coded.join(promising.lookup(), "node"), F.col("tables"), quantiser).select("node", "code", *_BUCKET)
     retrieved = _map_tiles(filed, partial(_retrieve, quantiser), filed.schema).distinct()
     with_vectors = pin(retrieved.join(nodes.select("node", "embedding", "copies"), "node")).frame
     return _map_tiles(with_vectors, partial(_rerank, quantiser, threshold), "node long, root long, partners long")
 
 
+def _filed(coded: DataFrame, tables: Column, quantiser: Quantiser) -> DataFrame:
+    """Each row once for every `table` of its `tables`, with its `key` there."""
+    width = quantiser.key_type.itemsize
+    key = F.substring("code", F.col("table") * width + 1, width)
+    return coded.withColumn("table", F.explode(tables)).withColumn("key", key)
+
+
+def _promising_tables(filed: DataFrame, sketch_radius: int) -> DataFrame:
+    """Each node's `tables` in which it meets a close sketch. A crowded bucket passes whole, to be searched in tiles."""
+    entries = filed.select(F.xxhash64(*_BUCKET).alias("bucket"), "node", "table", "sketch")
+    crowded = pin(entries.groupBy("bucket").count().where(F.col("count") > LEAST_SLICE_ROWS)).lookup("bucket")
+    sparse = entries.join(crowded, "bucket", "left_anti").repartition("bucket")
+    buckets = sparse.groupBy("bucket").agg(F.collect_list(F.struct(*entries.columns)).alias("members"))
+
+    def has_neighbour(member: Column) -> Column:
+        distances = F.transform("members.sketch", lambda other: F.bit_count(other.bitwiseXOR(member["sketch"])))
+        return F.size(F.filter(distances, lambda distance: distance <= sketch_radius)) > 1
+
+    close = buckets.where(F.size("members") > 1).select(F.inline(F.filter("members", has_neighbour)))
+    passed = close.unionByName(entries.join(crowded, "bucket", "left_semi"))
+    return passed.groupBy("node").agg(F.collect_set("table").alias("tables"))
+
+
 def _map_tiles(members: DataFrame, work: Callable, columns: StructType | str) -> DataFrame:
     tiles = in_tiles(members, _BUCKET, LEAST_SLICE_ROWS, MOST_SLICE_ROWS)
     return tile_by_tile(tiles, _BUCKET).mapInArrow(work, columns)

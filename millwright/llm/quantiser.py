@@ -13,18 +13,23 @@ import numpy as np
 MOST_COMPONENTS = 256
 MOST_TABLES = 64
 MOST_KEY_BITS = 32
+SKETCH_BITS = 64
 ITERATIONS = 25
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Makes codes of `tables` substrings of `key_bits` each. Near copies differ in at most `radius` bits in all."""
+    """Makes codes of `tables` substrings of `key_bits` each.
+
+    Near copies differ in at most `radius` bits of their codes, and in at most `sketch_radius` of their sketches.
+    """
 
     mean: np.ndarray
     projection: np.ndarray
     tables: int
     key_bits: int
     radius: int
+    sketch_radius: int
 
     @property
     def key_type(self) -> np.dtype:
@@ -36,6 +41,11 @@ class Quantiser:
         bits = ((vectors - self.mean) @ self.projection > 0).reshape(len(vectors), self.tables, self.key_bits)
         return (bits @ 2 ** np.arange(self.key_bits)).astype(self.key_type)
 
+    def sketch(self, vectors: np.ndarray) -> np.ndarray:
+        """The last `SKETCH_BITS` of each unit vector's code, as one unsigned number."""
+        bits = (vectors - self.mean) @ self.projection[:, -SKETCH_BITS:] > 0
+        return bits @ 2 ** np.arange(bits.shape[1], dtype=np.uint64)
+
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator, iterations: int = ITERATIONS) -> np.ndarray:
     """From a random rotation, take turns at rounding the points to corners and at rotating them towards those."""
@@ -67,8 +77,12 @@ def fit_quantiser(sample: np.ndarray, rows: int, threshold: float, recall: float
     bits, random = tables * key_bits, np.random.default_rng(seed)
     rotated = [components @ learn_rotation(points, random) for _ in range(math.ceil(bits / width))]
     projection = np.hstack(rotated or [components])[:, :bits]
-    radius = math.ceil(bits * flip + 5 * math.sqrt(bits * flip * (1 - flip)))
-    return Quantiser(mean, projection, tables, key_bits, radius)
+    return Quantiser(mean, projection, tables, key_bits, _radius(bits, flip), _radius(min(bits, SKETCH_BITS), flip))
+
+
+def _radius(bits: int, flip: float) -> int:
+    """Five standard deviations above the expected number of flipped bits."""
+    return math.ceil(bits * flip + 5 * math.sqrt(bits * flip * (1 - flip)))
 
 
 def _table_shape(wanted_bits: int, flip: float, recall: float) -> tuple[int, int]:

@@ -35,11 +35,23 @@ def test_pairs_right_at_the_threshold_are_retrieved(rows, dimensions, shift):
     random = np.random.default_rng(dimensions)
     points = unit_rows(random.standard_normal((1500, dimensions)) + shift)
     quantiser = fit_quantiser(points[:500], rows, threshold=0.98, recall=0.999)
-    differences = quantiser.encode(points[500:]) ^ quantiser.encode(turned(points[500:], 0.98, random))
+    originals, copies = points[500:], turned(points[500:], 0.98, random)
+    differences = quantiser.encode(originals) ^ quantiser.encode(copies)
     is_close = np.bitwise_count(differences).sum(axis=1) <= quantiser.radius
+    is_close &= np.bitwise_count(quantiser.sketch(originals) ^ quantiser.sketch(copies)) <= quantiser.sketch_radius
     assert np.mean((differences == 0).any(axis=1) & is_close) > 0.97
 
 
+def test_whole_codes_are_fetched_only_for_close_sketches_and_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "LEAST_SLICE_ROWS", 3)
+    sketches = [0b0, 0b11, -1, 0b111000, 2**40 - 1]
+    buckets = {(0, "a"): [0, 1, 2], (0, "b"): [3], (1, "a"): [0, 3], (1, "b"): [1], (2, "a"): [1, 2, 3, 4]}
+    entries = [(node, sketches[node], "", *bucket) for bucket, nodes in buckets.items() for node in nodes]
+    filed = spark.createDataFrame(entries, "node long, sketch long, scope string, table int, key string")
+    found = embedding_dedup._promising_tables(filed, sketch_radius=2).collect()
+    assert {node: sorted(tables) for node, tables in found} == {0: [0], 1: [0, 2], 2: [2], 3: [2], 4: [2]}
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_pairs_chains_and_a_crowd_of_copies_get_the_links_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "MOST_SLICE_ROWS", 40)
