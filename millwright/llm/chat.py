@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millwright.checkpoint import pin
 from millwright.llm.batches import (
     bytes_of,
     lists_from,
@@ -30,6 +31,7 @@ from millwright.llm.batches import (
 from millwright.llm.frames import in_small_batches
 
 _PART = ["conv_id", "block", "overflow"]
+_ORDER = ["turn", "role", "text"]
 _FORMATTED = """conv_id long, block long, overflow long, is_whole boolean, text string,
     loss_spans array<struct<start long, end long>>"""
 _DIGESTS = {
@@ -98,9 +100,10 @@ def format_conversations(
 ) -> DataFrame:
     """Each conversation's formatted `text`, with `loss_spans`: the code points of each text of the `learned_role`.
 
-    A conversation gets a row for each `block` of `part_turns` turn numbers, so that many tasks can share a long one;
-    repeated turn numbers that overfill a block count up its `overflow`. In the order of these two columns, with null
-    last, the rows' texts add up to the conversation. Most have just one row, that of block 0, which then `is_whole`.
+    A conversation gets a row for each `block` of `part_turns` turn numbers, so that many tasks can share a long one.
+    A block that repeated or null turn numbers overfill is shared too: it is cut, at places that may differ from run to
+    run, into rows of rising `overflow`. In the order of these two columns, with null last, the rows' texts add up to
+    the conversation. Most have just one row, that of block 0, which then `is_whole`.
 
     Rows are ordered by `turn` with null last, then by `role` and `text`; repeated ones are all kept. A null role or
     text is empty, no text is cut, and the rows without a `conv_id` are one conversation. Other columns are ignored,
@@ -132,23 +135,37 @@ def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The turns of each block in order in one task, with their `overflow` and whether their part `is_whole`.
-
-    A conversation with turns outside block 0 sends one empty row there to say so, which spares the texts a join.
-    """
-    is_first_block = F.col("block").eqNullSafe(0)
-    notices = turns.where(~is_first_block).select("conv_id").distinct()
-    notices = notices.withColumns({"block": F.lit(0), "is_turn": F.lit(False)})
+    """The turns of each part in order in one task, with their `overflow` and whether the part `is_whole`."""
+    is_overfull, is_later = F.col("count") > part_turns, ~F.col("block").eqNullSafe(0)
+    sizes = turns.groupBy("conv_id", "block").count()
+    unusual = pin(sizes.where(is_overfull | is_later), overfull=F.count_if(is_overfull))
+    divided = unusual.frame.where(is_later).select("conv_id").distinct()
+    if not unusual.facts["overfull"]:
+        return _block_by_block(turns, divided)
+
+    # Inside a struct, nulls match each other.
+    place = F.struct("conv_id", "block").alias("place")
+    placed, overfull = turns.select("*", place), pin(unusual.frame.where(is_overfull).select(place)).lookup()
+    usual, crowded = (placed.join(overfull, "place", how).drop("place") for how in ("left_anti", "left_semi"))
+    return _block_by_block(usual, divided).unionByName(_range_by_range(crowded, part_turns))
+
+
+def _block_by_block(turns: DataFrame, divided: DataFrame) -> DataFrame:
+    """Blocks that are one part each. A `divided` conversation says so by an empty row in block 0, sparing a join."""
+    notices = divided.withColumns({"block": F.lit(0), "is_turn": F.lit(False)})
     rows = turns.withColumn("is_turn", F.lit(True)).unionByName(notices, allowMissingColumns=True)
-
-    order = ["is_turn", "turn", "role", "text"]
-    block = Window.partitionBy("conv_id", "block").orderBy(*order)
-    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_rows = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    overflow = F.floor((F.count_if("is_turn").over(so_far) - 1) / part_turns)
-    is_whole = is_first_block & F.first("is_turn").over(so_far) & (F.count("*").over(all_rows) <= part_turns)
-    parts = rows.withColumns({"overflow": overflow, "is_whole": is_whole})
-    return parts.where("is_turn").sortWithinPartitions("conv_id", "block", *order)
+    block = Window.partitionBy("conv_id", "block").orderBy("is_turn", *_ORDER)
+    is_whole = F.col("block").eqNullSafe(0) & F.first("is_turn").over(block)
+    parts = rows.withColumn("is_whole", is_whole).where("is_turn")
+    ordered = parts.sortWithinPartitions("conv_id", "block", "is_turn", *_ORDER)
+    return ordered.selectExpr(*turns.columns, "0L AS overflow", "is_whole")
+
+
+def _range_by_range(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Overfull blocks, sorted by many tasks. A row's place in a checkpoint parts equal ones, alike in every attempt."""
+    numbered = pin(turns).frame.withColumn("copy", F.monotonically_increasing_id())
+    ordered = numbered.orderBy("conv_id", "block", *_ORDER, "copy").drop("copy")
+    return ordered.selectExpr("*", f"monotonically_increasing_id() DIV {part_turns} AS overflow", "false AS is_whole")
 
 
 def _assembled(turns: pa.RecordBatch, first_turns: np.ndarray, template: ChatTemplate, role: str) -> pa.RecordBatch:

@@ -62,6 +62,17 @@ def test_a_long_conversation_is_formatted_by_many_tasks_after_one_shuffle_of_its
     assert max(count for _, count in tasks) < 25
 
 
+@pytest.mark.usefixtures("at_scale", "unmerged_tasks")
+@pytest.mark.parametrize(("conv_id", "turn", "texts"), [(1, 0, 1), (None, None, 50)])
+def test_a_conversation_whose_turn_numbers_tie_is_formatted_by_many_tasks(spark, conv_id, turn, texts):
+    rows = [(conv_id, turn, "assistant", str(number % texts)) for number in range(6400)]
+    rows += [(conv_id, 100, "user", "later"), (2, 0, "user", "hello")]
+    formatted = format_conversations(turns(spark, rows))
+    tasks = formatted.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in tasks) < 25
+    assert_rows(read_back(formatted).drop("formatted_chars"), digests(rows))
+
+
 def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark):
     numbers = {1: [0, 1], 2: [1], 3: [0, 2], 4: [0, 0, 1], 5: [0, None], 6: [-1, 0], 7: [0, 900], None: [1, 2]}
     rows = [(conv_id, turn, "user", "hello") for conv_id, own in numbers.items() for turn in own]
