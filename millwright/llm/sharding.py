@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import Pinned, pin
-from millwright.llm.frames import constant_array, restored, set_aside, shuffle_partitions
+from millwright.llm.frames import constant_array, restored, row_hash, set_aside, shuffle_partitions
 
 PROBES = 4096
 # The parts of a shard only balance tasks. Below a half, neighbouring boundaries cannot pass each other.
@@ -48,15 +48,16 @@ def shard_by_bytes(rows: DataFrame, shards: int, *, key: Column, size: Column, t
     """All rows, plus their `shard` and their `slot` in it, counted from 0 in the order of the bigint `key`.
 
     Each boundary is within `tolerance` times a shard's bytes of its ideal place. Rows with equal keys stay together,
-    in no promised order; where they, or one very large row, make the tolerance impossible, the boundary is the nearest
-    possible one, and shards may be empty. A null key sorts first and a null size counts as 0. No rows give no rows.
+    ordered by a hash of their texts and numbers, so that a repeated task gives them the same slots. Where they, or one
+    very large row, make the tolerance impossible, the boundary is the nearest possible one, and shards may be empty.
+    A null key sorts first and a null size counts as 0. No rows give no rows.
 
     Each shard is divided further, so that the one exchange has as many tasks as any shuffle of the session.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     order, weight = F.coalesce(key.cast("long"), F.lit(_LEAST_KEY)), F.greatest(size.cast("long"), F.lit(0))
-    keyed = set_aside(rows, key=order, size=weight)
+    keyed = set_aside(rows, key=order, size=weight, tie=row_hash(rows))
     sizes = pin(keyed.select("key", "size"), least=F.min("key"), most=F.max("key"), total=F.sum("size"))
 
     parts_per_shard = math.ceil(shuffle_partitions(rows) / shards)
@@ -70,7 +71,7 @@ def shard_by_bytes(rows: DataFrame, shards: int, *, key: Column, size: Column, t
     first_slots = [below - rows_below[part - part % parts_per_shard] for part, below in enumerate(rows_below)]
     reachable = [splitter.key for splitter in splitters if splitter.key <= sizes.facts["most"]]
     dealt = keyed.withColumn("part", _number_up_to(reachable, F.col("key"))).repartitionById(parts, "part")
-    number = F.row_number().over(Window.partitionBy("part").orderBy("key"))
+    number = F.row_number().over(Window.partitionBy("part").orderBy("key", "tie"))
     slot = constant_array(first_slots, "bigint")[F.col("part")] + number - 1
     return restored(dealt, shard=F.floor(F.col("part") / parts_per_shard).cast("int"), slot=slot)
 

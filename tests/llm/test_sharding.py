@@ -59,6 +59,12 @@ def test_odd_rows_keep_their_columns_and_are_written_in_slot_order(spark, tmp_pa
         assert slots == list(range(len(slots)))
 
 
+def test_rows_with_equal_keys_get_the_same_slots_in_whatever_order_they_arrive(spark):
+    rising, falling = spark.range(200), spark.range(199, -1, -1, 3)
+    first, second = (shard_by_bytes(rows, 2, key=F.col("id") % 4, size=F.lit(1)) for rows in (rising, falling))
+    assert_rows(first, second.collect())
+
+
 @pytest.mark.parametrize("rows", [0, 5])
 def test_no_rows_and_rows_without_key_or_size(spark, rows):
     found = shard_by_bytes(spark.range(rows), 16, key=F.lit(None), size=F.lit(None)).collect()
