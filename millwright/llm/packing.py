@@ -127,6 +127,9 @@ def pack_documents(
     sequences before its rest is placed. Repeated rows are packed again, as a mix wants, and a null `doc_id` stays null.
     Other columns are ignored, and no rows give no sequences.
 
+    Rows are packed in the order in which they come. Read from files or a checkpoint, or sorted without ties, they give
+    a repeated task the same sequences; after any other shuffle, write the sequences before shuffling them again.
+
     Args:
         tokenizer_file: A local path, or the address of a file that Spark can reach. Executors are sent its content.
         end_id: The id that follows each document.
