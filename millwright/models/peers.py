@@ -1,11 +1,13 @@
 """Telling from its signals what kind of machine something is."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import pin
-from millwright.functions.values import is_finite
+from millwright.functions.values import is_finite, is_true, or_zero
 from millwright.models.features import feature_vector
 from millwright.operators.events import TEMPERATURE, VIBRATION, readings, signals
 from millwright.operators.metadata import latest_metadata
@@ -17,6 +19,9 @@ _STRAY_METRIC = 1e-6
 # Even a metric that every known machine of a type has may be missing in the next.
 _MOST_PRESENCE = 0.9
 _LEAST_SPREAD = 1e-3
+# These two divide the work of finding the nearest type, and have no effect on which it is.
+_COMMON_TYPES = 16
+_TYPES_PER_BLOCK = 1024
 
 
 def behaviour_clusters(events: DataFrame, clusters: int = 6) -> DataFrame:
@@ -44,7 +49,7 @@ def behaviour_clusters(events: DataFrame, clusters: int = 6) -> DataFrame:
 def infer_machine_types(events: DataFrame) -> DataFrame:
     """Give every reporting machine the type whose centroid is nearest to the typical values of its metrics.
 
-    Machines, centroids and scores are rows, so any number of types and metrics take part. A quarter of the machines,
+    Machines and centroids are rows, so any number of types and metrics take part. A quarter of the machines,
     chosen by a hash of the id, is `held_out` of training, so that comparing `predicted_type` with `known_type` there
     shows how far the predictions can be trusted. A machine with no known metric gets the most common type.
     """
@@ -58,19 +63,55 @@ def infer_machine_types(events: DataFrame) -> DataFrame:
     training = machines.where("NOT held_out AND known_type IS NOT NULL").selectExpr("machine_id", "known_type AS type")
     types = training.groupBy("type").agg(F.count("*").alias("members"))
     measured = levels.dropna()
-    centroids = pin(_centroids(measured.join(training, "machine_id"), types))
+    centroids = _centroids(measured.join(training, "machine_id"), types)
     commonest = types.agg(F.max(F.struct("members", "type"))["type"]).scalar()
-
-    # A Student kernel has heavy tails, so one faulty sensor or foreign unit cannot outvote the other metrics.
-    closeness = F.pow(1 + F.pow((F.col("level") - F.col("centre")) / F.col("spread"), 2) / 3, -2)
-    evidence = F.log1p(closeness * F.col("presence") / (1 - F.col("presence")) / _STRAY_METRIC)
-    compared = measured.join(centroids.lookup(), "metric").groupBy("machine_id", "type")
-    scores = compared.agg((F.max("prior") + F.sum(evidence)).alias("score"))
-    nearest = scores.groupBy("machine_id").agg(F.max(F.struct("score", "type"))["type"].alias("nearest"))
-    predicted = machines.join(nearest, "machine_id", "left")
+    predicted = machines.join(_nearest_types(measured, centroids), "machine_id", "left")
     return predicted.select(*machines.columns, F.coalesce("nearest", commonest).alias("predicted_type"))
 
 
+def _nearest_types(measured: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Each machine's `nearest` type: the one with the highest score among all that share a metric with it.
+
+    Types are free text, so their number grows with the plant, and no row is made per machine and type. Machines meet
+    the common types first. Only those that a rarer type could still suit better meet all types, a block at a time.
+    """
+    levels = F.map_from_entries(F.sort_array(F.collect_list(F.struct("metric", "level"))))
+    centroid = F.map_from_entries(F.collect_list(F.struct("metric", F.struct("centre", "spread", "presence"))))
+    machines = measured.groupBy("machine_id").agg(levels.alias("levels"))
+    types = pin(centroids.groupBy("type", "members").agg(F.max("prior").alias("prior"), centroid.alias("centroid")))
+    candidates = F.collect_list(F.struct("type", "prior", "centroid")).alias("candidates")
+    best = F.array_max(F.transform("candidates", _scored)).alias("best")
+
+    common = types.frame.orderBy(F.desc("members"), "type").limit(_COMMON_TYPES)
+    common = F.broadcast(common.agg(candidates, F.min("members").alias("fewest")))
+    # No other type has more members, and no metric can add more to a score than a perfect match does.
+    ceiling = F.log("fewest") + F.size("levels") * math.log1p(_MOST_PRESENCE / _STRAY_METRIC)
+    first = pin(machines.crossJoin(common).select("machine_id", "levels", best, ceiling.alias("ceiling"))).frame
+    scores = first.select("machine_id", "best")
+
+    if types.rows > _COMMON_TYPES:
+        block = F.pmod(F.xxhash64("type"), F.lit(math.ceil(types.rows / _TYPES_PER_BLOCK)))
+        blocks = pin(types.frame.groupBy(block).agg(candidates).select("candidates"))
+        undecided = first.where(~is_true(F.col("best.score") > F.col("ceiling"))).select("machine_id", "levels")
+        undecided = undecided.repartition(first.sparkSession.sparkContext.defaultParallelism, "machine_id")
+        scores = scores.union(undecided.crossJoin(blocks.lookup()).select("machine_id", best))
+    winner = F.max("best")
+    return scores.groupBy("machine_id").agg(F.when(winner["score"].isNotNull(), winner["type"]).alias("nearest"))
+
+
+def _scored(candidate: Column) -> Column:
+    """A type behind its `score` for a machine's `levels`. The score is null if the two share no metric."""
+    shared = F.array_compact(F.map_values(F.map_zip_with("levels", candidate["centroid"], _evidence)))
+    total = F.aggregate(shared, F.lit(None).cast("double"), lambda so_far, evidence: or_zero(so_far) + evidence)
+    return F.struct((candidate["prior"] + total).alias("score"), candidate["type"].alias("type"))
+
+
+def _evidence(_metric: Column, level: Column, usual: Column) -> Column:
+    """A Student kernel has heavy tails, so one faulty sensor or foreign unit cannot outvote the other metrics."""
+    closeness = F.pow(1 + F.pow((level - usual["centre"]) / usual["spread"], 2) / 3, -2)
+    return F.log1p(closeness * usual["presence"] / (1 - usual["presence"]) / _STRAY_METRIC)
+
+
 def _centroids(examples: DataFrame, types: DataFrame) -> DataFrame:
     """Per type and metric: the `centre`, the `presence`, the metric's `spread` within types, and the type's `prior`.
 

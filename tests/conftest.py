@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -66,6 +67,22 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def bytes_shuffled_by(spark: SparkSession):
+    """Runs an action, and returns the size of the shuffle files that it wrote."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def measure(action):
+        earlier = shuffle_files()
+        action()
+        return sum(spark._jvm.java.io.File(str(path)).length() for path in shuffle_files() - earlier)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def test_data() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -189,6 +189,31 @@ def test_sixty_types_are_told_apart_also_by_rare_metrics_alone(spark):
     assert np.mean([row.predicted_type == row.known_type for row in held_out]) >= 0.95
 
 
+def plant_with_free_text_types(spark, machines):
+    """Half the machines are fans or pumps. Each of the others has a made-up type, and every tenth an odd level."""
+    random, rows = np.random.default_rng(0), []
+    for number in range(machines):
+        kind = hashlib.sha512(bytes(number)).hexdigest() if number % 2 else ("fan", "pump")[number % 4 // 2]
+        level = random.normal(1000.0 * number if number % 10 == 1 else 10.0 + number % 4 // 2, 0.3)
+        rows.append(placement("07:00", machine_type=kind, machine_id=f"M-{number}"))
+        rows.append(signal("08:00", level, machine_id=f"M-{number}"))
+    return events(spark, *rows)
+
+
+def test_the_shuffle_grows_with_the_machines_and_not_with_machines_times_types(spark, bytes_shuffled_by):
+    plant = plant_with_free_text_types(spark, machines := 1000)
+    assert bytes_shuffled_by(lambda: peers.infer_machine_types(plant).collect()) < 3000 * machines
+
+
+def test_passing_over_rare_types_changes_no_prediction(spark, monkeypatch):
+    plant = plant_with_free_text_types(spark, 200)
+    monkeypatch.setattr(peers, "_TYPES_PER_BLOCK", 7)
+    predicted = peers.infer_machine_types(plant).collect()
+    assert {"fan", "pump"} < {row.predicted_type for row in predicted}
+    monkeypatch.setattr(peers, "_COMMON_TYPES", 200)
+    assert_rows(peers.infer_machine_types(plant), predicted)
+
+
 def test_two_types_and_odd_rows_give_a_known_type_to_every_machine(spark, awkward_snapshot):
     machines = models.machine_type_inference(spark, awkward_snapshot).collect()
     assert [(len(machines),)] == run_sql(awkward_snapshot, f"SELECT count(DISTINCT machine_id) FROM {sql.SIGNALS}")
