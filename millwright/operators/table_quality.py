@@ -127,11 +127,18 @@ def load_stalls(events: DataFrame, *, now: datetime | None = None, silence: time
 
 
 def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """The `rows_after`, those added and removed by `key`, and the kept keys whose `compared` columns differ."""
+    """The `rows_after`, those added and removed by `key`, and the kept keys whose `compared` columns differ.
+
+    A 64-bit digest of those columns is shuffled in their place, so a change goes unseen with a chance of 1 in 2**64.
+    """
     content = F.struct(F.lit(0), *compared).alias("content")
     old, new = (rows.select(*key, content) for rows in (before, after))
     both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-    counts = both.groupBy(*key).agg(
+    # A hash skips nulls, so it is told where they are.
+    parts = (part for name in compared for part in (F.col("content")[name].isNull(), F.col("content")[name]))
+    digests = both.withColumn("content", F.xxhash64(F.lit(0), *parts))
+    # Keys hardly repeat within a task, so aggregating before the shuffle would only widen the rows.
+    counts = digests.repartition(*key).groupBy(*key).agg(
         F.count_if("is_new").alias("new"),
         F.count_if(~F.col("is_new")).alias("old"),
         (F.min("content") != F.max("content")).alias("differs"),
