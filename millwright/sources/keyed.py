@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millwright.checkpoint import Pinned, pin
 from millwright.functions.values import is_true
+from millwright.sieve import matching, not_matching
 from millwright.sources.table import Table
 
 
@@ -64,14 +65,12 @@ class KeyedTable(Table):
         )
         if not batch.rows:
             return 0
-        holding = self._partitions_of(self._stored_rows(batch)) if stored_in is None else set(batch.facts["holding"])
+        replaced, holding = self._replaced(batch, is_matched=stored_in is not None)
         filled, added = set(batch.facts["filled"]), batch.frame.where("NOT _delete").drop("_delete", "_stored_in")
 
-        # After a broadcast join the kept rows are still in the tasks that read their files, and need not move.
-        key = list(self.layout.key)
-        kept = self.read().join(batch.lookup(*key), key, "left_anti").select(*added.columns)
-        merged = kept.union(self._spread(added)) if batch.is_small(*key) else self._spread(kept.union(added))
-        self._rewrite(holding | (filled - existing), merged)
+        # Kept rows that are still in the tasks that read their files need not move.
+        in_place, moved = not_matching(self.read().select(*added.columns), replaced, self.layout.key)
+        self._rewrite(holding | (filled - existing), in_place.union(self._spread(moved.union(added))))
         if growing := (filled & existing) - holding:
             super()._insert(added.where(self._is_in(growing)), overwrite=False)
         return batch.facts["written"]
@@ -87,11 +86,26 @@ class KeyedTable(Table):
         pairs = batch.frame.join(found, key, "left").withColumn("is_stored", stored(self.layout.partition).isNotNull())
         return pairs if when is None else pairs.where(~F.col("is_stored") | when)
 
+    def _replaced(self, batch: Pinned, *, is_matched: bool) -> tuple[Pinned, set[str]]:
+        """The keys to take out of the table, and the partitions that hold them.
+
+        A batch that is too large to broadcast is narrowed down to its stored keys, which are usually far fewer.
+        """
+        key = self.layout.key
+        if is_matched:
+            known = batch if batch.is_small(*key) else pin(batch.frame.where("_stored_in IS NOT NULL").select(*key))
+            return known, set(batch.facts["holding"])
+        found = self._stored_rows(batch)
+        if batch.is_small(*key):
+            return batch, self._partitions_of(found)
+        known = pin(found.select(*key, self.layout.partition), holding=F.collect_set(self._partition_name()))
+        return known, set(known.facts["holding"])
+
     def _stored_rows(self, batch: Pinned) -> DataFrame:
         """The rows that have a key of the batch. If keys cannot move, only the batch's own partitions are read."""
         table = self.read()
         searched = table.where(self._is_in(batch.facts["named"])) if self.layout.partition_follows_key else table
-        return searched.join(batch.lookup(*self.layout.key), list(self.layout.key), "left_semi")
+        return matching(searched, batch, self.layout.key)
 
     def _insert(self, typed: DataFrame, *, overwrite: bool) -> int:
         if self._partitions():

@@ -1,7 +1,10 @@
 """Loads whose keys are too many to broadcast: they move their own rows, and leave the stored ones where they are."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from millwright import schemas, sieve
+from millwright.checkpoint import pin
 from millwright.operators.table_quality import row_changes
 from tests.compare import assert_rows
 
@@ -21,9 +24,59 @@ def no_keys_are_small(spark):
         spark.conf.unset(name)
 
 
+def numbered_signals(spark, start, end, value):
+    """Made-up signals, each of its own machine. The higher the value, the later it was ingested."""
+    known = {
+        "event_id": "md5(string(id))",
+        "source": "'machine_signal'",
+        "machine_id": "md5(string(-1 - id))",
+        "event_ts": "'2025-03-01 08:00:00'",
+        "ingestion_ts": f"'2025-03-01 09:00:0{value}'",
+        "metric": "'vibration'",
+        "value": value,
+    }
+    fields = [f"CAST({known.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in schemas.EVENT.items()]
+    return spark.range(start, end, 1, 1).selectExpr(*fields)
+
+
+def test_keys_are_matched_exactly_also_by_an_overfull_filter(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MOST_FILTER_BYTES", 200)
+    rows = spark.range(3000).selectExpr("nullif(id % 1500, 3) AS key", "id")
+    keys = pin(spark.range(0, 3000, 3).selectExpr("nullif(id % 1500, 3) AS key"))
+    wanted = {number for number in range(0, 3000, 3) if number % 1500 != 3}
+    in_place, moved = sieve.not_matching(rows, keys, ["key"])
+    assert_rows(sieve.matching(rows, keys, ["key"]).select("id"), zip(wanted))
+    assert_rows(sieve.matching(rows.selectExpr("int(key) AS key", "id"), keys, ["key"]).select("id"), zip(wanted))
+    assert_rows(in_place.union(moved).select("id"), zip(set(range(3000)) - wanted))
+    assert 100 < moved.count() < 1900
+
+
 def test_tables_are_compared_without_shuffling_their_content(spark, bytes_shuffled_by):
     text = "array_join(transform(sequence(1, 30), part -> md5(concat(id, '-', part))), '') AS text"
     before = spark.range(2000).selectExpr("id", text, "'x' AS a", "string(NULL) AS b", "0D AS c")
     after = spark.range(1, 2002).selectExpr("id", text, "if(id = 7, NULL, 'x') a", "if(id = 7, 'x', NULL) b", "-0D c")
     changes = row_changes(before, after, ["id"], ["text", "a", "b", "c"])
     assert bytes_shuffled_by(lambda: assert_rows(changes, [(2001, 2, 1, 1)])) < 200_000
+
+
+@pytest.fixture
+def table(spark, store):
+    store.raw_events.append(numbered_signals(spark, 0, STORED, 1))
+    return store.raw_events
+
+
+@pytest.fixture
+def batch(spark):
+    """Corrects a hundred of the stored signals and adds two hundred."""
+    return numbered_signals(spark, STORED - 100, STORED + 200, 2)
+
+
+def assert_took_the_batch(table):
+    counts = table.read().groupBy("value").agg(F.count("*"), F.count_distinct("event_id"))
+    assert_rows(counts, [(1.0, STORED - 100, STORED - 100), (2.0, 300, 300)])
+
+
+def test_an_upsert_and_its_repeat_do_not_shuffle_the_table(table, batch, bytes_shuffled_by):
+    for _ in range(2):
+        assert bytes_shuffled_by(lambda: table.upsert(batch)) < FEW_BYTES
+        assert_took_the_batch(table)
