@@ -78,10 +78,12 @@ class KeyedTable(Table):
     def match(self, rows: DataFrame, when: Column | None = None) -> DataFrame:
         """The rows of a batch that `upsert` would apply, with whether their key `is_stored`, and its `stored` row."""
         batch, key = pin(self._typed(rows), named=F.collect_set(self._partition_name())), list(self.layout.key)
-        found = self._stored_rows(batch)
-        if not batch.is_small(*key):
-            # Finding the partitions by key first keeps the other columns of all the rest out of the shuffle.
-            found = found.where(self._is_in(self._partitions_of(found)))
+        if batch.is_small(*key):
+            found = self._stored_rows(batch)
+        else:
+            # Finding the stored keys first keeps the other columns of all the rest out of the shuffle.
+            known, holding = self._replaced(batch, is_matched=False)
+            found = pin(matching(self.read().where(self._is_in(holding)), known, key)).lookup()
         found = found.toDF(*(name if name in key else f"stored_{name}" for name in found.columns))
         pairs = batch.frame.join(found, key, "left").withColumn("is_stored", stored(self.layout.partition).isNotNull())
         return pairs if when is None else pairs.where(~F.col("is_stored") | when)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millwright import schemas, sieve
 from millwright.checkpoint import pin
 from millwright.operators.table_quality import row_changes
+from millwright.plans.ingest import upsert_events
 from tests.compare import assert_rows
 
 STORED = 60_000
@@ -80,3 +81,9 @@ def test_an_upsert_and_its_repeat_do_not_shuffle_the_table(table, batch, bytes_s
     for _ in range(2):
         assert bytes_shuffled_by(lambda: table.upsert(batch)) < FEW_BYTES
         assert_took_the_batch(table)
+
+
+def test_newer_copies_are_told_from_outdated_ones_without_shuffling_the_table(store, table, batch, bytes_shuffled_by):
+    copies = batch.union(numbered_signals(store.spark, 0, 50, 0))
+    assert bytes_shuffled_by(lambda: upsert_events(store, copies, newest_wins=True)) < FEW_BYTES
+    assert_took_the_batch(table)
