@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.checkpoint import Pinned
+from millwright.sieve import matching
 
 BUSY_ROWS = 100_000
 MOST_BUSY_KEYS = 10_000
@@ -23,7 +24,7 @@ def busy_keys(rows: DataFrame, key: str) -> dict[str, int]:
 
 def thinned(rows: DataFrame, wanted: Pinned, on: Sequence[str]) -> DataFrame:
     """The rows that match `wanted`. If that is too large to broadcast, adaptive execution splits hot keys."""
-    return rows.join(wanted.lookup(*on), list(on), "left_semi")
+    return matching(rows, wanted, on)
 
 
 def aggregate_wanted(

@@ -15,6 +15,7 @@ from millwright.operators.events import between, date_of
 from millwright.operators.skew import thinned
 from millwright.schemas import BUCKET_KEY
 from millwright.session import side_by_side
+from millwright.sieve import not_matching
 from millwright.sources.keyed import stored
 from millwright.sources.layouts import Layout
 from millwright.sources.store import Store
@@ -95,8 +96,9 @@ def load_with_rollup(
     entering = (changes.frame if sightings is None else sightings).select(*_BUCKET_FIELDS)
     touched = hourly.buckets_of(_unexpired(store, entering.union(changes.frame.select(*old_fields))))
 
-    staying = events.join(changes.lookup("event_id"), "event_id", "left_anti")
-    updated = staying.unionByName(changes.frame.select(*events.columns))
+    corrected = changes.frame.where(stored("event_date").isNotNull()).select("event_id")
+    in_place, moved = not_matching(events, changes if changes.is_small("event_id") else pin(corrected), ["event_id"])
+    updated = in_place.union(moved).unionByName(changes.frame.select(*events.columns))
     action = F.when(F.isnull("sample_count"), "delete").otherwise("upsert")
     recomputed = touched.frame.join(hourly.recompute(updated, touched), list(BUCKET_KEY), "left")
     refreshed = pin(recomputed.withColumns({"sample_count": or_zero("sample_count"), "action": action})).frame

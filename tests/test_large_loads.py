@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from millwright import schemas, sieve
 from millwright.checkpoint import pin
+from millwright.operators import hourly
 from millwright.operators.table_quality import row_changes
 from millwright.plans.ingest import upsert_events
+from millwright.plans.rollup import load_with_rollup
 from tests.compare import assert_rows
 
 STORED = 60_000
@@ -87,3 +89,14 @@ def test_newer_copies_are_told_from_outdated_ones_without_shuffling_the_table(st
     copies = batch.union(numbered_signals(store.spark, 0, 50, 0))
     assert bytes_shuffled_by(lambda: upsert_events(store, copies, newest_wins=True)) < FEW_BYTES
     assert_took_the_batch(table)
+
+
+def test_signals_of_other_buckets_are_not_shuffled(table, batch, bytes_shuffled_by):
+    buckets = hourly.recompute(table.read(), hourly.buckets_of(batch)).select("sample_count", "avg_value")
+    assert bytes_shuffled_by(lambda: assert_rows(buckets, [(1, 1.0)] * 100)) < FEW_BYTES
+
+
+def test_a_load_refreshes_its_buckets_without_shuffling_the_table(store, table, batch, bytes_shuffled_by):
+    assert bytes_shuffled_by(lambda: load_with_rollup(store, batch)) < FEW_BYTES
+    assert_rows(store.hourly.read().select("sample_count", "avg_value"), [(1, 2.0)] * 300)
+    assert_took_the_batch(table)
