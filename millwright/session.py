@@ -1,8 +1,10 @@
 """The Spark session that the jobs expect, and a way to share it between independent jobs."""
 
 import re
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,6 +33,13 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Rows take about fifteen times more room in memory than in Parquet, so a task can sort this much without spilling.
+SORTABLE_BYTES = 16 * 2**20
+
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+# Per session, its own setting, once for every `small_scans` block that is open.
+_own_scan_bytes: dict[SparkSession, list[str]] = {}
+_changing_scans = threading.Lock()
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
@@ -42,9 +51,32 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether a measured size is within the session's broadcast threshold."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return size_in_bytes <= _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, files are dealt to tasks in parts of at most `SORTABLE_BYTES`.
+
+    Spark has this setting only per session. Blocks may overlap, and the last one to end puts back what it was.
+    """
+    with _changing_scans:
+        held = _own_scan_bytes.setdefault(spark, [])
+        held.append(own := held[0] if held else spark.conf.get(_SCAN_BYTES))
+        spark.conf.set(_SCAN_BYTES, min(_in_bytes(own), SORTABLE_BYTES))
+    try:
+        yield
+    finally:
+        with _changing_scans:
+            held.pop()
+            if not held:
+                del _own_scan_bytes[spark]
+                spark.conf.set(_SCAN_BYTES, own)
+
+
+def _in_bytes(setting: str) -> int:
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return size_in_bytes <= int(amount) * _SIZE_UNITS[unit]
+    return int(amount) * _SIZE_UNITS[unit]
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -10,6 +10,7 @@ from millwright.checkpoint import pin
 from millwright.functions.time import utc_now
 from millwright.functions.values import is_true
 from millwright.schemas import ddl
+from millwright.session import small_scans
 from millwright.sources import files
 from millwright.sources.layouts import Layout
 
@@ -85,7 +86,8 @@ class Table:
     def _write(self, rows: DataFrame, *, overwrite: bool) -> None:
         order = self.layout.sort or self.layout.key
         in_order = rows.sortWithinPartitions(self.layout.partition, *order) if order else rows
-        in_order.write.insertInto(self.name, overwrite)
+        with small_scans(self.spark):
+            in_order.write.insertInto(self.name, overwrite)
         # A stream writes through a clone of the session, which would leave this one with its old list of files.
         self.spark.catalog.refreshTable(self.name)
 

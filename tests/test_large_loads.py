@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from millwright import schemas, sieve
+from millwright import schemas, session, sieve
 from millwright.checkpoint import pin
 from millwright.operators import hourly
 from millwright.operators.table_quality import row_changes
 from millwright.plans.ingest import upsert_events
 from millwright.plans.rollup import load_with_rollup
 from tests.compare import assert_rows
+from tests.rows import data_files
 
 STORED = 60_000
 # Ids are digests, which do not compress: one id column of the stored rows alone is more than twice this.
@@ -100,3 +101,24 @@ def test_a_load_refreshes_its_buckets_without_shuffling_the_table(store, table,
     assert bytes_shuffled_by(lambda: load_with_rollup(store, batch)) < FEW_BYTES
     assert_rows(store.hourly.read().select("sample_count", "avg_value"), [(1, 2.0)] * 300)
     assert_took_the_batch(table)
+
+
+def test_a_rewrite_deals_the_files_in_parts_that_a_task_can_sort(spark, store, monkeypatch):
+    monkeypatch.setattr(session, "SORTABLE_BYTES", 2**20)
+    own, files = spark.conf.get("spark.sql.files.maxPartitionBytes"), 3 * spark.sparkContext.defaultParallelism
+    day = f"{store.root}/raw_events/event_date=2025-03-01"
+    numbered_signals(spark, 0, 10 * files, 1).write.option("maxRecordsPerFile", 10).parquet(day)
+    store.raw_events.delete_where(F.col("event_id") == F.md5(F.lit("0")))
+    assert (store.raw_events.read().count(), len(data_files(day))) == (10 * files - 1, files)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == own
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    setting, first, second = "spark.sql.files.maxPartitionBytes", session.small_scans(spark), session.small_scans(spark)
+    own = spark.conf.get(setting)
+    first.__enter__()
+    with pytest.raises(ConnectionError), second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(setting) == str(session.SORTABLE_BYTES)
+        raise ConnectionError
+    assert spark.conf.get(setting) == own
