@@ -109,7 +109,7 @@ class KeyedTable(Table):
         searched = table.where(self._is_in(batch.facts["named"])) if self.layout.partition_follows_key else table
         return matching(searched, batch, self.layout.key)
 
-    def _insert(self, typed: DataFrame, *, overwrite: bool) -> int:
+    def _insert(self, typed: DataFrame, *, overwrite: bool, spread: bool = True) -> int:
         if self._partitions():
             raise ValueError(f"{self.layout.name} has rows, so only an upsert can keep its keys unique.")
-        return super()._insert(typed, overwrite=overwrite)
+        return super()._insert(typed, overwrite=overwrite, spread=spread)

@@ -33,7 +33,7 @@ def import_tables(store: Store, folder: str, *layouts: Layout) -> None:
 
     def copy(layout: Layout) -> None:
         rows = read_table(store.spark, folder, layout.name)
-        store.table(layout).append(rows.withColumn("load_id", F.lit("imported")) if layout is DEAD_LETTERS else rows)
+        store.table(layout).copy_in(rows.withColumn("load_id", F.lit("imported")) if layout is DEAD_LETTERS else rows)
 
     side_by_side(store.spark, *(partial(copy, layout) for layout in layouts))
 

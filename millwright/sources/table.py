@@ -14,6 +14,9 @@ from millwright.session import small_scans
 from millwright.sources import files
 from millwright.sources.layouts import Layout
 
+# Rows that would give files of fewer rows than this, on average, are worth a shuffle.
+LEAST_FILE_ROWS = 50_000
+
 
 class Table:
     """One table of a store, declared in Spark's catalog by `create`. It takes one writer at a time."""
@@ -44,6 +47,14 @@ class Table:
         """Add rows without reading the table, and return their number. A `created_at` that they carry is kept."""
         return self._insert(self._typed(rows), overwrite=False)
 
+    def copy_in(self, rows: DataFrame) -> int:
+        """`append` rows that are read straight from files. If each task can fill files of its own, none is shuffled."""
+        typed = self._typed(rows)
+        pieces = typed.withColumn("_task", F.spark_partition_id()).groupBy("_task", self.layout.partition or F.lit(""))
+        with small_scans(self.spark):
+            file_rows = pieces.count().agg(F.avg("count")).first()[0] or 0
+        return self._insert(typed, overwrite=False, spread=file_rows < LEAST_FILE_ROWS)
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace each partition that `rows` falls in, or an unpartitioned table whole. Returns the rows written."""
         return self._insert(self._typed(rows.drop("created_at")), overwrite=True)
@@ -91,9 +102,9 @@ class Table:
         # A stream writes through a clone of the session, which would leave this one with its old list of files.
         self.spark.catalog.refreshTable(self.name)
 
-    def _insert(self, typed: DataFrame, *, overwrite: bool) -> int:
-        written = Observation()
-        self._write(self._spread(typed).observe(written, F.expr("count(*) AS rows")), overwrite=overwrite)
+    def _insert(self, typed: DataFrame, *, overwrite: bool, spread: bool = True) -> int:
+        rows, written = self._spread(typed) if spread else typed, Observation()
+        self._write(rows.observe(written, F.expr("count(*) AS rows")), overwrite=overwrite)
         return written.get["rows"]
 
     def _rewrite(self, partitions: set[str], rows: DataFrame) -> None:

@@ -9,6 +9,8 @@ from millwright.operators import hourly
 from millwright.operators.table_quality import row_changes
 from millwright.plans.ingest import upsert_events
 from millwright.plans.rollup import load_with_rollup
+from millwright.sources.layouts import RAW_EVENTS
+from millwright.sources.snapshot import import_tables, table_path
 from tests.compare import assert_rows
 from tests.rows import data_files
 
@@ -122,3 +124,11 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark):
         assert spark.conf.get(setting) == str(session.SORTABLE_BYTES)
         raise ConnectionError
     assert spark.conf.get(setting) == own
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_an_import_is_shuffled_only_to_avoid_small_files(spark, store, tmp_path, bytes_shuffled_by, files):
+    numbered_signals(spark, 0, STORED, 1).repartition(files).write.parquet(table_path(str(tmp_path), "raw_events"))
+    shuffled = bytes_shuffled_by(lambda: import_tables(store, str(tmp_path), RAW_EVENTS))
+    assert files > 1 or shuffled < FEW_BYTES
+    assert (store.raw_events.read().count(), len(data_files(store.raw_events.path))) == (STORED, 1)
