@@ -11,6 +11,7 @@ from millwright.plans.ingest import upsert_events
 from millwright.plans.rollup import load_with_rollup
 from millwright.sources.layouts import RAW_EVENTS
 from millwright.sources.snapshot import import_tables, table_path
+from millwright.streaming.feed import ingest_job
 from tests.compare import assert_rows
 from tests.rows import data_files
 
@@ -132,3 +133,11 @@ def test_an_import_is_shuffled_only_to_avoid_small_files(spark, store, tmp_path,
     shuffled = bytes_shuffled_by(lambda: import_tables(store, str(tmp_path), RAW_EVENTS))
     assert files > 1 or shuffled < FEW_BYTES
     assert (store.raw_events.read().count(), len(data_files(store.raw_events.path))) == (STORED, 1)
+
+
+def test_a_stream_does_not_shuffle_the_table(spark, store, table, batch, tmp_path, bytes_shuffled_by):
+    sent = batch.withColumns({name: F.col(name).cast("string") for name in schemas.EVENT_TIMES})
+    sent.write.parquet(inbox := str(tmp_path / "inbox"))
+    job = ingest_job(store, spark.readStream.schema(sent.schema).parquet(inbox))
+    assert bytes_shuffled_by(job.catch_up) < FEW_BYTES
+    assert_took_the_batch(table)
