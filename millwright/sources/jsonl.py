@@ -9,6 +9,8 @@ from millwright import schemas
 from millwright.functions.values import computed_once
 
 STRETCH_BYTES = 2**30
+# A gzip file cannot be split among tasks, so each is kept short.
+LINES_PER_FILE = 50_000
 
 _TEXT_FILES = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
@@ -68,5 +70,6 @@ def with_json_object(rows: DataFrame, text: Column, object_type: str) -> DataFra
 
 
 def write_batch_files(lines: DataFrame, path: str) -> None:
-    """Deliver captured lines as they were sent: JSON-lines files in one `batch_id=...` folder per batch."""
-    lines.select("batch_id", "json_line").write.mode("append").partitionBy("batch_id").text(path)
+    """Deliver captured lines as they were sent: gzipped JSON-lines files in one `batch_id=...` folder per batch."""
+    writer = lines.select("batch_id", "json_line").write.option("maxRecordsPerFile", LINES_PER_FILE)
+    writer.mode("append").partitionBy("batch_id").text(path, compression="gzip")

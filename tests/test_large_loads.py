@@ -1,5 +1,7 @@
 """Loads whose keys are too many to broadcast: they move their own rows, and leave the stored ones where they are."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from millwright.operators import hourly
 from millwright.operators.table_quality import row_changes
 from millwright.plans.ingest import upsert_events
 from millwright.plans.rollup import load_with_rollup
+from millwright.sources import jsonl
 from millwright.sources.layouts import RAW_EVENTS
 from millwright.sources.snapshot import import_tables, table_path
 from millwright.streaming.feed import ingest_job
@@ -141,3 +144,13 @@ def test_a_stream_does_not_shuffle_the_table(spark, store, table, batch, tmp_pat
     job = ingest_job(store, spark.readStream.schema(sent.schema).parquet(inbox))
     assert bytes_shuffled_by(job.catch_up) < FEW_BYTES
     assert_took_the_batch(table)
+
+
+def test_lines_are_delivered_unchanged_in_short_compressed_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jsonl, "LINES_PER_FILE", 40)
+    lines = [f' {{"event_id": "é{number}"}}' for number in range(99)] + [""]
+    sent = spark.createDataFrame([(7, line) for line in lines], schemas.ddl(schemas.LINE_FEED)).coalesce(1)
+    jsonl.write_batch_files(sent, str(tmp_path))
+    files = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in sorted(tmp_path.glob("*=7/*.gz"))]
+    assert files == [lines[:40], lines[40:80], lines[80:]]
+    assert_rows(jsonl.read_feed(spark, str(tmp_path)).select("batch_id", "event_id"), [(7, f"é{n}") for n in range(99)])
