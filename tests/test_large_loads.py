@@ -9,7 +9,7 @@ from millwright import schemas, session, sieve
 from millwright.checkpoint import pin
 from millwright.operators import hourly
 from millwright.operators.table_quality import row_changes
-from millwright.plans.ingest import upsert_events
+from millwright.plans.ingest import ingest, upsert_events
 from millwright.plans.rollup import load_with_rollup
 from millwright.sources import jsonl
 from millwright.sources.layouts import RAW_EVENTS
@@ -154,3 +154,10 @@ def test_lines_are_delivered_unchanged_in_short_compressed_files(spark, tmp_path
     files = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in sorted(tmp_path.glob("*=7/*.gz"))]
     assert files == [lines[:40], lines[40:80], lines[80:]]
     assert_rows(jsonl.read_feed(spark, str(tmp_path)).select("batch_id", "event_id"), [(7, f"é{n}") for n in range(99)])
+
+
+def test_ingesting_files_does_not_shuffle_the_table(spark, store, table, batch, tmp_path, bytes_shuffled_by):
+    lines = batch.select(F.lit(1).alias("batch_id"), F.to_json(F.struct("*")).alias("json_line"))
+    jsonl.write_batch_files(lines, inbox := str(tmp_path / "inbox"))
+    assert bytes_shuffled_by(lambda: ingest(store, jsonl.read_feed(spark, inbox))) < FEW_BYTES
+    assert_took_the_batch(table)
