@@ -40,10 +40,22 @@ def not_matching(rows: DataFrame, keys: Pinned, on: Sequence[str]) -> tuple[Data
     return (others(rows), rows.limit(0)) if keys.is_small(*on) else (rows.limit(0), others(rows))
 
 
+def with_matches(rows: DataFrame, others: Pinned, on: Sequence[str]) -> DataFrame:
+    """A left join with `others`, in which the rows that cannot match stay in their tasks."""
+    if others.is_small() or not _can_filter(rows, others, on):
+        return rows.join(others.lookup(), list(on), "left")
+    screened = _screened(rows, others, on)
+    joined = screened.where("_may_match").join(others.frame, list(on), "left")
+    return joined.unionByName(screened.where("NOT _may_match"), allowMissingColumns=True).drop("_may_match")
+
+
 def _needs_filter(rows: DataFrame, keys: Pinned, on: Sequence[str]) -> bool:
+    return _can_filter(rows, keys, on) and not keys.is_small(*on)
+
+
+def _can_filter(rows: DataFrame, keys: Pinned, on: Sequence[str]) -> bool:
     """A session may forbid all broadcasts, and equal values of different types do not hash alike."""
-    is_possible = fits_broadcast(rows.sparkSession, 0) and rows.select(*on).dtypes == keys.frame.select(*on).dtypes
-    return is_possible and not keys.is_small(*on)
+    return fits_broadcast(rows.sparkSession, 0) and rows.select(*on).dtypes == keys.frame.select(*on).dtypes
 
 
 def _screened(rows: DataFrame, keys: Pinned, on: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millwright.checkpoint import Pinned, pin
 from millwright.functions.values import is_true
-from millwright.sieve import matching, not_matching
+from millwright.sieve import matching, not_matching, with_matches
 from millwright.sources.table import Table
 
 
@@ -70,22 +70,25 @@ class KeyedTable(Table):
 
         # Kept rows that are still in the tasks that read their files need not move.
         in_place, moved = not_matching(self.read().select(*added.columns), replaced, self.layout.key)
-        self._rewrite(holding | (filled - existing), in_place.union(self._spread(moved.union(added))))
+        bulk, scattered = self._bulk_and_scattered(added, most_rows=batch.rows)
+        self._rewrite(holding | (filled - existing), in_place.union(bulk).union(self._spread(moved.union(scattered))))
         if growing := (filled & existing) - holding:
-            super()._insert(added.where(self._is_in(growing)), overwrite=False)
+            appended = bulk.union(self._spread(scattered)).where(self._is_in(growing))
+            super()._insert(appended, overwrite=False, spread=False)
         return batch.facts["written"]
 
     def match(self, rows: DataFrame, when: Column | None = None) -> DataFrame:
         """The rows of a batch that `upsert` would apply, with whether their key `is_stored`, and its `stored` row."""
         batch, key = pin(self._typed(rows), named=F.collect_set(self._partition_name())), list(self.layout.key)
+        names = [name if name in key else f"stored_{name}" for name in self.read().columns]
         if batch.is_small(*key):
-            found = self._stored_rows(batch)
+            pairs = batch.frame.join(self._stored_rows(batch).toDF(*names), key, "left")
         else:
             # Finding the stored keys first keeps the other columns of all the rest out of the shuffle.
             known, holding = self._replaced(batch, is_matched=False)
-            found = pin(matching(self.read().where(self._is_in(holding)), known, key)).lookup()
-        found = found.toDF(*(name if name in key else f"stored_{name}" for name in found.columns))
-        pairs = batch.frame.join(found, key, "left").withColumn("is_stored", stored(self.layout.partition).isNotNull())
+            found = pin(matching(self.read().where(self._is_in(holding)), known, key).toDF(*names))
+            pairs = with_matches(batch.frame, found, key)
+        pairs = pairs.withColumn("is_stored", stored(self.layout.partition).isNotNull())
         return pairs if when is None else pairs.where(~F.col("is_stored") | when)
 
     def _replaced(self, batch: Pinned, *, is_matched: bool) -> tuple[Pinned, set[str]]:

@@ -1,5 +1,6 @@
 """A Parquet table that is written by appending, or by replacing whole partitions."""
 
+import math
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -76,7 +77,8 @@ class Table:
         partitioning = f"PARTITIONED BY ({self.layout.partition})" if self.layout.partition else ""
         return f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.layout.stored_columns)})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :path {partitioning}"""
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd')
+            LOCATION :path {partitioning}"""
 
     def _typed(self, rows: DataFrame, *extras: str) -> DataFrame:
         """The stored columns in their declared order and types. Absent ones are null, or derived where they can be."""
@@ -94,6 +96,24 @@ class Table:
         """The rows in evenly filled tasks per partition, so that a write makes few, large files."""
         return rows.hint("rebalance", self.layout.partition) if self.layout.partition else rows
 
+    def _bulk_and_scattered(self, rows: DataFrame, most_rows: float = math.inf) -> tuple[DataFrame, DataFrame]:
+        """The rows that can be written by the tasks that hold them, and those that are worth a `_spread`.
+
+        A partition is of the first kind if at least half its rows would land in large files. A few stragglers in
+        other tasks or partitions thus never make the bulk move.
+        """
+        if most_rows < LEAST_FILE_ROWS or not self.layout.partition:
+            return rows.limit(0), rows
+        pieces = rows.withColumn("_task", F.spark_partition_id()).groupBy("_task", self.layout.partition).count()
+        share = F.sum(F.when(F.col("count") >= LEAST_FILE_ROWS, F.col("count"))) / F.sum("count")
+        shares = pieces.groupBy(self.layout.partition).agg(share.alias("_share"))
+        with small_scans(self.spark):
+            partitions = self._partitions_of(shares.where("_share >= 0.5")) - {None}
+        if not partitions:
+            return rows.limit(0), rows
+        is_bulk = is_true(self._is_in(partitions))
+        return rows.where(is_bulk), rows.where(~is_bulk)
+
     def _write(self, rows: DataFrame, *, overwrite: bool) -> None:
         order = self.layout.sort or self.layout.key
         in_order = rows.sortWithinPartitions(self.layout.partition, *order) if order else rows

@@ -2,6 +2,7 @@
 
 import gzip
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,3 +162,47 @@ def test_ingesting_files_does_not_shuffle_the_table(spark, store, table, batch,
     jsonl.write_batch_files(lines, inbox := str(tmp_path / "inbox"))
     assert bytes_shuffled_by(lambda: ingest(store, jsonl.read_feed(spark, inbox))) < FEW_BYTES
     assert_took_the_batch(table)
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_screened_left_join_keeps_null_and_repeated_keys(spark, monkeypatch, key_type):
+    monkeypatch.setattr(sieve, "MOST_FILTER_BYTES", 200)
+    rows = spark.range(3000).selectExpr(f"{key_type}(nullif(id % 1500, 3)) AS key", "id")
+    others = pin(spark.range(0, 3000, 3).selectExpr("nullif(id % 1500, 3) AS key", "id AS other"))
+    joined, expected = sieve.with_matches(rows, others, ["key"]), rows.join(others.frame, "key", "left")
+    assert joined.columns == expected.columns
+    assert_rows(joined, expected.collect())
+
+
+@pytest.fixture
+def wide_batch(spark, monkeypatch):
+    """Corrects a hundred stored signals, and adds enough for each task to fill a file. The long units are made up."""
+    monkeypatch.setattr("millwright.sources.table.LEAST_FILE_ROWS", 200)
+    unit = F.expr("array_join(transform(sequence(1, 20), part -> md5(concat(event_id, part))), '')")
+    return numbered_signals(spark, STORED - 100, STORED + 4000, 2).withColumn("unit", unit)
+
+
+def test_a_stream_shuffles_a_large_batch_only_once(spark, store, table, wide_batch, tmp_path, bytes_shuffled_by):
+    sent = wide_batch.withColumns({name: F.col(name).cast("string") for name in schemas.EVENT_TIMES})
+    sent.write.parquet(inbox := str(tmp_path / "inbox"))
+    once = bytes_shuffled_by(sent.repartition("event_id").collect)
+    job = ingest_job(store, spark.readStream.schema(sent.schema).parquet(inbox))
+    assert bytes_shuffled_by(job.catch_up) < 1.5 * once
+    assert_rows(table.read().groupBy("value").count(), [(1.0, STORED - 100), (2.0, 4100)])
+
+
+def test_new_keys_are_appended_in_place_and_only_thin_days_are_gathered(table, wide_batch, bytes_shuffled_by):
+    is_late = F.col("event_id").startswith("00")
+    new = wide_batch.withColumn("event_id", F.md5("event_id")).repartition(4)
+    new = pin(new.withColumn("event_ts", F.col("event_ts") - F.make_dt_interval(is_late.cast("int")))).frame
+    once, earlier = bytes_shuffled_by(new.repartition("event_id").collect), data_files(table.path)
+    assert bytes_shuffled_by(lambda: table.upsert(new)) < once / 2
+    days = sorted(name.split("/")[0] for name in data_files(table.path) - earlier)
+    assert days == ["event_date=2025-02-28"] + ["event_date=2025-03-01"] * 4
+    assert_rows(table.read().groupBy("value").count(), [(1.0, STORED), (2.0, 4100)])
+
+
+def test_rewritten_days_are_compressed_with_zstandard(table, batch):
+    table.upsert(batch)
+    footers = [pq.read_metadata(f"{table.path.removeprefix('file:')}/{name}") for name in data_files(table.path)]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
