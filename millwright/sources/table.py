@@ -15,7 +15,7 @@ from millwright.session import small_scans
 from millwright.sources import files
 from millwright.sources.layouts import Layout
 
-# Rows that would give files of fewer rows than this, on average, are worth a shuffle.
+# A partition whose rows would mostly land in files of fewer rows than this is worth a shuffle.
 LEAST_FILE_ROWS = 50_000
 
 
@@ -49,12 +49,9 @@ class Table:
         return self._insert(self._typed(rows), overwrite=False)
 
     def copy_in(self, rows: DataFrame) -> int:
-        """`append` rows that are read straight from files. If each task can fill files of its own, none is shuffled."""
-        typed = self._typed(rows)
-        pieces = typed.withColumn("_task", F.spark_partition_id()).groupBy("_task", self.layout.partition or F.lit(""))
-        with small_scans(self.spark):
-            file_rows = pieces.count().agg(F.avg("count")).first()[0] or 0
-        return self._insert(typed, overwrite=False, spread=file_rows < LEAST_FILE_ROWS)
+        """`append` rows that are read straight from files, shuffling only the partitions that would get small files."""
+        bulk, scattered = self._bulk_and_scattered(self._typed(rows))
+        return self._insert(bulk.union(self._spread(scattered)), overwrite=False, spread=False)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace each partition that `rows` falls in, or an unpartitioned table whole. Returns the rows written."""

@@ -206,3 +206,22 @@ def test_rewritten_days_are_compressed_with_zstandard(table, batch):
     table.upsert(batch)
     footers = [pq.read_metadata(f"{table.path.removeprefix('file:')}/{name}") for name in data_files(table.path)]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_a_few_stray_days_do_not_make_an_import_shuffle_the_table(spark, store, tmp_path, bytes_shuffled_by):
+    numbered_signals(spark, 0, STORED, 1).write.parquet(path := table_path(str(tmp_path), "raw_events"))
+    for number, time in enumerate(["2000-01-01", "2000-01-01", "2000-01-02", None], STORED):
+        stray = numbered_signals(spark, number, number + 1, 1).withColumn("event_ts", F.lit(time).cast("timestamp_ntz"))
+        stray.write.mode("append").parquet(path)
+    assert bytes_shuffled_by(lambda: import_tables(store, str(tmp_path), RAW_EVENTS)) < FEW_BYTES
+    days = store.raw_events.read().groupBy(F.col("event_date").cast("string")).count()
+    assert_rows(days, [("2025-03-01", STORED), ("2000-01-01", 2), ("2000-01-02", 1), (None, 1)])
+    assert len(data_files(store.raw_events.path)) == 4
+
+
+def test_ingesting_files_shuffles_a_large_feed_only_once(spark, store, table, wide_batch, tmp_path, bytes_shuffled_by):
+    lines = wide_batch.select(F.lit(1).alias("batch_id"), F.to_json(F.struct("*")).alias("json_line"))
+    jsonl.write_batch_files(lines, inbox := str(tmp_path / "inbox"))
+    once = bytes_shuffled_by(wide_batch.repartition("event_id").collect)
+    assert bytes_shuffled_by(lambda: ingest(store, jsonl.read_feed(spark, inbox))) < 1.5 * once
+    assert_rows(table.read().groupBy("value").count(), [(1.0, STORED - 100), (2.0, 4100)])
